@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from parcelyard.functions.numbers import total
 from parcelyard.functions.text import unless_empty
 from parcelyard.jobs.workspace import Workspace, new_run_id
-from parcelyard.operators.batches import named_orders, parse_batches
+from parcelyard.operators.batches import parse_batches
 from parcelyard.operators.joins import lookup, mark_matches
 from parcelyard.sources import batch_files
 
@@ -25,9 +25,11 @@ def deliver_outbox(workspace: Workspace, run_id: str | None = None) -> DataFrame
     plan = workspace.output("deliveries").save(run_id, _plan(workspace))
     files = plan.where(F.zeroifnull("order_position") <= 1)
     action = F.col("action")
+    # An empty id names no order, except in the run's own export, where every id is a real one.
+    named = plan.where((F.col("order_id") != "") | F.col("file_name").startswith(f"{run_id}-"))
 
     batch_files.copy_files(files.where(action == "uploaded"), folders.outbox, folders.warehouse)
-    flagged = workspace.mark_orders(run_id, named_orders(plan), "sent")
+    flagged = workspace.mark_orders(run_id, named, "sent")
     batch_files.move_files(files.where(action != "quarantined"), folders.outbox, folders.sent)
     batch_files.move_files(files.where(action == "quarantined"), folders.outbox, folders.quarantine)
     return _summary(plan, flagged, workspace.source.order_lines)

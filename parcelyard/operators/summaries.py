@@ -19,7 +19,7 @@ def with_subtotals(rows: DataFrame, grains: Mapping[str, str], **measures: Colum
     """
     levels = F.lit([*reversed(grains.values()), "total"])
     rolled = rows.rollup(*grains).agg(
-        F.get(levels, F.grouping_id().cast("int")).alias("grain"),
+        F.get(levels, F.bit_count(F.grouping_id())).alias("grain"),
         *[measure.alias(name) for name, measure in measures.items()],
     )
     empty_total = rows.sparkSession.range(1, numPartitions=1).select(F.lit("total").alias("grain"))

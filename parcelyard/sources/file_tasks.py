@@ -48,10 +48,11 @@ class Folder:
         target.add(new_name, self.read(name))
 
     def move_to(self, target: Folder, name: str, new_name: str) -> None:
-        """Move a file within one file system. If another has the name, a number is appended."""
+        """Move a file within one file system. A different file in its way gets a number."""
         with suppress(FileNotFoundError):
-            free_name, suffixes = new_name, count(1)
-            while target.has(free_name) and target.read(free_name) != self.read(name):
-                free_name = f"{new_name}.{next(suffixes)}"
+            if target.has(new_name) and target.read(new_name) != self.read(name):
+                numbered = (f"{new_name}.{number}" for number in count(1))
+                aside = next(each for each in numbered if not target.has(each))
+                target.files.move(target.path_of(new_name), target.path_of(aside))
             target.files.create_dir(target.path)
-            self.files.move(self.path_of(name), target.path_of(free_name))
+            self.files.move(self.path_of(name), target.path_of(new_name))
