@@ -13,23 +13,24 @@ from pyspark.sql import functions as F
 from parcelyard.functions.text import column
 
 # Possessive quantifiers keep matching linear and off the stack, however long a cell is.
-CELL = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
-SOUND_LINE = rf"\A(?:{CELL})(?:,(?:{CELL}))*+\z"
+IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+BARE = r'[^",]*+'
+SOUND_LINE = rf'\A(?:(?:"{IN_QUOTES}"|{BARE}),)*+\z'
+CELL = rf'"?+((?<="){IN_QUOTES}|{BARE})"?+,'
 
 
 def split_cells(line: Column | str) -> Column:
-    """The cells of a line with their quotes still on, or null if its quoting is broken."""
+    """The cells of a line, inner quotes still doubled, or null if its quoting is broken."""
     text = column(line)
-    quoted_cells = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({CELL}),"), 1)
+    ended = F.concat(text, F.lit(","))
     return F.when(~text.contains('"'), F.split(text, ",")).when(
-        text.rlike(SOUND_LINE), quoted_cells
+        ended.rlike(SOUND_LINE), F.regexp_extract_all(ended, F.lit(CELL), 1)
     )
 
 
 def unquoted(cell: Column) -> Column:
     """The value of a cell from ``split_cells``."""
-    inside = F.substring(cell, 2, F.length(cell) - 2)
-    return F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
+    return F.replace(cell, F.lit('""'), F.lit('"'))
 
 
 def heading_index(headings: Column, heading: str) -> Column:

@@ -7,19 +7,20 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from parcelyard.functions.text import column, trimmed
+from parcelyard.functions.text import column
 
 MONEY = "decimal(18,2)"
 MONEY_TOTAL = "decimal(38,2)"
 MEASURE = "decimal(12,3)"
 
-NUMBER_PATTERN = r"\A-?[0-9]{1,9}(\.[0-9]{1,3})?\z"
+# Up to nine digits and three decimals, perhaps padded.
+NUMBER_PATTERN = r"\A[ \t\x0B\r\n\x00]*+-?[0-9]{1,9}(?:\.[0-9]{1,3})?[ \t\x0B\r\n\x00]*+\z"
 
 
 def as_number(text: Column | str) -> Column:
     """Hand-entered text as a decimal. Anything like ``n/a``, ``4,95`` or ``1e3`` is null."""
-    bare = trimmed(text)
-    return F.when(bare.rlike(NUMBER_PATTERN), bare.try_cast(MEASURE))
+    value = column(text)
+    return F.when(value.rlike(NUMBER_PATTERN), value.try_cast(MEASURE))
 
 
 def as_count(text: Column | str) -> Column:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.jobs.workspace import Workspace
-from parcelyard.operators import batches, feeds
-from parcelyard.operators.joins import lookup
+from parcelyard.operators import feeds
+from parcelyard.sources.order_xml import BATCH_KEY
 from parcelyard.sources.schemas import FEED_LINES
 from parcelyard.sources.versions import KeyedTable
 
@@ -48,10 +48,10 @@ class Intake:
 def unreadable_batches(workspace: Workspace) -> KeyedTable:
     """The batch files that were found not to be well-formed."""
     schema = "folder string, file_name string"
-    return workspace.table("quarantine/order_batches", schema, batches.BATCH_KEY)
+    return workspace.table("quarantine/order_batches", schema, BATCH_KEY)
 
 
 def quarantine_batches(workspace: Workspace, run_id: str, parsed: DataFrame) -> None:
     """Record the unreadable files among parsed batches."""
-    unreadable = parsed.where(~F.col("is_readable")).select(*batches.BATCH_KEY)
+    unreadable = parsed.where(~F.col("is_readable")).select(*BATCH_KEY)
     unreadable_batches(workspace).upsert(run_id, unreadable)

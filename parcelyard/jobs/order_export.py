@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,27 +12,28 @@ from parcelyard import rules
 from parcelyard.jobs.outbox import deliver_outbox
 from parcelyard.jobs.workspace import Workspace, new_run_id
 from parcelyard.operators import documents, orders
-from parcelyard.operators.batches import parse_batches
-from parcelyard.operators.line_details import enrich_lines
 from parcelyard.sources import batch_files
+from parcelyard.sources.order_xml import write_order_batch
+from parcelyard.sources.scratch import checkpointed
 from parcelyard.sources.shop import Shop
 from parcelyard.sources.tables import scan_table
 from parcelyard.sources.versions import Version
 
-# In the name of a file written by Spark, the task's number and the file's number within the task.
-PART_NAME = r"\Apart-([0-9]+)-.*c([0-9]+)\.xml\z"
+# About this many orders go into one file.
+ORDERS_PER_FILE = 500
 
 
 def build_documents(
     shop: Shop, chosen: DataFrame, layout: documents.Layout = "export"
-) -> DataFrame:
+) -> documents.Documents:
     """The warehouse's record for each of the chosen orders."""
-    lines = orders.lines_for_orders(shop.order_lines, chosen)
-    nested = documents.nest_order_lines(
-        enrich_lines(lines, shop.entry_fields, shop.product_variants),
+    return documents.order_documents(
+        orders.lines_for_orders(shop.order_lines, chosen),
         documents.order_headers(shop.order_contacts, shop.shipping_countries),
+        shop.entry_fields,
+        shop.product_variants,
+        layout,
     )
-    return documents.order_documents(nested, layout)
 
 
 def send_orders(
@@ -64,20 +64,11 @@ def send_orders(
 
 def _export(workspace: Workspace, selection: Version) -> DataFrame:
     """Put a recorded batch into the outbox and flag its orders exported, unless that is done."""
-    spark, batch_id = workspace.spark, selection.label
-    chosen = scan_table(spark, selection.path, "order_id string")
-    if workspace.has_marked(batch_id, "exported"):
-        return chosen
-    # The files are drafted elsewhere, so that the outbox never holds those of a failed write.
-    write = partial(batch_files.write_order_batch, build_documents(workspace.shop(), chosen))
-    draft = workspace.output("export/drafts").publish(batch_id, write)
-    batch_files.move_files(
-        batch_files.list_files(spark, draft.path).where(F.col("size") > 0),
-        draft.path,
-        workspace.folders.outbox,
-        new_name=F.regexp_replace("file_name", PART_NAME, f"{batch_id}-$1-$2.xml"),
-    )
-    workspace.mark_orders(batch_id, chosen, "exported")
+    batch_id = selection.label
+    chosen = scan_table(workspace.spark, selection.path, "order_id string")
+    if not workspace.has_marked(batch_id, "exported"):
+        _write_files(workspace, batch_id, chosen, "export", workspace.folders.outbox)
+        workspace.mark_orders(batch_id, chosen, "exported")
     return chosen
 
 
@@ -85,19 +76,27 @@ def write_previews(
     workspace: Workspace, run_id: str | None = None, cutover: datetime = rules.CUTOVER
 ) -> str:
     """Write the ready orders in the preview layout, flagging nothing. Returns their folder."""
+    name = f"preview-{run_id or new_run_id()}"
+    folder = workspace.path_of(f"export/previews/{name}")
     shop = workspace.shop()
-    ready = orders.ready_orders(shop.order_lines, shop.entry_fields, cutover)
-    write = partial(batch_files.write_order_batch, build_documents(shop, ready, "preview"))
-    return workspace.output("export/previews").publish(run_id or new_run_id(), write).path
+    ready = checkpointed(orders.ready_orders(shop.order_lines, shop.entry_fields, cutover))
+    _write_files(workspace, name, ready, "preview", folder)
+    return folder
 
 
-def read_orders_in(
-    workspace: Workspace,
-    folder: str,
-    fields: Sequence[str] = (),
-    product_fields: Sequence[str] = (),
-) -> DataFrame:
-    """The named fields of every order in the XML files of a folder."""
-    files = batch_files.list_files(workspace.spark, folder)
-    texts = batch_files.read_batch_files(files, folder, folder)
-    return parse_batches(texts, fields, product_fields).where(F.col("order_position").isNotNull())
+def _write_files(
+    workspace: Workspace, name: str, chosen: DataFrame, layout: documents.Layout, folder: str
+) -> None:
+    """Write orders as ``<name>-<n>.xml``. Drafting them first keeps a failed write out of sight."""
+
+    def write(path: str) -> None:
+        pieces = documents.xml_pieces(build_documents(workspace.shop(), chosen, layout))
+        write_order_batch(pieces, path, files=ceil(chosen.count() / ORDERS_PER_FILE))
+
+    draft = workspace.output("export/drafts").publish(name, write).path
+    batch_files.move_files(
+        batch_files.list_files(workspace.spark, draft, recursive=True),
+        draft,
+        folder,
+        new_name=F.regexp_replace("file_name", r"\Afile=([0-9]+)/.*", f"{name}-$1.xml"),
+    )

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from parcelyard.functions.numbers import total
 from parcelyard.functions.text import unless_empty
 from parcelyard.jobs.workspace import Workspace, new_run_id
-from parcelyard.operators.batches import parse_batches
 from parcelyard.operators.joins import lookup, mark_matches
 from parcelyard.sources import batch_files
+from parcelyard.sources.order_xml import parse_folder
 
 
 def deliver_outbox(workspace: Workspace, run_id: str | None = None) -> DataFrame:
@@ -38,8 +38,7 @@ def deliver_outbox(workspace: Workspace, run_id: str | None = None) -> DataFrame
 def _plan(workspace: Workspace) -> DataFrame:
     """The orders in each waiting file, and what is to be done with the file."""
     spark, folders = workspace.spark, workspace.folders
-    waiting = batch_files.list_files(spark, folders.outbox)
-    parsed = parse_batches(batch_files.read_batch_files(waiting, folders.outbox, "outbox"))
+    parsed = parse_folder(spark, folders.outbox)
     held = batch_files.list_files(spark, folders.warehouse)
     action = (
         F.when(~F.col("is_readable"), "quarantined")

@@ -18,9 +18,8 @@ def update_skus(workspace: Workspace, run_id: str | None = None) -> DataFrame:
     run_id = run_id or new_run_id()
     shop = workspace.shop()
     Intake(workspace, feeds.SKU_CHANGES).quarantine(run_id, shop.sku_changes)
-    winners = sku_changes.winning_changes(sku_changes.read_sku_changes(shop.sku_changes))
     edits = workspace.output("skus/planned").save(
-        run_id, sku_changes.sku_edits(winners, shop.product_variants)
+        run_id, sku_changes.sku_edits(shop.sku_changes, shop.product_variants)
     )
     before = sku_changes.stored_skus(shop.product_variants, shop.entry_fields)
     outcomes = workspace.output("skus/outcomes").save(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby
 
 import pandas as pd
@@ -14,23 +15,23 @@ from parcelyard.functions.lines import is_goods
 from parcelyard.functions.numbers import total
 from parcelyard.functions.text import is_blank
 from parcelyard.operators.catalogue import takes_stock
-from parcelyard.operators.joins import lookup
+from parcelyard.operators.joins import lookup, measured
 from parcelyard.operators.line_details import with_line_sku
 from parcelyard.operators.ordering import in_order, total_before
 from parcelyard.operators.orders import placed_orders
-from parcelyard.sources.scratch import checkpointed
+from parcelyard.sources.scratch import checkpointed, written
 
 QUEUE_ORDER = ("placed_at", "order_id")
 
-# Once no more needs than this are in doubt, one task settles them faster than more passes would.
-REMAINDER_NEEDS = 100_000
+# The most needs that one task is given to settle one by one, which takes it about a second.
+WALK_NEEDS = 100_000
 
 
 def stock_claims(
     lines: DataFrame, orders: DataFrame, entry_fields: DataFrame, variants: DataFrame
 ) -> DataFrame:
     """The lines of some orders that take stock, with their SKU and when their order was placed."""
-    queue = placed_orders(lines).join(orders, "order_id", "left_semi")
+    queue = measured(placed_orders(lines).join(orders, "order_id", "left_semi"))
     wanted = lookup(lines.where(is_goods() & (F.col("quantity") > 0)), queue, "order_id", "inner")
     return (
         with_line_sku(wanted, entry_fields, variants, ["is_digital"])
@@ -66,20 +67,21 @@ def allocate_whole_orders(
     orders: DataFrame,
     claims: DataFrame,
     snapshot: DataFrame,
-    remainder_needs: int = REMAINDER_NEEDS,
+    walk_needs: int = WALK_NEEDS,
 ) -> DataFrame:
     """Decide which orders ship complete, exactly as if they were taken one by one.
 
     An order that is short of anything takes nothing, so each verdict depends on all earlier ones.
     Still most can be settled at once: an order surely ships if it fits even when every earlier
     order still in doubt ships too, and is surely held if it does not fit even when none does.
-    Each pass settles those, which always include the oldest order in doubt, and leaves the rest
-    with tighter bounds.
+    Each pass settles those and leaves the rest with tighter bounds. Orders are walked one by one
+    only at the very end, or where a chain of orders that hang on one another slows the passes
+    down, and never more than ``walk_needs`` of their needs at a time.
     """
     wanted = claims.groupBy(*QUEUE_ORDER, "sku").agg(F.sum("quantity").alias("need"))
     needs = checkpointed(_with_supply(wanted, snapshot))
 
-    shipping = _shipping_orders(needs, remainder_needs).withColumn("ships", F.lit(True))
+    shipping = _verdicts(needs, walk_needs).where("ships")
     at_turn = in_order(
         lookup(needs, shipping, "order_id"),
         ["sku"],
@@ -94,61 +96,87 @@ def allocate_whole_orders(
     )
 
 
-def _shipping_orders(needs: DataFrame, remainder_needs: int) -> DataFrame:
-    """The ids of the orders that ship.
+def _verdicts(needs: DataFrame, walk_needs: int) -> DataFrame:
+    """Whether each order ``ships``. Orders that could not even as the first in line are left out.
 
     In the rows still in doubt, ``supply`` is what the settled earlier orders have left, and
     ``contested`` is what the earlier orders in doubt may yet take.
     """
-    need, supply, ships = F.col("need"), F.col("supply"), F.col("ships")
-    verdict = F.when(F.bool_or(need > supply), False).when(
-        F.bool_and(need + F.col("contested") <= supply), True
-    )
-    hopeless = needs.where(need > supply).select("order_id").distinct()
+    hopeless = needs.where(F.col("need") > F.col("supply")).select("order_id").distinct()
     hopeful = lookup(needs, hopeless, "order_id", "left_anti")
-    in_doubt = in_order(hopeful, ["sku"], QUEUE_ORDER, contested=total_before(need))
-    shipping = needs.select("order_id").limit(0)
+    in_doubt = in_order(hopeful, ["sku"], QUEUE_ORDER, contested=total_before("need"))
+    settled, needs_before = [], float("inf")
     while True:
-        verdicts = checkpointed(
-            in_doubt.groupBy("order_id").agg(verdict.alias("ships"), F.count("*").alias("needs"))
-        )
-        shipping = shipping.union(verdicts.where(ships).select("order_id"))
-        needs_left = verdicts.where(ships.isNull()).agg(total("needs")).first()[0]
+        verdicts = written(_settle_by_bounds(in_doubt))
+        settled.append(verdicts.dropna().drop("needs"))
+        needs_left = verdicts.where(F.col("ships").isNull()).agg(total("needs")).first()[0]
         if not needs_left:
-            return shipping
-        not_held = verdicts.where(~ships.eqNullSafe(False)).drop("needs")
-        in_doubt = (
-            in_order(
-                lookup(in_doubt.select(*needs.columns), not_held, "order_id", "inner"),
-                ["sku"],
-                QUEUE_ORDER,
-                taken=total_before(F.when(ships, need)),
-                contested=total_before(F.when(ships.isNull(), need)),
-            )
-            .where(ships.isNull())
-            .withColumn("supply", supply - F.col("taken"))
+            break
+        in_doubt = _tighten(in_doubt, settled[-1])
+        if needs_left <= walk_needs:
+            settled.append(_settle_in_turn(in_doubt))
+            break
+        if needs_before - needs_left < walk_needs:
+            settled.append(written(_settle_in_turn(_oldest_orders(in_doubt, walk_needs))))
+            in_doubt = _tighten(in_doubt, settled[-1])
+            needs_left -= walk_needs
+        needs_before = needs_left
+    return reduce(DataFrame.union, settled)
+
+
+def _settle_by_bounds(in_doubt: DataFrame) -> DataFrame:
+    """Each order's number of ``needs``, and ``ships`` where that is certain already."""
+    need, supply = F.col("need"), F.col("supply")
+    verdict = F.when(F.bool_or(need > supply), False).when(
+        F.bool_and(need + F.col("contested") <= supply), True
+    )
+    return in_doubt.groupBy("order_id").agg(verdict.alias("ships"), F.count("*").alias("needs"))
+
+
+def _tighten(in_doubt: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Take settled orders out of the rows in doubt, and what they ship out of later supply."""
+    need, ships = F.col("need"), F.col("ships")
+    return (
+        in_order(
+            lookup(in_doubt.drop("contested"), verdicts, "order_id").where(ships.isNull() | ships),
+            ["sku"],
+            QUEUE_ORDER,
+            taken=total_before(F.when(ships, need)),
+            contested=total_before(F.when(ships.isNull(), need)),
         )
-        if needs_left <= remainder_needs:
-            return shipping.union(_settle_in_turn(in_doubt.select(*needs.columns)))
+        .where(ships.isNull())
+        .withColumn("supply", F.col("supply") - F.col("taken"))
+        .drop("ships", "taken")
+    )
+
+
+def _oldest_orders(in_doubt: DataFrame, most_needs: int) -> DataFrame:
+    """The rows of as many whole orders, from the front of the queue, as stay within a size."""
+    orders = in_doubt.groupBy(*QUEUE_ORDER).count()
+    front = in_order(orders, [], QUEUE_ORDER, ahead=total_before("count")).where(
+        F.col("ahead") + F.col("count") <= most_needs
+    )
+    return lookup(in_doubt, front, "order_id", "left_semi")
 
 
-def _settle_in_turn(in_doubt: DataFrame) -> DataFrame:
-    """Walk a remainder whose size has been checked, and return the orders of it that ship."""
+def _settle_in_turn(front: DataFrame) -> DataFrame:
+    """Walk the front of the queue, whose size has been checked, and say which orders ship."""
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         taken: Counter[str] = Counter()
-        shipped = []
+        verdicts = []
         rows = (row for batch in batches for row in batch.itertuples())
         for order_id, group in groupby(rows, lambda row: row.order_id):
             order = list(group)
-            if all(taken[row.sku] + row.need <= row.supply for row in order):
+            ships = all(taken[row.sku] + row.need <= row.supply for row in order)
+            if ships:
                 taken.update({row.sku: row.need for row in order})
-                shipped.append(order_id)
-        yield pd.DataFrame({"order_id": pd.Series(shipped, dtype=object)})
+            verdicts.append((order_id, ships))
+        yield pd.DataFrame(verdicts, columns=["order_id", "ships"])
 
     return (
-        in_doubt.repartition(1)
+        front.repartition(1)
         .sortWithinPartitions(*QUEUE_ORDER)
         .select("order_id", "sku", "need", "supply")
-        .mapInPandas(walk, "order_id string")
+        .mapInPandas(walk, "order_id string, ships boolean")
     )

@@ -2,13 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from xml.etree import ElementTree
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from parcelyard.functions.lines import has_reached
 from parcelyard.functions.numbers import as_count, as_money, total
@@ -17,81 +12,9 @@ from parcelyard.functions.times import as_time
 from parcelyard.operators.joins import mark_matches
 from parcelyard.operators.line_details import with_line_sku
 from parcelyard.operators.orders import lines_for_orders, merchandise_lines
+from parcelyard.sources.order_xml import BATCH_KEY, parse_batches
 from parcelyard.sources.scratch import checkpointed
 
-BATCH_KEY = ("folder", "file_name")
-
-# Where in a web_order each field that can be read back stands.
-ORDER_PATHS = {
-    "order_id": "order/order_id",
-    "order_date": "order/order_date",
-    "grand_total_inc": "order/grand_total_inc",
-    "email_address": "customer/email_address",
-    "delivery_country_name": "customer/delivery_country_name",
-}
-
-
-def _web_orders(xml_text: str, fields: Sequence[str], product_fields: Sequence[str]) -> Column:
-    """The orders in a file's text, or null unless all of it is well-formed ``web_orders``.
-
-    Spark's XML reader would return the complete orders of a cut-off file, and those must not count
-    as delivered. Hence a strict parser, applied file by file to Arrow batches.
-    """
-    paths = {name: ORDER_PATHS[name] for name in fields}
-    members = [(name, pa.string()) for name in fields]
-    if product_fields:
-        product = pa.struct([(name, pa.string()) for name in product_fields])
-        members.append(("products", pa.list_(product)))
-    schema = pa.list_(pa.struct(members))
-
-    def read_order(order: ElementTree.Element) -> dict:
-        values = {name: order.findtext(path, "") for name, path in paths.items()}
-        if product_fields:
-            values["products"] = [
-                {name: product.findtext(name, "") for name in product_fields}
-                for product in order.iterfind("products/product")
-            ]
-        return values
-
-    def read_file(text: str | None) -> list[dict] | None:
-        try:
-            root = ElementTree.fromstring(text or "")
-        except ElementTree.ParseError:
-            return None
-        if root.tag != "web_orders":
-            return None
-        return [read_order(order) for order in root.iterfind("web_order")]
-
-    def read_files(texts: pa.Array) -> pa.Array:
-        return pa.array([read_file(text.as_py()) for text in texts], schema)
-
-    # Spark never copies a non-deterministic call into a filter, so each file is parsed once.
-    return F.arrow_udf(read_files, from_arrow_type(schema)).asNondeterministic()(xml_text)
-
-
-def parse_batches(
-    batches: DataFrame, fields: Sequence[str] = (), product_fields: Sequence[str] = ()
-) -> DataFrame:
-    """One row per order in each file, with ``order_id`` and the named fields as untrimmed text.
-
-    A file without orders, or one that ``is_readable`` is false for, has a single row whose
-    ``order_position`` is null. Repeated input rows count once.
-    """
-    orders = _web_orders("xml_text", ["order_id", *fields], product_fields)
-    file_columns = [*BATCH_KEY, "written_at"]
-    return (
-        batches.select(*file_columns, orders.alias("orders"))
-        .select(
-            *file_columns,
-            F.col("orders").isNotNull().alias("is_readable"),
-            F.posexplode_outer("orders").alias("index", "order"),
-        )
-        .select(
-            *file_columns, "is_readable", (F.col("index") + 1).alias("order_position"), "order.*"
-        )
-        .dropDuplicates([*BATCH_KEY, "order_position"])
-    )
-
 
 def written_batches(batches: DataFrame) -> DataFrame:
     """The files that the shop wrote, waiting or archived."""
@@ -112,6 +35,11 @@ def named_orders(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("order_id") != "")
 
 
+def outbox_orders(batches: DataFrame) -> DataFrame:
+    """The orders in the readable files that wait in the outbox."""
+    return named_orders(parse_batches(batches.where(F.col("folder") == "outbox")))
+
+
 def batch_ledger(batches: DataFrame) -> DataFrame:
     """Like ``parse_batches`` on the written files, with each order's date, total and size."""
     parsed = parse_batches(
@@ -129,7 +57,7 @@ def batch_ledger(batches: DataFrame) -> DataFrame:
         "order_id",
         as_time("order_date").alias("order_date"),
         as_money(F.translate("grand_total_inc", ",", "")).alias("grand_total"),
-        F.array_size("products").cast("bigint").alias("product_count"),
+        "product_count",
         units.alias("units"),
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,17 +44,22 @@ def is_field(name: str) -> Column:
     return F.col("field_id") == field_id(name)
 
 
+@cache
+def _text(name: str) -> Column:
+    return F.max(F.when(is_field(name), F.col("field_value"))).alias(name)
+
+
+@cache
 def _typed(name: str, text: str) -> Column:
     _, read = FIELDS[name]
     return read(text).alias(name)
 
 
 def _pivot(entry_fields: DataFrame, names: list[str], *extra: Column) -> DataFrame:
-    texts = [F.max(F.when(is_field(name), F.col("field_value"))).alias(name) for name in names]
     return (
         entry_fields.where(F.col("field_id").isin([field_id(name) for name in names]))
         .groupBy(F.col("entry_id").alias("product_id"))
-        .agg(*texts, *extra)
+        .agg(*map(_text, names), *extra)
         .withColumns({name: _typed(name, name) for name in names})
     )
 

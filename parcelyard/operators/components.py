@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.operators.joins import lookup
-from parcelyard.sources.scratch import checkpointed
+from parcelyard.sources.scratch import written
 
 # Once the graph has shrunk to this many links, one task finishes it faster than more passes would.
 REMAINDER_LINKS = 100_000
@@ -22,11 +22,12 @@ REMAINDER_LINKS = 100_000
 
 def connected_groups(links: DataFrame, remainder_links: int = REMAINDER_LINKS) -> DataFrame:
     """Label every ``node`` of the links ``(a, b)`` with a ``group``: some node it can reach."""
+    # Tables rather than checkpoints: those would carry size estimates that cube with every pass.
     merges = []
-    links = checkpointed(_distinct_links(links))
+    links = written(_distinct_links(links))
     while True:
-        merges.append(checkpointed(_pick_groups(links, seed=len(merges))))
-        links = checkpointed(_contract(links, merges[-1]))
+        merges.append(written(_pick_groups(links, seed=len(merges))))
+        links = written(_contract(links, merges[-1]))
         links_left = links.count()
         if links_left <= remainder_links:
             break
@@ -36,7 +37,7 @@ def connected_groups(links: DataFrame, remainder_links: int = REMAINDER_LINKS) -
     groups = merges.pop()
     for merge in reversed(merges):
         onward = groups.select(F.col("node").alias("group"), F.col("group").alias("final"))
-        groups = checkpointed(
+        groups = written(
             lookup(merge, onward, "group").select(
                 "node", F.coalesce("final", "group").alias("group")
             )

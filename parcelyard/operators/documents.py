@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from typing import Literal
+from functools import cache
+from typing import Literal, NamedTuple, get_args
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from parcelyard.functions.numbers import money_text
 from parcelyard.functions.text import is_blank, or_empty, spaced, trimmed, xml_safe
 from parcelyard.functions.times import time_text
 from parcelyard.operators.countries import assign_zones, attach_country_names
-from parcelyard.operators.line_details import with_line_sku
-from parcelyard.operators.orders import merchandise_lines, totals
+from parcelyard.operators.line_details import enrich_lines, with_line_sku
+from parcelyard.operators.orders import merchandise_lines, order_totals
 from parcelyard.operators.summaries import tallies_as_rows
 from parcelyard.sources.schemas import PARTIES, PARTY_FIELDS
 
@@ -36,68 +37,77 @@ def order_headers(contacts: DataFrame, countries: DataFrame) -> DataFrame:
     return attach_country_names(contacts, countries, *codes).select(*columns)
 
 
-def nest_order_lines(enriched_lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """One row per order with its header, totals and goods as ``items``, in order of entry.
+class Documents(NamedTuple):
+    """Order records in two tables, so that no order has to fit into one row.
 
-    This is the one place where an order's lines meet in a single row, because the warehouse takes
-    an order as a single record.
+    ``heads`` has the ``order``, ``customer`` and ``payment`` of each order, and ``products`` the
+    ``product`` of each goods line. All are structs of text.
     """
-    item = F.struct(
-        "line_id",
-        "product_id",
-        "sku",
-        "barcode",
-        "title",
-        "quantity",
-        "line_total",
-        "unit_price",
-        "attribute1",
-        "attribute2",
-    )
-    items = F.sort_array(F.collect_list(F.when(is_goods(), item)))
-    return (
-        enriched_lines.groupBy("order_id")
-        .agg(items.alias("items"), *totals())
-        .join(headers, "order_id", "left")
-        .fillna(" ", [f"{party}_fullname" for party in PARTIES])
-    )
 
+    heads: DataFrame
+    products: DataFrame
+    layout: Layout
 
-def order_documents(nested: DataFrame, layout: Layout = "export") -> DataFrame:
-    """Each nested order as its ``order_id`` and a ``web_order`` struct whose leaves are all text.
+
+def order_documents(
+    lines: DataFrame,
+    headers: DataFrame,
+    entry_fields: DataFrame,
+    variants: DataFrame,
+    layout: Layout = "export",
+) -> Documents:
+    """The records of the orders among the lines.
 
     The preview layout, which is for people, shows unit prices instead of line totals.
     """
-    if layout not in ("export", "preview"):
+    if layout not in get_args(Layout):
         raise ValueError(f"the layout is 'export' or 'preview', not {layout!r}")
-    products = F.transform("items", lambda item: _elements(_product(item, layout)))
-    sections = [
-        _elements(_order()).alias("order"),
-        _elements(_customer()).alias("customer"),
-        _elements(_payment()).alias("payment"),
-        F.struct(products.alias("product")).alias("products"),
-    ]
-    if layout == "preview":
-        sections += [F.lit("").alias(name) for name in PREVIEW_ELEMENTS]
-    return nested.select("order_id", F.struct(*sections).alias("web_order"))
+    heads = (
+        order_totals(lines)
+        .join(headers, "order_id", "left")
+        .fillna(" ", [f"{party}_fullname" for party in PARTIES])
+        .select("order_id", *_head_sections())
+    )
+    goods = enrich_lines(merchandise_lines(lines), entry_fields, variants)
+    return Documents(heads, goods.select("order_id", "line_id", _product_section(layout)), layout)
+
+
+def xml_pieces(documents: Documents) -> DataFrame:
+    """Pieces of ``xml`` that give each order's text when sorted by ``section`` and ``line_id``."""
+    around = F.create_map(F.lit(0), _opening(), F.lit(2), _closing(documents.layout))
+    frames = documents.heads.select("order_id", F.explode(around).alias("section", "xml"))
+    products = documents.products.select(
+        "order_id", F.lit(1).alias("section"), "line_id", _xml("product").alias("xml")
+    )
+    return products.unionByName(frames, allowMissingColumns=True)
+
 
+def nest_order_lines(documents: Documents) -> DataFrame:
+    """One row per order: its XML text, and its main values beside that for a quick check.
 
-def document_digests(documents: DataFrame) -> DataFrame:
-    """Each document as XML text, with its main values beside it for a quick check."""
-    products = F.col("web_order.products.product")
+    Such a row is as large as its order. The export therefore writes ``xml_pieces`` instead.
+    """
     listed = {
         "product_lines": "line",
         "product_references": "reference",
         "product_prices": "price_inc",
         "attribute_summaries": "attribute_summary",
     }
-    return documents.select(
-        "order_id",
-        F.to_xml("web_order", {"rowTag": "web_order", "indent": ""}).alias("xml_text"),
-        "web_order.customer.delivery_fullname",
-        "web_order.order.grand_total_inc",
-        F.size(products).cast("bigint").alias("product_count"),
-        *[F.array_join(products[element], "|").alias(name) for name, element in listed.items()],
+    shown = [F.col("product")[element].alias(name) for name, element in listed.items()]
+    item = F.struct("line_id", _xml("product").alias("xml"), *shown)
+    text = F.concat(_opening(), F.array_join("items.xml", ""), _closing(documents.layout))
+    return (
+        documents.products.groupBy("order_id")
+        .agg(F.sort_array(F.collect_list(item)).alias("items"), F.count("*").alias("product_count"))
+        .join(documents.heads, "order_id")
+        .select(
+            "order_id",
+            text.alias("xml_text"),
+            "customer.delivery_fullname",
+            "order.grand_total_inc",
+            "product_count",
+            *[F.array_join(F.col("items")[name], "|").alias(name) for name in listed],
+        )
     )
 
 
@@ -142,14 +152,38 @@ def export_blockers(
     return tallies_as_rows(counts, "order_id", "problem", "occurrences")
 
 
-def _elements(values: Mapping[str, Column | str]) -> Column:
+def _xml(section: str) -> Column:
+    return F.to_xml(section, {"rowTag": section, "indent": ""})
+
+
+def _opening() -> Column:
+    sections = map(_xml, ("order", "customer", "payment"))
+    return F.concat(F.lit("<web_order>"), *sections, F.lit("<products>"))
+
+
+def _closing(layout: Layout) -> Column:
+    extra = [f"<{name}/>" for name in PREVIEW_ELEMENTS if layout == "preview"]
+    return F.lit("".join(["</products>", *extra, "</web_order>"]))
+
+
+def _section(name: str, values: Mapping[str, Column | str]) -> Column:
     """A struct of text elements. A plain string is a constant."""
-    return F.struct(
-        *[
-            (F.lit(value) if isinstance(value, str) else xml_safe(value)).alias(name)
-            for name, value in values.items()
-        ]
-    )
+    elements = [
+        (F.lit(value) if isinstance(value, str) else xml_safe(value)).alias(element)
+        for element, value in values.items()
+    ]
+    return F.struct(*elements).alias(name)
+
+
+@cache
+def _head_sections() -> tuple[Column, ...]:
+    sections = {"order": _order(), "customer": _customer(), "payment": _payment()}
+    return tuple(_section(name, values) for name, values in sections.items())
+
+
+@cache
+def _product_section(layout: Layout) -> Column:
+    return _section("product", _product(layout))
 
 
 # From here on: the warehouse's record format, with every element in the order it is written.
@@ -236,28 +270,28 @@ def _payment() -> dict[str, Column | str]:
     }
 
 
-def _product(item: Column, layout: Layout) -> dict[str, Column | str]:
-    attributes = spaced(item["attribute1"], item["attribute2"])
+def _product(layout: Layout) -> dict[str, Column | str]:
+    attributes = spaced("attribute1", "attribute2")
     export = {
-        "line": item["product_id"],
+        "line": F.col("product_id"),
         "model": "",
-        "reference": item["sku"],
+        "reference": F.col("sku"),
         "child_product_reference": "",
         "parent_product_reference": "",
-        "barcode": item["barcode"],
-        "title": item["title"],
+        "barcode": F.col("barcode"),
+        "title": F.col("title"),
         "summary": "",
-        "quantity": item["quantity"].cast("string"),
-        "price_inc": money_text(item["line_total"]),
+        "quantity": F.col("quantity").cast("string"),
+        "price_inc": money_text("line_total"),
         "price_ex": "",
         "price_vat": "",
         "tax_rate": "20.000",
         "manufacturer_name": "",
-        "attribute_summary": F.when(~is_blank(item["attribute1"]), attributes),
+        "attribute_summary": F.when(~is_blank("attribute1"), attributes),
         "personalisation": "",
         "weight": "",
     }
     if layout == "export":
         return export
-    unit_price = money_text(item["unit_price"])
+    unit_price = money_text("unit_price")
     return {**export, "line": "", "price_inc": unit_price, "attribute_summary": attributes}

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.functions.cells import heading_index, split_cells, unquoted
 from parcelyard.functions.text import is_blank
-from parcelyard.operators.joins import lookup
+from parcelyard.operators.joins import lookup, measured
 
 ARRIVAL = ("received_at", "file_name", "line_no")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Feed:
     """One kind of incoming file.
 
@@ -56,32 +57,22 @@ SKU_CHANGES = Feed(
 )
 
 
-def _once(value: Column) -> Column:
-    """Compute a value once per row. Spark would otherwise repeat it in each filter that uses it."""
-    return F.explode(F.array(value))
+@cache
+def _cells() -> Column:
+    # Coming from a generator, the cells are split once and not again in every filter on them.
+    return F.explode(F.array(split_cells("line_text"))).alias("cells")
 
 
-def file_headers(lines: DataFrame, feed: Feed) -> DataFrame:
-    """For each file with a usable header, its ``width`` and the index of each known heading."""
-    names = F.transform(split_cells("line_text"), unquoted)
+@cache
+def _header_columns(feed: Feed) -> tuple[Column, ...]:
     indexes = [
-        heading_index(F.col("names"), heading).alias(name)
-        for name, heading in feed.headings.items()
+        heading_index(F.col("cells"), heading).alias(name) for name, heading in feed.headings.items()
     ]
-    return (
-        lines.where(F.col("line_no") == 1)
-        .select("file_name", _once(names).alias("names"))
-        .where(F.col("names").isNotNull())
-        .select("file_name", F.size("names").alias("width"), F.struct(*indexes).alias("index"))
-    )
+    return F.size("cells").alias("width"), F.struct(*indexes).alias("index")
 
 
-def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Every line with the feed's cells, its ``kind`` and, if it is malformed, the ``problem``.
-
-    The kinds are ``header``, ``malformed``, ``filler`` and ``record``. A cell is null where the
-    file lacks its heading.
-    """
+@cache
+def _line_columns(feed: Feed) -> tuple[Column, ...]:
     problem = (
         F.when(F.col("width").isNull(), "no_header")
         .when(F.col("cells").isNull(), "broken_quoting")
@@ -90,14 +81,33 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     kind = (
         F.when(F.col("line_no") == 1, "header")
         .when(problem.isNotNull(), "malformed")
-        .when(F.lit(feed.has_filler) & is_blank(unquoted(F.get("cells", 0))), "filler")
+        .when(F.lit(feed.has_filler) & is_blank(F.get("cells", 0)), "filler")
         .otherwise("record")
     )
     cells = [unquoted(F.get("cells", F.col("index")[name])).alias(name) for name in feed.headings]
+    return kind.alias("kind"), problem.alias("problem"), *cells
+
+
+def file_headers(lines: DataFrame, feed: Feed) -> DataFrame:
+    """For each file with a usable header, its ``width`` and the index of each known heading."""
+    return (
+        lines.where(F.col("line_no") == 1)
+        .select("file_name", _cells())
+        .where(F.col("cells").isNotNull())
+        .select("file_name", *_header_columns(feed))
+    )
+
+
+def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Every line with the feed's cells, its ``kind`` and, if it is malformed, the ``problem``.
+
+    The kinds are ``header``, ``malformed``, ``filler`` and ``record``. A cell is null where the
+    file lacks its heading.
+    """
     return (
-        lookup(lines, file_headers(lines, feed), "file_name")
-        .withColumn("cells", _once(split_cells("line_text")))
-        .select(*lines.columns, kind.alias("kind"), problem.alias("problem"), *cells)
+        lookup(lines, measured(file_headers(lines, feed)), "file_name")
+        .select("*", _cells())
+        .select(*lines.columns, *_line_columns(feed))
     )
 
 

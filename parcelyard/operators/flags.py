@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from parcelyard import rules
 from parcelyard.functions.lines import has_reached
 from parcelyard.functions.numbers import total
+from parcelyard.operators.joins import mark_matches, measured
 from parcelyard.operators.orders import lines_for_orders
 from parcelyard.operators.summaries import tallies_as_rows
 
@@ -49,7 +50,9 @@ def apply_flag_changes(lines: DataFrame, changes: DataFrame) -> DataFrame:
 
 def mark_orders(lines: DataFrame, orders: DataFrame, step: str) -> DataFrame:
     """The order lines with the given orders marked ``exported``, ``sent`` or ``dispatched``."""
-    return apply_flag_changes(lines, flag_changes(lines, orders, step))
+    marked = mark_matches(lines, measured(orders.select("order_id").distinct()), "order_id", "hit")
+    flag = F.when(F.col("hit"), True).otherwise(F.col(f"is_{step}"))
+    return marked.withColumn(f"is_{step}", flag).drop("hit")
 
 
 def flag_change_counts(lines: DataFrame, listed: Mapping[str, DataFrame]) -> DataFrame:

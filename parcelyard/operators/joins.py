@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelyard.sources.filesystem import file_size
+from parcelyard.sources.scratch import written
 
-BROADCAST_MAX_BYTES = 4 * 1024 * 1024
-BROADCAST_MAX_FILES = 64
+# Inputs up to this size are small enough to broadcast whatever is derived from them.
+SMALL_BYTES = 8 * 1024 * 1024
 
 
 def lookup(
@@ -35,15 +35,28 @@ def mark_matches(rows: DataFrame, table: DataFrame, key: str, name: str) -> Data
     return marked.withColumn(name, F.col(name).isNotNull())
 
 
+def _has_small_inputs(table: DataFrame) -> bool:
+    """Whether all that a table is computed from is known to be small. This runs no job."""
+    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = [inputs.apply(at).computeStats().sizeInBytes() for at in range(inputs.size())]
+    return sum(sizes) <= SMALL_BYTES
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Broadcast something derived from a list that does not grow, such as countries or rates.
 
     Spark overestimates such a table once it has been joined or grouped, and would shuffle the
-    large side before noticing. The hint is given only after checking the size of the files behind
-    the table; beyond that, or without files, the choice stays with Spark.
+    large side before noticing. The hint is given only after checking the size of the table's
+    inputs; beyond that the choice stays with Spark.
+    """
+    return F.broadcast(table) if _has_small_inputs(table) else table
+
+
+def measured(table: DataFrame) -> DataFrame:
+    """Write out a table that may be far smaller than its inputs, so that Spark knows its size.
+
+    The headers of a feed or the ids of today's orders are estimated at the size of the table they
+    come from, and the other side of their join would be shuffled whole before the mistake shows.
+    Once written they are broadcast if they are under Spark's threshold, and shuffled if not.
     """
-    files = table.inputFiles()
-    if not 0 < len(files) <= BROADCAST_MAX_FILES:
-        return table
-    stored_bytes = sum(file_size(table.sparkSession, uri) for uri in files)
-    return F.broadcast(table) if stored_bytes <= BROADCAST_MAX_BYTES else table
+    return table if _has_small_inputs(table) else written(table)

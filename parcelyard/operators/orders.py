@@ -15,7 +15,7 @@ from parcelyard import rules
 from parcelyard.functions.lines import awaits_export, awaits_warehouse, has_flags, is_goods
 from parcelyard.functions.numbers import MONEY_TOTAL, money_total, total
 from parcelyard.operators.catalogue import physical_products
-from parcelyard.operators.joins import lookup
+from parcelyard.operators.joins import lookup, measured
 
 
 def open_order_lines(lines: DataFrame, cutover: datetime = rules.CUTOVER) -> DataFrame:
@@ -76,7 +76,7 @@ def newest_orders(orders: DataFrame, limit: int) -> DataFrame:
 
 def lines_for_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """All lines of the given orders, which are listed once each."""
-    return lookup(lines, orders.select("order_id"), "order_id", "left_semi")
+    return lookup(lines, measured(orders.select("order_id")), "order_id", "left_semi")
 
 
 def placed_at() -> Column:

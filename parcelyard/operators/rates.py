@@ -70,7 +70,7 @@ def with_heaviest_band(rows: DataFrame, card: DataFrame) -> DataFrame:
     return lookup(rows, broadcast_if_small(limits), "zone_code")
 
 
-def candidate_rates(rates: Column, weight: Column) -> Column:
+def rates_that_fit(rates: Column, weight: Column) -> Column:
     """Of a zone's rates, those that can carry a weight."""
     return F.filter(rates, lambda rate: weight <= rate["max_weight"])
 
@@ -105,7 +105,7 @@ def weight_brackets(card: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(rate)).alias("rates"))
         .withColumn("edges", F.array_distinct("rates.max_weight"))
         .select("*", F.posexplode("edges").alias("at", "up_to"))
-        .withColumn("candidates", candidate_rates(F.col("rates"), F.col("up_to")))
+        .withColumn("candidates", rates_that_fit(F.col("rates"), F.col("up_to")))
         .select(
             "zone_code",
             F.get("edges", F.col("at") - 1).alias("above"),

@@ -34,6 +34,13 @@ def zoned_requests(shipments: DataFrame, countries: DataFrame) -> DataFrame:
     return assign_zones(requests.dropDuplicates(["shipment_id"]), countries, "country")
 
 
+def candidate_rates(requests: DataFrame, card: DataFrame) -> DataFrame:
+    """One row per request and ``rate_id`` of its zone that can carry its weight."""
+    return rates.with_offers(requests, card, "weight").select(
+        "shipment_id", "zone_code", "weight", F.explode("fitting_rates").alias("rate_id")
+    )
+
+
 def with_options(requests: DataFrame, card: DataFrame) -> DataFrame:
     """Add the ``options`` that the buyer is shown, in rank order; null if no rate fits."""
     options = F.when(F.col("free_shipping"), rates.add_free_tier()).otherwise(F.col("offers"))

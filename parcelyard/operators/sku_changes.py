@@ -73,8 +73,9 @@ def stored_skus(variants: DataFrame, entry_fields: DataFrame) -> DataFrame:
     return of_variants.unionByName(of_products, allowMissingColumns=True)
 
 
-def sku_edits(winners: DataFrame, variants: DataFrame) -> DataFrame:
-    """The rows to write for the winning changes: a ``sku`` and ``handle`` per ``stored_id``."""
+def sku_edits(feed_lines: DataFrame, variants: DataFrame) -> DataFrame:
+    """What the change files come to: a ``sku`` and ``handle`` to write for each ``stored_id``."""
+    winners = checkpointed(winning_changes(read_sku_changes(feed_lines)))
     variant_rows = variants.select(
         F.col("option_id").alias("target_id"), F.col("row_id").cast("string").alias("stored_id")
     )
@@ -142,8 +143,7 @@ def preview_update(
     feed_lines: DataFrame, variants: DataFrame, entry_fields: DataFrame
 ) -> DataFrame:
     """The outcomes that applying the change files would have."""
-    edits = sku_edits(winning_changes(read_sku_changes(feed_lines)), variants)
-    return update_outcomes(stored_skus(variants, entry_fields), edits)
+    return update_outcomes(stored_skus(variants, entry_fields), sku_edits(feed_lines, variants))
 
 
 def dry_run(changes: DataFrame, stored: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from parcelyard import rules
 from parcelyard.functions.numbers import as_count, money_total, total
 from parcelyard.functions.text import is_blank
 from parcelyard.operators import catalogue, feeds, orders
-from parcelyard.operators.joins import lookup, mark_matches
+from parcelyard.operators.joins import lookup, mark_matches, measured
 from parcelyard.operators.line_details import sums_by_sku
 from parcelyard.operators.summaries import with_subtotals
 from parcelyard.sources.scratch import checkpointed
@@ -184,7 +184,7 @@ def days_of_cover(
     """How long each listed SKU's free stock lasts at its recent sales, and what to reorder."""
     age = feeds.last_received(feed_lines) - F.col("date_added")
     is_recent_sale = (age >= timedelta(0)) & (age < timedelta(days)) & (F.col("quantity") > 0)
-    pending = orders.pending_orders(lines, entry_fields, cutover)
+    pending = measured(orders.pending_orders(lines, entry_fields, cutover).select("order_id"))
     marked = mark_matches(lines, pending, "order_id", "is_pending").withColumn(
         "is_recent_sale", is_recent_sale
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from parcelyard.functions.text import is_blank
 from parcelyard.operators import feeds
-from parcelyard.operators.joins import lookup
+from parcelyard.operators.joins import lookup, measured
 from parcelyard.operators.line_details import with_line_sku
 from parcelyard.operators.ordering import as_of_join, in_order, total_before
 from parcelyard.operators.orders import merchandise_lines
@@ -73,7 +73,7 @@ def stock_movements(
     What dispatches leave ``unexplained`` is a delivery if positive and a loss if negative.
     """
     since_first_list = dispatches.where(F.col("dispatched_at") > feeds.first_received(feed_lines))
-    shipped = lookup(merchandise_lines(lines), since_first_list, "order_id", "inner")
+    shipped = lookup(merchandise_lines(lines), measured(since_first_list), "order_id", "inner")
     outflows = (
         with_line_sku(shipped, entry_fields, variants)
         .where(~is_blank("sku"))

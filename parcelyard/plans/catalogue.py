@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelyard.jobs import product_export, sku_updates
 from parcelyard.jobs.workspace import Workspace
 from parcelyard.operators import catalogue, product_feed, sku_changes, skus, stock
+from parcelyard.sources.scratch import checkpointed
 from parcelyard.sources.shop import Shop
 
 
@@ -90,6 +91,20 @@ def update_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     return sku_updates.update_skus(Workspace.scratch(spark, data_dir))
 
 
+def update_variant_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The variants table as it would be after the SKU changes."""
+    shop = Shop(spark, data_dir)
+    edits = sku_changes.sku_edits(shop.sku_changes, shop.product_variants)
+    return sku_changes.update_variant_skus(shop.product_variants, edits)
+
+
+def upsert_product_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The field store as it would be after the SKU changes."""
+    shop = Shop(spark, data_dir)
+    edits = sku_changes.sku_edits(shop.sku_changes, shop.product_variants)
+    return sku_changes.upsert_product_skus(shop.entry_fields, checkpointed(edits))
+
+
 def sku_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated SKUs that each changed product or variant has held."""
     return sku_updates.write_sku_history(Workspace.scratch(spark, data_dir))

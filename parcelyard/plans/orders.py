@@ -10,11 +10,18 @@ from parcelyard.functions.numbers import money_text
 from parcelyard.jobs import order_export, order_history
 from parcelyard.jobs.workspace import Workspace
 from parcelyard.operators import batches, documents, flags, line_details, orders, tracking
+from parcelyard.sources.order_xml import parse_folder
 from parcelyard.sources.shop import Shop
 
 QUEUE_LENGTH = 10
 
 
+def open_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new lines for physical products since the cut-over, whatever their flags."""
+    shop = Shop(spark, data_dir)
+    return orders.warehouse_lines(shop.order_lines, shop.entry_fields)
+
+
 def ready_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order that is approved and waits to be exported."""
     shop = Shop(spark, data_dir)
@@ -69,16 +76,15 @@ def enriched_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ready order as the XML that the warehouse would get, with its main values beside it."""
     built = order_export.build_documents(Shop(spark, data_dir), ready_orders(spark, data_dir))
-    return documents.document_digests(built)
+    return documents.nest_order_lines(built)
 
 
 def order_document_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write previews of the ready orders, and list the products as the files show them."""
-    workspace = Workspace.scratch(spark, data_dir)
-    folder = order_export.write_previews(workspace)
+    folder = order_export.write_previews(Workspace.scratch(spark, data_dir))
     shown = ["line", "reference", "barcode", "title", "price_inc", "attribute_summary"]
     return (
-        order_export.read_orders_in(workspace, folder, product_fields=shown)
+        parse_folder(spark, folder, product_fields=shown)
         .select("order_id", F.posexplode("products").alias("index", "product"))
         .select("order_id", (F.col("index") + 1).alias("product_position"), "product.*")
         .withColumnsRenamed({"line": "line_text", "reference": "sku"})
@@ -102,20 +108,29 @@ def send_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.scratch(spark, data_dir)
     order_export.send_orders(workspace)
     texts = ["email_address", "delivery_country_name", "grand_total_inc"]
-    held = order_export.read_orders_in(workspace, workspace.folders.warehouse, texts, ["line"])
+    held = parse_folder(spark, workspace.folders.warehouse, texts)
     flagged = (
         workspace.order_lines()
         .groupBy("order_id")
         .agg(F.count_if(has_reached("exported") & has_reached("sent")).alias("lines"))
     )
     return held.join(flagged, "order_id", "left").select(
-        "order_id",
-        *texts,
-        F.array_size("products").cast("bigint").alias("product_count"),
-        F.zeroifnull("lines").alias("lines_flagged"),
+        "order_id", *texts, "product_count", F.zeroifnull("lines").alias("lines_flagged")
     )
 
 
+def mark_exported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order lines as they would be with every ready order flagged exported."""
+    lines = Shop(spark, data_dir).order_lines
+    return flags.mark_orders(lines, ready_orders(spark, data_dir), "exported")
+
+
+def mark_sent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order lines as they would be with every order in the outbox flagged sent."""
+    shop = Shop(spark, data_dir)
+    return flags.mark_orders(shop.order_lines, batches.outbox_orders(shop.order_batches), "sent")
+
+
 def pending_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units of each product that are sold but not yet dispatched."""
     shop = Shop(spark, data_dir)
@@ -127,7 +142,7 @@ def flag_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     listed = {
         "exported": ready_orders(spark, data_dir),
-        "sent": batches.parse_batches(shop.order_batches.where(F.col("folder") == "outbox")),
+        "sent": batches.outbox_orders(shop.order_batches),
         "dispatched": tracking.tracked_orders(tracking.read_tracking_feed(shop.tracking_feed)),
     }
     return flags.flag_change_counts(shop.order_lines, listed)

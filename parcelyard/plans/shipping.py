@@ -33,6 +33,12 @@ def rate_card(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.audit_rate_card(_card(Shop(spark, data_dir)))
 
 
+def candidate_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rate that could carry each shipment, whether or not a tighter band exists."""
+    shop = Shop(spark, data_dir)
+    return shipping.candidate_rates(_requests(shop), _card(shop))
+
+
 def shipment_rate_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rates on offer for every shipment, one per tier, ranked by price."""
     shop = Shop(spark, data_dir)

@@ -7,15 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelyard.jobs import loads, warehouse_updates
 from parcelyard.jobs.workspace import Workspace
 from parcelyard.operators import allocation, orders, skus, stock, stock_history, tracking, typos
+from parcelyard.operators.catalogue import stocked_items
 from parcelyard.sources.scratch import checkpointed
 from parcelyard.sources.shop import Shop
 
 
+def read_stock_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable row of all stock lists, typed."""
+    return stock.read_stock_feed(Shop(spark, data_dir).stock_feed)
+
+
 def read_stock_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's newest stock list, one row per SKU."""
     return loads.load_stock_snapshot(Workspace.scratch(spark, data_dir))
 
 
+def catalogue_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items that the warehouse lists, under their own SKU or their product's."""
+    shop = Shop(spark, data_dir)
+    stocked = stocked_items(shop.entry_fields, shop.product_variants)
+    return stock.catalogue_stock(stocked, checkpointed(stock.current_snapshot(shop.stock_feed)))
+
+
 def stock_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SKU's warehouse stock beside shop stock and pending demand, with a status."""
     return warehouse_updates.build_manifest(Shop(spark, data_dir))

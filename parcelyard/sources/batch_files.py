@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from io import BytesIO
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector
@@ -24,7 +25,6 @@ from parcelyard.sources.filesystem import full_uri
 
 cloudpickle.register_pickle_by_value(file_tasks)
 
-ORDERS_PER_FILE = 500
 PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,199}\z"
 
 
@@ -46,57 +46,46 @@ class BatchFolders:
         return cls(*[f"{root}/{name}" for name in ("outbox", "warehouse", "sent", "quarantine")])
 
 
-def write_order_batch(documents: DataFrame, path: str) -> None:
-    """Write order documents as ``web_orders`` files of a bounded size."""
-    documents.select("web_order.*").write.options(
-        rootTag="web_orders", rowTag="web_order", indent="", maxRecordsPerFile=ORDERS_PER_FILE
-    ).xml(path)
-
-
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The visible files in a folder right now: ``file_name``, ``size`` and ``written_at``."""
+def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
+    """The visible files in a folder right now: ``file_name``, relative to it, and ``written_at``."""
     place = Folder(full_uri(spark, folder))
-    entries = place.files.get_file_info(FileSelector(place.path, allow_not_found=True))
+    selector = FileSelector(place.path, allow_not_found=True, recursive=recursive)
+    entries = place.files.get_file_info(selector)
     files = [each for each in entries if each.is_file and each.base_name[0] not in "._"]
     listing = {
-        "file_name": pa.array([each.base_name for each in files], pa.string()),
-        "size": pa.array([each.size for each in files], pa.int64()),
+        "file_name": pa.array([each.path[len(place.path) + 1 :] for each in files], pa.string()),
         "written_at": pa.array([each.mtime for each in files], pa.timestamp("us", "UTC")),
     }
     written_at = F.col("written_at").cast(TIME)
     return spark.createDataFrame(pa.table(listing)).withColumn("written_at", written_at)
 
 
-def read_batch_files(files: DataFrame, folder: str, label: str) -> DataFrame:
-    """Listed files as order batches in the folder ``label``. Text that is not UTF-8 is null."""
-    uri = full_uri(files.sparkSession, folder)
+def read_batch_folders(spark: SparkSession, folders: BatchFolders) -> DataFrame:
+    """The folders as an ``order_batches`` table, for the reports on delivery."""
+    listed = list_files(spark, folders.warehouse).withColumn("folder", F.lit("remote"))
+    return (
+        _read_texts(spark, folders.outbox, "outbox")
+        .union(_read_texts(spark, folders.sent, "sent"))
+        .unionByName(listed, allowMissingColumns=True)
+    )
+
+
+def _read_texts(spark: SparkSession, folder: str, label: str) -> DataFrame:
+    uri = full_uri(spark, folder)
 
     def read(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = Folder(uri)
         for listing in listings:
             for at, name in enumerate(listing["file_name"].to_pylist()):
-                yield listing.slice(at, 1).append_column("content", pa.array([place.read(name)]))
+                with place.open(name) as stream:
+                    yield listing.slice(at, 1).append_column("content", pa.array([stream.read()]))
 
+    text = F.try_validate_utf8(F.col("content").cast("string"))
     return (
-        files.select("file_name", "written_at")
+        list_files(spark, folder)
         .mapInArrow(read, "file_name string, written_at timestamp_ntz, content binary")
-        .select(
-            "file_name",
-            F.lit(label).alias("folder"),
-            "written_at",
-            F.try_validate_utf8(F.col("content").cast("string")).alias("xml_text"),
-        )
-    )
-
-
-def read_batch_folders(spark: SparkSession, folders: BatchFolders) -> DataFrame:
-    """The folders as an ``order_batches`` table, for the reports on delivery."""
-    outbox, sent = (
-        read_batch_files(list_files(spark, folder), folder, label)
-        for label, folder in (("outbox", folders.outbox), ("sent", folders.sent))
+        .select("file_name", F.lit(label).alias("folder"), "written_at", text.alias("xml_text"))
     )
-    listed = list_files(spark, folders.warehouse).drop("size").withColumn("folder", F.lit("remote"))
-    return outbox.union(sent).unionByName(listed, allowMissingColumns=True)
 
 
 def copy_files(files: DataFrame, source: str, target: str) -> None:
@@ -148,7 +137,7 @@ def restore_folders(batches: DataFrame, folders: BatchFolders) -> None:
     def write(files: Iterator[Row]) -> None:
         places = {label: Folder(uri) for label, uri in uris.items()}
         for label, name, text in files:
-            places[label].add(name, text.encode())
+            places[label].add(name, BytesIO(text.encode()))
 
     batches.where(F.col("folder").isin(*uris)).select(
         "folder", disk_name("file_name"), or_empty("xml_text")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelyard.functions.times import TIME, day_of
-from parcelyard.sources.scratch import checkpointed
+from parcelyard.sources.scratch import checkpointed, written
 from parcelyard.sources.tables import NO_FILE_IS_TOO_OLD
 
 ROWS_PER_FILE = 1_000_000
@@ -71,7 +71,7 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("place").alias("last"))
         .select("file_name", "block", (up_to_block - F.col("last")).alias("shift"))
     )
-    return placed.join(shifts, ["file_name", "block"]).select(
+    return placed.join(written(shifts), ["file_name", "block"]).select(
         "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "received_at", "line_text"
     )
 

@@ -7,9 +7,12 @@ the task, so it imports nothing from this package.
 
 from __future__ import annotations
 
+import hashlib
+import shutil
 import uuid
 from contextlib import suppress
 from itertools import count
+from typing import BinaryIO
 
 from pyarrow.fs import FileSystem, FileType
 
@@ -28,29 +31,34 @@ class Folder:
         """Whether the folder holds a file of this name."""
         return self.files.get_file_info(self.path_of(name)).type != FileType.NotFound
 
-    def read(self, name: str) -> bytes:
-        """The bytes of a file."""
-        with self.files.open_input_stream(self.path_of(name), compression=None) as stream:
-            return stream.read()
+    def open(self, name: str) -> BinaryIO:
+        """A stream of a file's bytes."""
+        return self.files.open_input_stream(self.path_of(name), compression=None)
 
-    def add(self, name: str, content: bytes) -> None:
+    def digest(self, name: str) -> bytes:
+        """A hash of a file's bytes."""
+        with self.open(name) as stream:
+            return hashlib.file_digest(stream, "sha256").digest()
+
+    def add(self, name: str, content: BinaryIO) -> None:
         """Write a file, unless one of this name is there."""
         if self.has(name):
             return
         self.files.create_dir(self.path)
         partial = self.path_of(f".{uuid.uuid4().hex}.part")
         with self.files.open_output_stream(partial, compression=None) as stream:
-            stream.write(content)
+            shutil.copyfileobj(content, stream)
         self.files.move(partial, self.path_of(name))
 
     def copy_to(self, target: Folder, name: str, new_name: str) -> None:
         """Copy a file, unless the target has one of that name."""
-        target.add(new_name, self.read(name))
+        with self.open(name) as stream:
+            target.add(new_name, stream)
 
     def move_to(self, target: Folder, name: str, new_name: str) -> None:
         """Move a file within one file system. A different file in its way gets a number."""
         with suppress(FileNotFoundError):
-            if target.has(new_name) and target.read(new_name) != self.read(name):
+            if target.has(new_name) and target.digest(new_name) != self.digest(name):
                 numbered = (f"{new_name}.{number}" for number in count(1))
                 aside = next(each for each in numbered if not target.has(each))
                 target.files.move(target.path_of(new_name), target.path_of(aside))

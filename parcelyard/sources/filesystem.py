@@ -28,9 +28,3 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
     filesystem, location = _resolve(spark, path)
     filesystem.create(location, False).close()
-
-
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of a file, named as in ``DataFrame.inputFiles``."""
-    filesystem, location = _resolve(spark, spark._jvm.java.net.URI(uri))
-    return filesystem.getFileStatus(location).getLen()

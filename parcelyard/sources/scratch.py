@@ -35,3 +35,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute rows now and keep them in the shared folder, cutting their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as a Parquet table, whose true size Spark then plans with."""
+    path = new_scratch_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -65,8 +65,7 @@ class SkuUpdates(UpsertStream):
     def apply(self, batch: DataFrame, label: str) -> None:
         lines = with_line_numbers(batch)
         Intake(self.workspace, feeds.SKU_CHANGES).quarantine(label, lines)
-        winners = sku_changes.winning_changes(sku_changes.read_sku_changes(lines))
-        edits = sku_changes.sku_edits(winners, self.workspace.source.product_variants)
+        edits = sku_changes.sku_edits(lines, self.workspace.source.product_variants)
         self.workspace.sku_edits.upsert(label, edits)
 
     def result(self) -> DataFrame:

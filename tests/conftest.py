@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.maxMetadataStringLength": "10000",
             # The clocks change here on the day of the cut-over, which must not move any time.
             "spark.sql.session.timeZone": "Europe/London",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

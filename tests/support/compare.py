@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from functools import cache
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -41,6 +43,19 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in rows.select(*columns or "*").collect()]
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan in words."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The plan as it was first made and as adaptive execution then ran it."""
+    rows.collect()
+    return plan_of(rows)
+
+
 def _tally(rows: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(
         tuple(float(f"{value:.11g}") if isinstance(value, float) else value for value in row)

@@ -30,8 +30,8 @@ def test_a_held_order_leaves_its_stock_to_later_ones(spark):
 
 
 @pytest.mark.usefixtures("many_partitions")
-@pytest.mark.parametrize("remainder_needs", [0, 120])
-def test_verdicts_do_not_depend_on_when_the_passes_end(spark, remainder_needs):
+@pytest.mark.parametrize("walk_needs", [0, 120])
+def test_verdicts_do_not_depend_on_when_the_passes_end(spark, walk_needs):
     dice = Random(8)
     supply = {"hot": 40, **{f"sku{n}": dice.randrange(12) for n in range(25)}}
     orders = {f"order{n}": MIDSUMMER + timedelta(hours=dice.randrange(30)) for n in range(120)}
@@ -40,10 +40,17 @@ def test_verdicts_do_not_depend_on_when_the_passes_end(spark, remainder_needs):
         for order, at in orders.items()
         for sku in dice.choices([*supply, *["hot"] * 12], k=dice.randint(1, 4))
     ]
-    verdicts = allocate(spark, claims, orders, remainder_needs=remainder_needs)
+    verdicts = allocate(spark, claims, orders, walk_needs=walk_needs)
     assert_same_rows(verdicts, allocate_one_by_one(orders, claims))
 
 
+def test_a_long_chain_of_dependent_orders_does_not_take_a_pass_each(spark):
+    orders = [f"{number:04d}" for number in range(2000)]
+    claims = [(order, f"sku{int(order) + n}", 1, MIDSUMMER, 1) for order in orders for n in (0, 1)]
+    expected = [(order, 2, int(order) % 2 == 0, int(order) % 2) for order in orders]
+    assert_same_rows(allocate(spark, claims, orders, walk_needs=1501), expected)
+
+
 def test_ready_orders_are_allocated(spark, data_dir):
     ready = {row["order_id"] for row in stated_records("ready_orders", data_dir)}
     claims = [row for row in stated_records("stock_claims", data_dir) if row["order_id"] in ready]

@@ -7,13 +7,13 @@ import pytest
 
 from parcelyard.jobs.daily_cycle import run_daily_cycle, run_log
 from parcelyard.jobs.intake import Intake
-from parcelyard.jobs.order_export import read_orders_in
 from parcelyard.jobs.sku_updates import update_skus
 from parcelyard.jobs.warehouse_updates import check_updates, mark_dispatched_orders
 from parcelyard.jobs.workspace import Workspace
 from parcelyard.operators import feeds
 from parcelyard.plans import exchange
 from parcelyard.sources.batch_files import restore_folders
+from parcelyard.sources.order_xml import parse_folder
 from tests.support import tables as rows
 from tests.support.compare import assert_same_rows, stated_records, tuples
 from tests.support.stops import run_until_step
@@ -118,7 +118,7 @@ def test_each_job_sees_what_the_one_before_left(workspace, stops):
         "stock_mismatches": 1,
     }
     assert len(run_log(workspace).output.versions()) == 4
-    held = read_orders_in(workspace, workspace.folders.warehouse, product_fields=["reference"])
+    held = parse_folder(workspace.spark, workspace.folders.warehouse, product_fields=["reference"])
     references = tuples(held, "order_id", "products.reference")
     assert sorted(references) == [("in outbox", []), ("new", ["New-1"])]
     flags = tuples(workspace.order_lines(), "order_id", "is_exported", "is_sent", "is_dispatched")

@@ -8,8 +8,9 @@ import pytest
 
 from parcelyard.functions.text import NOT_XML
 from parcelyard.jobs.order_export import build_documents
-from parcelyard.operators import batches, documents
+from parcelyard.operators import documents
 from parcelyard.plans import orders
+from parcelyard.sources.order_xml import parse_batches
 from tests.support import tables as rows
 from tests.support.compare import assert_same_rows, stated_records, tuples
 
@@ -80,7 +81,7 @@ def document(make_shop):
 
     def build(layout):
         built = build_documents(shop, shop.order_contacts, layout)
-        return ElementTree.fromstring(documents.document_digests(built).first().xml_text)
+        return ElementTree.fromstring(documents.nest_order_lines(built).first().xml_text)
 
     return build
 
@@ -144,7 +145,7 @@ def test_only_wholly_well_formed_batches_are_read(make_shop):
     }
     files = [rows.batch(name, "outbox", text) for name, text in damaged.items()]
     shop = make_shop(order_batches=[*files, rows.batch("no orders", "outbox", "<web_orders/>")])
-    parsed = batches.parse_batches(shop.order_batches)
+    parsed = parse_batches(shop.order_batches)
     expected = [(name, False, None) for name in damaged] + [("no orders", True, None)]
     assert_same_rows(tuples(parsed, "file_name", "is_readable", "order_id"), expected)
 
@@ -159,5 +160,5 @@ def test_element_text_is_taken_as_written(make_shop):
     ]
     text = rows.web_orders(*[f"<web_order><order>{each}</order></web_order>" for each in contents])
     shop = make_shop(order_batches=[rows.batch("a.xml", "sent", text)] * 2)
-    parsed = tuples(batches.parse_batches(shop.order_batches), "order_position", "order_id")
+    parsed = tuples(parse_batches(shop.order_batches), "order_position", "order_id")
     assert sorted(parsed) == list(enumerate([" 007 ", "a<b&é", "first", "", ""], 1))

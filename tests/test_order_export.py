@@ -80,7 +80,7 @@ def test_the_cut_over_can_be_moved(workspace):
 
 
 def test_a_large_batch_is_spread_over_files(workspace, monkeypatch):
-    monkeypatch.setattr(batch_files, "ORDERS_PER_FILE", 1)
+    monkeypatch.setattr("parcelyard.jobs.order_export.ORDERS_PER_FILE", 1)
     send_orders(workspace)
     assert len(names_in(workspace.folders.warehouse)) == len(READY)
     assert_sent(workspace, READY)

@@ -3,6 +3,7 @@
 import csv
 from datetime import date, datetime
 from decimal import Decimal
+from io import BytesIO
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -108,7 +109,7 @@ def test_upserts_and_replays_give_the_same_table_across_compactions(spark, tmp_p
 
 def test_a_task_can_repeat_a_copy_or_a_move(tmp_path):
     source, copies, archive = (Folder((tmp_path / name).as_uri()) for name in "abc")
-    source.add("x.xml.gz", b"as is")
+    source.add("x.xml.gz", BytesIO(b"as is"))
     for _ in range(2):
         source.copy_to(copies, "x.xml.gz", "x.xml.gz")
     for _ in range(2):

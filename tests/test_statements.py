@@ -3,9 +3,27 @@
 import pytest
 
 from parcelyard.plans.directory import all_queries, stated_queries
-from tests.support.compare import assert_as_stated
+from tests.support.compare import assert_as_stated, plan_of
+
+SLOW_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+# These list fixed categories or a grand total, which must be there even without any rows.
+NEVER_EMPTY = (
+    "flag_change_audit",
+    "open_orders_by_flags",
+    "revenue_and_vat_rollup",
+    "stock_discrepancy_summary",
+    "stock_valuation",
+)
 
 
 @pytest.mark.parametrize("name", stated_queries())
 def test_query_agrees_with_its_statement(spark, data_dir, name):
-    assert_as_stated(all_queries()[name](spark, data_dir), name, data_dir)
+    result = all_queries()[name](spark, data_dir)
+    assert_as_stated(result, name, data_dir)
+    assert not [step for step in SLOW_STEPS if step in plan_of(result)]
+
+
+@pytest.mark.parametrize("name", [*NEVER_EMPTY, "check_updates", "daily_backlog", "send_orders"])
+def test_query_copes_with_empty_tables(spark, empty_dir, name):
+    assert_as_stated(all_queries()[name](spark, empty_dir), name, empty_dir)
