@@ -53,6 +53,7 @@ JOBS = (
     loads.load_stock_snapshot,
     loads.load_batch_ledger,
     loads.check_feed_files,
+    loads.write_snapshot,
 )
 STREAMS = (
     ExportQueue,
@@ -115,13 +116,18 @@ def _parser() -> argparse.ArgumentParser:
         _add_workspace_options(command, command.get_default("target").inputs)
         command.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
         command.add_argument("--files-per-batch", type=int, help="the most files to take at once")
+        _add_result_options(command)
 
     for command in commands("query", _run_query, all_queries()):
-        command.add_argument("--out", help="a new folder for the result; else its start is shown")
-        command.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
+        _add_result_options(command)
     return parser
 
 
+def _add_result_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--out", help="a new folder for the result; else its start is shown")
+    command.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
+
+
 def _add_workspace_options(command: argparse.ArgumentParser, tables: Sequence[str]) -> None:
     command.add_argument("--work", required=True, help="the workspace folder, kept between runs")
     for table in tables:
@@ -169,11 +175,15 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
     stream = options.target(Workspace(shop, options.work))
     stream.start(*map(source, stream.inputs), every=options.every).awaitTermination()
+    _hand_over(stream.result(), options)
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show or save the result of a query."""
-    result = options.target(spark, options.data)
+    _hand_over(options.target(spark, options.data), options)
+
+
+def _hand_over(result: DataFrame, options: argparse.Namespace) -> None:
     if not options.out:
         result.show()
     elif options.format == "csv":

@@ -49,3 +49,17 @@ def check_feed_files(workspace: Workspace, run_id: str | None = None) -> DataFra
     rejected = reduce(DataFrame.union, starmap(feeds.rejected_lines, inputs))
     workspace.output("rejected_lines").save(run_id or new_run_id(), rejected)
     return reduce(DataFrame.union, starmap(feeds.file_quality, inputs))
+
+
+def write_snapshot(workspace: Workspace, run_id: str | None = None) -> str:
+    """Write the tables that jobs update in full, as plain Parquet for other tools to read.
+
+    Returns the folder, which is laid out like that of the shop's own tables.
+    """
+    shop = workspace.shop()
+
+    def write(path: str) -> None:
+        for name in ("order_lines", "entry_fields", "product_variants"):
+            getattr(shop, name).write.parquet(f"{path}/{name}.parquet")
+
+    return workspace.output("snapshots").publish(run_id or new_run_id(), write).path

@@ -12,6 +12,7 @@ from parcelyard import rules
 from parcelyard.jobs.outbox import deliver_outbox
 from parcelyard.jobs.workspace import Workspace, new_run_id
 from parcelyard.operators import documents, orders
+from parcelyard.operators.joins import lookup, measured
 from parcelyard.sources import batch_files
 from parcelyard.sources.order_xml import write_order_batch
 from parcelyard.sources.scratch import checkpointed
@@ -27,9 +28,14 @@ def build_documents(
     shop: Shop, chosen: DataFrame, layout: documents.Layout = "export"
 ) -> documents.Documents:
     """The warehouse's record for each of the chosen orders."""
+    ids = measured(chosen.select("order_id"))
+    lines, contacts = (
+        lookup(table, ids, "order_id", "left_semi")
+        for table in (shop.order_lines, shop.order_contacts)
+    )
     return documents.order_documents(
-        orders.lines_for_orders(shop.order_lines, chosen),
-        documents.order_headers(shop.order_contacts, shop.shipping_countries),
+        lines,
+        documents.order_headers(contacts, shop.shipping_countries),
         shop.entry_fields,
         shop.product_variants,
         layout,

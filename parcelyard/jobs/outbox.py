@@ -28,7 +28,8 @@ def deliver_outbox(workspace: Workspace, run_id: str | None = None) -> DataFrame
     # An empty id names no order, except in the run's own export, where every id is a real one.
     named = plan.where((F.col("order_id") != "") | F.col("file_name").startswith(f"{run_id}-"))
 
-    batch_files.copy_files(files.where(action == "uploaded"), folders.outbox, folders.warehouse)
+    if not workspace.has_marked(run_id, "sent"):
+        batch_files.copy_files(files.where(action == "uploaded"), folders.outbox, folders.warehouse)
     flagged = workspace.mark_orders(run_id, named, "sent")
     batch_files.move_files(files.where(action != "quarantined"), folders.outbox, folders.sent)
     batch_files.move_files(files.where(action == "quarantined"), folders.outbox, folders.quarantine)

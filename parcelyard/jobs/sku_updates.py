@@ -18,9 +18,8 @@ def update_skus(workspace: Workspace, run_id: str | None = None) -> DataFrame:
     run_id = run_id or new_run_id()
     shop = workspace.shop()
     Intake(workspace, feeds.SKU_CHANGES).quarantine(run_id, shop.sku_changes)
-    edits = workspace.output("skus/planned").save(
-        run_id, sku_changes.sku_edits(shop.sku_changes, shop.product_variants)
-    )
+    asked = sku_changes.sku_edits(shop.sku_changes, shop.product_variants)
+    edits = workspace.output("skus/planned").save(run_id, workspace.sku_edits.merged_with(asked))
     before = sku_changes.stored_skus(shop.product_variants, shop.entry_fields)
     outcomes = workspace.output("skus/outcomes").save(
         run_id, sku_changes.update_outcomes(before, edits)

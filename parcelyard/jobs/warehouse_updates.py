@@ -81,7 +81,7 @@ def write_stock_report(
     """
     dated = F.lit(run_date).cast("date").alias("run_date")
     findings = workspace.output("stock/findings").save(run_id, findings.select(dated, "*"))
-    reports = workspace.output(f"stock/reports/{run_date}")
+    reports = workspace.output(f"stock/reports/run_date={run_date}")
     if reports.latest() or not findings.isEmpty():
         findings = reports.save(run_id, findings)
     count = F.count("*")

@@ -55,14 +55,12 @@ def suggest_categories(products: DataFrame) -> DataFrame:
     )
     best = F.get("ranked", 0)
     odds = F.aggregate("ranked", F.lit(0.0), lambda so, c: so + F.exp(best["cost"] - c["cost"]))
-    return (
-        described.join(evidence.select("product_id", _ranked().alias("ranked")), "product_id", "left")
-        .select(
-            "product_id",
-            F.col("category").alias("known_category"),
-            best["candidate"].alias("suggested_category"),
-            (1 / odds).alias("confidence"),
-        )
+    rankings = evidence.select("product_id", _ranked().alias("ranked"))
+    return described.join(rankings, "product_id", "left").select(
+        "product_id",
+        F.col("category").alias("known_category"),
+        best["candidate"].alias("suggested_category"),
+        (1 / odds).alias("confidence"),
     )
 
 

@@ -1,9 +1,10 @@
 """Stock movements that are out of character for their SKU.
 
 What dispatches do not explain is mostly nothing, now and then a delivery, and sometimes a unit or
-two lost. The usual size of a gain and of a drop is learned for each SKU from its other readings.
-As a SKU has few of those, they are pooled with what is usual across the warehouse. A movement's
-score is its size as a multiple of that usual size.
+two lost. So two things are learned for each SKU from its other readings: how much it usually loses
+between two readings, and how large its deliveries usually are. As a SKU has few readings, they are
+pooled with what is usual across the warehouse. A movement's score is its size as a multiple of
+the usual one.
 """
 
 from __future__ import annotations
@@ -16,9 +17,12 @@ from parcelyard.sources.scratch import checkpointed
 
 MIN_SCORE = 3.0
 
-# The warehouse's usual size counts as much as this many of the SKU's own movements.
+# The warehouse's usual size counts as much as this many of the SKU's own readings.
 POOL_WEIGHT = 2
 
+# Any count may be off by this many units, so no SKU is expected to be perfectly still.
+COUNTING_ERROR = 1
+
 # A movement is undone if the next one cancels all but this share of it.
 UNDONE_WITHIN = 0.2
 
@@ -35,11 +39,11 @@ def detect_anomalies(movements: DataFrame, min_score: float = MIN_SCORE) -> Data
     moved = checkpointed(
         movements.withColumn("is_undone", (change != 0) & is_undone.eqNullSafe(True))
         .withColumn("is_correction", F.lag("is_undone", default=False).over(over_time))
-        .where((change != 0) & ~F.col("is_correction"))
+        .where(~F.col("is_correction"))
         .withColumn("is_gain", change > 0)
     )
-    # Two rows: one for gains and one for drops.
-    pool = moved.groupBy("is_gain").agg(F.median(size).alias("usual_overall"))
+    # Two rows: one for gains and one for all other readings.
+    pool = moved.groupBy("is_gain").agg((F.sum(size) / F.count("*")).alias("usual_overall"))
     kind = (
         F.when(F.col("is_undone"), "miscount")
         .when(F.col("is_gain"), "unusual_delivery")
@@ -56,7 +60,7 @@ def detect_anomalies(movements: DataFrame, min_score: float = MIN_SCORE) -> Data
             "dispatched_units",
             "unexplained",
             "usual_units",
-            (size / F.col("usual_units")).alias("score"),
+            (size / (F.col("usual_units") + COUNTING_ERROR)).alias("score"),
         )
         .where(F.col("score") >= min_score)
     )
@@ -65,7 +69,7 @@ def detect_anomalies(movements: DataFrame, min_score: float = MIN_SCORE) -> Data
 
 
 def _usual_size(size: Column) -> Column:
-    """The mean size of the SKU's other movements in the same direction, drawn towards the pool."""
+    """The mean size of the SKU's other gains, or other non-gains, drawn towards the pool."""
     alike = Window.partitionBy("sku", "is_gain")
     units = F.sum(size).over(alike) - size + F.col("usual_overall") * POOL_WEIGHT
     return units / (F.count("*").over(alike) - 1 + POOL_WEIGHT)

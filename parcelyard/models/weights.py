@@ -27,7 +27,7 @@ GRAMS_RANGE = (1.0, 1e12)
 
 
 def estimate_weights(products: DataFrame) -> DataFrame:
-    """Each product's ``known_grams``, if any, and an estimate that its own weight had no part in."""
+    """Each product's ``known_grams``, if any, and an estimate made without it."""
     grams = F.when(F.col("weight") > 0, to_grams("weight"))
     features = _features()
     rows = checkpointed(
@@ -45,17 +45,19 @@ def estimate_weights(products: DataFrame) -> DataFrame:
     overall = moments.sum(axis=0)
     models = [_solve(np.delete(moments, fold, axis=0).sum(axis=0)) for fold in range(FOLDS)]
 
-    estimate = F.coalesce(
+    log_grams = F.coalesce(
         _fitted(models) + F.zeroifnull("offset"),
         _mean_of_others(count=overall[0, 0], label_sum=overall[0, -1]),
     )
     lightest, heaviest = map(F.lit, GRAMS_RANGE)
-    return rows.join(_category_offsets(known, models), ["category", "fold"], "left").select(
-        "product_id",
-        "known_grams",
-        F.round(
-            F.when(estimate.isNotNull(), F.least(F.greatest(F.exp(estimate), lightest), heaviest)), 1
-        ).alias("estimated_grams"),
+    estimate = F.round(F.least(F.greatest(F.exp("log_grams"), lightest), heaviest), 1)
+    # One row per category and fold, and the list of categories does not grow.
+    offsets = F.broadcast(_category_offsets(known, models))
+    return (
+        rows.join(offsets, ["category", "fold"], "left")
+        .withColumn("log_grams", log_grams)
+        .withColumn("estimated_grams", F.when(F.col("log_grams").isNotNull(), estimate))
+        .select("product_id", "known_grams", "estimated_grams")
     )
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard import rules
-from parcelyard.functions.lines import is_goods
 from parcelyard.functions.numbers import money_text
 from parcelyard.functions.text import is_blank, or_empty, spaced, trimmed, xml_safe
 from parcelyard.functions.times import time_text

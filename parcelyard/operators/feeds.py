@@ -66,7 +66,8 @@ def _cells() -> Column:
 @cache
 def _header_columns(feed: Feed) -> tuple[Column, ...]:
     indexes = [
-        heading_index(F.col("cells"), heading).alias(name) for name, heading in feed.headings.items()
+        heading_index(F.col("cells"), heading).alias(name)
+        for name, heading in feed.headings.items()
     ]
     return F.size("cells").alias("width"), F.struct(*indexes).alias("index")
 

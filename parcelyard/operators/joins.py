@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.sources.scratch import written
 
-# Inputs up to this size are small enough to broadcast whatever is derived from them.
-SMALL_BYTES = 8 * 1024 * 1024
+
+def private_key(name: str) -> Column:
+    """A text column's value in a form that Spark does not know to be partitioned already."""
+    return F.concat(name, F.lit(""))
 
 
 def lookup(
@@ -24,7 +26,7 @@ def lookup(
     and a following ``groupBy`` the second. Joining on a private copy of the key meets both.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    copies = {f"_join_{name}": F.concat(name, F.lit("")) for name in keys}
+    copies = {f"_join_{name}": private_key(name) for name in keys}
     joined = rows.withColumns(copies).join(table.withColumns(copies).drop(*keys), list(copies), how)
     return joined.drop(*copies)
 
@@ -36,10 +38,13 @@ def mark_matches(rows: DataFrame, table: DataFrame, key: str, name: str) -> Data
 
 
 def _has_small_inputs(table: DataFrame) -> bool:
-    """Whether all that a table is computed from is known to be small. This runs no job."""
+    """Whether all that a table is computed from is under the session's broadcast threshold.
+
+    This asks for the sizes of the scanned files, and runs no job.
+    """
     inputs = table._jdf.queryExecution().analyzed().collectLeaves()
     sizes = [inputs.apply(at).computeStats().sizeInBytes() for at in range(inputs.size())]
-    return sum(sizes) <= SMALL_BYTES
+    return sum(sizes) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -57,6 +62,7 @@ def measured(table: DataFrame) -> DataFrame:
 
     The headers of a feed or the ids of today's orders are estimated at the size of the table they
     come from, and the other side of their join would be shuffled whole before the mistake shows.
-    Once written they are broadcast if they are under Spark's threshold, and shuffled if not.
+    Once written they are broadcast if they are under Spark's threshold, and shuffled if not. The
+    write is skipped where even the inputs are under it.
     """
-    return table if _has_small_inputs(table) else written(table)
+    return F.broadcast(table) if _has_small_inputs(table) else written(table)

@@ -126,6 +126,7 @@ def in_order(
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 without gaps, with a single shuffle. They come out in that order."""
     sliced = _sliced(rows, order)
+    # This window, and the broadcast, hold one row per slice.
     ahead = F.zeroifnull(F.sum("_rows").over(_earlier(Window.orderBy("_slice"))))
     shifts = (
         sliced.groupBy("_slice")

@@ -119,6 +119,7 @@ def order_totals(lines: DataFrame) -> DataFrame:
 
 def shipping_queue(lines: DataFrame, orders: DataFrame, limit: int) -> DataFrame:
     """The newest of the orders, numbered from 1, with their totals."""
+    # The window sees only the rows that are left after the limit.
     position = F.row_number().over(Window.orderBy(*_newest_first()))
     queue = newest_orders(orders, limit).withColumn("queue_position", position)
     return (

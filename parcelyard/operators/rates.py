@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from parcelyard.functions.text import column
 from parcelyard.operators.catalogue import names_of_kind
-from parcelyard.operators.joins import broadcast_if_small, lookup
+from parcelyard.operators.joins import broadcast_if_small, lookup, private_key
 
 OFFER_FIELDS = ("tier_key", "price_rank", "rate_id", "tier", "max_weight", "price", "delivery")
 
@@ -118,7 +118,8 @@ def weight_brackets(card: DataFrame) -> DataFrame:
 
 def with_offers(parcels: DataFrame, card: DataFrame, weight: Column | str) -> DataFrame:
     """Add the ``offers`` and ``fitting_rates`` for a row's zone and weight; null if none fits."""
-    brackets = weight_brackets(card).withColumnRenamed("zone_code", "bracket_zone")
+    zone = private_key("zone_code")
+    brackets = weight_brackets(card).withColumn("bracket_zone", zone).drop("zone_code")
     falls_in = (
         (F.col("zone_code") == F.col("bracket_zone"))
         & (column(weight) <= F.col("up_to"))

@@ -135,8 +135,9 @@ def best_selling_skus(
         sums_by_sku(dated, entry_fields, variants, ["order_month"], estimated_lines=F.lit(1))
     )
     months = counts.groupBy("order_month").agg(F.sum("estimated_lines").alias("month_lines"))
+    # One row per calendar month, however many lines there are.
     return (
-        counts.join(months, "order_month")
+        counts.join(F.broadcast(months), "order_month")
         .where(F.col("estimated_lines") * one_in >= F.col("month_lines"))
         .select("order_month", "sku", "month_lines", "estimated_lines")
     )

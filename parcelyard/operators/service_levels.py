@@ -51,7 +51,8 @@ def dispatch_lead_times(lines: DataFrame, dispatches: DataFrame, zones: DataFram
     )
     cumulative = in_order(histogram, group, ["seconds"], faster=total_before("orders"))
     cumulative = cumulative.withColumn("group", F.struct(*group))
-    sizes = cumulative.groupBy("group").agg(F.sum("orders").alias("order_count"))
+    # One row per month and zone, however many orders there are.
+    sizes = F.broadcast(cumulative.groupBy("group").agg(F.sum("orders").alias("order_count")))
 
     def percentile(percent: int) -> Column:
         is_reached = (F.col("faster") + F.col("orders")) * 100 >= F.col("order_count") * percent

@@ -45,7 +45,7 @@ def stockout_spells(feed_lines: DataFrame) -> DataFrame:
     is_restocked = (following["snapshot_no"] == number + 1) & (following["stock_level"] > 0)
     return (
         snapshot_levels(feed_lines)
-        .join(snapshot_calendar(feed_lines), "snapshot_at")
+        .join(measured(snapshot_calendar(feed_lines)), "snapshot_at")
         .withColumn("restocked_at", F.when(is_restocked, following["snapshot_at"]))
         .where(F.col("stock_level") <= 0)
         .withColumn("spell", number - F.row_number().over(_over_time()))

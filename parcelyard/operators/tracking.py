@@ -12,6 +12,7 @@ from parcelyard.functions.times import as_time, day_of, day_stamp, stamped_day
 from parcelyard.operators import feeds
 from parcelyard.operators.joins import lookup
 from parcelyard.operators.summaries import with_every_day
+from parcelyard.sources.scratch import checkpointed
 
 
 def finished_files(feed_lines: DataFrame) -> DataFrame:
@@ -104,7 +105,8 @@ def tracking_calendar(feed_lines: DataFrame) -> DataFrame:
         .when(F.col("late_files") > 0, "late")
         .otherwise("on_time")
     )
-    return with_every_day(days, "feed_day").fillna(0, list(counts)).withColumn("status", status)
+    calendar = with_every_day(checkpointed(days), "feed_day")
+    return calendar.fillna(0, list(counts)).withColumn("status", status)
 
 
 def unmatched_references(tracking: DataFrame, lines: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def resume_outbox_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("file_name", batch_files.disk_name("file_name").alias("on_disk"))
         .distinct()
     )
-    return done.withColumnRenamed("file_name", "on_disk").join(names, "on_disk").select(done.columns)
+    return names.join(done.withColumnRenamed("file_name", "on_disk"), "on_disk").drop("on_disk")
 
 
 def read_tracking_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 WITH stays AS (
     SELECT
         placed_at::DATE AS entered,
-        CASE WHEN dispatched_at IS NOT NULL THEN greatest(placed_at, dispatched_at)::DATE END AS gone
+        CASE WHEN dispatched_at IS NOT NULL THEN greatest(placed_at, dispatched_at)::DATE END
+            AS gone
     FROM order_times
     WHERE placed_at > TIMESTAMP '2017-03-26 00:00:00'
 )

@@ -3,7 +3,8 @@ SELECT
     -- Divided in whole pence, because DuckDB divides decimals as doubles.
     (
         sign(line_amount) * sign(quantity)
-        * ((abs(line_amount * 200)::HUGEINT + abs(quantity)) // nullif(2 * abs(quantity::BIGINT), 0))
+        * ((abs(line_amount * 200)::HUGEINT + abs(quantity))
+            // nullif(2 * abs(quantity::BIGINT), 0))
         * 0.01
     )::DECIMAL(18, 2) AS unit_price,
     product_name AS title, attribute1, attribute2, sku,

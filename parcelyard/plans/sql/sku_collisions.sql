@@ -6,7 +6,8 @@ SELECT
     min(product_id) AS first_product_id,
     coalesce(sum(shop_stock), 0)::BIGINT AS total_shop_stock
 FROM (
-    SELECT *, upper(replace(trim(stock_sku, (SELECT characters FROM padding)), 'ß', 'SS')) AS sku_key
+    SELECT
+        *, upper(replace(trim(stock_sku, (SELECT characters FROM padding)), 'ß', 'SS')) AS sku_key
     FROM items
     WHERE stock_sku NOT IN ('', '0')
 )

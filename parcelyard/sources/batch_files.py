@@ -47,7 +47,7 @@ class BatchFolders:
 
 
 def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
-    """The visible files in a folder right now: ``file_name``, relative to it, and ``written_at``."""
+    """The visible files now in a folder: ``file_name``, relative to it, and ``written_at``."""
     place = Folder(full_uri(spark, folder))
     selector = FileSelector(place.path, allow_not_found=True, recursive=recursive)
     entries = place.files.get_file_info(selector)

@@ -52,8 +52,9 @@ class Folder:
 
     def copy_to(self, target: Folder, name: str, new_name: str) -> None:
         """Copy a file, unless the target has one of that name."""
-        with self.open(name) as stream:
-            target.add(new_name, stream)
+        if not target.has(new_name):
+            with self.open(name) as stream:
+                target.add(new_name, stream)
 
     def move_to(self, target: Folder, name: str, new_name: str) -> None:
         """Move a file within one file system. A different file in its way gets a number."""

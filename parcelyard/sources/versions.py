@@ -127,6 +127,13 @@ class KeyedTable:
         """
         return self._merged(self._live_versions(), only)
 
+    def merged_with(self, rows: DataFrame) -> DataFrame:
+        """What the keys of a change set would hold after its upsert."""
+        if not (self.merge and self.exists()):
+            return rows
+        both = rows.unionByName(self.read(rows.select(*self.key)))
+        return both.groupBy(*self.key).agg(*self.merge)
+
     def upsert(self, label: str, rows: DataFrame) -> DataFrame:
         """Add a change set with at most one row per key, and return it as stored."""
         version = self.output.publish(label, rows.write.parquet)

@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable
-from contextlib import redirect_stdout
 from functools import cache
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -28,8 +26,9 @@ def _database(folder: str) -> duckdb.DuckDBPyConnection:
 
 def stated(name: str, folder: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows of a SQL statement or shared term over a folder of tables."""
-    result = _database(folder).sql(statement(name))
-    return list(result.columns), result.fetchall()
+    with _database(folder).cursor() as cursor:
+        result = cursor.sql(statement(name))
+        return list(result.columns), result.fetchall()
 
 
 def stated_records(name: str, folder: str) -> list[dict]:
@@ -45,9 +44,9 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan in words."""
-    with redirect_stdout(StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(
+        rows._jdf.queryExecution(), "formatted"
+    )
 
 
 def executed_plan(rows: DataFrame) -> str:

@@ -19,10 +19,12 @@ SKUS = [
     *["ab-1", " AB-1", "AB-2\t", "AB1", "AB-100", "ÉB-1", "A,B", 'A"B', "A&B", "A", " ", "", "0"],
     *["TOT-1", "TOT-3", "TOT-02", "-1", "-2", "ORL-TOT-2", "MON-TOTE-1"],
 ]
-NUMBERS = [*"123579", "12", "40", "0", "-2", "-0.5", " 12 ", "3.995", "4,95", "1e3", ".5", "n/a", ""]
+NUMBERS = [*"123579", "12", "40", "0", "-2", "-0.5", " 12 ", "3.995"]
+NUMBERS += ["4,95", "1e3", ".5", "n/a", ""]
 TEXTS = ["Ash", " ash ", "O'Neil & <Co>", 'Say "hi", twice', "two\r\nlines", "Zoë 😀", "", " ", None]
 NAMES = ["Tote", "Tote", "Salt & Pepper No. 2", "A - B c - D e - F", " Straße  Bag", *TEXTS]
 COUNTRIES = ["GB", "GB", "GB", "FR", "FR", "US", "gb", " GB", "NZ", "XX", "", None]
+ISBNS = ["978-0-306-40615-7", "9780306406158", "97803064061 57", "-", "0", "", None]
 YES_NO = ["no"] * 6 + ["yes", "No", "", None]
 BAD_TIMES = ["0000-00-00 00:00:00", "2017-02-30 10:00:00", "2017-4-01 10:00:00", "2017-04-01", ""]
 
@@ -93,21 +95,21 @@ def _article(dice: Random) -> dict:
 
 
 def _contact(dice: Random, order: str) -> dict:
-    contact = {f"{party}_{field}": dice.choice(TEXTS) for party in PARTIES for field in PARTY_FIELDS}
+    contact = {f"{party}_{name}": dice.choice(TEXTS) for party in PARTIES for name in PARTY_FIELDS}
     emails = ["a@x.example", " A@X.example\n", f"{dice.randrange(25)}@x.example"] * 3
-    phones = [f"+99 {dice.randrange(30):05d}", f"(99){dice.randrange(30):05d}", "000 0000", "123456"]
+    phones = [f"+99 {dice.randrange(30):05d}", f"(99){dice.randrange(30):05d}"]
     return contact | {
         "order_id": order,
         "transaction_id": dice.choice(["T1", "bell\x07", None]),
         "date_added": dice.choice([*LANDMARKS, None]),
         "email": dice.choice([*emails, "nobody", " ", None]),
         "payment_method": dice.choice(["card", None]),
-        "billing_phone": dice.choice([*phones, None]),
+        "billing_phone": dice.choice([*phones, "000 0000", "123456", None]),
         "billing_country": dice.choice(COUNTRIES),
         "delivery_country": dice.choice(COUNTRIES),
         "delivery_surname": dice.choice([*TEXTS, "nul\x00 and ￾"]),
-        "delivery_postcode": dice.choice(["N1", "n1 ", "N1", "N2", "\t", None]),
-        "delivery_address_1": dice.choice(["1 Quay", "1 QUAY", "1 Quay\x0b", "", "0"]),
+        "delivery_postcode": dice.choice(["N1", "n1 "] * 6 + ["N2", "\t", None]),
+        "delivery_address_1": dice.choice(["1 Quay", "1 QUAY", "1 Quay\x0b"] * 4 + ["", "0"]),
         "delivery_address_2": dice.choice(["", " ", None, "Flat 2"]),
     }
 
@@ -118,7 +120,7 @@ def _product(dice: Random, product_id: str) -> list[dict]:
         product_id,
         product_name=dice.choice([*NAMES, "back\\slash\\", "\x00ctrl\x1f", "cr\rend\r"]),
         sku=dice.choice([*SKUS, *[None] * 8]),
-        isbn=dice.choice(["978-0-306-40615-7", "9780306406158", "97803064061 57", "-", "0", "", None]),
+        isbn=dice.choice(ISBNS),
         available_from=dice.choice(times + BAD_TIMES),
         weight=dice.choice(["0.1", "0.25", "0.333", "0.5", "1", "2.5", "0", "-1", "heavy"]),
         brand_id=dice.choice(["b1", "b2", "b3", "b4", "b5", "b6", "c1", "gone"]),
@@ -285,7 +287,7 @@ def _batches(dice: Random) -> list[dict]:
     names += [f"orders-{number}.xml" for number in range(len(texts) - len(names))]
     files = []
     for name, text in zip(dice.sample(names, len(names)), texts):
-        for folder in dice.choice([["outbox"], ["outbox"], ["sent"], ["outbox", "sent"], ["other"]]):
+        for folder in dice.choice(["outbox", "outbox", "sent", "outbox sent", "other"]).split():
             files.append(rows.batch(name, folder, text, dice.choice(SNAPSHOTS[:2])))
     files += [rows.batch(name, "remote", at=_moment(dice)) for name in [*names[::2], "stray.xml"]]
     return files + dice.choices(files, k=8)

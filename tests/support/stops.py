@@ -9,6 +9,12 @@ from unittest.mock import patch
 
 from parcelyard.sources import batch_files, versions
 
+LASTING_STEPS = (
+    (versions, "create_marker"),
+    (batch_files, "copy_files"),
+    (batch_files, "move_files"),
+)
+
 
 class Stopped(RuntimeError):
     """The staged failure."""
@@ -26,9 +32,8 @@ def run_until_step(job: Callable[[], object], last_step: int) -> bool:
 
         return run
 
-    lasting = [(versions, "create_marker"), (batch_files, "copy_files"), (batch_files, "move_files")]
     with ExitStack() as patches:
-        for module, name in lasting:
+        for module, name in LASTING_STEPS:
             patches.enter_context(patch.object(module, name, stopping(getattr(module, name))))
         try:
             job()

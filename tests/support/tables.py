@@ -46,7 +46,7 @@ def stored_rows(folder: str, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
 
-def line(order_id: str, product_id: str | None = "1", amount: str | None = "10.00", **other) -> dict:
+def line(order_id: str, product_id="1", amount="10.00", **other) -> dict:
     """An order line that makes its order ready, if its product is physical."""
     return {
         "line_id": next(_ids),

@@ -7,6 +7,7 @@ import pytest
 
 from parcelyard.jobs.daily_cycle import run_daily_cycle, run_log
 from parcelyard.jobs.intake import Intake
+from parcelyard.jobs.loads import write_snapshot
 from parcelyard.jobs.sku_updates import update_skus
 from parcelyard.jobs.warehouse_updates import check_updates, mark_dispatched_orders
 from parcelyard.jobs.workspace import Workspace
@@ -14,6 +15,8 @@ from parcelyard.operators import feeds
 from parcelyard.plans import exchange
 from parcelyard.sources.batch_files import restore_folders
 from parcelyard.sources.order_xml import parse_folder
+from parcelyard.sources.schemas import FEED_LINES
+from parcelyard.sources.shop import Shop
 from tests.support import tables as rows
 from tests.support.compare import assert_same_rows, stated_records, tuples
 from tests.support.stops import run_until_step
@@ -24,6 +27,7 @@ CHANGE_HEADER = "product_id,product_attribute_id,sku"
 
 @pytest.fixture
 def workspace(make_shop, tmp_path):
+    left_over = rows.web_orders(rows.web_order("in outbox"))
     shop = make_shop(
         entry_fields=rows.product("1", stock_level="7") + rows.product("2", stock_level="5"),
         product_variants=[rows.variant("2", "red", sku="RED", stock_level="0")],
@@ -33,7 +37,7 @@ def workspace(make_shop, tmp_path):
             rows.line("left", quantity=40, is_exported=True, is_sent=True),
         ],
         sku_changes=rows.csv_file("s.csv", CHANGE_HEADER, "1,, New-1 ", "9,,Ab", ",gone,X", "torn"),
-        order_batches=[rows.batch("old.xml", "outbox", rows.web_orders(rows.web_order("in outbox")))],
+        order_batches=[rows.batch("old.xml", "outbox", left_over)],
         tracking_feed=rows.csv_file("t.csv", "Client Reference", "left", "left", "too,wide"),
         stock_feed=rows.csv_file("w.csv", STOCK_HEADER, "SKU-1,10", "New-1,11", "RED,0", '"torn'),
     )
@@ -41,7 +45,8 @@ def workspace(make_shop, tmp_path):
 
 
 def alert(workspace):
-    return workspace.spark.read.json(workspace.output("stock/alerts").latest().path).first().asDict()
+    newest = workspace.output("stock/alerts").latest()
+    return workspace.spark.read.json(newest.path).first().asDict()
 
 
 def add_stock_list(workspace, minutes_later, *records):
@@ -60,7 +65,7 @@ def test_an_order_just_dispatched_is_no_longer_pending(workspace):
 
 
 def test_a_clean_run_writes_no_report_but_replaces_an_earlier_one(workspace):
-    reports = workspace.output("stock/reports/2017-06-21")
+    reports = workspace.output("stock/reports/run_date=2017-06-21")
 
     def current_report():
         return tuples(workspace.spark.read.parquet(reports.latest().path).drop("run_date"))
@@ -102,6 +107,22 @@ def test_sku_changes_touch_only_skus_and_can_be_applied_twice(workspace):
         assert tuples(shop.product_variants, "sku", "stock_level") == [("CRIMSON", "0")]
 
 
+def test_a_change_file_older_than_those_applied_changes_nothing(workspace):
+    update_skus(workspace)
+    old = rows.csv_file("z.csv", CHANGE_HEADER, "1,,Old", received_at=rows.MIDSUMMER - timedelta(1))
+    shop = workspace.source.replacing(sku_changes=workspace.spark.createDataFrame(old, FEED_LINES))
+    outcomes = update_skus(Workspace(shop, workspace.root)).where("handle = 'new-1'")
+    assert tuples(outcomes, "sku", "outcome") == [("New-1", "unchanged")]
+
+
+def test_a_snapshot_holds_the_updated_tables_as_plain_parquet(workspace):
+    update_skus(workspace)
+    mark_dispatched_orders(workspace)
+    snapshot, current = Shop(workspace.spark, write_snapshot(workspace)), workspace.shop()
+    for table in ("order_lines", "entry_fields", "product_variants"):
+        assert_same_rows(snapshot.checked(table), getattr(current, table))
+
+
 @pytest.mark.parametrize("stops", [(), (4, 4, 11, 12)])
 def test_each_job_sees_what_the_one_before_left(workspace, stops):
     restore_folders(workspace.source.order_batches, workspace.folders)

@@ -84,8 +84,9 @@ def test_dispatch_hours_beat_the_mean(spark, sample_dir):
 
 @pytest.mark.parametrize(("left", "hours"), [("2017-06-22 12:00:00", 24.0), ("never", None)])
 def test_dispatch_hours_from_one_order_or_none(make_shop, left, hours):
+    new = rows.line("new", None, date_added=dispatch_time.TRAIN_BEFORE)
     shop = make_shop(
-        order_lines=[rows.line("old"), rows.line("new", None, date_added=dispatch_time.TRAIN_BEFORE)],
+        order_lines=[rows.line("old"), new],
         tracking_feed=rows.csv_file("t.csv", "Client Reference,Dispatch Date", f"old,{left}"),
     )
     predicted = predictions.predict_dispatch_hours(shop.spark, shop.folder)

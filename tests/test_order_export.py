@@ -74,6 +74,13 @@ def test_a_resumed_run_keeps_to_its_limit(workspace):
     assert_sent(workspace, ["A&B"])
 
 
+def test_repeating_a_finished_run_sends_nothing_that_the_warehouse_has_taken(workspace, tmp_path):
+    send_orders(workspace, "monday")
+    Path(workspace.folders.warehouse).rename(tmp_path / "taken in")
+    assert send_orders(workspace, "monday").count() == len(READY)
+    assert names_in(workspace.folders.warehouse) == []
+
+
 def test_the_cut_over_can_be_moved(workspace):
     send_orders(workspace, cutover=datetime(2017, 3, 25))
     assert_sent(workspace, [*READY, "at the cut-over"])

@@ -9,7 +9,7 @@ from parcelyard.operators import joins, line_details, ordering, orders
 from parcelyard.plans import orders as order_queries
 from parcelyard.plans import shipping as shipping_queries
 from parcelyard.sources.shop import Shop
-from tests.support.compare import executed_plan
+from tests.support.compare import executed_plan, plan_of
 
 ROWS = 90_000
 
@@ -65,11 +65,11 @@ def test_a_running_total_spreads_a_hot_group_over_many_tasks(skewed_lines):
 
 
 def test_only_a_table_of_checked_size_is_broadcast(spark, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    for size, expected in ((100, True), (joins.SMALL_BYTES, False)):
-        table = spark.range(size).where("id < 5")
-        plan = executed_plan(spark.range(9).join(joins.broadcast_if_small(table), "id"))
-        assert ("BroadcastHashJoin" in plan) == expected
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    for size, expected in ((100, True), (1000, False)):
+        table = spark.range(size).join(spark.range(size), "id")
+        plan = plan_of(spark.range(ROWS).join(joins.broadcast_if_small(table), "id", "left"))
+        assert ("BroadcastHashJoin LeftOuter" in plan) == expected
 
 
 def test_lines_are_not_shuffled_to_meet_a_few_orders(spark, skewed_lines):
@@ -81,7 +81,7 @@ def test_lines_are_not_shuffled_to_meet_a_few_orders(spark, skewed_lines):
 def test_the_tests_for_ready_orders_reach_the_scans(spark, sample_dir):
     plan = executed_plan(order_queries.ready_orders(spark, sample_dir))
     pushed = " ".join(re.findall(r"PushedFilters: .*", plan))
-    for test in ("GreaterThan(date_added", "EqualTo(is_sent,false)", "EqualTo(field_id,1675)"):
+    for test in ("GreaterThan(date_added", "Not(EqualTo(is_sent,true))", "EqualTo(field_id,1675)"):
         assert test in pushed
     assert "line_amount" not in plan
 

@@ -41,7 +41,8 @@ def test_a_stock_list_in_several_files_is_one_snapshot(spark, tmp_path):
 
 
 def test_any_text_survives_being_written_as_csv(spark, tmp_path):
-    texts = [None, "", " ", '"', '""', ' "a" ', "a,b", "\\", '\\"', "a\r\nb\r", "\n", "#", "\x00", "😀"]
+    texts = [None, "", " ", '"', '""', ' "a" ', "a,b", "\\", '\\"']
+    texts += ["a\r\nb\r", "\n", "#", "\x00", "😀"]
     table = spark.createDataFrame([(at, t, t) for at, t in enumerate(texts)], ["at", "one", "two"])
     csv_files.write_csv(table, str(tmp_path / "out"), {name: name for name in table.columns})
     assert_same_rows(csv_files.read_csv(spark, str(tmp_path / "out"), table.schema), table)
@@ -145,7 +146,8 @@ def test_reloading_a_month_replaces_only_that_month(spark, tmp_path):
 def test_a_load_fails_on_an_absent_or_mistyped_column(spark, messy_dir, tmp_path):
     lines = Shop(spark, messy_dir).order_lines.drop("is_sent").withColumn("order_id", F.lit(7))
     lines.write.parquet(str(tmp_path / "order_lines.parquet"))
-    with pytest.raises(SchemaMismatch, match="order_id should be string but is int.*is_sent.*absent"):
+    complaint = "order_id should be string but is int; is_sent should be boolean but is absent"
+    with pytest.raises(SchemaMismatch, match=complaint):
         order_history.load_order_history(Workspace(Shop(spark, tmp_path), tmp_path / "work"))
 
 
@@ -153,7 +155,7 @@ def test_whatever_cannot_be_used_is_written_down_with_its_reason(make_shop, tmp_
     shop = make_shop(
         tracking_feed=rows.csv_file("t.csv", "Client Reference", "A", "", "A,B", '"A'),
         sku_changes=rows.csv_file("s.csv", "lost", "1,,X")[1:],
-        order_batches=[rows.batch("cut.xml", "sent", "<web_orders>"), rows.batch("a.xml", "remote")],
+        order_batches=[rows.batch("cut.xml", "sent", "<web_orders>"), rows.batch("a", "remote")],
     )
     workspace = Workspace(shop, tmp_path / "work")
     loads.check_feed_files(workspace)

@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the rows that DuckDB gets from that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from parcelyard.plans.directory import all_queries, stated_queries
@@ -17,13 +19,30 @@ NEVER_EMPTY = (
 )
 
 
-@pytest.mark.parametrize("name", stated_queries())
-def test_query_agrees_with_its_statement(spark, data_dir, name):
+def check(spark, data_dir, name):
     result = all_queries()[name](spark, data_dir)
     assert_as_stated(result, name, data_dir)
     assert not [step for step in SLOW_STEPS if step in plan_of(result)]
 
 
+@pytest.fixture(scope="module")
+def checks(request, spark, data_dir):
+    """The selected checks, run a few at a time: on small data one query leaves most cores idle."""
+    names = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if "checks" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {name: pool.submit(check, spark, data_dir, name) for name in dict.fromkeys(names)}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", stated_queries())
+def test_query_agrees_with_its_statement(checks, name):
+    checks[name].result()
+
+
 @pytest.mark.parametrize("name", [*NEVER_EMPTY, "check_updates", "daily_backlog", "send_orders"])
 def test_query_copes_with_empty_tables(spark, empty_dir, name):
     assert_as_stated(all_queries()[name](spark, empty_dir), name, empty_dir)
