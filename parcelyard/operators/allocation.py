@@ -16,7 +16,7 @@ from parcelyard.functions.numbers import total
 from parcelyard.functions.text import is_blank
 from parcelyard.operators.catalogue import takes_stock
 from parcelyard.operators.joins import lookup, measured
-from parcelyard.operators.line_details import with_line_sku
+from parcelyard.operators.line_details import with_line_details
 from parcelyard.operators.ordering import in_order, total_before
 from parcelyard.operators.orders import placed_orders
 from parcelyard.sources.scratch import checkpointed, written
@@ -34,7 +34,7 @@ def stock_claims(
     queue = measured(placed_orders(lines).join(orders, "order_id", "left_semi"))
     wanted = lookup(lines.where(is_goods() & (F.col("quantity") > 0)), queue, "order_id", "inner")
     return (
-        with_line_sku(wanted, entry_fields, variants, ["is_digital"])
+        with_line_details(wanted, entry_fields, variants, ["is_digital"])
         .where(~is_blank("sku") & takes_stock())
         .select("line_id", "order_id", "sku", "quantity", "placed_at")
     )

@@ -20,31 +20,33 @@ from pyspark.sql import functions as F
 from parcelyard.functions.fingerprints import multiset_fingerprint
 from parcelyard.functions.lines import is_pick
 from parcelyard.operators.joins import lookup
-from parcelyard.operators.summaries import with_group_size
-from parcelyard.sources.scratch import checkpointed
+from parcelyard.sources.scratch import written
 
 PARTNERS = 5
 MIN_SHARED_ORDERS = 2
 
 # An order with more different products than this is a bulk order.
-BULK_ABOVE = 64
+BULK_ABOVE = 256
 
 
 def ordered_together(
     lines: DataFrame, partners: int = PARTNERS, bulk_above: int = BULK_ABOVE
 ) -> DataFrame:
     """Each product's most frequent partners, with the orders they share and the lift."""
-    holdings = lines.where(is_pick()).select("order_id", "product_id").distinct()
-    holdings = checkpointed(with_group_size(holdings, "order_id", "size"))
-    pairs = _add_bulk_orders(
-        _pair_up(holdings.where(F.col("size").between(2, bulk_above))),
-        holdings.where(F.col("size") > bulk_above),
-        partners,
-    )
-    best = _first(pairs, "product_id", partners, "partner_rank")
+    holdings = written(lines.where(is_pick()).select("order_id", "product_id").distinct())
+    sizes = holdings.groupBy("order_id").agg(F.count("*").alias("size"))
+    bulk_orders = written(sizes.where(F.col("size") > bulk_above))
+
+    pairs = _pair_up(lookup(holdings, bulk_orders, "order_id", "left_anti"))
+    if bulk_orders.isEmpty():
+        candidates = _both_ways(pairs)
+    else:
+        bulk = lookup(holdings, bulk_orders, "order_id", "inner")
+        candidates = _add_bulk_orders(pairs, bulk, partners)
+    best = _first(candidates, "product_id", partners, "partner_rank")
 
     counts = holdings.groupBy("product_id").count()
-    all_orders = holdings.agg(F.count_distinct("order_id")).scalar()
+    all_orders = sizes.agg(F.count("*")).scalar()
     lift = (F.col("shared_orders").cast("double") * all_orders) / (
         F.col("own_orders").cast("double") * F.col("partner_orders")
     )
@@ -66,22 +68,28 @@ def _first(pairs: DataFrame, owner: str, count: int, rank: str) -> DataFrame:
 
 
 def _pair_up(holdings: DataFrame) -> DataFrame:
-    """How many of these orders, each of a bounded size, every two products share."""
+    """How many of these orders, each of a bounded size, two products share. The lesser is first."""
+    later = F.slice("basket", F.col("at") + 2, F.size("basket"))
     return (
         holdings.groupBy("order_id")
-        .agg(F.collect_list("product_id").alias("basket"))
-        .withColumn("product_id", F.explode("basket"))
-        .select("product_id", F.explode("basket").alias("partner_id"))
-        .where(F.col("product_id") != F.col("partner_id"))
+        .agg(F.sort_array(F.collect_list("product_id")).alias("basket"))
+        .select("basket", F.posexplode("basket").alias("at", "product_id"))
+        .select("product_id", F.explode(later).alias("partner_id"))
         .groupBy("product_id", "partner_id")
         .agg(F.count("*").alias("shared_orders"))
     )
 
 
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    product, partner = F.col("product_id"), F.col("partner_id")
+    swapped = F.struct(partner.alias("product_id"), product.alias("partner_id"))
+    return pairs.select(F.inline(F.array(F.struct(product, partner), swapped)), "shared_orders")
+
+
 def _add_bulk_orders(pairs: DataFrame, bulk: DataFrame, partners: int) -> DataFrame:
     """Complete the counts of known pairs, and add the leading pairs that only bulk orders make."""
-    members = checkpointed(_classes(bulk))
-    class_orders = checkpointed(
+    members = written(_classes(bulk))
+    class_orders = written(
         lookup(bulk, members.where(F.col("product_id") == F.col("class")), "product_id", "inner")
     )
     partner_orders = class_orders.select("order_id", F.col("class").alias("partner_class"))
@@ -99,9 +107,11 @@ def _add_bulk_orders(pairs: DataFrame, bulk: DataFrame, partners: int) -> DataFr
         )
 
     as_partners = members.select("product_id", "class").toDF("partner_id", "partner_class")
+    both_in_bulk = F.col("class").isNotNull() & F.col("partner_class").isNotNull()
     known = (
         pairs.transform(lookup, members, "product_id")
         .transform(lookup, as_partners, "partner_id")
+        .where((F.col("shared_orders") >= MIN_SHARED_ORDERS) | both_in_bulk)
         .transform(lookup, class_pairs.drop("largest_order"), ["class", "partner_class"])
         .transform(with_bulk_count)
         .withColumn("shared_orders", F.col("shared_orders") + F.col("bulk_orders"))
@@ -121,9 +131,9 @@ def _add_bulk_orders(pairs: DataFrame, bulk: DataFrame, partners: int) -> DataFr
 
     # Where a pair comes up both ways, the known count is the complete one, and so the greater.
     return (
-        known.select(*pairs.columns)
+        _first(_both_ways(known), "product_id", partners, "rank")
+        .select(*pairs.columns)
         .union(bulk_only.select(*pairs.columns))
-        .where(F.col("shared_orders") >= MIN_SHARED_ORDERS)
         .where(F.col("product_id") != F.col("partner_id"))
         .groupBy("product_id", "partner_id")
         .agg(F.max("shared_orders").alias("shared_orders"))

@@ -168,19 +168,23 @@ def sellable_items(products: DataFrame, variants: DataFrame) -> DataFrame:
     return describe_items(expand_variants(products, variants))
 
 
-def stocked_items(entry_fields: DataFrame, variants: DataFrame, *fields: str) -> DataFrame:
+def stocked_items(
+    entry_fields: DataFrame, variants: DataFrame, *fields: str, zero_falls_back: bool = False
+) -> DataFrame:
     """Every item that has a ``sku`` to be counted under, with its ``shop_stock``.
 
-    For each of the two the variant's value is taken if there is one, else the product's; a
-    variant that is sold out has one. ``product_sku`` and the named product fields come along.
+    For each of the two the variant's value is taken if there is one, else the product's. A
+    stock of 0 is a value, unless ``zero_falls_back``. ``product_sku`` and the named product fields
+    come along.
     """
+    own_stock = F.nullifzero("variant_stock") if zero_falls_back else F.col("variant_stock")
     products = assemble_products(entry_fields, "sku", "stock_level", *fields)
     items = expand_variants(products, variants).select(
         "product_id",
         "variant_row_id",
         F.col("sku").alias("product_sku"),
         F.coalesce(unless_blank("variant_sku"), "sku").alias("sku"),
-        F.coalesce("variant_stock", "stock_level").alias("shop_stock"),
+        F.coalesce(own_stock, "stock_level").alias("shop_stock"),
         *fields,
     )
     return items.where(~is_blank("sku"))

@@ -14,7 +14,7 @@ from parcelyard.functions.numbers import money_text
 from parcelyard.functions.text import is_blank, or_empty, spaced, trimmed, xml_safe
 from parcelyard.functions.times import time_text
 from parcelyard.operators.countries import assign_zones, attach_country_names
-from parcelyard.operators.line_details import enrich_lines, with_line_sku
+from parcelyard.operators.line_details import enrich_lines, with_line_details
 from parcelyard.operators.orders import merchandise_lines, order_totals
 from parcelyard.operators.summaries import tallies_as_rows
 from parcelyard.sources.schemas import PARTIES, PARTY_FIELDS
@@ -134,7 +134,7 @@ def export_blockers(
         "no_address": has_header & ((street == "") | (postcode == "")),
         "no_zone": has_header & F.col("zone_code").isNull(),
     }
-    goods = with_line_sku(
+    goods = with_line_details(
         merchandise_lines(lines), entry_fields, variants, ["is_pre_order"], ["product_id"]
     )
     headers = assign_zones(contacts, countries, "delivery_country")

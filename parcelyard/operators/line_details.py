@@ -24,27 +24,39 @@ def attach_variants(lines: DataFrame, variants: DataFrame, *columns: str) -> Dat
     return lookup(lines, current_options(variants, *columns), "option_id")
 
 
-def _line_sku() -> Column:
-    """A line with an option never falls back on the product's SKU: that could ship a wrong size."""
-    return F.when(is_blank("option_id"), F.col("sku")).otherwise(F.col("option_sku"))
-
-
-def with_line_sku(
+def with_line_details(
     lines: DataFrame,
     entry_fields: DataFrame,
     variants: DataFrame,
     product: Sequence[str] = (),
     option: Sequence[str] = (),
 ) -> DataFrame:
-    """Add each line's ``sku``, and any further fields of its product and columns of its option."""
+    """Add each line's ``sku``, and the named fields of its product and columns of its option.
+
+    A line with an option never falls back on its product's SKU: that could ship the wrong size.
+    """
+    sku = F.when(is_blank("option_id"), F.col("sku")).otherwise(F.col("option_sku"))
     return (
         lines.transform(attach_products, entry_fields, "sku", *product)
         .transform(attach_variants, variants, "sku", *option)
-        .withColumn("sku", _line_sku())
+        .withColumn("sku", sku)
         .drop("option_sku")
     )
 
 
+def with_line_sku(lines: DataFrame, entry_fields: DataFrame, variants: DataFrame) -> DataFrame:
+    """Add only the ``sku``. As that comes from product or option, never both, one join does it."""
+    of_product = F.concat(F.lit("product "), "product_id")
+    of_option = F.concat(F.lit("option "), "option_id")
+    skus = (
+        product_fields(entry_fields, "sku")
+        .select(of_product.alias("article"), "sku")
+        .union(current_options(variants, "sku").select(of_option, "option_sku"))
+    )
+    article = F.when(is_blank("option_id"), of_product).otherwise(of_option)
+    return lookup(lines.withColumn("article", article), skus, "article").drop("article")
+
+
 def sums_by_sku(
     lines: DataFrame,
     entry_fields: DataFrame,
@@ -80,7 +92,7 @@ def resolve_line_identifiers(
     lines: DataFrame, entry_fields: DataFrame, variants: DataFrame
 ) -> DataFrame:
     """Add what a picker needs: title, attributes, SKU, barcode and whether it can be shipped."""
-    known = with_line_sku(
+    known = with_line_details(
         lines,
         entry_fields,
         variants,

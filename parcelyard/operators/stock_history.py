@@ -9,11 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from parcelyard.functions.text import is_blank
 from parcelyard.operators import feeds
 from parcelyard.operators.joins import lookup, measured
-from parcelyard.operators.line_details import with_line_sku
-from parcelyard.operators.ordering import as_of_join, in_order, total_before
+from parcelyard.operators.line_details import sums_by_sku, with_line_sku
+from parcelyard.operators.ordering import as_of_join
 from parcelyard.operators.orders import merchandise_lines
 from parcelyard.operators.stock import read_stock_feed
 
@@ -32,10 +31,15 @@ def snapshot_levels(feed_lines: DataFrame) -> DataFrame:
     )
 
 
+def _snapshot_times(feed_lines: DataFrame) -> DataFrame:
+    """A single row with the ``times`` of all snapshots in order: one per evening."""
+    return feed_lines.agg(F.sort_array(F.collect_set("received_at")).alias("times"))
+
+
 def snapshot_calendar(feed_lines: DataFrame) -> DataFrame:
     """The snapshots, numbered in time order as ``snapshot_no``."""
-    times = feed_lines.agg(F.sort_array(F.collect_set("received_at")).alias("times"))
-    return times.select(F.posexplode("times").alias("snapshot_no", "snapshot_at"))
+    numbered = F.posexplode("times").alias("snapshot_no", "snapshot_at")
+    return _snapshot_times(feed_lines).select(numbered)
 
 
 def stockout_spells(feed_lines: DataFrame) -> DataFrame:
@@ -72,19 +76,23 @@ def stock_movements(
 
     What dispatches leave ``unexplained`` is a delivery if positive and a loss if negative.
     """
-    since_first_list = dispatches.where(F.col("dispatched_at") > feeds.first_received(feed_lines))
-    shipped = lookup(merchandise_lines(lines), measured(since_first_list), "order_id", "inner")
-    outflows = (
-        with_line_sku(shipped, entry_fields, variants)
-        .where(~is_blank("sku"))
-        .select("sku", F.col("dispatched_at").alias("snapshot_at"), "quantity")
+    times = _snapshot_times(feed_lines).scalar()
+    next_snapshot = F.array_min(F.filter("times", lambda time: time >= F.col("dispatched_at")))
+    between_lists = (
+        dispatches.withColumn("times", times)
+        .where(F.col("dispatched_at") > F.get("times", 0))
+        .select("order_id", next_snapshot.alias("snapshot_at"))
+        .dropna()
+    )
+    shipped = lookup(lines, measured(between_lists), "order_id", "inner")
+    outflows = sums_by_sku(shipped, entry_fields, variants, ["snapshot_at"], units="quantity")
+    # The running total carries what left over any snapshots in which the SKU was not read.
+    readings = (
+        snapshot_levels(feed_lines)
+        .unionByName(outflows, allowMissingColumns=True)
+        .withColumn("gone", F.zeroifnull(F.sum("units").over(_over_time())))
+        .where(F.col("stock_level").isNotNull())
     )
-    # On one timeline per SKU, a reading comes after the dispatches of the same instant.
-    timeline = snapshot_levels(feed_lines).unionByName(outflows, allowMissingColumns=True)
-    is_reading = F.col("stock_level").isNotNull()
-    readings = in_order(
-        timeline, ["sku"], ["snapshot_at", is_reading], gone=total_before("quantity")
-    ).where(is_reading)
 
     before = F.lag(F.struct("snapshot_at", "stock_level", "gone")).over(_over_time())
     return (

@@ -25,6 +25,7 @@ from parcelyard.sources.filesystem import full_uri
 
 cloudpickle.register_pickle_by_value(file_tasks)
 
+DECLARED_ENCODING = r"""\A(<\?xml[^>]*encoding\s*=\s*["'])[A-Za-z][\w.-]*"""
 PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,199}\z"
 
 
@@ -129,7 +130,8 @@ def disk_name(file_name: Column | str) -> Column:
 def restore_folders(batches: DataFrame, folders: BatchFolders) -> None:
     """Recreate the outbox and the warehouse's listing from an ``order_batches`` table.
 
-    Files get their ``disk_name``. Those of the listing are empty, as only their names are known.
+    Files get their ``disk_name`` and are in UTF-8, whatever they were in before. Those of the
+    listing are empty, as only their names are known.
     """
     spark = batches.sparkSession
     uris = {"outbox": full_uri(spark, folders.outbox), "remote": full_uri(spark, folders.warehouse)}
@@ -139,6 +141,6 @@ def restore_folders(batches: DataFrame, folders: BatchFolders) -> None:
         for label, name, text in files:
             places[label].add(name, BytesIO(text.encode()))
 
-    batches.where(F.col("folder").isin(*uris)).select(
-        "folder", disk_name("file_name"), or_empty("xml_text")
-    ).foreachPartition(write)
+    text = F.regexp_replace(or_empty("xml_text"), DECLARED_ENCODING, "$1UTF-8")
+    stored = batches.where(F.col("folder").isin(*uris))
+    stored.select("folder", disk_name("file_name"), text).foreachPartition(write)

@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "parcelyard-tests",
         {
-            "spark.master": "local[*]",
+            # A failed task is tried once more, as it would be on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.maxMetadataStringLength": "10000",

@@ -1 +1,8 @@
 """Builders of test data, and ways to compare results."""
+
+import pytest
+
+
+def exhaustive(*values) -> list:
+    """Test parameters that are run only with ``-m exhaustive``."""
+    return [pytest.param(value, marks=pytest.mark.exhaustive) for value in values]

@@ -7,6 +7,7 @@ import pytest
 
 from parcelyard.operators.allocation import allocate_whole_orders
 from parcelyard.plans import stock
+from tests.support import exhaustive
 from tests.support.brute_force import allocate_one_by_one
 from tests.support.compare import assert_same_rows, stated_records
 from tests.support.tables import MIDSUMMER
@@ -30,7 +31,7 @@ def test_a_held_order_leaves_its_stock_to_later_ones(spark):
 
 
 @pytest.mark.usefixtures("many_partitions")
-@pytest.mark.parametrize("walk_needs", [0, 120])
+@pytest.mark.parametrize("walk_needs", [120, *exhaustive(0)])
 def test_verdicts_do_not_depend_on_when_the_passes_end(spark, walk_needs):
     dice = Random(8)
     supply = {"hot": 40, **{f"sku{n}": dice.randrange(12) for n in range(25)}}

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelyard.operators.baskets import ordered_together
+from tests.support import exhaustive
 from tests.support.brute_force import top_partners
 from tests.support.compare import assert_same_rows, tuples
 
 
-@pytest.mark.parametrize("bulk_above", [1, 6, 1000])
+@pytest.mark.parametrize("bulk_above", [6, *exhaustive(1, 1000)])
 def test_partners_are_the_same_wherever_bulk_begins(spark, bulk_above):
     dice = Random(2)
     products = [f"p{n}" for n in range(90)]

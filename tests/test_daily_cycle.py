@@ -17,6 +17,7 @@ from parcelyard.sources.batch_files import restore_folders
 from parcelyard.sources.order_xml import parse_folder
 from parcelyard.sources.schemas import FEED_LINES
 from parcelyard.sources.shop import Shop
+from tests.support import exhaustive
 from tests.support import tables as rows
 from tests.support.compare import assert_same_rows, stated_records, tuples
 from tests.support.stops import run_until_step
@@ -123,7 +124,7 @@ def test_a_snapshot_holds_the_updated_tables_as_plain_parquet(workspace):
         assert_same_rows(snapshot.checked(table), getattr(current, table))
 
 
-@pytest.mark.parametrize("stops", [(), (4, 4, 11, 12)])
+@pytest.mark.parametrize("stops", [(4, 4, 11, 12), *exhaustive((), (2, 8, 9, 3))])
 def test_each_job_sees_what_the_one_before_left(workspace, stops):
     restore_folders(workspace.source.order_batches, workspace.folders)
     cycle = partial(run_daily_cycle, workspace, "today")

@@ -9,12 +9,13 @@ import pytest
 from parcelyard.functions.text import PADDING
 from parcelyard.operators.components import connected_groups
 from parcelyard.plans import analytics, catalogue
+from tests.support import exhaustive
 from tests.support.brute_force import reachable_sets
 from tests.support.compare import assert_same_rows, stated_records
 from tests.support.tables import stored_rows
 
 
-@pytest.mark.parametrize("remainder_links", [0, 200])
+@pytest.mark.parametrize("remainder_links", [200, *exhaustive(0)])
 def test_chains_stars_and_cycles_are_each_one_group(spark, remainder_links):
     dice = Random(5)
     links = [(f"chain{n}", f"chain{n + 1}") for n in range(600)]

@@ -5,12 +5,15 @@ from pathlib import Path
 from xml.etree import ElementTree
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from parcelyard.jobs.order_export import send_orders, write_previews
 from parcelyard.jobs.outbox import deliver_outbox
 from parcelyard.jobs.workspace import Workspace
 from parcelyard.operators import batches
 from parcelyard.sources import batch_files
+from tests.support import exhaustive
 from tests.support import tables as rows
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.stops import run_until_step
@@ -61,13 +64,25 @@ def test_ready_orders_are_sent_once(workspace):
     assert_sent(workspace, READY)
 
 
-@pytest.mark.parametrize("last_step", range(1, STEPS_OF_A_RUN))
+@pytest.mark.parametrize("last_step", [3, 6, *exhaustive(1, 2, 4, 5, 7, 8)])
 def test_the_next_run_finishes_a_stopped_one(workspace, last_step):
     assert not run_until_step(lambda: send_orders(workspace), last_step)
     send_orders(workspace)
     assert_sent(workspace, READY)
 
 
+def test_tasks_that_fail_midway_and_are_retried_send_nothing_twice(workspace):
+    @F.udf("boolean")
+    def survives(order_id):
+        if order_id == READY[-1] and TaskContext.get().attemptNumber() == 0:
+            raise OSError("staged failure")
+        return True
+
+    lines = workspace.source.order_lines.where(survives("order_id"))
+    send_orders(Workspace(workspace.source.replacing(order_lines=lines), workspace.root))
+    assert_sent(workspace, READY)
+
+
 def test_a_resumed_run_keeps_to_its_limit(workspace):
     assert not run_until_step(lambda: send_orders(workspace, "monday", limit=1), 4)
     assert tuples(send_orders(workspace, "monday", limit=1)) == [("A&B",)]
