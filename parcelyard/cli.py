@@ -46,6 +46,7 @@ JOBS = (
     product_export.export_product_feed,
     product_export.write_products,
     quotes.quote_shipments,
+    sku_updates.preview_sku_changes,
     sku_updates.update_skus,
     sku_updates.write_sku_history,
     order_history.load_order_history,
@@ -71,6 +72,7 @@ JOB_OPTIONS = {
     "run_id": {"help": "the id of a stopped run to finish; a new one by default"},
     "cutover": {"type": datetime.fromisoformat, "help": "take only what was ordered after this"},
     "limit": {"type": int, "help": "export only this many of the newest orders"},
+    "day": {"type": date.fromisoformat, "help": "take only the files named for this day"},
     "link_prefix": {"help": "what the report's links to products start with"},
     "as_of": {"type": datetime.fromisoformat, "help": "list what was available before this"},
     "house_brand": {"help": "the brand of products that have none"},

@@ -28,6 +28,16 @@ def update_skus(workspace: Workspace, run_id: str | None = None) -> DataFrame:
     return outcomes
 
 
+def preview_sku_changes(workspace: Workspace, run_id: str | None = None) -> DataFrame:
+    """Write what each line of the change files would do, leaving the catalogue as it is."""
+    shop = workspace.shop()
+    effects = sku_changes.dry_run(
+        sku_changes.read_sku_changes(shop.sku_changes),
+        sku_changes.stored_skus(shop.product_variants, shop.entry_fields),
+    )
+    return workspace.output("skus/previews").save(run_id or new_run_id(), effects)
+
+
 def write_sku_history(workspace: Workspace, run_id: str | None = None) -> DataFrame:
     """Rebuild the dated history of every changed target, starting from the source's SKUs."""
     shop = workspace.source

@@ -24,14 +24,18 @@ class UpdateCheck(NamedTuple):
     report: DataFrame
 
 
-def mark_dispatched_orders(workspace: Workspace, run_id: str | None = None) -> DataFrame:
-    """Flag the orders named in tracking files not yet processed, whatever day those are from.
+def mark_dispatched_orders(
+    workspace: Workspace, run_id: str | None = None, day: date | None = None
+) -> DataFrame:
+    """Flag the orders named in tracking files not yet processed, of any day or only of one.
 
     Files are registered only after their flags are published. Returns the lines that changed.
     """
     run_id = run_id or new_run_id()
     intake = Intake(workspace, feeds.TRACKING)
     arrived = tracking.finished_files(workspace.source.tracking_feed)
+    if day:
+        arrived = tracking.select_daily_feed(arrived, F.lit(day))
     files = intake.claim(run_id, arrived)
     lines = lookup(arrived, files, "file_name", "left_semi")
     intake.quarantine(run_id, lines)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,13 +61,13 @@ class Workspace:
         """A table that runs upsert into."""
         return KeyedTable(self.output(name), schema, key, merge)
 
-    @property
+    @cached_property
     def order_flags(self) -> KeyedTable:
         """The flags that have been set on order lines."""
         raised = [F.bool_or(f"is_{step}").alias(f"is_{step}") for step in flags.WAREHOUSE_STEPS]
         return self.table("order_flags", ORDER_FLAGS, flags.LINE_KEY, *raised)
 
-    @property
+    @cached_property
     def sku_edits(self) -> KeyedTable:
         """The SKUs set on variants and products. One table holds both, so both change at once."""
         newest = feeds.last_arrived("sku", "handle", *feeds.ARRIVAL)
@@ -92,8 +93,10 @@ class Workspace:
 
     def mark_orders(self, run_id: str, orders: DataFrame, step: str) -> DataFrame:
         """Publish the order lines with a flag set on some orders; return the lines that changed."""
-        changes = flags.flag_changes(self.order_lines(), orders, step)
-        return self.order_flags.upsert(f"{run_id}-{step}", changes)
+        stored = self.order_flags
+        earlier = stored.unmerged() if stored.exists() else None
+        changes = flags.flag_changes(self.source.order_lines, orders, step, earlier)
+        return stored.upsert(f"{run_id}-{step}", changes)
 
     def has_marked(self, run_id: str, step: str) -> bool:
         """Whether a run has published its ``mark_orders`` for a step."""

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from parcelyard import rules
 from parcelyard.functions.lines import has_reached
 from parcelyard.functions.numbers import total
-from parcelyard.operators.joins import mark_matches, measured
-from parcelyard.operators.orders import lines_for_orders
+from parcelyard.operators.joins import lookup, mark_matches, measured
 from parcelyard.operators.summaries import tallies_as_rows
 
 LINE_KEY = ("line_id", "order_id")
@@ -27,15 +26,24 @@ FLAGS = tuple(f"is_{step}" for step in rules.STEPS)
 WAREHOUSE_STEPS = ("exported", "sent", "dispatched")
 
 
-def flag_changes(lines: DataFrame, orders: DataFrame, step: str) -> DataFrame:
-    """The lines of the given orders that lack a step's flag: that flag true, the others null."""
+def flag_changes(
+    lines: DataFrame, orders: DataFrame, step: str, earlier: DataFrame | None = None
+) -> DataFrame:
+    """The lines of the given orders that lack a step's flag: that flag true, the others null.
+
+    Lines that ``earlier`` changes have given the flag are left out as well.
+    """
     if step not in WAREHOUSE_STEPS:
         raise ValueError(f"the step is one of {', '.join(WAREHOUSE_STEPS)}, not {step!r}")
+    listed = measured(orders.select("order_id").distinct())
+    lacking = lookup(lines.where(~has_reached(step)), listed, "order_id", "left_semi")
+    if earlier is not None:
+        given = lookup(earlier.where(has_reached(step)), listed, "order_id", "left_semi")
+        lacking = lacking.join(given, "line_id", "left_anti")
     raised = [
         F.lit(each == step or None).cast("boolean").alias(f"is_{each}") for each in WAREHOUSE_STEPS
     ]
-    listed = orders.select("order_id").distinct()
-    return lines_for_orders(lines.where(~has_reached(step)), listed).select(*LINE_KEY, *raised)
+    return lacking.select(*LINE_KEY, *raised)
 
 
 def apply_flag_changes(lines: DataFrame, changes: DataFrame) -> DataFrame:

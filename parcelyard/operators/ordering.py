@@ -3,8 +3,8 @@
 A window puts each of its partitions into a single task, which fails for a best-selling SKU or for
 a whole catalogue. Here the rows are cut by range into slices of even size, so that a large group
 spans many slices. Each slice is worked on by itself, and what it needs from the other slices
-reaches it as a summary. Only a group that crosses the edge of a slice needs one, so there are at
-most two summaries per slice, whatever the size of the data.
+reaches it as a summary. Only a group at the edge of a slice needs one, so there are at most two
+summaries per slice, whatever the size of the data, and they can be broadcast.
 """
 
 from __future__ import annotations
@@ -91,6 +91,18 @@ def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     )
 
 
+def _at_edges(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of the first and the last group of each slice."""
+    if not keys:
+        return sliced
+    hashed = sliced.withColumn("_group", F.xxhash64(*keys))
+    edges = hashed.groupBy("_slice").agg(
+        F.array(F.min_by("_group", "_place"), F.max_by("_group", "_place")).alias("_edges")
+    )
+    is_at_edge = F.array_contains("_edges", F.col("_group"))
+    return hashed.join(F.broadcast(edges), "_slice").where(is_at_edge)
+
+
 def in_order(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **measures: Measure
 ) -> DataFrame:
@@ -105,10 +117,10 @@ def in_order(
         for name, measure in measures.items()
     }
     summaries = (
-        sliced.groupBy(*piece)
+        _at_edges(sliced, keys)
+        .groupBy(*piece)
         .agg(*[measure.summarise(measure.value).alias(name) for name, measure in measures.items()])
-        .withColumns({**carried, "_spans": F.count("*").over(Window.partitionBy(*keys))})
-        .where(F.col("_spans") > 1)
+        .withColumns(carried)
         .select(F.struct(*piece).alias("_piece"), *carried)
     )
     near = {name: measure.scan(measure.value, along_rows) for name, measure in measures.items()}

@@ -50,6 +50,8 @@ def write_order_batch(pieces: DataFrame, path: str, files: int) -> None:
         .sortWithinPartitions("file", place, "order_id", "section", "line_id")
         .select("file", "xml")
         .write.partitionBy("file")
+        # Whatever the cluster's defaults, a file must be neither cut in two nor compressed.
+        .options(maxRecordsPerFile=0, compression="none")
         .text(path)
     )
 

@@ -127,6 +127,10 @@ class KeyedTable:
         """
         return self._merged(self._live_versions(), only)
 
+    def unmerged(self) -> DataFrame:
+        """The stored rows, with a key as often as it was upserted. This takes no shuffle."""
+        return self._scan(self._live_versions())
+
     def merged_with(self, rows: DataFrame) -> DataFrame:
         """What the keys of a change set would hold after its upsert."""
         if not (self.merge and self.exists()):

@@ -1,6 +1,6 @@
 """The day's jobs over shared tables, each on its own and in sequence."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
 import pytest
@@ -8,7 +8,7 @@ import pytest
 from parcelyard.jobs.daily_cycle import run_daily_cycle, run_log
 from parcelyard.jobs.intake import Intake
 from parcelyard.jobs.loads import write_snapshot
-from parcelyard.jobs.sku_updates import update_skus
+from parcelyard.jobs.sku_updates import preview_sku_changes, update_skus
 from parcelyard.jobs.warehouse_updates import check_updates, mark_dispatched_orders
 from parcelyard.jobs.workspace import Workspace
 from parcelyard.operators import feeds
@@ -86,12 +86,13 @@ def test_a_clean_run_writes_no_report_but_replaces_an_earlier_one(workspace):
 
 def test_a_tracking_file_that_arrives_during_a_stop_is_not_lost(workspace):
     assert not run_until_step(partial(mark_dispatched_orders, workspace, "first"), 3)
-    late = rows.csv_file("late.csv", "Client Reference", "new")
+    late = rows.csv_file("late_20170601.csv", "Client Reference", "new")
     rows.append_rows(workspace.source.folder, "tracking_feed", late)
 
     assert tuples(mark_dispatched_orders(workspace, "first"), "order_id") == [("left",)]
     assert tuples(Intake(workspace, feeds.TRACKING).processed.read()) == [("t.csv", 4)]
-    assert tuples(mark_dispatched_orders(workspace), "order_id") == [("new",)]
+    assert mark_dispatched_orders(workspace, day=date(2017, 6, 2)).isEmpty()
+    assert tuples(mark_dispatched_orders(workspace, day=date(2017, 6, 1)), "order_id") == [("new",)]
     assert mark_dispatched_orders(workspace).isEmpty()
 
 
@@ -101,6 +102,8 @@ def test_sku_changes_touch_only_skus_and_can_be_applied_twice(workspace):
     kept = [row for row in tuples(workspace.source.entry_fields) if row[:2] != ("1", 1849)]
     expected = [*kept, ("1", 1849, "New-1", "new-1"), ("9", 1849, "Ab", "ab")]
 
+    effects = sorted(row.outcome for row in preview_sku_changes(workspace).collect())
+    assert effects == ["insert", "no_match", "update", "update"]
     for changed in (3, 0):
         assert update_skus(workspace).where("outcome != 'unchanged'").count() == changed
         shop = workspace.shop()
