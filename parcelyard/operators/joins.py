@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.sources.scratch import written
+from parcelyard.sources.tables import has_small_inputs
 
 
 def private_key(name: str) -> Column:
@@ -37,16 +38,6 @@ def mark_matches(rows: DataFrame, table: DataFrame, key: str, name: str) -> Data
     return marked.withColumn(name, F.col(name).isNotNull())
 
 
-def _has_small_inputs(table: DataFrame) -> bool:
-    """Whether all that a table is computed from is under the session's broadcast threshold.
-
-    This asks for the sizes of the scanned files, and runs no job.
-    """
-    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = [inputs.apply(at).computeStats().sizeInBytes() for at in range(inputs.size())]
-    return sum(sizes) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Broadcast something derived from a list that does not grow, such as countries or rates.
 
@@ -54,7 +45,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     large side before noticing. The hint is given only after checking the size of the table's
     inputs; beyond that the choice stays with Spark.
     """
-    return F.broadcast(table) if _has_small_inputs(table) else table
+    return F.broadcast(table) if has_small_inputs(table) else table
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -65,4 +56,4 @@ def measured(table: DataFrame) -> DataFrame:
     Once written they are broadcast if they are under Spark's threshold, and shuffled if not. The
     write is skipped where even the inputs are under it.
     """
-    return F.broadcast(table) if _has_small_inputs(table) else written(table)
+    return F.broadcast(table) if has_small_inputs(table) else written(table)

@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from parcelyard.sources.batch_files import list_files
 from parcelyard.sources.file_tasks import Folder
 from parcelyard.sources.filesystem import full_uri
+from parcelyard.sources.tables import has_small_inputs
 
 BATCH_KEY = ("folder", "file_name")
 ENVELOPE = ('<?xml version="1.0" encoding="UTF-8"?>\n<web_orders>', "</web_orders>")
@@ -66,6 +67,9 @@ def parse_batches(
     rows count once.
     """
     files = batches.select(*BATCH_KEY, "written_at", F.col("xml_text").alias("source"))
+    if has_small_inputs(batches):
+        # XML compresses so well that a table which Spark reads in one task is work for many.
+        files = files.repartition(batches.sparkSession.sparkContext.defaultParallelism, *BATCH_KEY)
     parsed = _parse(files, StringIO, fields, product_fields)
     return parsed.dropDuplicates([*BATCH_KEY, "order_position"])
 

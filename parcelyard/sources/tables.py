@@ -80,3 +80,13 @@ def scan_database_table(
     return rows.select(
         *[rows[field.name].cast(field.dataType) for field in StructType.fromDDL(schema)]
     )
+
+
+def has_small_inputs(table: DataFrame) -> bool:
+    """Whether all that a table is computed from is under the session's broadcast threshold.
+
+    This asks for the sizes of the scanned files, and runs no job.
+    """
+    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = [inputs.apply(at).computeStats().sizeInBytes() for at in range(inputs.size())]
+    return sum(sizes) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
