@@ -88,3 +88,16 @@ def configure(spark):
 def many_partitions(configure):
     """Keep even a few rows spread over all partitions, as a large table would be."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def quick_plans(configure):
+    """Plan each query once and simply, for tests that run dozens of them on a handful of rows."""
+    configure(
+        {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.constraintPropagation.enabled": "false",
+            "spark.sql.shuffle.partitions": "2",
+            "spark.sql.ui.explainMode": "simple",
+        }
+    )

@@ -7,6 +7,8 @@ from parcelyard.jobs.workspace import Workspace
 from tests.support import tables as rows
 from tests.support.compare import tuples
 
+pytestmark = pytest.mark.usefixtures("quick_plans")
+
 
 @pytest.fixture
 def shop(make_shop):

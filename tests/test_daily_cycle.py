@@ -22,6 +22,8 @@ from tests.support import tables as rows
 from tests.support.compare import assert_same_rows, stated_records, tuples
 from tests.support.stops import run_until_step
 
+pytestmark = pytest.mark.usefixtures("quick_plans")
+
 STOCK_HEADER = "Product Code,Available Stock"
 CHANGE_HEADER = "product_id,product_attribute_id,sku"
 

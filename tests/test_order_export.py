@@ -18,6 +18,8 @@ from tests.support import tables as rows
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.stops import run_until_step
 
+pytestmark = pytest.mark.usefixtures("quick_plans")
+
 LINES = [
     rows.line("007"),
     rows.line("007", "download"),

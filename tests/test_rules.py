@@ -11,6 +11,8 @@ from parcelyard.plans import stock as stock_queries
 from tests.support import tables as rows
 from tests.support.compare import assert_same_rows, tuples
 
+pytestmark = pytest.mark.usefixtures("quick_plans")
+
 STOCK_HEADER = "Product Code,Available Stock"
 
 

@@ -22,6 +22,8 @@ from tests.support.compare import assert_as_stated, tuples
 from tests.support.messy_shop import messy_tables
 from tests.support.stops import run_until_step
 
+pytestmark = pytest.mark.usefixtures("quick_plans")
+
 STATEMENTS = {
     ExportQueue: "stream_export_queue",
     HourlyIntake: "stream_hourly_order_intake",
