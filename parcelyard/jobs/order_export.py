@@ -55,15 +55,14 @@ def send_orders(
     with or without its id, and no order is lost or sent twice. Returns the ids in the batch.
     """
     batch_id = f"orders-{run_id or new_run_id()}"
-    selections = workspace.output("export/selections")
-    if previous := selections.latest():
+    if previous := workspace.selections.latest():
         _export(workspace, previous)
 
     shop = workspace.shop()
     ready = orders.ready_orders(shop.order_lines, shop.entry_fields, cutover)
     if limit is not None:
         ready = orders.newest_orders(ready, limit)
-    chosen = _export(workspace, selections.publish(batch_id, ready.write.parquet))
+    chosen = _export(workspace, workspace.selections.publish(batch_id, ready.write.parquet))
     deliver_outbox(workspace, batch_id)
     return chosen
 

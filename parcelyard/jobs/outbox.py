@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.functions.numbers import total
-from parcelyard.functions.text import unless_empty
+from parcelyard.functions.text import unless_empty, xml_safe
 from parcelyard.jobs.workspace import Workspace, new_run_id
+from parcelyard.operators.batches import named_orders
 from parcelyard.operators.joins import lookup, mark_matches
 from parcelyard.sources import batch_files
 from parcelyard.sources.order_xml import parse_folder
+from parcelyard.sources.tables import scan_folders
 
 
 def deliver_outbox(workspace: Workspace, run_id: str | None = None) -> DataFrame:
@@ -25,12 +27,10 @@ def deliver_outbox(workspace: Workspace, run_id: str | None = None) -> DataFrame
     plan = workspace.output("deliveries").save(run_id, _plan(workspace))
     files = plan.where(F.zeroifnull("order_position") <= 1)
     action = F.col("action")
-    # An empty id names no order, except in the run's own export, where every id is a real one.
-    named = plan.where((F.col("order_id") != "") | F.col("file_name").startswith(f"{run_id}-"))
 
     if not workspace.has_marked(run_id, "sent"):
         batch_files.copy_files(files.where(action == "uploaded"), folders.outbox, folders.warehouse)
-    flagged = workspace.mark_orders(run_id, named, "sent")
+    flagged = workspace.mark_orders(run_id, _orders_meant(workspace, plan), "sent")
     batch_files.move_files(files.where(action != "quarantined"), folders.outbox, folders.sent)
     batch_files.move_files(files.where(action == "quarantined"), folders.outbox, folders.quarantine)
     return _summary(plan, flagged, workspace.source.order_lines)
@@ -51,6 +51,26 @@ def _plan(workspace: Workspace) -> DataFrame:
     )
 
 
+def _orders_meant(workspace: Workspace, plan: DataFrame) -> DataFrame:
+    """The orders that the ids in the files stand for.
+
+    XML cannot carry every id: an empty one reads as none, and control characters are dropped. So
+    the ids in files that this workspace exported are traced back to their recorded batch.
+    """
+    recorded = {version.label: version.path for version in workspace.selections.versions()}
+    if not recorded:
+        return named_orders(plan)
+    batch_id = F.regexp_replace("file_name", r"-[0-9]+\.xml\z", "")
+    is_own = batch_id.isin(*recorded)
+    own = plan.where(is_own).select(batch_id.alias("batch_id"), F.col("order_id").alias("written"))
+    # One row for each export run that still has files in the outbox.
+    paths = [recorded[row.batch_id] for row in own.select("batch_id").distinct().collect()]
+    traced = scan_folders(workspace.spark, paths, "order_id string").join(
+        own, xml_safe("order_id") == F.col("written"), "left_semi"
+    )
+    return traced.union(named_orders(plan.where(~is_own)).select("order_id"))
+
+
 def _summary(plan: DataFrame, flagged: DataFrame, lines: DataFrame) -> DataFrame:
     newly_sent = flagged.groupBy("order_id").agg(F.count("*").alias("lines"))
     return (

@@ -61,6 +61,11 @@ class Workspace:
         """A table that runs upsert into."""
         return KeyedTable(self.output(name), schema, key, merge)
 
+    @property
+    def selections(self) -> Output:
+        """The orders chosen for each export, labelled with its batch id."""
+        return self.output("export/selections")
+
     @cached_property
     def order_flags(self) -> KeyedTable:
         """The flags that have been set on order lines."""

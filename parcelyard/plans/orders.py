@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelyard.functions.lines import has_reached
 from parcelyard.functions.numbers import money_text
+from parcelyard.functions.text import xml_safe
 from parcelyard.jobs import order_export, order_history
 from parcelyard.jobs.workspace import Workspace
 from parcelyard.operators import batches, documents, flags, line_details, orders, tracking
@@ -111,8 +112,9 @@ def send_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     held = parse_folder(spark, workspace.folders.warehouse, texts)
     flagged = (
         workspace.order_lines()
-        .groupBy("order_id")
-        .agg(F.count_if(has_reached("exported") & has_reached("sent")).alias("lines"))
+        .where(has_reached("exported") & has_reached("sent"))
+        .groupBy(xml_safe("order_id").alias("order_id"))
+        .agg(F.count("*").alias("lines"))
     )
     return held.join(flagged, "order_id", "left").select(
         "order_id", *texts, "product_count", F.zeroifnull("lines").alias("lines_flagged")

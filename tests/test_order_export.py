@@ -98,6 +98,16 @@ def test_repeating_a_finished_run_sends_nothing_that_the_warehouse_has_taken(wor
     assert names_in(workspace.folders.warehouse) == []
 
 
+def test_ids_that_xml_cannot_carry_still_flag_the_right_orders(make_shop, tmp_path):
+    lines = [rows.line(""), rows.line("A\x01"), rows.line("A", is_approved=False)]
+    shop = make_shop(order_lines=lines, entry_fields=rows.product("1"))
+    workspace = Workspace(shop, tmp_path / "work")
+    assert not run_until_step(lambda: send_orders(workspace), 4)
+    deliver_outbox(workspace)
+    flags = tuples(workspace.order_lines(), "order_id", "is_sent")
+    assert sorted(flags) == [("", True), ("A", False), ("A\x01", True)]
+
+
 def test_the_cut_over_can_be_moved(workspace):
     send_orders(workspace, cutover=datetime(2017, 3, 25))
     assert_sent(workspace, [*READY, "at the cut-over"])
