@@ -7,40 +7,31 @@ size, however long its chains are, and each pass works on fewer links than the o
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.operators.joins import lookup
-from parcelyard.sources.scratch import written
+from parcelyard.sources.scratch import keeps_only_result, written, written_and_counted
 
-# Once the graph has shrunk to this many links, one task finishes it faster than more passes would.
-REMAINDER_LINKS = 100_000
 
+@keeps_only_result
+def connected_groups(links: DataFrame) -> DataFrame:
+    """Label every ``node`` of the links ``(a, b)`` with a ``group``: some node it can reach.
 
-def connected_groups(links: DataFrame, remainder_links: int = REMAINDER_LINKS) -> DataFrame:
-    """Label every ``node`` of the links ``(a, b)`` with a ``group``: some node it can reach."""
-    # Tables rather than checkpoints: those would carry size estimates that cube with every pass.
+    Nodes may be of any type that sorts. A link with a null end, or from a node to itself, is
+    ignored.
+    """
     merges = []
-    links = written(_distinct_links(links))
-    while True:
+    links, links_left = written_and_counted(_distinct_links(links))
+    while links_left or not merges:
         merges.append(written(_pick_groups(links, seed=len(merges))))
-        links = written(_contract(links, merges[-1]))
-        links_left = links.count()
-        if links_left <= remainder_links:
-            break
-    if links_left:
-        merges.append(_finish(links))
+        links, links_left = written_and_counted(_contract(links, merges[-1]))
 
     groups = merges.pop()
     for merge in reversed(merges):
         onward = groups.select(F.col("node").alias("group"), F.col("group").alias("final"))
-        groups = written(
-            lookup(merge, onward, "group").select(
-                "node", F.coalesce("final", "group").alias("group")
-            )
+        groups = lookup(merge, onward, "group").select(
+            "node", F.coalesce("final", "group").alias("group")
         )
     return groups
 
@@ -51,13 +42,21 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 
 
 def _pick_groups(links: DataFrame, seed: int) -> DataFrame:
-    """Every node joins whichever of itself and its neighbours draws the lowest lot."""
-    lots = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab"]
-    return (
-        links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("lot"))
-        .groupBy("node")
-        .agg(F.min("lot")["node"].alias("group"))
+    """Every node joins whichever of itself and its neighbours has the most links.
+
+    Lots settle ties, which is what shortens chains, while a star of any size takes one pass.
+    """
+    ends = [
+        F.struct(F.col(one).alias("node"), F.col(other).alias("pick"))
+        for one, other in ("ab", "ba")
+    ]
+    neighbours = links.select(F.inline(F.array(*ends)))
+    degrees = neighbours.groupBy("pick").agg(F.count("*").alias("degree"))
+    choices = lookup(neighbours, degrees, "pick", "inner").unionByName(
+        degrees.withColumn("node", F.col("pick"))
     )
+    lot = F.struct("degree", F.xxhash64(F.lit(seed), "pick"), "pick")
+    return choices.groupBy("node").agg(F.max(lot)["pick"].alias("group"))
 
 
 def _contract(links: DataFrame, groups: DataFrame) -> DataFrame:
@@ -65,24 +64,3 @@ def _contract(links: DataFrame, groups: DataFrame) -> DataFrame:
         links = lookup(links, groups.withColumnRenamed("node", end), end, "inner")
         links = links.drop(end).withColumnRenamed("group", end)
     return _distinct_links(links)
-
-
-def _finish(links: DataFrame) -> DataFrame:
-    """Union-find over a remainder whose size has been checked."""
-
-    def union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parent: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"], batch["b"]):
-                low, high = sorted((root(a), root(b)))
-                parent[high] = low
-        yield pd.DataFrame({"node": list(parent), "group": [root(node) for node in parent]})
-
-    return links.repartition(1).mapInPandas(union_find, "node string, group string")

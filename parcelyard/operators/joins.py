@@ -12,14 +12,14 @@ from parcelyard.sources.tables import has_small_inputs
 
 
 def private_key(name: str) -> Column:
-    """A text column's value in a form that Spark does not know to be partitioned already."""
-    return F.concat(name, F.lit(""))
+    """A column's value in a form that Spark does not know to be partitioned already."""
+    return F.greatest(name, name)
 
 
 def lookup(
     rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join rows to a table by text keys, any of which may be hot on the side of the rows.
+    """Join rows to a table by keys, any of which may be hot on the side of the rows.
 
     Spark broadcasts the table if it measures it as small. Otherwise adaptive execution spreads a
     hot key over many tasks, but only if both sides come straight from a shuffle and nothing later

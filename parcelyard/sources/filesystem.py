@@ -5,20 +5,21 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as Hadoop takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def full_uri(spark: SparkSession, path: str) -> str:
     """A path with the scheme and host that Spark would assume for it."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.makeQualified(location).toUri().toASCIIString()
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names directly in a folder; none if it does not exist yet."""
-    filesystem, location = _resolve(spark, folder)
+    filesystem, location = resolve(spark, folder)
     if not filesystem.exists(location):
         return []
     return [entry.getPath().getName() for entry in filesystem.listStatus(location)]
@@ -26,5 +27,5 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     filesystem.create(location, False).close()

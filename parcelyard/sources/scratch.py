@@ -5,9 +5,22 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from parcelyard.sources.filesystem import resolve
+
+Arguments = ParamSpec("Arguments")
+
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_made_in_scope: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,7 +53,58 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def written(rows: DataFrame) -> DataFrame:
-    """Like ``checkpointed``, but as a Parquet table, whose true size Spark then plans with."""
-    path = new_scratch_folder(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Like ``checkpointed``, but as a Parquet table, whose true size Spark then plans with.
+
+    The table lasts until the enclosing ``scratch_scope`` ends, and stays if there is none.
+    """
+    return _write(rows, _made_in_scope.get([]))
+
+
+def written_and_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``written``, and the number of rows without a second job."""
+    tally = Observation()
+    table = written(rows.observe(tally, F.count("*").alias("rows")))
+    return table, tally.get["rows"]
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the tables that ``written`` made inside, and nothing else.
+
+    It can also decorate a job. DataFrames that read those tables must not leave the scope.
+    """
+    made: list[tuple[SparkSession, str]] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for spark, path in made:
+            filesystem, location = resolve(spark, path)
+            filesystem.delete(location, True)
+
+
+def keeps_only_result(compute: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Decorate a computation so that its result is written and its other tables are removed."""
+
+    @wraps(compute)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        outer = _made_in_scope.get([])
+        with scratch_scope():
+            return _write(compute(*args, **kwargs), outer)
+
+    return run
+
+
+def _write(rows: DataFrame, made: list[tuple[SparkSession, str]]) -> DataFrame:
+    spark = rows.sparkSession
+    path = new_scratch_folder(spark)
+    made.append((spark, path))
+    # The table stands in for the shuffles that led to it, so their files can go at once.
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, True)
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+    return spark.read.schema(rows.schema).parquet(path)

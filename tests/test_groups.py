@@ -4,19 +4,15 @@ import re
 from collections import defaultdict
 from random import Random
 
-import pytest
-
 from parcelyard.functions.text import PADDING
 from parcelyard.operators.components import connected_groups
 from parcelyard.plans import analytics, catalogue
-from tests.support import exhaustive
 from tests.support.brute_force import reachable_sets
 from tests.support.compare import assert_same_rows, stated_records
 from tests.support.tables import stored_rows
 
 
-@pytest.mark.parametrize("remainder_links", [200, *exhaustive(0)])
-def test_chains_stars_and_cycles_are_each_one_group(spark, remainder_links):
+def test_chains_stars_and_cycles_are_each_one_group(spark):
     dice = Random(5)
     links = [(f"chain{n}", f"chain{n + 1}") for n in range(600)]
     links += [("hub", f"spoke{n}") for n in range(300)]
@@ -25,7 +21,7 @@ def test_chains_stars_and_cycles_are_each_one_group(spark, remainder_links):
     table = spark.createDataFrame([*links, ("half", None)], "a string, b string")
 
     members = defaultdict(list)
-    for node, group in connected_groups(table, remainder_links).collect():
+    for node, group in connected_groups(table).collect():
         members[group].append(node)
     expected = set(reachable_sets(links).values())
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, expected))
