@@ -1,4 +1,4 @@
-"""What a task does to a single batch file.
+"""What a task does to a single file.
 
 Every function may be run twice, or by two attempts at once, with the same outcome. A file appears
 under its name only when it is complete. Folders are URIs. The module travels to the executors with
@@ -9,19 +9,38 @@ from __future__ import annotations
 
 import hashlib
 import shutil
+import sys
 import uuid
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from itertools import count
 from typing import BinaryIO
+from urllib.parse import unquote, urlparse
 
 from pyarrow.fs import FileSystem, FileType
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# On these file systems Arrow takes the bucket as the first part of a path.
+_OBJECT_STORES = ("s3", "s3a", "gs")
+_BUFFER_BYTES = 1 << 20
 
 
 class Folder:
-    """A folder on any file system that Arrow can reach."""
+    """A folder on any file system that Arrow can reach.
+
+    Arrow does not see Hadoop's credentials or endpoints. Where the URI and the environment do not
+    tell it enough, give it a ``filesystem`` that is already set up.
+    """
 
-    def __init__(self, uri: str):
-        self.files, self.path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    def __init__(self, uri: str, filesystem: FileSystem | None = None):
+        if filesystem is None:
+            self.files, self.path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+        else:
+            parts = urlparse(uri)
+            bucket = parts.netloc if parts.scheme in _OBJECT_STORES else ""
+            self.files, self.path = filesystem, bucket + unquote(parts.path)
 
     def path_of(self, name: str) -> str:
         """The path of a file in the folder."""
@@ -42,13 +61,22 @@ class Folder:
 
     def add(self, name: str, content: BinaryIO) -> None:
         """Write a file, unless one of this name is there."""
-        if self.has(name):
-            return
+        if not self.has(name):
+            with self.draft() as (stream, draft):
+                shutil.copyfileobj(content, stream)
+            self.rename(draft, name)
+
+    @contextmanager
+    def draft(self) -> Iterator[tuple[BinaryIO, str]]:
+        """A stream into a new hidden file, and its name, to be renamed once it is closed."""
         self.files.create_dir(self.path)
-        partial = self.path_of(f".{uuid.uuid4().hex}.part")
-        with self.files.open_output_stream(partial, compression=None) as stream:
-            shutil.copyfileobj(content, stream)
-        self.files.move(partial, self.path_of(name))
+        name = f".{uuid.uuid4().hex}.part"
+        with self.files.open_output_stream(self.path_of(name), None, _BUFFER_BYTES) as stream:
+            yield stream, name
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file another name, in place of any file that has it."""
+        self.files.move(self.path_of(name), self.path_of(new_name))
 
     def copy_to(self, target: Folder, name: str, new_name: str) -> None:
         """Copy a file, unless the target has one of that name."""
