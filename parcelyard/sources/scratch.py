@@ -101,10 +101,11 @@ def _write(rows: DataFrame, made: list[tuple[SparkSession, str]]) -> DataFrame:
     path = new_scratch_folder(spark)
     made.append((spark, path))
     # The table stands in for the shuffles that led to it, so their files can go at once.
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    was_off = spark.conf.get(_DROP_SHUFFLE_FILES) == "false"
     spark.conf.set(_DROP_SHUFFLE_FILES, True)
     try:
         rows.write.parquet(path)
     finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+        if was_off:
+            spark.conf.set(_DROP_SHUFFLE_FILES, False)
     return spark.read.schema(rows.schema).parquet(path)
