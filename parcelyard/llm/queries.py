@@ -10,16 +10,22 @@ from pyspark.sql import functions as F
 
 from parcelyard.llm import (
     decontamination,
+    jaccard_join,
     languages,
     licenses,
     packing,
+    passage_dedup,
     quality,
     sharding,
+    toxicity,
     warc,
 )
 from parcelyard.llm.tables import read_table
 from parcelyard.sources.scratch import new_scratch_folder
 
+# The fold that each model is tested on and does not learn from, and the number of folds.
+TOXICITY_FOLD = (2, 4)
+LANGUAGE_FOLD = (1, 3)
 SHARDS = 64
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
@@ -34,6 +40,20 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score_quality(documents, model)
 
 
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the long passages that an earlier one has, and what was cut."""
+    return passage_dedup.dedup_report(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is; the labels of a quarter of them are held out of learning."""
+    documents = read_table(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity_model(documents, toxicity_training_labels(spark, data_dir))
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id", in_fold(*TOXICITY_FOLD).alias("held_out"), "score", "predicted"
+    )
+
+
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences whose notices or texts each document holds."""
     return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
@@ -46,7 +66,7 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document comes from benchmark items, where, and from which."""
+    """How much of each document comes from benchmark items, and from which."""
     index = decontamination.index_benchmark(read_table(spark, data_dir, "benchmark"))
     report = decontamination.find_contamination(read_table(spark, data_dir, "documents"), index)
     return report.select(
@@ -56,8 +76,6 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
-        "longest_match",
-        "spans",
     )
 
 
@@ -70,19 +88,29 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to archives, and list them as the archives give them back."""
     folder = new_scratch_folder(spark)
     manifest = warc.write_archives(read_table(spark, data_dir, "pages"), folder, CAPTURE_TIME)
-    return warc.page_index(warc.read_archives(manifest, folder))
+    return warc.page_index(warc.read_archives(manifest, folder)).drop("file_name", "offset")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates, by five-word shingles and a Jaccard of 0.8."""
+    return jaccard_join.near_duplicate_classes(read_table(spark, data_dir, "documents"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language and spans; a third of them are held out of learning."""
     documents = read_table(spark, data_dir, "documents")
-    held_out = in_fold(1, of=3)
+    held_out = in_fold(*LANGUAGE_FOLD)
     model = languages.fit_language_model(documents.where(~held_out))
     return languages.identify_languages(documents, model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans"
     )
 
 
+def toxicity_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that are not held out."""
+    return read_table(spark, data_dir, "labels").where(~in_fold(*TOXICITY_FOLD))
+
+
 def lay_out_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack documents, with a checksum of each piece in place of its ids.
 
