@@ -2,75 +2,101 @@
 
 Items and documents are normalised alike: A to Z are lower-cased, and every other ASCII character
 that is no letter or digit separates words. The items' suffix automaton goes to every task, and the
-documents stream through it where they lie, so the corpus is read once and never shuffled.
+documents stream through it where they lie, so the corpus is read once and never shuffled. A
+benchmark too large for that is taken a part at a time, and the matches of its parts are joined.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelyard.llm.arrays import run_starts
+from parcelyard.llm.arrays import merge_spans, run_starts
 from parcelyard.llm.batches import Columns, per_text, strings
 from parcelyard.llm.suffix_automaton import SuffixAutomaton
 from parcelyard.llm.tables import whole_row
 from parcelyard.llm.words import NOT_ALPHANUMERIC, Words
-
-WINDOW_WORDS = 13
-COVERAGE_PERCENT = 5
-# Every Python worker holds the automaton, which takes about 150 times the size of its items.
-MAX_BENCHMARK_BYTES = 8 << 20
+from parcelyard.operators.joins import lookup
+from parcelyard.sources.scratch import written
 
 _REPORT = """n_words long, n_hit long, item_ids array<string>, contaminated boolean,
     longest_match long, spans array<struct<start: long, end: long>>"""
 
 
+@dataclass(frozen=True)
+class Limits:
+    """What counts as contamination, and how much of a benchmark goes into one automaton.
+
+    A window is ``window_words`` consecutive words of an item; a shorter item is one window. A text
+    is contaminated if windows cover ``coverage_percent`` of its words or more. Every Python worker
+    holds an automaton of about 150 times ``part_bytes``.
+    """
+
+    window_words: int = 13
+    coverage_percent: float = 5
+    part_bytes: int = 2 << 20
+
+    def __post_init__(self) -> None:
+        if self.window_words < 1 or self.part_bytes < 1:
+            raise ValueError("window_words and part_bytes must be at least 1")
+
+
 @dataclass
 class Matches:
     """What one text shares with the benchmark; spans are half-open ranges of its words."""
 
     spans: list[tuple[int, int]] = field(default_factory=list)
-    windows: set[int] = field(default_factory=set)
+    holders: set[frozenset[str]] = field(default_factory=set)
     longest: int = 0
 
-    def add(self, start: int, end: int, window: int, matched: int) -> None:
-        """Record a window that ends no earlier than those before it."""
+    def add(self, start: int, end: int, items: frozenset[str], matched: int) -> None:
+        """Record a window that ends no earlier than those before it, and the items that hold it."""
         while self.spans and self.spans[-1][1] >= start:
             start = min(start, self.spans.pop()[0])
         self.spans.append((start, end))
-        self.windows.add(window)
+        self.holders.add(items)
         self.longest = max(self.longest, matched)
 
+    def include(self, report: dict) -> None:
+        """Add what another part of the benchmark found in the same text."""
+        spans = [*self.spans, *(tuple(span.values()) for span in report["spans"])]
+        starts, ends = merge_spans(*np.array(spans).T)
+        self.spans = list(zip(starts.tolist(), ends.tolist()))
+        self.holders.add(frozenset(report["item_ids"]))
+        self.longest = max(self.longest, report["longest_match"])
+
     @property
     def n_hit(self) -> int:
         """The number of words inside any window."""
         return sum(end - start for start, end in self.spans)
 
-    def cover(self, n_words: int, percent: float) -> bool:
-        """Whether there are hits, and they make up at least this share of the text."""
-        return bool(self.spans) and 100 * self.n_hit >= percent * int(n_words)
+    def exceed(self, limits: Limits, n_words: int) -> bool:
+        """Whether there are hits, and they cover too much of a text of so many words."""
+        return bool(self.spans) and 100 * self.n_hit >= limits.coverage_percent * int(n_words)
 
 
 class BenchmarkIndex:
     """The vocabulary and the automaton of some benchmark items."""
 
-    def __init__(self, names: list[str], texts: list[bytes], window_words: int = WINDOW_WORDS):
-        if window_words < 1:
-            raise ValueError("a window must have at least one word")
+    def __init__(self, names: list[str], texts: list[bytes], window_words: int):
         words = Words(texts, NOT_ALPHANUMERIC, lower=True)
         numbers, self.vocabulary = words.numbered()
         items = [each.tolist() for each in np.split(numbers, words.first[1:-1])]
         self.automaton = SuffixAutomaton(list(zip(names, items)), window_words)
         self.shortest_window = min([window_words, *filter(None, map(len, items))])
 
-    def search(self, texts: list[bytes]) -> tuple[np.ndarray, list[Matches]]:
-        """The number of words and the matches of each text."""
+    def search(
+        self, texts: list[bytes], earlier: pa.Array | None = None
+    ) -> tuple[np.ndarray, list[Matches]]:
+        """The number of words and the matches of each text, with its ``earlier`` reports."""
         words = Words(texts, NOT_ALPHANUMERIC, lower=True)
         numbers = pc.index_in(words.as_arrow(), self.vocabulary).fill_null(-1).to_numpy()
         text_of = words.text_numbers()
@@ -84,74 +110,39 @@ class BenchmarkIndex:
             text = int(text_of[start])
             before = start - int(words.first[text])
             for end, length, window, matched in self.automaton.stream(numbers[start:stop].tolist()):
-                found[text].add(before + end - length, before + end, window, matched)
+                items = self.automaton.items_of[window]
+                found[text].add(before + end - length, before + end, items, matched)
+        for text, reports in enumerate([] if earlier is None else earlier.to_pylist()):
+            for report in reports or []:
+                found[text].include(report)
         return words.counts, [found[text] for text in range(len(texts))]
 
-    def items_in(self, matches: Matches) -> list[str]:
-        """The ids of the items with a window among the matches, sorted as text."""
-        return sorted(set().union(*(self.automaton.items_of[each] for each in matches.windows)))
-
-
-def index_benchmark(
-    benchmark: DataFrame, window_words: int = WINDOW_WORDS, max_bytes: int = MAX_BENCHMARK_BYTES
-) -> BenchmarkIndex:
-    """Index the items ``(item_id, text)``, after checking that they fit into ``max_bytes``.
-
-    A window is ``window_words`` consecutive words of an item; a shorter item is one window. Items
-    without words match nothing, repeated rows count once, and a null id is reported as ``''``.
-    """
-    items = (
-        benchmark.where(F.col("text").isNotNull())
-        .select(
-            F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("name"),
-            F.col("text").cast("binary"),
-        )
-        .distinct()
-    )
-    size = items.select(F.sum(F.octet_length("name") + F.octet_length("text"))).first()[0] or 0
-    if size > max_bytes:
-        raise ValueError(
-            f"the benchmark has {size} bytes, more than max_bytes={max_bytes}; "
-            "raise that with the workers' memory, or decontaminate against one part at a time"
-        )
-    table = items.toArrow()
-    return BenchmarkIndex(table["name"].to_pylist(), table["text"].to_pylist(), window_words)
-
 
 def find_contamination(
-    documents: DataFrame, index: BenchmarkIndex, coverage_percent: float = COVERAGE_PERCENT
+    documents: DataFrame, benchmark: DataFrame, limits: Limits = Limits()
 ) -> DataFrame:
-    """For every row its ``doc_id`` and what its text shares with the benchmark.
+    """For every row its ``doc_id`` and what its text shares with the items ``(item_id, text)``.
 
-    ``n_hit`` of its ``n_words`` lie in an occurrence of a window, at the word ranges in ``spans``.
-    ``item_ids`` are the items of those windows, and ``longest_match`` is the longest run of one
-    item that ends in one. It is ``contaminated`` if hits make up ``coverage_percent`` of its words
-    or more. A null or empty text has no words and is clean.
+    ``n_hit`` of its ``n_words`` lie in an occurrence of a window, at the word ranges in ``spans``,
+    which may make it ``contaminated``. ``item_ids`` are the items of those windows, sorted as text,
+    and ``longest_match`` is the longest run of one item that ends in one. A null or empty text has
+    no words and is clean. Items without words match nothing, repeated ones count once, and a null
+    item id is reported as ``''``.
     """
-
-    def report(texts: list[bytes]) -> Columns:
-        counts, found = index.search(texts)
-        return {
-            "n_words": counts,
-            "n_hit": [each.n_hit for each in found],
-            "item_ids": [index.items_in(each) for each in found],
-            "contaminated": [each.cover(n, coverage_percent) for n, each in zip(counts, found)],
-            "longest_match": [each.longest for each in found],
-            "spans": [each.spans for each in found],
-        }
-
-    reports = documents.select("doc_id", per_text(report, _REPORT)("text").alias("report"))
-    return reports.select("doc_id", "report.*")
+    rows, index = _up_to_last_part(documents.select("doc_id", "text"), benchmark, limits)
+    report = _reporter(index, limits)("text", "earlier")
+    return rows.select("doc_id", report.alias("report")).select("doc_id", "report.*")
 
 
 def decontaminate(
-    documents: DataFrame, index: BenchmarkIndex, coverage_percent: float = COVERAGE_PERCENT
+    documents: DataFrame, benchmark: DataFrame, limits: Limits = Limits()
 ) -> DataFrame:
     """Drop the contaminated rows, and cut the matching spans out of the ``text`` of the others.
 
-    Cutting is repeated if the words it brings together form a window, so none is left. All other
-    columns, and texts without a match, null ones included, stay exactly as they are.
+    Cutting is repeated if the words it brings together form a window of the benchmark's last or
+    only part. All other columns, and texts without a match, null ones included, stay as they are.
     """
+    rows, index = _up_to_last_part(whole_row(documents), benchmark, limits)
 
     def cut(text: bytes, matches: Matches) -> bytes:
         while matches.spans:
@@ -159,20 +150,68 @@ def decontaminate(
             _, (matches,) = index.search([text])
         return text
 
-    def clean(texts: list[bytes]) -> Columns:
-        counts, found = index.search(texts)
-        dropped = [each.cover(n, coverage_percent) for n, each in zip(counts, found)]
+    def clean(texts: list[bytes], earlier: pa.Array) -> Columns:
+        counts, found = index.search(texts, earlier)
+        dropped = [each.exceed(limits, n) for n, each in zip(counts, found)]
         rests = [
             cut(text, matches) if matches.spans and not gone else None
             for text, matches, gone in zip(texts, found, dropped)
         ]
         return {"dropped": dropped, "rest": strings(rests)}
 
-    outcome = per_text(clean, "dropped boolean, rest string")("text")
+    outcome = per_text(clean, "dropped boolean, rest string")("text", "earlier")
     return (
-        whole_row(documents)
-        .select("row", outcome.alias("outcome"))
+        rows.select("row", outcome.alias("outcome"))
         .where(~F.col("outcome.dropped"))
         .select(F.col("row").withField("text", F.coalesce("outcome.rest", "row.text")).alias("row"))
         .select("row.*")
     )
+
+
+def _parts(benchmark: DataFrame, limits: Limits) -> Iterator[BenchmarkIndex]:
+    """At least one index, each fetched when its turn comes, after the benchmark is measured."""
+    items = (
+        benchmark.where(F.col("text").isNotNull())
+        .select(
+            F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("name"),
+            F.col("text").cast("binary"),
+        )
+        .distinct()
+    )
+    size = items.select(F.sum(F.octet_length("name") + F.octet_length("text"))).first()[0] or 0
+    count = size // limits.part_bytes + 1
+    for part in range(count):
+        own = items.where(F.pmod(F.xxhash64("name", "text"), F.lit(count)) == part).toArrow()
+        yield BenchmarkIndex(own["name"].to_pylist(), own["text"].to_pylist(), limits.window_words)
+
+
+def _up_to_last_part(
+    rows: DataFrame, benchmark: DataFrame, limits: Limits
+) -> tuple[DataFrame, BenchmarkIndex]:
+    """The rows with the ``earlier`` reports of all parts but the last, and that part's index."""
+    parts, digest = _parts(benchmark, limits), F.sha2("text", 256).alias("digest")
+    index, hits = next(parts), []
+    for following in parts:
+        reports = rows.select(digest, _reporter(index, limits)("text").alias("report"))
+        hits.append(written(reports.where(F.col("report.n_hit") > 0).distinct()))
+        index = following
+    if not hits:
+        return rows.withColumn("earlier", F.lit(None).cast("array<int>")), index
+    found = reduce(DataFrame.union, hits).groupBy("digest")
+    earlier = found.agg(F.collect_list("report").alias("earlier"))
+    return lookup(rows.select("*", digest), earlier, "digest"), index
+
+
+def _reporter(index: BenchmarkIndex, limits: Limits) -> Callable[..., Column]:
+    def report(texts: list[bytes], earlier: pa.Array | None = None) -> Columns:
+        counts, found = index.search(texts, earlier)
+        return {
+            "n_words": counts,
+            "n_hit": [each.n_hit for each in found],
+            "item_ids": [sorted(set().union(*each.holders)) for each in found],
+            "contaminated": [each.exceed(limits, n) for n, each in zip(counts, found)],
+            "longest_match": [each.longest for each in found],
+            "spans": [each.spans for each in found],
+        }
+
+    return per_text(report, _REPORT)

@@ -67,8 +67,9 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document comes from benchmark items, and from which."""
-    index = decontamination.index_benchmark(read_table(spark, data_dir, "benchmark"))
-    report = decontamination.find_contamination(read_table(spark, data_dir, "documents"), index)
+    report = decontamination.find_contamination(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )
     return report.select(
         "doc_id",
         "n_words",

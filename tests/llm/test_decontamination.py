@@ -7,12 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from parcelyard.llm.decontamination import (
-    BenchmarkIndex,
-    decontaminate,
-    find_contamination,
-    index_benchmark,
-)
+from parcelyard.llm.decontamination import BenchmarkIndex, Limits, decontaminate, find_contamination
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, rows_table, table, with_clashing_columns
 from tests.support.compare import assert_same_rows, executed_plan, tuples
 
@@ -37,7 +32,7 @@ def brute_force(text, items, width):
             if words[start : start + length] in windows:
                 hit.update(range(start, start + length))
                 found.add(str(name))
-    return len(words), hit, sorted(found)
+    return len(words), hit, found
 
 
 def padded(passage, words):
@@ -45,9 +40,9 @@ def padded(passage, words):
 
 
 @pytest.fixture(scope="module")
-def index(spark):
-    items = [(10, ITEM), (10, ITEM), (9, THIRTEEN), (None, "Red herring!"), (3, None), (4, "?!")]
-    return index_benchmark(spark.createDataFrame(items, "item_id long, text string"))
+def items(spark):
+    rows = [(10, ITEM), (10, ITEM), (9, THIRTEEN), (None, "Red herring!"), (3, None), (4, "?!")]
+    return spark.createDataFrame(rows, "item_id long, text string").coalesce(1)
 
 
 @settings(max_examples=400, deadline=None)
@@ -56,11 +51,11 @@ def test_hits_and_items_are_those_of_brute_force(items, texts, width):
     index = BenchmarkIndex(list(map(str, range(len(items)))), [i.encode() for i in items], width)
     for text, count, matches in zip(texts, *index.search([text.encode() for text in texts])):
         hit = {at for span in matches.spans for at in range(*span)}
-        assert (count, hit, index.items_in(matches)) == brute_force(text, items, width)
+        assert (count, hit, set().union(*matches.holders)) == brute_force(text, items, width)
         assert matches.n_hit == len(hit)
 
 
-def test_the_report_at_its_limits(spark, index):
+def test_the_report_at_its_limits(spark, items):
     texts = [
         padded(THIRTEEN, 260),
         padded(THIRTEEN, 261),
@@ -69,7 +64,7 @@ def test_the_report_at_its_limits(spark, index):
         "a red-herring",
         None,
     ]
-    report = find_contamination(with_clashing_columns(table(spark, texts)), index)
+    report = find_contamination(with_clashing_columns(table(spark, texts)), items)
     assert [row[1:] for _, row in sorted(by_id(report).items())] == [
         (260, 13, ["10", "9"], True, 13, [(247, 260)]),
         (261, 13, ["10", "9"], False, 13, [(248, 261)]),
@@ -81,19 +76,31 @@ def test_the_report_at_its_limits(spark, index):
     assert "Exchange" not in executed_plan(report)
 
 
-def test_contaminated_rows_go_and_lesser_traces_are_cut(spark, index):
+def test_contaminated_rows_go_and_lesser_traces_are_cut(spark, items):
     filler = padded("", 500)
     clean = [*enumerate(ODD_TEXTS), (0, None), (None, "fine")]
     rows = [*clean, (50, ITEM), (51, f"{filler}Red ({THIRTEEN}) herring. The End")]
     documents = with_clashing_columns(rows_table(spark, rows))
     expected = with_clashing_columns(rows_table(spark, [*clean, (51, f"{filler}. The End")]))
-    assert_same_rows(decontaminate(documents, index), expected)
-    assert tuples(decontaminate(table(spark, []), index)) == []
+    assert_same_rows(decontaminate(documents, items), expected)
+    assert tuples(decontaminate(table(spark, []), items)) == []
 
 
-def test_an_empty_benchmark_matches_nothing_and_an_oversized_one_is_refused(spark):
-    items = table(spark, [ITEM]).withColumnRenamed("doc_id", "item_id")
-    report = find_contamination(table(spark, [ITEM]), index_benchmark(items.limit(0)))
+def test_an_empty_benchmark_matches_nothing(spark, items):
+    report = find_contamination(table(spark, [ITEM]), items.limit(0))
     assert tuples(report, "n_words", "n_hit") == [(20, 0)]
-    with pytest.raises(ValueError, match="max_bytes"):
-        index_benchmark(items, max_bytes=10)
+
+
+def test_a_benchmark_taken_in_parts_finds_the_same(spark):
+    dice = Random(2)
+    items = [" ".join(prose(dice, dice.randint(2, 9), vocabulary=9)) for _ in range(20)]
+    texts = [" ".join(prose(dice, 30, vocabulary=9)) for _ in range(60)] * 2
+    documents, benchmark = table(spark, [*texts, None]), table(spark, items).toDF("item_id", "text")
+    limits = Limits(window_words=3, coverage_percent=40, part_bytes=120)
+
+    report = by_id(find_contamination(documents, benchmark, limits))
+    for at, text in enumerate([*texts, ""]):
+        count, hit, found = brute_force(text, items, 3)
+        assert report[at][1:5] == (count, len(hit), sorted(found), len(hit) >= 12)
+    kept = set(by_id(decontaminate(documents, benchmark, limits)))
+    assert 1 < len(kept) < 100 and kept == {at for at in report if not report[at].contaminated}

@@ -1,4 +1,4 @@
-"""Packed sequences hold exactly the tokenizer's ids, within every capacity and with little waste."""
+"""Packed sequences hold the tokenizer's ids, within every capacity and with little waste."""
 
 import json
 import os
@@ -21,6 +21,8 @@ from tests.support.compare import assert_same_rows, tuples
 
 FRAGMENTS = [*"aZ7 \n\t'.é\xa0　字", "'s", "'ll", "the", "  ", "\n\n", "<|endoftext|>", "<|"]
 
+awkward_texts = st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join)
+
 
 @pytest.fixture(scope="module")
 def tokenizer_file():
@@ -52,10 +54,11 @@ def one_by_one(lengths, rules):
 
 
 @settings(max_examples=1500, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join), min_size=1, max_size=4))
+@given(st.lists(awkward_texts, min_size=1, max_size=4))
 def test_chunks_give_the_ids_of_whole_texts(encoder, tokenize, texts):
     ids, counts = encoder.encode([text.encode() for text in texts])
-    assert [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])] == [*map(tokenize, texts)]
+    by_text = np.split(ids, np.cumsum(counts)[:-1])
+    assert [own.tolist() for own in by_text] == list(map(tokenize, texts))
 
 
 def test_other_kinds_of_tokenizer_get_whole_texts(tokenizer_file):
@@ -106,7 +109,8 @@ def test_documents_can_be_put_together_again_from_their_sequences(spark, tokeniz
 
     rebuilt = defaultdict(list)
     for piece in sorted(packed.collect()):
-        assert piece.start == len(rebuilt[piece.doc_id]) and (piece.piece == 0 or piece.length == 64)
+        assert piece.start == len(rebuilt[piece.doc_id])
+        assert piece.piece == 0 or piece.length == 64
         ids = np.frombuffer(sequences[piece.sequence_id].ids, "<u4")
         rebuilt[piece.doc_id] += ids[piece.offset : piece.offset + piece.length].tolist()
     assert list(rebuilt.values()) == [[*tokenize(text), 2] for text in texts]

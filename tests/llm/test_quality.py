@@ -35,7 +35,8 @@ def brute_force(text):
 
 @pytest.fixture(scope="module")
 def untrained(spark):
-    return fit_quality_model(table(spark, []), spark.createDataFrame([], "doc_id long, quality int"))
+    no_labels = spark.createDataFrame([], "doc_id long, quality int")
+    return fit_quality_model(table(spark, []), no_labels)
 
 
 @given(st.lists(st.text("abé𝔘#| \n\r\x85", max_size=60), min_size=1, max_size=5))

@@ -52,6 +52,7 @@ def test_held_out_labels_of_toxicity_are_predicted(spark, sample_dir):
 
 def test_quality_verdicts_follow_the_labels_beyond_the_base_rules(spark, sample_dir):
     found = by_id(queries.quality_verdicts(spark, sample_dir))
-    labels = [row for row in stored_rows(sample_dir, "labels") if not found[row["doc_id"]].base_failed]
-    agreed = [row for row in labels if found[row["doc_id"]].kept == row["quality"]]
-    assert len(agreed) >= 0.98 * len(labels)
+    labels = stored_rows(sample_dir, "labels")
+    judged = [row for row in labels if not found[row["doc_id"]].base_failed]
+    agreed = [row for row in judged if found[row["doc_id"]].kept == row["quality"]]
+    assert len(agreed) >= 0.98 * len(judged)

@@ -29,10 +29,8 @@ PAGES = "page_id long, url string, html string"
 NOON = datetime(2024, 5, 1, 12, tzinfo=UTC)
 HEADERS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x:1>", "WARC-Date": "2024"}
 BLOCK = b"a body\r\n\r\nWARC/1.1\r\n that looks like more"
-RECORD = format_record(
-    {**HEADERS, "WARC-Block-Digest": f"sha1:{base64.b32encode(hashlib.sha1(BLOCK).digest()).decode()}"},
-    BLOCK,
-)
+DIGEST = base64.b32encode(hashlib.sha1(BLOCK).digest()).decode()
+RECORD = format_record({**HEADERS, "WARC-Block-Digest": f"sha1:{DIGEST}"}, BLOCK)
 FRAME = zstandard.ZstdCompressor(
     dict_data=zstandard.ZstdCompressionDict(RECORD), write_checksum=True
 ).compress(RECORD)
@@ -46,7 +44,8 @@ def index_row(page_id, html, refers_to=None):
 
 def test_pages_survive_the_round_trip_through_several_archives(spark, tmp_path):
     dice = Random(1)
-    bodies = [*ODD_TEXTS, BLOCK.decode(), *(" ".join(prose(dice, n)) for n in [600_000, *range(200)])]
+    bodies = [*ODD_TEXTS, BLOCK.decode()]
+    bodies += [" ".join(prose(dice, words)) for words in [600_000, *range(200)]]
     pages = [(at, f"https://example.org/{at}", html) for at, html in enumerate(bodies)]
     table = with_clashing_columns(spark.createDataFrame(pages, PAGES).coalesce(2))
     small = warc.ArchiveSettings(archive_bytes=20_000, sample_bytes=5_000)
@@ -98,7 +97,8 @@ def test_no_pages_give_no_archives(spark, tmp_path):
     ids=["compressed dictionary", "plain dictionary", "no dictionary and a foreign frame"],
 )
 def test_every_layout_of_an_archive_is_read(archive):
-    assert [parse_record(frame).payload for frame in FrameReader(io.BytesIO(archive))] == [BLOCK] * 2
+    frames = FrameReader(io.BytesIO(archive))
+    assert [parse_record(frame).payload for frame in frames] == [BLOCK] * 2
 
 
 def test_an_archive_cut_inside_any_frame_is_damaged():
