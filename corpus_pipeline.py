@@ -32,8 +32,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents contaminated by the benchmark, and cut lesser traces out of the others."""
-    index = decontamination.index_benchmark(read_table(spark, sf_dir, "benchmark"))
-    return _remeasured(decontamination.decontaminate(docs, index))
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return _remeasured(decontamination.decontaminate(docs, benchmark))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
