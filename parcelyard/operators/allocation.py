@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,23 +15,25 @@ from parcelyard.functions.lines import is_goods
 from parcelyard.functions.numbers import total
 from parcelyard.functions.text import is_blank
 from parcelyard.operators.catalogue import takes_stock
+from parcelyard.operators.components import connected_groups
 from parcelyard.operators.joins import lookup, measured
 from parcelyard.operators.line_details import with_line_details
 from parcelyard.operators.ordering import in_order, total_before
-from parcelyard.operators.orders import placed_orders
+from parcelyard.operators.orders import lines_for_orders, placed_orders
 from parcelyard.sources.scratch import checkpointed, written
 
 QUEUE_ORDER = ("placed_at", "order_id")
 
-# The most needs that one task is given to settle one by one, which takes it about a second.
-WALK_NEEDS = 100_000
+# Passes go on for as long as each settles at least this share of the needs that were in doubt.
+WORTHWHILE_SHARE = 0.25
+VERDICTS_PER_BATCH = 10_000
 
 
 def stock_claims(
     lines: DataFrame, orders: DataFrame, entry_fields: DataFrame, variants: DataFrame
 ) -> DataFrame:
     """The lines of some orders that take stock, with their SKU and when their order was placed."""
-    queue = measured(placed_orders(lines).join(orders, "order_id", "left_semi"))
+    queue = measured(placed_orders(lines_for_orders(lines, orders)))
     wanted = lookup(lines.where(is_goods() & (F.col("quantity") > 0)), queue, "order_id", "inner")
     return (
         with_line_details(wanted, entry_fields, variants, ["is_digital"])
@@ -63,25 +65,20 @@ def allocate_to_lines(claims: DataFrame, snapshot: DataFrame) -> DataFrame:
     )
 
 
-def allocate_whole_orders(
-    orders: DataFrame,
-    claims: DataFrame,
-    snapshot: DataFrame,
-    walk_needs: int = WALK_NEEDS,
-) -> DataFrame:
+def allocate_whole_orders(orders: DataFrame, claims: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Decide which orders ship complete, exactly as if they were taken one by one.
 
     An order that is short of anything takes nothing, so each verdict depends on all earlier ones.
     Still most can be settled at once: an order surely ships if it fits even when every earlier
     order still in doubt ships too, and is surely held if it does not fit even when none does.
-    Each pass settles those and leaves the rest with tighter bounds. Orders are walked one by one
-    only at the very end, or where a chain of orders that hang on one another slows the passes
-    down, and never more than ``walk_needs`` of their needs at a time.
+    Each pass settles those and leaves the rest with tighter bounds. Where chains of orders that
+    hang on one another stall the passes, the rest falls into groups that contest no SKU with each
+    other, and those are walked in turn, side by side.
     """
     wanted = claims.groupBy(*QUEUE_ORDER, "sku").agg(F.sum("quantity").alias("need"))
     needs = checkpointed(_with_supply(wanted, snapshot))
 
-    shipping = _verdicts(needs, walk_needs).where("ships")
+    shipping = _verdicts(needs).where("ships")
     at_turn = in_order(
         lookup(needs, shipping, "order_id"),
         ["sku"],
@@ -96,7 +93,7 @@ def allocate_whole_orders(
     )
 
 
-def _verdicts(needs: DataFrame, walk_needs: int) -> DataFrame:
+def _verdicts(needs: DataFrame) -> DataFrame:
     """Whether each order ``ships``. Orders that could not even as the first in line are left out.
 
     In the rows still in doubt, ``supply`` is what the settled earlier orders have left, and
@@ -113,13 +110,9 @@ def _verdicts(needs: DataFrame, walk_needs: int) -> DataFrame:
         if not needs_left:
             break
         in_doubt = _tighten(in_doubt, settled[-1])
-        if needs_left <= walk_needs:
-            settled.append(_settle_in_turn(in_doubt))
+        if needs_left > (1 - WORTHWHILE_SHARE) * needs_before:
+            settled.append(_settle_in_turn(_with_rival_groups(in_doubt)))
             break
-        if needs_before - needs_left < walk_needs:
-            settled.append(written(_settle_in_turn(_oldest_orders(in_doubt, walk_needs))))
-            in_doubt = _tighten(in_doubt, settled[-1])
-            needs_left -= walk_needs
         needs_before = needs_left
     return reduce(DataFrame.union, settled)
 
@@ -150,33 +143,39 @@ def _tighten(in_doubt: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
 
 
-def _oldest_orders(in_doubt: DataFrame, most_needs: int) -> DataFrame:
-    """The rows of as many whole orders, from the front of the queue, as stay within a size."""
-    orders = in_doubt.groupBy(*QUEUE_ORDER).count()
-    front = in_order(orders, [], QUEUE_ORDER, ahead=total_before("count")).where(
-        F.col("ahead") + F.col("count") <= most_needs
-    )
-    return lookup(in_doubt, front, "order_id", "left_semi")
+def _with_rival_groups(in_doubt: DataFrame) -> DataFrame:
+    """Add a ``group`` that orders share if they are linked by SKUs that may run out."""
+    in_doubt = written(in_doubt)
+    scarce = in_doubt.where(F.col("need") + F.col("contested") > F.col("supply"))
+    order, sku = F.concat(F.lit("order "), "order_id"), F.concat(F.lit("sku "), "sku")
+    rivals = lookup(in_doubt, scarce.select("sku").distinct(), "sku", "left_semi")
+    groups = connected_groups(rivals.select(order.alias("a"), sku.alias("b")))
+    grouped = lookup(in_doubt.withColumn("node", order), groups, "node")
+    return grouped.withColumn("group", F.coalesce("group", "node"))
 
 
-def _settle_in_turn(front: DataFrame) -> DataFrame:
-    """Walk the front of the queue, whose size has been checked, and say which orders ship."""
+def _settle_in_turn(grouped: DataFrame) -> DataFrame:
+    """Walk each group's queue as a stream, holding only what has been taken of its SKUs."""
 
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        taken: Counter[str] = Counter()
-        verdicts = []
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, bool]]:
         rows = (row for batch in batches for row in batch.itertuples())
-        for order_id, group in groupby(rows, lambda row: row.order_id):
-            order = list(group)
-            ships = all(taken[row.sku] + row.need <= row.supply for row in order)
-            if ships:
-                taken.update({row.sku: row.need for row in order})
-            verdicts.append((order_id, ships))
-        yield pd.DataFrame(verdicts, columns=["order_id", "ships"])
+        for _, queue in groupby(rows, lambda row: row.group):
+            taken: Counter[str] = Counter()
+            for order_id, own in groupby(queue, lambda row: row.order_id):
+                needs = list(own)
+                ships = all(taken[row.sku] + row.need <= row.supply for row in needs)
+                if ships:
+                    taken.update({row.sku: row.need for row in needs})
+                yield order_id, ships
+
+    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        verdicts = walk(batches)
+        while some := list(islice(verdicts, VERDICTS_PER_BATCH)):
+            yield pd.DataFrame(some, columns=["order_id", "ships"])
 
     return (
-        front.repartition(1)
-        .sortWithinPartitions(*QUEUE_ORDER)
-        .select("order_id", "sku", "need", "supply")
-        .mapInPandas(walk, "order_id string, ships boolean")
+        grouped.repartition("group")
+        .sortWithinPartitions("group", *QUEUE_ORDER)
+        .select("group", "order_id", "sku", "need", "supply")
+        .mapInPandas(settle, "order_id string, ships boolean")
     )

@@ -5,9 +5,8 @@ from random import Random
 
 import pytest
 
-from parcelyard.operators.allocation import allocate_whole_orders
+from parcelyard.operators import allocation
 from parcelyard.plans import stock
-from tests.support import exhaustive
 from tests.support.brute_force import allocate_one_by_one
 from tests.support.compare import assert_same_rows, stated_records
 from tests.support.tables import MIDSUMMER
@@ -15,11 +14,11 @@ from tests.support.tables import MIDSUMMER
 CLAIMS = "order_id string, sku string, quantity int, placed_at timestamp_ntz, supply bigint"
 
 
-def allocate(spark, claims, orders, **options):
+def allocate(spark, claims, orders):
     table = spark.createDataFrame(claims, CLAIMS)
     snapshot = table.selectExpr("sku", "supply AS warehouse_stock").distinct()
     listed = spark.createDataFrame([(order,) for order in orders], "order_id string")
-    return allocate_whole_orders(listed, table.drop("supply"), snapshot, **options)
+    return allocation.allocate_whole_orders(listed, table.drop("supply"), snapshot)
 
 
 def test_a_held_order_leaves_its_stock_to_later_ones(spark):
@@ -31,8 +30,9 @@ def test_a_held_order_leaves_its_stock_to_later_ones(spark):
 
 
 @pytest.mark.usefixtures("many_partitions")
-@pytest.mark.parametrize("walk_needs", [120, *exhaustive(0)])
-def test_verdicts_do_not_depend_on_when_the_passes_end(spark, walk_needs):
+@pytest.mark.parametrize("share", [0, 0.99], ids=["passes alone", "groups after two passes"])
+def test_verdicts_do_not_depend_on_when_the_passes_end(spark, monkeypatch, share):
+    monkeypatch.setattr(allocation, "WORTHWHILE_SHARE", share)
     dice = Random(8)
     supply = {"hot": 40, **{f"sku{n}": dice.randrange(12) for n in range(25)}}
     orders = {f"order{n}": MIDSUMMER + timedelta(hours=dice.randrange(30)) for n in range(120)}
@@ -41,15 +41,29 @@ def test_verdicts_do_not_depend_on_when_the_passes_end(spark, walk_needs):
         for order, at in orders.items()
         for sku in dice.choices([*supply, *["hot"] * 12], k=dice.randint(1, 4))
     ]
-    verdicts = allocate(spark, claims, orders, walk_needs=walk_needs)
+    verdicts = allocate(spark, claims, orders)
     assert_same_rows(verdicts, allocate_one_by_one(orders, claims))
 
 
-def test_a_long_chain_of_dependent_orders_does_not_take_a_pass_each(spark):
-    orders = [f"{number:04d}" for number in range(2000)]
-    claims = [(order, f"sku{int(order) + n}", 1, MIDSUMMER, 1) for order in orders for n in (0, 1)]
-    expected = [(order, 2, int(order) % 2 == 0, int(order) % 2) for order in orders]
-    assert_same_rows(allocate(spark, claims, orders, walk_needs=1501), expected)
+@pytest.mark.usefixtures("quick_plans")
+def test_long_chains_of_dependent_orders_are_walked_side_by_side(spark, monkeypatch):
+    orders = [f"{chain}{number:04d}" for chain in "xy" for number in range(1000)]
+    claims = [
+        (order, f"{order[0]}-sku{int(order[1:]) + step}", 1, MIDSUMMER, 1)
+        for order in orders
+        for step in (0, 1)
+    ]
+    claims += [(order, "plentiful", 1, MIDSUMMER, len(orders)) for order in orders]
+    groups, settle = [], allocation._settle_in_turn
+
+    def counting(grouped):
+        groups.append(grouped.select("group").distinct().count())
+        return settle(grouped)
+
+    monkeypatch.setattr(allocation, "_settle_in_turn", counting)
+    expected = [(order, 3, int(order[1:]) % 2 == 0, int(order[1:]) % 2) for order in orders]
+    assert_same_rows(allocate(spark, claims, orders), expected)
+    assert groups == [2]
 
 
 def test_ready_orders_are_allocated(spark, data_dir):
