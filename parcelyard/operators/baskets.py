@@ -10,6 +10,8 @@ here, count in full as well, but by two shortcuts that change no result:
 * Partners share at least two orders, so a class need not look for any in its largest order. That
   order is only asked, afterwards, whether it holds the candidates found elsewhere. So an order
   that holds half the catalogue is never paired up.
+
+What is left of a bulk order's pairs is cut into square blocks, which go to different tasks.
 """
 
 from __future__ import annotations
@@ -33,7 +35,11 @@ def ordered_together(
     lines: DataFrame, partners: int = PARTNERS, bulk_above: int = BULK_ABOVE
 ) -> DataFrame:
     """Each product's most frequent partners, with the orders they share and the lift."""
-    holdings = written(lines.where(is_pick()).select("order_id", "product_id").distinct())
+    picks = written(lines.where(is_pick()).select("order_id", "product_id").distinct())
+    # A product that is in too few orders can have no partner, and is left out before any pairing.
+    counts = picks.groupBy("product_id").count()
+    counts = written(counts.where(F.col("count") >= MIN_SHARED_ORDERS))
+    holdings = lookup(picks, counts, "product_id", "left_semi")
     sizes = holdings.groupBy("order_id").agg(F.count("*").alias("size"))
     bulk_orders = written(sizes.where(F.col("size") > bulk_above))
 
@@ -42,11 +48,10 @@ def ordered_together(
         candidates = _both_ways(pairs)
     else:
         bulk = lookup(holdings, bulk_orders, "order_id", "inner")
-        candidates = _add_bulk_orders(pairs, bulk, partners)
+        candidates = _add_bulk_orders(pairs, bulk, partners, bulk_above)
     best = _first(candidates, "product_id", partners, "partner_rank")
 
-    counts = holdings.groupBy("product_id").count()
-    all_orders = sizes.agg(F.count("*")).scalar()
+    all_orders = picks.agg(F.count_distinct("order_id")).scalar()
     lift = (F.col("shared_orders").cast("double") * all_orders) / (
         F.col("own_orders").cast("double") * F.col("partner_orders")
     )
@@ -86,7 +91,27 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(F.struct(product, partner), swapped)), "shared_orders")
 
 
-def _add_bulk_orders(pairs: DataFrame, bulk: DataFrame, partners: int) -> DataFrame:
+def pair_in_blocks(own: DataFrame, partners: DataFrame, side: int) -> DataFrame:
+    """Join each order's ``class`` rows to its ``partner_class`` rows, about ``side``² at a time."""
+    blocks = partners.groupBy("order_id").agg(F.ceil(F.count("*") / side).alias("blocks"))
+    key = ["order_id", "row", "column"]
+    # A block is few bytes but many pairs, so Spark is told how many tasks to use.
+    tasks = int(own.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(rows: DataFrame, name: str, fixed: str, across: str) -> DataFrame:
+        return (
+            lookup(rows, blocks, "order_id", "inner")
+            .withColumn(fixed, F.pmod(F.xxhash64(name), "blocks"))
+            .withColumn(across, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .drop("blocks")
+            .repartition(tasks, *key)
+        )
+
+    rows = dealt(own, "class", "row", "column")
+    return rows.join(dealt(partners, "partner_class", "column", "row").hint("merge"), key)
+
+
+def _add_bulk_orders(pairs: DataFrame, bulk: DataFrame, partners: int, side: int) -> DataFrame:
     """Complete the counts of known pairs, and add the leading pairs that only bulk orders make."""
     members = written(_classes(bulk))
     class_orders = written(
@@ -95,7 +120,7 @@ def _add_bulk_orders(pairs: DataFrame, bulk: DataFrame, partners: int) -> DataFr
     partner_orders = class_orders.select("order_id", F.col("class").alias("partner_class"))
     searched = class_orders.where(F.col("order_id") != F.col("largest_order"))
     class_pairs = (
-        lookup(searched, partner_orders, "order_id", "inner")
+        pair_in_blocks(searched, partner_orders, side)
         .groupBy("class", "largest_order", "partner_class")
         .agg(F.count("*").alias("elsewhere"))
     )

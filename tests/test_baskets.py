@@ -5,7 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from parcelyard.operators.baskets import ordered_together
+from parcelyard.operators.baskets import ordered_together, pair_in_blocks
 from tests.support import exhaustive
 from tests.support.brute_force import top_partners
 from tests.support.compare import assert_same_rows, tuples
@@ -23,6 +23,22 @@ def test_partners_are_the_same_wherever_bulk_begins(spark, bulk_above):
     assert_same_rows(ordered_together(table, 3, bulk_above), top_partners(baskets, 3))
 
 
+def test_many_different_bulk_orders_are_counted_in_full(spark):
+    dice = Random(3)
+    products = [f"p{n}" for n in range(150)]
+    baskets = [{*dice.sample(products, dice.randint(30, 70)), f"once{n}"} for n in range(25)]
+    lines = [(str(order), product, 1) for order, basket in enumerate(baskets) for product in basket]
+    table = spark.createDataFrame(lines, "order_id string, product_id string, quantity int")
+    assert_same_rows(ordered_together(table, 5, bulk_above=8), top_partners(baskets, 5))
+
+
+def test_no_task_holds_all_pairs_of_an_order(spark):
+    own = spark.range(400).select(F.lit("big").alias("order_id"), F.col("id").alias("class"))
+    pairs = pair_in_blocks(own, own.toDF("order_id", "partner_class"), side=40)
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 400**2 and max(per_task) < 400**2 / 4
+
+
 def test_orders_of_a_whole_catalogue_are_not_paired_up(spark):
     products = 30_000
     lines = spark.range(3 * products).select(
