@@ -6,15 +6,18 @@ one row per evening, however often that SKU was counted, so plain windows are sa
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from parcelyard.operators import feeds
 from parcelyard.operators.joins import lookup, measured
 from parcelyard.operators.line_details import sums_by_sku, with_line_sku
-from parcelyard.operators.ordering import as_of_join
+from parcelyard.operators.ordering import as_of_join, in_order, next_value, rows_before
 from parcelyard.operators.orders import merchandise_lines
 from parcelyard.operators.stock import read_stock_feed
+from parcelyard.sources.scratch import written
 
 
 def _over_time() -> WindowSpec:
@@ -31,15 +34,11 @@ def snapshot_levels(feed_lines: DataFrame) -> DataFrame:
     )
 
 
-def _snapshot_times(feed_lines: DataFrame) -> DataFrame:
-    """A single row with the ``times`` of all snapshots in order: one per evening."""
-    return feed_lines.agg(F.sort_array(F.collect_set("received_at")).alias("times"))
-
-
 def snapshot_calendar(feed_lines: DataFrame) -> DataFrame:
-    """The snapshots, numbered in time order as ``snapshot_no``."""
-    numbered = F.posexplode("times").alias("snapshot_no", "snapshot_at")
-    return _snapshot_times(feed_lines).select(numbered)
+    """The snapshots, numbered in time order as ``snapshot_no``, each with the ``next_at``."""
+    times = feed_lines.select(F.col("received_at").alias("snapshot_at")).distinct()
+    measures = {"snapshot_no": rows_before(), "next_at": next_value("snapshot_at")}
+    return written(in_order(times, [], ["snapshot_at"], **measures))
 
 
 def stockout_spells(feed_lines: DataFrame) -> DataFrame:
@@ -49,7 +48,7 @@ def stockout_spells(feed_lines: DataFrame) -> DataFrame:
     is_restocked = (following["snapshot_no"] == number + 1) & (following["stock_level"] > 0)
     return (
         snapshot_levels(feed_lines)
-        .join(measured(snapshot_calendar(feed_lines)), "snapshot_at")
+        .join(snapshot_calendar(feed_lines), "snapshot_at")
         .withColumn("restocked_at", F.when(is_restocked, following["snapshot_at"]))
         .where(F.col("stock_level") <= 0)
         .withColumn("spell", number - F.row_number().over(_over_time()))
@@ -76,12 +75,13 @@ def stock_movements(
 
     What dispatches leave ``unexplained`` is a delivery if positive and a loss if negative.
     """
-    times = _snapshot_times(feed_lines).scalar()
-    next_snapshot = F.array_min(F.filter("times", lambda time: time >= F.col("dispatched_at")))
+    # A dispatch shows in the snapshot after the last one that came strictly before it.
+    just_before = F.col("dispatched_at") - timedelta(microseconds=1)
+    events = dispatches.withColumns({"feed": F.lit(0), "just_before": just_before})
+    calendar = snapshot_calendar(feed_lines).withColumn("feed", F.lit(0))
     between_lists = (
-        dispatches.withColumn("times", times)
-        .where(F.col("dispatched_at") > F.get("times", 0))
-        .select("order_id", next_snapshot.alias("snapshot_at"))
+        as_of_join(events, calendar, "feed", "just_before", "snapshot_at")
+        .select("order_id", F.col("next_at").alias("snapshot_at"))
         .dropna()
     )
     shipped = lookup(lines, measured(between_lists), "order_id", "inner")
