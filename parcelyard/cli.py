@@ -1,4 +1,4 @@
-"""The command line: run a job or a stream in a workspace, or a query on the shop's tables."""
+"""The command line: run a job or a stream in a workspace, or a query on it or on the shop."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import argparse
 import dataclasses
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -18,15 +18,20 @@ from parcelyard.jobs import (
     order_export,
     order_history,
     outbox,
+    polling,
     product_export,
     quotes,
+    reports,
     sku_updates,
     warehouse_updates,
 )
 from parcelyard.jobs.workspace import Workspace, new_run_id
+from parcelyard.operators import feeds
+from parcelyard.plans import exchange, streams
 from parcelyard.plans.directory import all_queries
 from parcelyard.session import build_session
-from parcelyard.sources.csv_files import DIALECT, read_csv_lines, stream_csv_lines
+from parcelyard.sources.csv_files import DIALECT, read_csv_lines
+from parcelyard.sources.scratch import scratch_scope
 from parcelyard.sources.shop import Shop
 from parcelyard.streaming.batches import SentBatches
 from parcelyard.streaming.catalogue import SkuUpdates, StockLevels
@@ -39,10 +44,14 @@ logger = logging.getLogger(__name__)
 JOBS = (
     daily_cycle.run_daily_cycle,
     order_export.send_orders,
+    order_export.resend_lost_orders,
     order_export.write_previews,
     outbox.deliver_outbox,
     warehouse_updates.mark_dispatched_orders,
     warehouse_updates.check_updates,
+    warehouse_updates.correct_shop_stock,
+    polling.poll_tracking_files,
+    polling.poll_feeds,
     product_export.export_product_feed,
     product_export.write_products,
     quotes.quote_shipments,
@@ -78,10 +87,15 @@ JOB_OPTIONS = {
     "house_brand": {"help": "the brand of products that have none"},
     "net_factor": {"type": Decimal, "help": "turns a price with VAT into one without"},
     "months": {"type": date.fromisoformat, "nargs": "+", "help": "a day in each month to reload"},
+    "inbox": {"required": True, "help": "the folder to poll"},
+    "delivered_at": {"type": datetime.fromisoformat, "help": "date new files so, not by their own"},
 }
 
 # The tables that may be read from a folder of CSV files instead.
-CSV_TABLES = ("tracking_feed", "stock_feed", "sku_changes")
+CSV_TABLES = {feed.name: feed for feed in (feeds.TRACKING, feeds.STOCK, feeds.SKU_CHANGES)}
+
+# These queries first run jobs to report on. Given a workspace, they report on its jobs instead.
+REPORTS = {exchange.order_status_report: reports.order_status}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -89,7 +103,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("parcelyard").setLevel(logging.INFO)
-    options.run(build_session(f"parcelyard {options.name}"), options)
+    with scratch_scope():
+        options.run(build_session(f"parcelyard {options.name}"), options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -108,8 +123,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in commands("job", _run_job, {job.__name__: job for job in JOBS}):
         _add_workspace_options(command, CSV_TABLES)
-        command.add_argument("--warehouse", help="the folder that order batches are delivered to")
-        command.add_argument("--outbox", help="the folder where order batches wait")
+        _add_folder_options(command)
         for name in inspect.signature(command.get_default("target")).parameters:
             if name in JOB_OPTIONS:
                 command.add_argument(_flag(name), default=argparse.SUPPRESS, **JOB_OPTIONS[name])
@@ -121,16 +135,24 @@ def _parser() -> argparse.ArgumentParser:
         _add_result_options(command)
 
     for command in commands("query", _run_query, all_queries()):
+        if inspect.getmodule(command.get_default("target")) is not streams:
+            command.add_argument("--work", help="see the tables as this workspace's jobs left them")
+            _add_folder_options(command)
         _add_result_options(command)
     return parser
 
 
+def _add_folder_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--warehouse", help="the folder that order batches are delivered to")
+    command.add_argument("--outbox", help="the folder where order batches wait")
+
+
 def _add_result_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--out", help="a new folder for the result; else its start is shown")
     command.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
 
 
-def _add_workspace_options(command: argparse.ArgumentParser, tables: Sequence[str]) -> None:
+def _add_workspace_options(command: argparse.ArgumentParser, tables: Iterable[str]) -> None:
     command.add_argument("--work", required=True, help="the workspace folder, kept between runs")
     for table in tables:
         if table in CSV_TABLES:
@@ -149,40 +171,53 @@ def _csv_folders(options: argparse.Namespace) -> dict[str, str]:
     return {table: folder for table in CSV_TABLES if (folder := getattr(options, table, None))}
 
 
+def _workspace(shop: Shop, options: argparse.Namespace) -> Workspace:
+    workspace = Workspace(shop, options.work)
+    paths = {name: path for name in ("warehouse", "outbox") if (path := getattr(options, name))}
+    workspace.folders = dataclasses.replace(workspace.folders, **paths)
+    return workspace
+
+
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a batch job that writes files or updates tables."""
     incoming = {
         table: read_csv_lines(spark, folder, by_day=table == "stock_feed")
         for table, folder in _csv_folders(options).items()
     }
-    workspace = Workspace(Shop(spark, options.data, **incoming), options.work)
-    folders = {name: path for name in ("warehouse", "outbox") if (path := getattr(options, name))}
-    workspace.folders = dataclasses.replace(workspace.folders, **folders)
     given = {name: value for name, value in vars(options).items() if name in JOB_OPTIONS}
-    run_id = given.setdefault("run_id", new_run_id())
-    logger.info("starting %s; if it stops, finish it with --run-id %s", options.name, run_id)
-    options.target(workspace, **given)
+    if "run_id" in inspect.signature(options.target).parameters:
+        run_id = given.setdefault("run_id", new_run_id())
+        logger.info("starting %s; if it stops, finish it with --run-id %s", options.name, run_id)
+    options.target(_workspace(Shop(spark, options.data, **incoming), options), **given)
     logger.info("finished %s", options.name)
 
 
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a stream until it has caught up, or without end."""
-    shop, folders = Shop(spark, options.data), _csv_folders(options)
-
-    def source(table: str) -> DataFrame:
-        if table not in folders:
-            return shop.stream(table, options.files_per_batch)
-        by_day = table == "stock_feed"
-        return stream_csv_lines(spark, folders[table], by_day, options.files_per_batch)
-
-    stream = options.target(Workspace(shop, options.work))
-    stream.start(*map(source, stream.inputs), every=options.every).awaitTermination()
+    workspace, most = Workspace(Shop(spark, options.data), options.work), options.files_per_batch
+    stream = options.target(workspace)
+    inboxes = {
+        table: polling.Inbox(workspace, CSV_TABLES[table], folder)
+        for table, folder in _csv_folders(options).items()
+    }
+    sources = [
+        inboxes[table].stream(most) if table in inboxes else workspace.source.stream(table, most)
+        for table in stream.inputs
+    ]
+    stream.run(*sources, inboxes=inboxes.values(), every=options.every)
     _hand_over(stream.result(), options)
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Show or save the result of a query."""
-    _hand_over(options.target(spark, options.data), options)
+    """Show or save the result of a query, on the shop's tables or on a workspace."""
+    shop, query = Shop(spark, options.data), options.target
+    if not getattr(options, "work", None):
+        result = query(spark, shop)
+    elif query in REPORTS:
+        result = REPORTS[query](_workspace(shop, options))
+    else:
+        result = query(spark, _workspace(shop, options).with_batches())
+    _hand_over(result, options)
 
 
 def _hand_over(result: DataFrame, options: argparse.Namespace) -> None:

@@ -67,7 +67,7 @@ def _recover_outbox(workspace: Workspace, job_id: str) -> DataFrame:
 
 
 def _send_orders(workspace: Workspace, job_id: str, cutover: datetime) -> DataFrame:
-    return _count("orders_exported", send_orders(workspace, job_id, cutover))
+    return _count("orders_exported", send_orders(workspace, job_id, cutover).orders)
 
 
 def _check_updates(workspace: Workspace, job_id: str, cutover: datetime) -> DataFrame:

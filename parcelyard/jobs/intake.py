@@ -5,44 +5,88 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelyard.functions.fingerprints import multiset_fingerprint
 from parcelyard.jobs.workspace import Workspace
 from parcelyard.operators import feeds
 from parcelyard.sources.order_xml import BATCH_KEY
 from parcelyard.sources.schemas import FEED_LINES
+from parcelyard.sources.scratch import written
 from parcelyard.sources.versions import KeyedTable
 
 
 class Intake:
-    """The quarantine of one feed, and its register of processed files."""
+    """Reads the lines of one feed, and keeps those that cannot be read in its quarantine."""
 
-    def __init__(self, workspace: Workspace, feed: feeds.Feed):
+    def __init__(self, workspace: Workspace, feed: feeds.Feed, under: str = "quarantine"):
         self.feed = feed
-        self.quarantined = workspace.table(
-            f"quarantine/{feed.name}", f"{FEED_LINES}, problem string", ("file_name", "line_no")
+        # A file that grows brings its old lines again; any other reuses its name for new ones.
+        self._key = ("file_name", "line_no", "line_text" if feed.grows else "received_at")
+        self._quarantine = workspace.table(
+            f"{under}/{feed.name}", f"{FEED_LINES}, problem string", self._key
         )
-        self.processed = workspace.table(
-            f"processed/{feed.name}", "file_name string, line_count bigint", ("file_name",)
-        )
-        self.claims = workspace.output(f"claimed/{feed.name}")
 
-    def claim(self, run_id: str, lines: DataFrame) -> DataFrame:
-        """Fix the files that a run deals with: those not processed when it first started.
+    def take(self, run_id: str, lines: DataFrame, is_retry: Column | bool = False) -> DataFrame:
+        """Parse lines once, set aside the malformed ones as received, and return the records.
 
-        A file that arrives while the run is stopped is left for the next one. Otherwise the
-        resumed run would register it without repeating the steps that it has already completed.
+        A line that ``is_retry`` and can be read this time leaves the quarantine.
         """
-        files = lines.groupBy("file_name").agg(F.count("*").alias("line_count"))
-        if self.processed.exists():
-            files = files.join(self.processed.read(), "file_name", "left_anti")
-        return self.claims.save(run_id, files)
+        is_malformed = F.col("kind") == "malformed"
+        noted = is_malformed | F.lit(is_retry)
+        parsed = written(
+            feeds.parse_lines(lines, self.feed).select(
+                *feeds.ARRIVAL,
+                *self.feed.headings,
+                "kind",
+                F.when(noted, F.col("line_text")).alias("line_text"),
+                F.when(is_malformed, F.col("problem")).alias("problem"),
+            )
+        )
+        notes = parsed.select(*feeds.ARRIVAL, "line_text", "problem").dropna(subset="line_text")
+        self._quarantine.upsert(run_id, notes.dropDuplicates(list(self._key)))
+        return feeds.usable(parsed, self.feed)
+
+    def quarantined(self) -> DataFrame:
+        """Each line that could not be read, once, with its ``problem``."""
+        return self._quarantine.read().dropna(subset="problem")
+
+
+class FileRegister:
+    """The files that have been dealt with, by name and by a fingerprint of what they held."""
+
+    def __init__(self, workspace: Workspace, name: str):
+        schema = "file_name string, fingerprint string, line_count bigint"
+        self.processed = workspace.table(f"processed/{name}", schema, ("file_name",))
+        self._claims = workspace.output(f"claimed/{name}")
 
-    def quarantine(self, run_id: str, lines: DataFrame, among: Column | bool = True) -> None:
-        """Set aside the malformed lines, as received, with what is wrong with each."""
-        self.quarantined.upsert(run_id, feeds.malformed_lines(lines, self.feed).where(F.lit(among)))
+    def claim(self, run_id: str, lines: DataFrame, *also: str) -> DataFrame:
+        """Fix what a run does with each file: its ``action`` is new, changed or unchanged.
 
-    def register(self, run_id: str, files: DataFrame) -> None:
+        A file has changed if its lines have, or their columns named in ``also``. What arrives
+        while the run is stopped is left for the next one. Otherwise the resumed run would register
+        it without repeating the steps that it has already completed.
+        """
+        fingerprint = multiset_fingerprint("line_no", "line_text", *also).cast("string")
+        before = self.processed.read().select("file_name", F.col("fingerprint").alias("before"))
+        action = (
+            F.when(F.col("before").isNull(), "new")
+            .when(F.col("before") != F.col("fingerprint"), "changed")
+            .otherwise("unchanged")
+        )
+        files = (
+            lines.groupBy("file_name")
+            .agg(fingerprint.alias("fingerprint"), F.count("*").alias("line_count"))
+            .join(before, "file_name", "left")
+        )
+        return self._claims.save(run_id, files.withColumn("action", action).drop("before"))
+
+    def register(self, run_id: str, claimed: DataFrame) -> None:
         """Record claimed files as processed."""
-        self.processed.upsert(run_id, files)
+        self.processed.upsert(run_id, to_be_read(claimed).drop("action"))
+
+
+def to_be_read(claimed: DataFrame) -> DataFrame:
+    """The claimed files that are new or changed."""
+    return claimed.where(F.col("action") != "unchanged")
 
 
 def unreadable_batches(workspace: Workspace) -> KeyedTable:

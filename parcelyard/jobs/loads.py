@@ -9,26 +9,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.jobs.intake import Intake, quarantine_batches
+from parcelyard.jobs.warehouse_updates import take_stock_list
 from parcelyard.jobs.workspace import Workspace, new_run_id
-from parcelyard.operators import batches, feeds, stock, tracking
+from parcelyard.operators import batches, feeds, tracking
+from parcelyard.sources.scratch import scratch_scope
 
+CURRENT_STOCK = "stock/current"
 
+
+@scratch_scope()
 def load_tracking(workspace: Workspace, run_id: str | None = None) -> DataFrame:
     """Replace the ``tracking`` table with the records of all finished tracking files."""
     run_id = run_id or new_run_id()
     lines = tracking.finished_files(workspace.source.tracking_feed)
-    Intake(workspace, feeds.TRACKING).quarantine(run_id, lines)
-    return workspace.output("tracking").save(run_id, tracking.read_tracking_feed(lines))
+    records = Intake(workspace, feeds.TRACKING).take(run_id, lines)
+    return workspace.output("tracking").save(run_id, tracking.tracking_rows(records))
 
 
+@scratch_scope()
 def load_stock_snapshot(workspace: Workspace, run_id: str | None = None) -> DataFrame:
     """Replace the ``stock/current`` table, as a whole, with the newest stock list."""
     run_id = run_id or new_run_id()
-    lines = workspace.source.stock_feed
-    Intake(workspace, feeds.STOCK).quarantine(run_id, lines, stock.is_current(lines))
-    return workspace.output("stock/current").save(run_id, stock.current_snapshot(lines))
+    _, snapshot = take_stock_list(workspace, run_id)
+    return workspace.output(CURRENT_STOCK).save(run_id, snapshot)
 
 
+@scratch_scope()
 def load_batch_ledger(workspace: Workspace, run_id: str | None = None) -> DataFrame:
     """Replace the ``ledger`` of which order went out in which file, and return its orders."""
     run_id = run_id or new_run_id()
@@ -38,28 +44,31 @@ def load_batch_ledger(workspace: Workspace, run_id: str | None = None) -> DataFr
     return ledger.where(F.col("order_position").isNotNull()).drop("is_readable")
 
 
+@scratch_scope()
 def check_feed_files(workspace: Workspace, run_id: str | None = None) -> DataFrame:
     """Replace ``rejected_lines`` with the unused lines of all feeds; return each file's counts."""
-    shop = workspace.source
+    run_id, shop = run_id or new_run_id(), workspace.source
     inputs = [
         (shop.tracking_feed, feeds.TRACKING),
         (shop.stock_feed, feeds.STOCK),
         (shop.sku_changes, feeds.SKU_CHANGES),
     ]
     rejected = reduce(DataFrame.union, starmap(feeds.rejected_lines, inputs))
-    workspace.output("rejected_lines").save(run_id or new_run_id(), rejected)
-    return reduce(DataFrame.union, starmap(feeds.file_quality, inputs))
+    workspace.output("rejected_lines").save(run_id, rejected)
+    counts = reduce(DataFrame.union, starmap(feeds.file_quality, inputs))
+    return workspace.output("file_quality").save(run_id, counts)
 
 
+@scratch_scope()
 def write_snapshot(workspace: Workspace, run_id: str | None = None) -> str:
-    """Write the tables that jobs update in full, as plain Parquet for other tools to read.
+    """Write all tables in their current version, as plain Parquet for other tools to read.
 
     Returns the folder, which is laid out like that of the shop's own tables.
     """
-    shop = workspace.shop()
+    shop = workspace.with_batches()
 
     def write(path: str) -> None:
-        for name in ("order_lines", "entry_fields", "product_variants"):
+        for name in shop.table_names():
             getattr(shop, name).write.parquet(f"{path}/{name}.parquet")
 
     return workspace.output("snapshots").publish(run_id or new_run_id(), write).path

@@ -1,7 +1,9 @@
-"""Exporting ready orders to the warehouse, each exactly once."""
+"""Exporting orders to the warehouse, each exactly once."""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from datetime import datetime
 from math import ceil
 
@@ -9,30 +11,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard import rules
-from parcelyard.jobs.outbox import deliver_outbox
+from parcelyard.functions.lines import has_reached
+from parcelyard.jobs import outbox
+from parcelyard.jobs.exports import Export, all_manifests
 from parcelyard.jobs.workspace import Workspace, new_run_id
-from parcelyard.operators import documents, orders
+from parcelyard.operators import batches, documents, orders, tracking
 from parcelyard.operators.joins import lookup, measured
 from parcelyard.sources import batch_files
-from parcelyard.sources.order_xml import write_order_batch
-from parcelyard.sources.scratch import checkpointed
+from parcelyard.sources.file_tasks import Folder
+from parcelyard.sources.order_xml import parse_files, write_order_batch
+from parcelyard.sources.scratch import scratch_scope, written, written_and_counted
 from parcelyard.sources.shop import Shop
-from parcelyard.sources.tables import scan_table
-from parcelyard.sources.versions import Version
+
+logger = logging.getLogger(__name__)
 
 # About this many orders go into one file.
 ORDERS_PER_FILE = 500
 
 
 def build_documents(
-    shop: Shop, chosen: DataFrame, layout: documents.Layout = "export"
+    shop: Shop,
+    chosen: DataFrame,
+    layout: documents.Layout = "export",
+    lines: DataFrame | None = None,
 ) -> documents.Documents:
-    """The warehouse's record for each of the chosen orders."""
+    """The warehouse's record for each chosen order. Their lines are fetched once, unless given."""
     ids = measured(chosen.select("order_id"))
-    lines, contacts = (
-        lookup(table, ids, "order_id", "left_semi")
-        for table in (shop.order_lines, shop.order_contacts)
-    )
+    if lines is None:
+        lines = written(lookup(shop.order_lines, ids, "order_id", "left_semi"))
+    contacts = lookup(shop.order_contacts, ids, "order_id", "left_semi")
     return documents.order_documents(
         lines,
         documents.order_headers(contacts, shop.shipping_countries),
@@ -42,66 +49,122 @@ def build_documents(
     )
 
 
+@scratch_scope()
 def send_orders(
     workspace: Workspace,
     run_id: str | None = None,
     cutover: datetime = rules.CUTOVER,
     limit: int | None = None,
-) -> DataFrame:
-    """Export the ready orders, or the newest ``limit`` of them, and deliver the outbox.
+) -> Export:
+    """Export the ready orders, or the newest ``limit`` of them, and deliver them.
 
     The choice of orders is recorded under a batch id before anything else happens, and a recorded
     batch is always finished before another is chosen. So a run may stop anywhere, and be repeated
-    with or without its id, and no order is lost or sent twice. Returns the ids in the batch.
+    with or without its id, and no order is lost or sent twice.
     """
-    batch_id = f"orders-{run_id or new_run_id()}"
-    if previous := workspace.selections.latest():
-        _export(workspace, previous)
 
-    shop = workspace.shop()
-    ready = orders.ready_orders(shop.order_lines, shop.entry_fields, cutover)
-    if limit is not None:
-        ready = orders.newest_orders(ready, limit)
-    chosen = _export(workspace, workspace.selections.publish(batch_id, ready.write.parquet))
-    deliver_outbox(workspace, batch_id)
-    return chosen
-
-
-def _export(workspace: Workspace, selection: Version) -> DataFrame:
-    """Put a recorded batch into the outbox and flag its orders exported, unless that is done."""
-    batch_id = selection.label
-    chosen = scan_table(workspace.spark, selection.path, "order_id string")
-    if not workspace.has_marked(batch_id, "exported"):
-        _write_files(workspace, batch_id, chosen, "export", workspace.folders.outbox)
-        workspace.mark_orders(batch_id, chosen, "exported")
-    return chosen
+    def ready() -> DataFrame:
+        shop = workspace.shop()
+        found = orders.ready_orders(shop.order_lines, shop.entry_fields, cutover)
+        return found if limit is None else orders.newest_orders(found, limit)
 
+    _finish_latest(workspace)
+    if not outbox.waiting_files(workspace).isEmpty():
+        outbox.deliver_outbox(workspace)
+    return _export(workspace, f"orders-{run_id or new_run_id()}", ready)
+
+
+@scratch_scope()
+def resend_lost_orders(
+    workspace: Workspace, run_id: str | None = None, cutover: datetime = rules.CUTOVER
+) -> Export:
+    """Export once more the orders whose batch was cut off, lost or never reached the warehouse.
 
+    They go in a new batch that records the reason for each. Earlier files stay as they are.
+    """
+
+    def lost() -> DataFrame:
+        shop = workspace.with_batches()
+        tracked = tracking.tracked_orders(tracking.read_tracking_feed(shop.tracking_feed))
+        awaited = orders.awaited_orders(shop.order_lines, shop.entry_fields, tracked, cutover)
+        return batches.lost_orders(awaited, shop.order_batches, all_manifests(workspace))
+
+    _finish_latest(workspace)
+    return _export(workspace, f"resent-{run_id or new_run_id()}", lost)
+
+
+@scratch_scope()
 def write_previews(
     workspace: Workspace, run_id: str | None = None, cutover: datetime = rules.CUTOVER
 ) -> str:
     """Write the ready orders in the preview layout, flagging nothing. Returns their folder."""
     name = f"preview-{run_id or new_run_id()}"
-    folder = workspace.path_of(f"export/previews/{name}")
+    path = workspace.path_of(f"export/previews/{name}")
     shop = workspace.shop()
-    ready = checkpointed(orders.ready_orders(shop.order_lines, shop.entry_fields, cutover))
-    _write_files(workspace, name, ready, "preview", folder)
-    return folder
+    ready, count = written_and_counted(
+        orders.ready_orders(shop.order_lines, shop.entry_fields, cutover)
+    )
+    written(_files(build_documents(shop, ready, "preview"), count, workspace.folder(path), name))
+    return path
+
+
+def delivery_receipt(export: Export) -> DataFrame:
+    """Each order of an export as the warehouse's files have it, with its lines that are flagged."""
+    workspace = export.workspace
+    texts = ["email_address", "delivery_country_name", "grand_total_inc"]
+    held = parse_files(export.manifest, workspace.folder(workspace.folders.warehouse), texts)
+    flagged = (
+        orders.lines_for_orders(workspace.order_lines(), export.orders)
+        .groupBy("order_id")
+        .agg(F.count_if(has_reached("exported") & has_reached("sent")).alias("lines"))
+    )
+    return (
+        batches.with_stored_ids(held, export.manifest)
+        .join(flagged, "order_id", "left")
+        .select("order_id", *texts, "product_count", F.zeroifnull("lines").alias("lines_flagged"))
+    )
+
+
+def _export(workspace: Workspace, batch_id: str, choose: Callable[[], DataFrame]) -> Export:
+    export = Export.record(workspace, batch_id, choose)
+    _finish(export)
+    return export
 
 
-def _write_files(
-    workspace: Workspace, name: str, chosen: DataFrame, layout: documents.Layout, folder: str
-) -> None:
-    """Write orders as ``<name>-<n>.xml``. Drafting them first keeps a failed write out of sight."""
+def _finish_latest(workspace: Workspace) -> None:
+    if selection := workspace.selections.latest():
+        _finish(Export(workspace, selection))
+
+
+def _finish(export: Export) -> None:
+    """Take a recorded batch through whichever steps it still lacks."""
+    if export.is_finished():
+        return
+    workspace, batch_id = export.workspace, export.batch_id
+    if not workspace.has_marked(batch_id, "exported"):
+        _put_in_outbox(export)
+        workspace.mark_orders(batch_id, export.orders, "exported", export.lines)
+    outbox.deliver_files(workspace, batch_id, export.manifest, export.manifest, export.lines)
+    export.mark_finished()
+
+
+def _put_in_outbox(export: Export) -> None:
+    """Files are drafted first, which keeps those of a failed write out of sight."""
+    workspace = export.workspace
+    drafts = workspace.folder(workspace.path_of(f"export/drafts/{export.batch_id}"))
 
     def write(path: str) -> None:
-        pieces = documents.xml_pieces(build_documents(workspace.shop(), chosen, layout))
-        write_order_batch(pieces, path, files=ceil(chosen.count() / ORDERS_PER_FILE))
-
-    draft = workspace.output("export/drafts").publish(name, write).path
-    batch_files.move_files(
-        batch_files.list_files(workspace.spark, draft, recursive=True),
-        draft,
-        folder,
-        new_name=F.regexp_replace("file_name", r"\Afile=([0-9]+)/.*", f"{name}-$1.xml"),
-    )
+        count, doubtful = export.orders.select(F.count("*"), F.count("id_problem")).first()
+        if doubtful:
+            logger.warning("%d ids are written empty, changed or alike: %s", doubtful, export.path)
+        built = build_documents(workspace.shop(), export.orders, lines=export.lines)
+        _files(built, count, drafts, export.batch_id).write.parquet(path)
+
+    workspace.manifests.publish(export.batch_id, write)
+    files = export.manifest.where(F.col("order_position") == 1)
+    batch_files.move_files(files, drafts, workspace.folder(workspace.folders.outbox))
+
+
+def _files(built: documents.Documents, count: int, folder: Folder, name: str) -> DataFrame:
+    pieces = documents.xml_pieces(built)
+    return write_order_batch(pieces, folder, name, files=ceil(count / ORDERS_PER_FILE))

@@ -6,77 +6,72 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.functions.numbers import total
-from parcelyard.functions.text import unless_empty, xml_safe
+from parcelyard.jobs.exports import manifests_for
 from parcelyard.jobs.workspace import Workspace, new_run_id
-from parcelyard.operators.batches import named_orders
+from parcelyard.operators.batches import with_stored_ids
 from parcelyard.operators.joins import lookup, mark_matches
+from parcelyard.operators.orders import lines_for_orders
 from parcelyard.sources import batch_files
-from parcelyard.sources.order_xml import parse_folder
-from parcelyard.sources.tables import scan_folders
+from parcelyard.sources.order_xml import parse_files
+from parcelyard.sources.scratch import scratch_scope, written
 
 
+def waiting_files(workspace: Workspace) -> DataFrame:
+    """The files in the outbox."""
+    return batch_files.list_files(workspace.spark, workspace.folder(workspace.folders.outbox))
+
+
+@scratch_scope()
 def deliver_outbox(workspace: Workspace, run_id: str | None = None) -> DataFrame:
     """Empty the outbox: deliver what the warehouse lacks, flag the orders sent, then archive.
 
-    A file leaves the outbox last, so whatever a stopped run left undone is still there for the
-    next. A file that the warehouse already has is not sent again, but flags its orders all the
-    same. Returns one row per file with its ``action`` and what it did to the order lines.
+    Returns one row per file with its ``action`` and what it did to the order lines.
     """
     run_id = run_id or new_run_id()
-    folders = workspace.folders
-    plan = workspace.output("deliveries").save(run_id, _plan(workspace))
-    files = plan.where(F.zeroifnull("order_position") <= 1)
-    action = F.col("action")
+    files, lines = written(waiting_files(workspace)), workspace.source.order_lines
+    plan, flagged = deliver_files(workspace, run_id, files, manifests_for(workspace, files), lines)
+    return workspace.output("deliveries/summaries").save(run_id, summarise(plan, flagged, lines))
 
-    if not workspace.has_marked(run_id, "sent"):
-        batch_files.copy_files(files.where(action == "uploaded"), folders.outbox, folders.warehouse)
-    flagged = workspace.mark_orders(run_id, _orders_meant(workspace, plan), "sent")
-    batch_files.move_files(files.where(action != "quarantined"), folders.outbox, folders.sent)
-    batch_files.move_files(files.where(action == "quarantined"), folders.outbox, folders.quarantine)
-    return _summary(plan, flagged, workspace.source.order_lines)
 
+def deliver_files(
+    workspace: Workspace, run_id: str, files: DataFrame, manifests: DataFrame, lines: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Deliver the named files of the outbox; return the plan, and those of the lines it flagged.
 
-def _plan(workspace: Workspace) -> DataFrame:
-    """The orders in each waiting file, and what is to be done with the file."""
-    spark, folders = workspace.spark, workspace.folders
-    parsed = parse_folder(spark, folders.outbox)
-    held = batch_files.list_files(spark, folders.warehouse)
+    A file leaves the outbox last, so whatever a stopped run left undone is still there for the
+    next. A file that the warehouse already has is not sent again, but flags its orders all the
+    same.
+    """
+    paths = workspace.folders
+    outbox, warehouse, sent, quarantine = map(
+        workspace.folder, (paths.outbox, paths.warehouse, paths.sent, paths.quarantine)
+    )
     action = (
         F.when(~F.col("is_readable"), "quarantined")
-        .when(F.col("is_held"), "already_delivered")
+        .when(batch_files.is_in(warehouse, "file_name"), "already_delivered")
         .otherwise("uploaded")
     )
-    return mark_matches(parsed, held, "file_name", "is_held").select(
-        "file_name", action.alias("action"), "order_position", "order_id"
+    found = with_stored_ids(parse_files(files, outbox).withColumn("action", action), manifests)
+    plan = workspace.output("deliveries/plans").save(
+        run_id, found.select("file_name", "action", "order_position", "order_id")
     )
 
-
-def _orders_meant(workspace: Workspace, plan: DataFrame) -> DataFrame:
-    """The orders that the ids in the files stand for.
-
-    XML cannot carry every id: an empty one reads as none, and control characters are dropped. So
-    the ids in files that this workspace exported are traced back to their recorded batch.
-    """
-    recorded = {version.label: version.path for version in workspace.selections.versions()}
-    if not recorded:
-        return named_orders(plan)
-    batch_id = F.regexp_replace("file_name", r"-[0-9]+\.xml\z", "")
-    is_own = batch_id.isin(*recorded)
-    own = plan.where(is_own).select(batch_id.alias("batch_id"), F.col("order_id").alias("written"))
-    # One row for each export run that still has files in the outbox.
-    paths = [recorded[row.batch_id] for row in own.select("batch_id").distinct().collect()]
-    traced = scan_folders(workspace.spark, paths, "order_id string").join(
-        own, xml_safe("order_id") == F.col("written"), "left_semi"
-    )
-    return traced.union(named_orders(plan.where(~is_own)).select("order_id"))
+    files, action = plan.where(F.zeroifnull("order_position") <= 1), F.col("action")
+    if not workspace.has_marked(run_id, "sent"):
+        batch_files.copy_files(files.where(action == "uploaded"), outbox, warehouse)
+    flagged = workspace.mark_orders(run_id, plan, "sent", lines)
+    batch_files.move_files(files, outbox, sent, quarantine, choice=action == "quarantined")
+    return plan, flagged
 
 
-def _summary(plan: DataFrame, flagged: DataFrame, lines: DataFrame) -> DataFrame:
+def summarise(plan: DataFrame, flagged: DataFrame, lines: DataFrame) -> DataFrame:
+    """For each file of a plan its orders, those without lines, and the lines newly flagged."""
+    known = lines_for_orders(lines, plan.select("order_id").distinct())
     newly_sent = flagged.groupBy("order_id").agg(F.count("*").alias("lines"))
     return (
-        plan.select("file_name", "action", unless_empty("order_id").alias("order_id"))
+        plan.select("file_name", "action", "order_id")
         .distinct()
-        .transform(mark_matches, lines.select("order_id").distinct(), "order_id", "is_known")
+        .transform(mark_matches, known.select("order_id").distinct(), "order_id", "is_known")
         .transform(lookup, newly_sent, "order_id")
         .groupBy("file_name", "action")
         .agg(

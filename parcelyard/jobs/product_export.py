@@ -12,8 +12,10 @@ from parcelyard import rules
 from parcelyard.jobs.workspace import Workspace, new_run_id
 from parcelyard.operators import catalogue, product_feed
 from parcelyard.sources.csv_files import read_csv, write_csv
+from parcelyard.sources.scratch import scratch_scope
 
 
+@scratch_scope()
 def export_product_feed(
     workspace: Workspace,
     run_id: str | None = None,

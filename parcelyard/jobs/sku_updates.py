@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from parcelyard.jobs.intake import Intake
 from parcelyard.jobs.workspace import Workspace, new_run_id
 from parcelyard.operators import feeds, sku_changes
+from parcelyard.sources.scratch import scratch_scope
 
 
+@scratch_scope()
 def update_skus(workspace: Workspace, run_id: str | None = None) -> DataFrame:
     """Update variant SKUs and upsert product SKUs; per target the change received last wins.
 
@@ -17,8 +19,8 @@ def update_skus(workspace: Workspace, run_id: str | None = None) -> DataFrame:
     """
     run_id = run_id or new_run_id()
     shop = workspace.shop()
-    Intake(workspace, feeds.SKU_CHANGES).quarantine(run_id, shop.sku_changes)
-    asked = sku_changes.sku_edits(shop.sku_changes, shop.product_variants)
+    records = Intake(workspace, feeds.SKU_CHANGES).take(run_id, shop.sku_changes)
+    asked = sku_changes.sku_edits(sku_changes.route_sku_changes(records), shop.product_variants)
     edits = workspace.output("skus/planned").save(run_id, workspace.sku_edits.merged_with(asked))
     before = sku_changes.stored_skus(shop.product_variants, shop.entry_fields)
     outcomes = workspace.output("skus/outcomes").save(
@@ -28,6 +30,7 @@ def update_skus(workspace: Workspace, run_id: str | None = None) -> DataFrame:
     return outcomes
 
 
+@scratch_scope()
 def preview_sku_changes(workspace: Workspace, run_id: str | None = None) -> DataFrame:
     """Write what each line of the change files would do, leaving the catalogue as it is."""
     shop = workspace.shop()
@@ -38,6 +41,7 @@ def preview_sku_changes(workspace: Workspace, run_id: str | None = None) -> Data
     return workspace.output("skus/previews").save(run_id or new_run_id(), effects)
 
 
+@scratch_scope()
 def write_sku_history(workspace: Workspace, run_id: str | None = None) -> DataFrame:
     """Rebuild the dated history of every changed target, starting from the source's SKUs."""
     shop = workspace.source

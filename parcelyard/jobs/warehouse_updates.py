@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard import rules
-from parcelyard.functions.times import day_of
-from parcelyard.jobs.intake import Intake
+from parcelyard.functions.times import time_literal
+from parcelyard.jobs.intake import FileRegister, Intake, to_be_read
 from parcelyard.jobs.workspace import Workspace, new_run_id
-from parcelyard.operators import catalogue, feeds, orders, stock, tracking
+from parcelyard.operators import catalogue, feeds, orders, stock, stock_corrections, tracking
 from parcelyard.operators.joins import lookup
-from parcelyard.sources.shop import Shop
+from parcelyard.sources.scratch import scratch_scope
 
 
 class UpdateCheck(NamedTuple):
@@ -24,36 +24,55 @@ class UpdateCheck(NamedTuple):
     report: DataFrame
 
 
-def mark_dispatched_orders(
-    workspace: Workspace, run_id: str | None = None, day: date | None = None
-) -> DataFrame:
-    """Flag the orders named in tracking files not yet processed, of any day or only of one.
+class TrackingUpdate(NamedTuple):
+    """The files that a run found, the rows of those it read, and the lines that it flagged."""
+
+    files: DataFrame
+    rows: DataFrame
+    flagged: DataFrame
 
-    Files are registered only after their flags are published. Returns the lines that changed.
+
+def apply_tracking_files(
+    workspace: Workspace, run_id: str, day: date | None = None
+) -> TrackingUpdate:
+    """Read the tracking files that are new or have changed, and flag the orders they name.
+
+    Files are registered only after their flags are published.
     """
-    run_id = run_id or new_run_id()
-    intake = Intake(workspace, feeds.TRACKING)
+    register = FileRegister(workspace, feeds.TRACKING.name)
     arrived = tracking.finished_files(workspace.source.tracking_feed)
     if day:
         arrived = tracking.select_daily_feed(arrived, F.lit(day))
-    files = intake.claim(run_id, arrived)
-    lines = lookup(arrived, files, "file_name", "left_semi")
-    intake.quarantine(run_id, lines)
-    named = tracking.tracked_orders(tracking.read_tracking_feed(lines))
-    changed = workspace.mark_orders(run_id, named, "dispatched")
-    intake.register(run_id, files)
-    return changed
-
-
-def build_manifest(shop: Shop, cutover: datetime = rules.CUTOVER) -> DataFrame:
-    """The shop's stock manifest as its tables stand."""
-    return stock.stock_manifest(
-        stock.current_snapshot(shop.stock_feed),
-        catalogue.stocked_items(shop.entry_fields, shop.product_variants),
-        orders.pending_quantities(shop.order_lines, shop.entry_fields, cutover),
-    )
+    files = register.claim(run_id, arrived)
+    lines = lookup(arrived, to_be_read(files), "file_name", "left_semi")
+    rows = tracking.tracking_rows(Intake(workspace, feeds.TRACKING).take(run_id, lines))
+    named = rows.select(F.col("client_reference").alias("order_id"))
+    flagged = workspace.mark_orders(run_id, named, "dispatched")
+    register.register(run_id, files)
+    return TrackingUpdate(files, rows, flagged)
+
 
+@scratch_scope()
+def mark_dispatched_orders(
+    workspace: Workspace, run_id: str | None = None, day: date | None = None
+) -> DataFrame:
+    """Flag the orders named in new or changed tracking files, of any day or only of one.
+
+    Returns the lines that changed.
+    """
+    return apply_tracking_files(workspace, run_id or new_run_id(), day).flagged
 
+
+def take_stock_list(workspace: Workspace, run_id: str) -> tuple[date | None, DataFrame]:
+    """The day of the newest stock list and its row for each SKU; bad lines are quarantined."""
+    lines = workspace.source.stock_feed
+    (newest,) = lines.agg(F.max("received_at")).first()
+    lines = stock.list_received_at(lines, time_literal(newest) if newest else F.lit(None))
+    records = Intake(workspace, feeds.STOCK).take(run_id, lines)
+    return newest and newest.date(), stock.latest_stock(stock.stock_rows(records))
+
+
+@scratch_scope()
 def check_updates(
     workspace: Workspace,
     run_id: str | None = None,
@@ -69,13 +88,44 @@ def check_updates(
     dispatched = mark_dispatched_orders(workspace, run_id)
 
     shop = workspace.shop()
-    run_date = shop.stock_feed.agg(day_of(F.max("received_at"))).first()[0]
-    lists = Intake(workspace, feeds.STOCK)
-    lists.quarantine(run_id, shop.stock_feed, stock.is_current(shop.stock_feed))
-    findings = stock.discrepancy_report(build_manifest(shop, cutover), link_prefix)
+    run_date, snapshot = take_stock_list(workspace, run_id)
+    pending = orders.pending_orders(shop.order_lines, shop.entry_fields, cutover)
+    manifest = stock.stock_manifest(
+        snapshot,
+        catalogue.stocked_items(shop.entry_fields, shop.product_variants),
+        # No job changes what an order holds, so its quantities can come straight from the source.
+        orders.product_quantities(workspace.source.order_lines, pending),
+    )
+    findings = stock.discrepancy_report(manifest, link_prefix)
     return UpdateCheck(dispatched, write_stock_report(workspace, run_id, run_date, findings))
 
 
+@scratch_scope()
+def correct_shop_stock(
+    workspace: Workspace, run_id: str | None = None, cutover: datetime = rules.CUTOVER
+) -> DataFrame:
+    """Apply the tracking files, then set the shop's stock to what the warehouse has free.
+
+    The plan is stored first, with the corrections and each kind of SKU left uncorrected in folders
+    of their own. Variants and products then change in a single publish. Returns the plan.
+    """
+    run_id = run_id or new_run_id()
+    mark_dispatched_orders(workspace, run_id)
+
+    shop, source = workspace.shop(), workspace.source
+    _, snapshot = take_stock_list(workspace, run_id)
+    reconciled = stock.reconcile_by_sku(
+        snapshot, shop.order_lines, shop.entry_fields, shop.product_variants, cutover
+    )
+    plan = workspace.output("stock/corrections").save(
+        run_id, stock_corrections.plan_corrections(reconciled), partition_by="outcome"
+    )
+    corrected = plan.where(F.col("outcome") == "corrected")
+    edits = stock_corrections.stock_edits(corrected, source.product_variants, source.entry_fields)
+    workspace.stock_edits.upsert(run_id, edits)
+    return plan
+
+
 def write_stock_report(
     workspace: Workspace, run_id: str, run_date: date | None, findings: DataFrame
 ) -> DataFrame:

@@ -9,10 +9,11 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelyard.operators import feeds, flags, sku_changes
+from parcelyard.operators import batches, feeds, flags, sku_changes, stock_corrections
 from parcelyard.sources.batch_files import BatchFolders
+from parcelyard.sources.file_tasks import Folder
 from parcelyard.sources.scratch import new_scratch_folder
-from parcelyard.sources.shop import Shop
+from parcelyard.sources.shop import Data, Shop
 from parcelyard.sources.versions import KeyedTable, Output
 
 ORDER_FLAGS = """
@@ -22,6 +23,7 @@ SKU_EDITS = """
     target string, stored_id string, sku string, handle string,
     received_at timestamp_ntz, file_name string, line_no bigint
 """
+STOCK_EDITS = "product_id string, variant_row_id bigint, level string, replaces bigint"
 
 
 def new_run_id() -> str:
@@ -34,8 +36,8 @@ class Workspace:
 
     The source tables are only ever read. A job publishes a new version of a table by writing the
     values it changed, which costs as much as the change and not as much as the table. ``shop``
-    gives the tables in their current version. In them the flags and SKUs that were set here are
-    ours, and every other value is the source's, so the shop can go on adding and editing rows.
+    gives the tables in their current version. In them the flags, SKUs and stock levels set here
+    are ours, and every other value is the source's, so the shop can go on adding and editing rows.
     """
 
     def __init__(self, source: Shop, root: str, folders: BatchFolders | None = None):
@@ -45,9 +47,17 @@ class Workspace:
         self.folders = folders or BatchFolders.under(self.path_of("batches"))
 
     @classmethod
-    def scratch(cls, spark: SparkSession, data_dir: str) -> Workspace:
+    def scratch(cls, spark: SparkSession, data: Data) -> Workspace:
         """An empty workspace in the cluster's shared folder, for a run that starts afresh."""
-        return cls(Shop(spark, data_dir), new_scratch_folder(spark))
+        return cls(Shop.of(spark, data), new_scratch_folder(spark))
+
+    def reading(self, **tables: DataFrame) -> Workspace:
+        """The same workspace, with other contents for some of the source's tables."""
+        return Workspace(self.source.replacing(**tables), self.root, self.folders)
+
+    def folder(self, path: str) -> Folder:
+        """A folder in the form that tasks can use."""
+        return self.folders.for_tasks(self.spark, path)
 
     def path_of(self, name: str) -> str:
         """The path of something in the workspace."""
@@ -66,6 +76,11 @@ class Workspace:
         """The orders chosen for each export, labelled with its batch id."""
         return self.output("export/selections")
 
+    @property
+    def manifests(self) -> Output:
+        """Where each export wrote its orders, labelled with its batch id."""
+        return self.output("export/manifests")
+
     @cached_property
     def order_flags(self) -> KeyedTable:
         """The flags that have been set on order lines."""
@@ -78,9 +93,18 @@ class Workspace:
         newest = feeds.last_arrived("sku", "handle", *feeds.ARRIVAL)
         return self.table("sku_edits", SKU_EDITS, ("target", "stored_id"), *newest)
 
+    @cached_property
+    def stock_edits(self) -> KeyedTable:
+        """The stock levels set on variants and products, likewise in one table."""
+        return self.table("stock_edits", STOCK_EDITS, ("product_id", "variant_row_id"))
+
     def order_lines(self) -> DataFrame:
         """The current version of the order lines."""
-        lines, changes = self.source.order_lines, self.order_flags
+        return self.with_flags(self.source.order_lines)
+
+    def with_flags(self, lines: DataFrame) -> DataFrame:
+        """Some of the source's lines, with the flags that have been set here."""
+        changes = self.order_flags
         return flags.apply_flag_changes(lines, changes.read()) if changes.exists() else lines
 
     def shop(self) -> Shop:
@@ -94,13 +118,30 @@ class Workspace:
                 product_variants=sku_changes.update_variant_skus(shop.product_variants, edits),
                 entry_fields=sku_changes.upsert_product_skus(shop.entry_fields, edits),
             )
+        if self.stock_edits.exists():
+            edits, variants = self.stock_edits.read(), shop.product_variants
+            shop = shop.replacing(
+                product_variants=stock_corrections.update_variant_stock(variants, edits),
+                entry_fields=stock_corrections.upsert_product_stock(shop.entry_fields, edits),
+            )
         return shop
 
-    def mark_orders(self, run_id: str, orders: DataFrame, step: str) -> DataFrame:
-        """Publish the order lines with a flag set on some orders; return the lines that changed."""
+    def with_batches(self) -> Shop:
+        """Like ``shop``, with ``order_batches`` brought up to date from the batch folders."""
+        current = batches.current_batches(self.source.order_batches, self.folders)
+        return self.shop().replacing(order_batches=current)
+
+    def mark_orders(
+        self, run_id: str, orders: DataFrame, step: str, lines: DataFrame | None = None
+    ) -> DataFrame:
+        """Publish the order lines with a flag set on some orders; return the lines that changed.
+
+        Given ``lines`` that include all of those orders', the source is not read.
+        """
+        lines = self.source.order_lines if lines is None else lines
         stored = self.order_flags
         earlier = stored.unmerged() if stored.exists() else None
-        changes = flags.flag_changes(self.source.order_lines, orders, step, earlier)
+        changes = flags.flag_changes(lines, orders, step, earlier)
         return stored.upsert(f"{run_id}-{step}", changes)
 
     def has_marked(self, run_id: str, step: str) -> bool:

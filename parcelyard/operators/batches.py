@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.functions.lines import has_reached
 from parcelyard.functions.numbers import as_count, as_money, total
-from parcelyard.functions.text import or_empty
+from parcelyard.functions.text import or_empty, unless_empty
 from parcelyard.functions.times import as_time
-from parcelyard.operators.joins import mark_matches
+from parcelyard.operators.joins import lookup, mark_matches
 from parcelyard.operators.line_details import with_line_sku
 from parcelyard.operators.orders import lines_for_orders, merchandise_lines
+from parcelyard.sources.batch_files import BatchFolders, disk_name, list_files, read_batch_folders
 from parcelyard.sources.order_xml import BATCH_KEY, parse_batches
-from parcelyard.sources.scratch import checkpointed
+from parcelyard.sources.scratch import checkpointed, written
 
 
 def written_batches(batches: DataFrame) -> DataFrame:
@@ -35,6 +38,52 @@ def named_orders(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("order_id") != "")
 
 
+def with_stored_ids(parsed: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Give each parsed order the ``order_id`` that it stands for, or null if there is none.
+
+    XML cannot carry every id: an empty one reads as none, and control characters are dropped. So
+    an order that a manifest lists is known by its place, and only any other by what is written.
+    """
+    stored = manifests.withColumnRenamed("order_id", "stored_id")
+    return (
+        parsed.join(stored, ["file_name", "order_position"], "left")
+        .withColumn("order_id", F.coalesce("stored_id", unless_empty("order_id")))
+        .drop("stored_id")
+    )
+
+
+def current_batches(stored: DataFrame, folders: BatchFolders) -> DataFrame:
+    """A stored ``order_batches`` table, brought up to date with what some folders now hold.
+
+    A file there replaces the stored row of its name and folder. It also ends the wait of a stored
+    outbox row if it has been archived or quarantined.
+    """
+    spark = stored.sparkSession
+    replacing = {
+        folders.outbox: ["outbox"],
+        folders.quarantine: ["outbox"],
+        folders.sent: ["outbox", "sent"],
+        folders.warehouse: ["remote"],
+    }
+    listings = [
+        list_files(spark, folders.for_tasks(spark, path)).select(
+            F.col("file_name").alias("on_disk"), F.explode(F.lit(labels)).alias("folder")
+        )
+        for path, labels in replacing.items()
+    ]
+    named = stored.withColumn("on_disk", disk_name("file_name"))
+    kept = named.join(reduce(DataFrame.union, listings), ["on_disk", "folder"], "left_anti")
+
+    renamed = named.select("on_disk", "file_name").where(F.col("on_disk") != F.col("file_name"))
+    found = (
+        read_batch_folders(spark, folders)
+        .withColumnRenamed("file_name", "on_disk")
+        .transform(lookup, renamed.distinct(), "on_disk")
+        .withColumn("file_name", F.coalesce("file_name", "on_disk"))
+    )
+    return kept.unionByName(found).select(*stored.columns)
+
+
 def outbox_orders(batches: DataFrame) -> DataFrame:
     """The orders in the readable files that wait in the outbox."""
     return named_orders(parse_batches(batches.where(F.col("folder") == "outbox")))
@@ -62,10 +111,12 @@ def batch_ledger(batches: DataFrame) -> DataFrame:
     )
 
 
-def order_files(batches: DataFrame) -> DataFrame:
+def order_files(batches: DataFrame, manifests: DataFrame | None = None) -> DataFrame:
     """Each order and file name that holds it, and whether the warehouse lists that name."""
+    parsed = parse_batches(written_batches(batches))
+    orders = named_orders(parsed) if manifests is None else with_stored_ids(parsed, manifests)
     held = (
-        named_orders(parse_batches(written_batches(batches)))
+        orders.where(F.col("order_id").isNotNull())
         .groupBy("order_id", "file_name")
         .agg(F.min("written_at").alias("written_at"))
     )
@@ -90,8 +141,7 @@ def delivery_status(batches: DataFrame, lines: DataFrame) -> DataFrame:
         .when(delivered == 1, "delivered")
         .otherwise("delivered_repeatedly")
     )
-    flagged = lines.groupBy("order_id").agg(F.bool_and(has_reached("sent")).alias("flagged_sent"))
-    return (
+    exported = written(
         order_files(batches)
         .groupBy("order_id")
         .agg(
@@ -100,7 +150,30 @@ def delivery_status(batches: DataFrame, lines: DataFrame) -> DataFrame:
             status.alias("status"),
             F.min("written_at").alias("first_written_at"),
         )
-        .join(flagged, "order_id", "left")
+    )
+    all_sent = F.bool_and(has_reached("sent")).alias("flagged_sent")
+    flagged = lines_for_orders(lines, exported).groupBy("order_id").agg(all_sent)
+    return exported.join(flagged, "order_id", "left")
+
+
+def lost_orders(awaited: DataFrame, batches: DataFrame, manifests: DataFrame) -> DataFrame:
+    """The awaited orders that no readable batch has taken, or will take, to the warehouse.
+
+    The ``reason`` is ``never_listed`` if such batches hold the order but none waits in the outbox
+    or is listed, and ``no_batch`` if none holds it although it is no older than the archive.
+    """
+    waiting = batches.where(F.col("folder") == "outbox")
+    on_their_way = with_stored_ids(parse_batches(waiting), manifests)
+    held = order_files(batches, manifests).groupBy("order_id")
+    archive_start = batches.agg(F.min("written_at")).scalar()
+    reason = F.when(~F.col("is_listed"), "never_listed").when(
+        F.col("is_listed").isNull() & (F.col("placed_at") >= archive_start), "no_batch"
+    )
+    return (
+        awaited.join(on_their_way, "order_id", "left_anti")
+        .join(held.agg(F.bool_or("is_delivered").alias("is_listed")), "order_id", "left")
+        .select("order_id", reason.alias("reason"))
+        .dropna()
     )
 
 

@@ -12,6 +12,7 @@ from parcelyard.functions.numbers import as_count, as_money, as_number
 from parcelyard.functions.text import column, is_blank, or_empty, unless_blank
 from parcelyard.functions.times import as_time
 from parcelyard.operators.joins import broadcast_if_small, lookup
+from parcelyard.sources.scratch import written
 
 # Each product field: its id in the field store, and how its text is read.
 FIELDS = {
@@ -137,6 +138,8 @@ def expand_variants(products: DataFrame, variants: DataFrame) -> DataFrame:
         as_count("stock_level").alias("variant_stock"),
     )
     # One outer join could not be split over a product with very many variants; an inner one can.
+    # It needs the products twice, so they are stored rather than assembled again.
+    products = written(products)
     plain = products.select("product_id").join(
         variants.select("product_id").distinct(), "product_id", "left_anti"
     )
@@ -191,9 +194,10 @@ def stocked_items(
 
 
 def item_per_sku(items: DataFrame, *columns: str) -> DataFrame:
-    """The named columns of one item per SKU: the last by product id and variant row."""
+    """For each SKU its ``item_count``, and columns of its last item by product and variant row."""
     last = F.max(F.struct("product_id", "variant_row_id", F.struct(*columns).alias("item")))
-    return items.groupBy("sku").agg(last["item"].alias("item")).select("sku", "item.*")
+    counted = items.groupBy("sku").agg(last["item"].alias("item"), F.count("*").alias("item_count"))
+    return counted.select("sku", "item.*", "item_count")
 
 
 def current_options(variants: DataFrame, *columns: str) -> DataFrame:

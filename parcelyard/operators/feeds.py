@@ -15,6 +15,9 @@ from parcelyard.operators.joins import lookup, measured
 
 ARRIVAL = ("received_at", "file_name", "line_no")
 
+# Lines may have a column of this name, to tell apart the files that have come under one name.
+DELIVERY = "delivery"
+
 
 @dataclass(frozen=True, eq=False)
 class Feed:
@@ -22,13 +25,15 @@ class Feed:
 
     ``headings`` maps our column names to the headings in the file, and ``required`` names the
     columns that a file is useless without. The warehouse pads its files with lines whose first
-    cell is blank; ``has_filler`` says whether to pass over those.
+    cell is blank; ``has_filler`` says whether to pass over those. A file that ``grows`` gets more
+    lines after it has first been seen.
     """
 
     name: str
     headings: Mapping[str, str]
     required: tuple[str, ...]
     has_filler: bool
+    grows: bool = False
 
 
 TRACKING = Feed(
@@ -42,6 +47,7 @@ TRACKING = Feed(
     },
     required=("client_reference",),
     has_filler=True,
+    grows=True,
 )
 STOCK = Feed(
     "stock_feed",
@@ -89,13 +95,17 @@ def _line_columns(feed: Feed) -> tuple[Column, ...]:
     return kind.alias("kind"), problem.alias("problem"), *cells
 
 
+def _file_key(lines: DataFrame) -> list[str]:
+    return [name for name in ("file_name", DELIVERY) if name in lines.columns]
+
+
 def file_headers(lines: DataFrame, feed: Feed) -> DataFrame:
     """For each file with a usable header, its ``width`` and the index of each known heading."""
     return (
         lines.where(F.col("line_no") == 1)
-        .select("file_name", _cells())
+        .select(*_file_key(lines), _cells())
         .where(F.col("cells").isNotNull())
-        .select("file_name", *_header_columns(feed))
+        .select(*_file_key(lines), *_header_columns(feed))
     )
 
 
@@ -106,7 +116,7 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     file lacks its heading.
     """
     return (
-        lookup(lines, measured(file_headers(lines, feed)), "file_name")
+        lookup(lines, measured(file_headers(lines, feed)), _file_key(lines))
         .select("*", _cells())
         .select(*lines.columns, *_line_columns(feed))
     )
@@ -114,17 +124,13 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
 
 def records(lines: DataFrame, feed: Feed) -> DataFrame:
     """The usable lines, with the feed's cells as text. Repeated lines all stay."""
-    return (
-        parse_lines(lines, feed)
-        .where(F.col("kind") == "record")
-        .select("file_name", "line_no", "received_at", *feed.headings)
-    )
+    return usable(parse_lines(lines, feed), feed)
 
 
-def malformed_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The lines that cannot be read, as received, with their ``problem``."""
-    parsed = parse_lines(lines, feed)
-    return parsed.where(F.col("kind") == "malformed").select(*lines.columns, "problem")
+def usable(parsed: DataFrame, feed: Feed) -> DataFrame:
+    """The records among parsed lines."""
+    found = parsed.where(F.col("kind") == "record")
+    return found.select("file_name", "line_no", "received_at", *feed.headings)
 
 
 def rejected_lines(lines: DataFrame, feed: Feed) -> DataFrame:

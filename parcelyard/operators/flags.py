@@ -47,11 +47,14 @@ def flag_changes(
 
 
 def apply_flag_changes(lines: DataFrame, changes: DataFrame) -> DataFrame:
-    """The order lines after changes that name each line at most once."""
+    """The order lines after changes that name each line at most once.
+
+    Flags only rise. Written as an OR, a test for a flag that is false also runs before the join.
+    """
     raised = {f"is_{step}": f"now_{step}" for step in WAREHOUSE_STEPS}
     return (
         lines.join(changes.withColumnsRenamed(raised), list(LINE_KEY), "left")
-        .withColumns({flag: F.coalesce(new, flag) for flag, new in raised.items()})
+        .withColumns({flag: F.col(flag) | F.isnotnull(new) for flag, new in raised.items()})
         .select(*lines.columns)
     )
 

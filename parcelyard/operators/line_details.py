@@ -21,7 +21,9 @@ def attach_products(lines: DataFrame, entry_fields: DataFrame, *fields: str) ->
 
 def attach_variants(lines: DataFrame, variants: DataFrame, *columns: str) -> DataFrame:
     """Add the named columns of each line's option as ``option_*``, found by option id alone."""
-    return lookup(lines, current_options(variants, *columns), "option_id")
+    has_option = ~is_blank("option_id")
+    joined = lookup(lines.where(has_option), current_options(variants, *columns), "option_id")
+    return joined.unionByName(lines.where(~has_option), allowMissingColumns=True)
 
 
 def with_line_details(
@@ -37,8 +39,8 @@ def with_line_details(
     """
     sku = F.when(is_blank("option_id"), F.col("sku")).otherwise(F.col("option_sku"))
     return (
-        lines.transform(attach_products, entry_fields, "sku", *product)
-        .transform(attach_variants, variants, "sku", *option)
+        lines.transform(attach_variants, variants, "sku", *option)
+        .transform(attach_products, entry_fields, "sku", *product)
         .withColumn("sku", sku)
         .drop("option_sku")
     )

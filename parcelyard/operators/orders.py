@@ -12,7 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelyard import rules
-from parcelyard.functions.lines import awaits_export, awaits_warehouse, has_flags, is_goods
+from parcelyard.functions.lines import (
+    awaits_export,
+    awaits_warehouse,
+    has_flags,
+    has_reached,
+    is_goods,
+)
 from parcelyard.functions.numbers import MONEY_TOTAL, money_total, total
 from parcelyard.operators.catalogue import physical_products
 from parcelyard.operators.joins import lookup, measured
@@ -65,6 +71,32 @@ def pending_orders(
     return distinct_orders(filter_by_flags(open_lines, dispatched=False))
 
 
+def awaited_orders(
+    lines: DataFrame, entry_fields: DataFrame, tracked: DataFrame, cutover: datetime = rules.CUTOVER
+) -> DataFrame:
+    """Exported orders that no flag or tracking row shows to have left, with ``placed_at``."""
+    open_lines = warehouse_lines(lines, entry_fields, cutover).where(~has_reached("dispatched"))
+    exported = distinct_orders(filter_by_flags(open_lines, approved=True, exported=True))
+    return (
+        lines_for_orders(lines, exported.join(tracked, "order_id", "left_anti"))
+        .groupBy("order_id")
+        .agg(placed_at(), F.bool_or(has_reached("dispatched")).alias("has_left"))
+        .where(~F.col("has_left"))
+        .drop("has_left")
+    )
+
+
+def furthest_step() -> Column:
+    """The number, from 1, of the last step whose flag is true on a line; 0 if there is none."""
+    steps = enumerate(rules.STEPS, 1)
+    return F.greatest(*[has_reached(step).cast("int") * number for number, step in steps])
+
+
+def stage(step: Column) -> Column:
+    """An aggregate over an order's lines: the name of the furthest step, or else ``placed``."""
+    return F.get(F.lit(["placed", *rules.STEPS]), F.max(step))
+
+
 def _newest_first() -> list[Column]:
     return [F.desc("order_date"), F.asc("order_id")]
 
@@ -133,9 +165,13 @@ def pending_quantities(
     lines: DataFrame, entry_fields: DataFrame, cutover: datetime = rules.CUTOVER
 ) -> DataFrame:
     """Per product, the units that pending orders hold and the number of those orders."""
-    pending = pending_orders(lines, entry_fields, cutover)
+    return product_quantities(lines, pending_orders(lines, entry_fields, cutover))
+
+
+def product_quantities(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per product, the units that some orders hold and the number of those orders."""
     return (
-        lines_for_orders(merchandise_lines(lines), pending)
+        lines_for_orders(merchandise_lines(lines), orders)
         .groupBy("product_id")
         .agg(total("quantity").alias("quantity"), F.count_distinct("order_id").alias("order_count"))
     )

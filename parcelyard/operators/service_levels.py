@@ -18,8 +18,7 @@ from parcelyard.sources.scratch import checkpointed
 
 def fulfilment_funnel(lines: DataFrame) -> DataFrame:
     """Orders by the month they were placed and the furthest step any of their lines has reached."""
-    furthest = [F.when(F.bool_or(f"is_{step}"), step) for step in reversed(rules.STEPS)]
-    stage = F.coalesce(*furthest, F.lit("placed")).alias("stage")
+    stage = orders.stage(orders.furthest_step()).alias("stage")
     month_orders = F.sum("order_count").over(Window.partitionBy("order_month"))
     return (
         lines.groupBy("order_id")

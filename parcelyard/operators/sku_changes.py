@@ -73,9 +73,9 @@ def stored_skus(variants: DataFrame, entry_fields: DataFrame) -> DataFrame:
     return of_variants.unionByName(of_products, allowMissingColumns=True)
 
 
-def sku_edits(feed_lines: DataFrame, variants: DataFrame) -> DataFrame:
-    """What the change files come to: a ``sku`` and ``handle`` to write for each ``stored_id``."""
-    winners = checkpointed(winning_changes(read_sku_changes(feed_lines)))
+def sku_edits(changes: DataFrame, variants: DataFrame) -> DataFrame:
+    """What routed changes come to: a ``sku`` and ``handle`` to write for each ``stored_id``."""
+    winners = checkpointed(winning_changes(changes))
     variant_rows = variants.select(
         F.col("option_id").alias("target_id"), F.col("row_id").cast("string").alias("stored_id")
     )
@@ -143,7 +143,8 @@ def preview_update(
     feed_lines: DataFrame, variants: DataFrame, entry_fields: DataFrame
 ) -> DataFrame:
     """The outcomes that applying the change files would have."""
-    return update_outcomes(stored_skus(variants, entry_fields), sku_edits(feed_lines, variants))
+    edits = sku_edits(read_sku_changes(feed_lines), variants)
+    return update_outcomes(stored_skus(variants, entry_fields), edits)
 
 
 def dry_run(changes: DataFrame, stored: DataFrame) -> DataFrame:

@@ -24,18 +24,19 @@ COVER_DAYS = 28
 
 
 def read_stock_feed(feed_lines: DataFrame) -> DataFrame:
-    """One typed row per record that names a SKU. A level that is no number is null."""
-    return (
-        feeds.records(feed_lines, feeds.STOCK)
-        .where(~is_blank("sku"))
-        .select(
-            "file_name",
-            "line_no",
-            "received_at",
-            "sku",
-            as_count("available").alias("warehouse_stock"),
-            as_count("physical").alias("physical_stock"),
-        )
+    """One typed row per record that names a SKU."""
+    return stock_rows(feeds.records(feed_lines, feeds.STOCK))
+
+
+def stock_rows(records: DataFrame) -> DataFrame:
+    """The records that name a SKU, typed. A level that is no number is null."""
+    return records.where(~is_blank("sku")).select(
+        "file_name",
+        "line_no",
+        "received_at",
+        "sku",
+        as_count("available").alias("warehouse_stock"),
+        as_count("physical").alias("physical_stock"),
     )
 
 
@@ -46,14 +47,31 @@ def latest_stock(stock_rows: DataFrame) -> DataFrame:
     )
 
 
-def is_current(feed_lines: DataFrame) -> Column:
-    """Whether a line belongs to the newest stock list."""
-    return F.col("received_at") == feeds.last_received(feed_lines)
+def list_received_at(feed_lines: DataFrame, moment: Column) -> DataFrame:
+    """The lines of one stock list, and the headers, which may have come apart from them."""
+    return feed_lines.where((F.col("received_at") == moment) | (F.col("line_no") == 1))
 
 
 def current_snapshot(feed_lines: DataFrame) -> DataFrame:
     """The newest stock list, one row per SKU. It replaces all earlier lists."""
-    return latest_stock(read_stock_feed(feed_lines).where(is_current(feed_lines)))
+    is_current = F.col("received_at") == feeds.last_received(feed_lines)
+    return latest_stock(read_stock_feed(feed_lines).where(is_current))
+
+
+def level_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The SKUs that a snapshot has ``inserted``, ``deleted`` or ``updated``, with both levels."""
+    old, new = (
+        snapshot.select("sku", F.struct("warehouse_stock").alias(name))
+        for name, snapshot in (("old", before), ("new", after))
+    )
+    levels = [F.col(name)["warehouse_stock"] for name in ("old", "new")]
+    action = (
+        F.when(F.col("old").isNull(), "inserted")
+        .when(F.col("new").isNull(), "deleted")
+        .when(~levels[0].eqNullSafe(levels[1]), "updated")
+    )
+    changes = old.join(new, "sku", "full").select("sku", action, *levels)
+    return changes.toDF("sku", "action", "old_level", "new_level").dropna(subset="action")
 
 
 def catalogue_stock(stocked: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -137,6 +155,14 @@ def discrepancy_report(
     )
 
 
+def shop_side(entry_fields: DataFrame, variants: DataFrame) -> DataFrame:
+    """For each SKU that the warehouse should have, the item whose stock stands for it."""
+    stocked = catalogue.stocked_items(entry_fields, variants, "is_digital")
+    return catalogue.item_per_sku(
+        stocked.where(catalogue.takes_stock()), "product_id", "variant_row_id", "shop_stock"
+    )
+
+
 def reconcile_by_sku(
     snapshot: DataFrame,
     lines: DataFrame,
@@ -144,11 +170,11 @@ def reconcile_by_sku(
     variants: DataFrame,
     cutover: datetime = rules.CUTOVER,
 ) -> DataFrame:
-    """The stock check with demand counted per SKU, and with SKUs that the warehouse omits."""
-    stocked = catalogue.stocked_items(entry_fields, variants, "is_digital")
-    shop = catalogue.item_per_sku(
-        stocked.where(catalogue.takes_stock()), "product_id", "shop_stock"
-    )
+    """The stock check with demand counted per SKU, and with SKUs that the warehouse omits.
+
+    ``variant_row_id`` completes the item's name, and ``item_count`` counts the items with its SKU.
+    """
+    shop = shop_side(entry_fields, variants)
     waiting = orders.lines_for_orders(lines, orders.pending_orders(lines, entry_fields, cutover))
     demand = sums_by_sku(waiting, entry_fields, variants, pending="quantity")
     status = (
@@ -169,6 +195,8 @@ def reconcile_by_sku(
             F.zeroifnull("pending").alias("pending"),
             stock_gap().alias("gap"),
             status.alias("status"),
+            "variant_row_id",
+            "item_count",
         )
     )
 

@@ -11,8 +11,9 @@ from parcelyard.functions.numbers import total
 from parcelyard.functions.times import as_time, day_of, day_stamp, stamped_day
 from parcelyard.operators import feeds
 from parcelyard.operators.joins import lookup
+from parcelyard.operators.orders import lines_for_orders
 from parcelyard.operators.summaries import with_every_day
-from parcelyard.sources.scratch import checkpointed
+from parcelyard.sources.scratch import checkpointed, written
 
 
 def finished_files(feed_lines: DataFrame) -> DataFrame:
@@ -22,7 +23,12 @@ def finished_files(feed_lines: DataFrame) -> DataFrame:
 
 def read_tracking_feed(feed_lines: DataFrame) -> DataFrame:
     """One typed row per record of the finished files."""
-    return feeds.records(finished_files(feed_lines), feeds.TRACKING).select(
+    return tracking_rows(feeds.records(finished_files(feed_lines), feeds.TRACKING))
+
+
+def tracking_rows(records: DataFrame) -> DataFrame:
+    """The records of tracking files, typed."""
+    return records.select(
         "file_name",
         "line_no",
         "received_at",
@@ -49,8 +55,13 @@ def tracked_orders(tracking: DataFrame) -> DataFrame:
 
 def dispatch_times(feed_lines: DataFrame) -> DataFrame:
     """When each order first left the warehouse, as ``order_id`` and ``dispatched_at``."""
+    return first_dispatches(read_tracking_feed(feed_lines))
+
+
+def first_dispatches(tracking: DataFrame) -> DataFrame:
+    """Like ``dispatch_times``, from rows that are already typed."""
     return (
-        tracked_orders(read_tracking_feed(feed_lines))
+        tracked_orders(tracking)
         .where(F.col("dispatched_at").isNotNull())
         .select("order_id", "dispatched_at")
     )
@@ -63,8 +74,9 @@ def select_daily_feed(feed_lines: DataFrame, day: Column) -> DataFrame:
 
 def daily_dispatches(feed_lines: DataFrame, lines: DataFrame, day: Column) -> DataFrame:
     """The references in one day's files, and how many of their order lines await the flag."""
-    named = tracked_orders(read_tracking_feed(select_daily_feed(feed_lines, day)))
-    orders = lines.groupBy("order_id").agg(
+    named = written(tracked_orders(read_tracking_feed(select_daily_feed(feed_lines, day))))
+    own_lines = lines_for_orders(lines, named)
+    orders = own_lines.groupBy("order_id").agg(
         F.count("*").alias("line_count"),
         F.count_if(~has_reached("dispatched")).alias("lines_to_flag"),
     )

@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelyard.operators import baskets, countries, customers, sales, service_levels, tracking
-from parcelyard.sources.shop import Shop
+from parcelyard.sources.shop import Data, Shop
 
 
-def fulfilment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def fulfilment_funnel(spark: SparkSession, data: Data) -> DataFrame:
     """How far each month's orders have got, by count and value."""
-    return service_levels.fulfilment_funnel(Shop(spark, data_dir).order_lines)
+    return service_levels.fulfilment_funnel(Shop.of(spark, data).order_lines)
 
 
-def dispatch_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def dispatch_lead_times(spark: SparkSession, data: Data) -> DataFrame:
     """How long orders take from being placed to being dispatched, by month and zone."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     return service_levels.dispatch_lead_times(
         shop.order_lines,
         tracking.dispatch_times(shop.tracking_feed),
@@ -23,47 +23,47 @@ def dispatch_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_backlog(spark: SparkSession, data: Data) -> DataFrame:
     """The orders waiting for dispatch at the end of every day since the cut-over."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     dispatches = tracking.dispatch_times(shop.tracking_feed)
     return service_levels.daily_backlog(shop.order_lines, dispatches)
 
 
-def revenue_and_vat_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_and_vat_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """Approved goods sales with and without VAT, by month and delivery country."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     return sales.revenue_and_vat(shop.order_lines, shop.order_contacts, shop.entry_fields)
 
 
-def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_abc_classes(spark: SparkSession, data: Data) -> DataFrame:
     """Products ranked by picks and classed A, B or C for stock planning."""
-    return sales.abc_classes(Shop(spark, data_dir).order_lines)
+    return sales.abc_classes(Shop.of(spark, data).order_lines)
 
 
-def products_ordered_together(spark: SparkSession, data_dir: str) -> DataFrame:
+def products_ordered_together(spark: SparkSession, data: Data) -> DataFrame:
     """For each product, the five that most often share an order with it."""
-    return baskets.ordered_together(Shop(spark, data_dir).order_lines)
+    return baskets.ordered_together(Shop.of(spark, data).order_lines)
 
 
-def approx_product_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_product_buyers(spark: SparkSession, data: Data) -> DataFrame:
     """About how many different buyers each product has, per month and over all."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     return sales.product_buyers(shop.order_lines, shop.order_contacts)
 
 
-def approx_best_selling_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_best_selling_skus(spark: SparkSession, data: Data) -> DataFrame:
     """The SKUs with at least a thousandth of a month's order lines."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     return sales.best_selling_skus(shop.order_lines, shop.entry_fields, shop.product_variants)
 
 
-def duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_orders(spark: SparkSession, data: Data) -> DataFrame:
     """Orders that a buyer submitted twice within half an hour."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     return customers.duplicate_orders(shop.order_lines, shop.order_contacts)
 
 
-def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_identity_groups(spark: SparkSession, data: Data) -> DataFrame:
     """Orders grouped into customers through shared emails and billing phones."""
-    return customers.identity_groups(Shop(spark, data_dir).order_contacts)
+    return customers.identity_groups(Shop.of(spark, data).order_contacts)

@@ -8,115 +8,121 @@ from parcelyard.jobs import product_export, sku_updates
 from parcelyard.jobs.workspace import Workspace
 from parcelyard.operators import catalogue, product_feed, sku_changes, skus, stock
 from parcelyard.sources.scratch import checkpointed
-from parcelyard.sources.shop import Shop
+from parcelyard.sources.shop import Data, Shop
 
 
-def _items(shop: Shop) -> DataFrame:
-    products = catalogue.assemble_products(shop.entry_fields)
+def _items(shop: Shop, *fields: str) -> DataFrame:
+    described_by = ("product_name", "sku", "isbn", "stock_level")
+    products = catalogue.assemble_products(shop.entry_fields, *described_by, *fields)
     return catalogue.sellable_items(products, shop.product_variants)
 
 
 def _branded_items(shop: Shop) -> DataFrame:
-    return catalogue.resolve_relations(_items(shop), shop.lookup_entries)
+    return catalogue.resolve_relations(_items(shop, "brand_id", "category_id"), shop.lookup_entries)
+
+
+def _edits(shop: Shop) -> DataFrame:
+    changes = sku_changes.read_sku_changes(shop.sku_changes)
+    return sku_changes.sku_edits(changes, shop.product_variants)
 
 
 def _change_outcomes(shop: Shop) -> DataFrame:
     return sku_changes.preview_update(shop.sku_changes, shop.product_variants, shop.entry_fields)
 
 
-def assemble_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+def assemble_catalogue(spark: SparkSession, data: Data) -> DataFrame:
     """One typed row per product, with its brand and category."""
-    return product_export.write_products(Workspace.scratch(spark, data_dir))
+    return product_export.write_products(Workspace.scratch(spark, data))
 
 
-def catalogue_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalogue_items(spark: SparkSession, data: Data) -> DataFrame:
     """One row per sellable item, with its description, codes and stock."""
-    return _items(Shop(spark, data_dir)).select(
+    return _items(Shop.of(spark, data)).select(
         "product_id", "variant_row_id", "option_id", "description", "product_code", "ean", "stock"
     )
 
 
-def export_product_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_product_feed(spark: SparkSession, data: Data) -> DataFrame:
     """Write the warehouse's product feed, and return it as read back from the CSV files."""
-    return product_export.export_product_feed(Workspace.scratch(spark, data_dir))
+    return product_export.export_product_feed(Workspace.scratch(spark, data))
 
 
-def feed_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_exclusions(spark: SparkSession, data: Data) -> DataFrame:
     """Why each item that is absent from the product feed was left out."""
-    return product_feed.feed_exclusions(_items(Shop(spark, data_dir)))
+    return product_feed.feed_exclusions(_items(Shop.of(spark, data), "available_from"))
 
 
-def brand_and_class_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_and_class_codes(spark: SparkSession, data: Data) -> DataFrame:
     """The brand and classification codes in use, and where names share one."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     products = catalogue.assemble_products(shop.entry_fields, "brand_id", "category_id")
     return product_feed.code_usage(catalogue.resolve_relations(products, shop.lookup_entries))
 
 
-def generate_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+def generate_skus(spark: SparkSession, data: Data) -> DataFrame:
     """A SKU proposed for every item from its brand, category and description."""
-    return skus.generate_skus(_branded_items(Shop(spark, data_dir)))
+    return skus.generate_skus(_branded_items(Shop.of(spark, data)))
 
 
-def assign_missing_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_missing_skus(spark: SparkSession, data: Data) -> DataFrame:
     """A new, unused SKU for each item that has none."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     used = skus.skus_in_use(shop.entry_fields, shop.product_variants)
     return skus.assign_missing_skus(_branded_items(shop), used)
 
 
-def sku_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def sku_collisions(spark: SparkSession, data: Data) -> DataFrame:
     """SKUs that several items share, which hides all but one from the stock check."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     return skus.sku_collisions(catalogue.stocked_items(shop.entry_fields, shop.product_variants))
 
 
-def barcode_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def barcode_validation(spark: SparkSession, data: Data) -> DataFrame:
     """Whether each ISBN and variant EAN is a valid barcode, and how many share it."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     return skus.validate_barcodes(shop.entry_fields, shop.product_variants)
 
 
-def sku_change_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def sku_change_dry_run(spark: SparkSession, data: Data) -> DataFrame:
     """What each line of the SKU change files would do."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     return sku_changes.dry_run(
         sku_changes.read_sku_changes(shop.sku_changes),
         sku_changes.stored_skus(shop.product_variants, shop.entry_fields),
     )
 
 
-def update_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+def update_skus(spark: SparkSession, data: Data) -> DataFrame:
     """Apply the SKU change files, and list every SKU row before and after."""
-    return sku_updates.update_skus(Workspace.scratch(spark, data_dir))
+    return sku_updates.update_skus(Workspace.scratch(spark, data))
 
 
-def update_variant_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+def update_variant_skus(spark: SparkSession, data: Data) -> DataFrame:
     """The variants table as it would be after the SKU changes."""
-    shop = Shop(spark, data_dir)
-    edits = sku_changes.sku_edits(shop.sku_changes, shop.product_variants)
+    shop = Shop.of(spark, data)
+    edits = _edits(shop)
     return sku_changes.update_variant_skus(shop.product_variants, edits)
 
 
-def upsert_product_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_product_skus(spark: SparkSession, data: Data) -> DataFrame:
     """The field store as it would be after the SKU changes."""
-    shop = Shop(spark, data_dir)
-    edits = sku_changes.sku_edits(shop.sku_changes, shop.product_variants)
+    shop = Shop.of(spark, data)
+    edits = _edits(shop)
     return sku_changes.upsert_product_skus(shop.entry_fields, checkpointed(edits))
 
 
-def sku_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def sku_history(spark: SparkSession, data: Data) -> DataFrame:
     """The dated SKUs that each changed product or variant has held."""
-    return sku_updates.write_sku_history(Workspace.scratch(spark, data_dir))
+    return sku_updates.write_sku_history(Workspace.scratch(spark, data))
 
 
-def sku_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def sku_change_impact(spark: SparkSession, data: Data) -> DataFrame:
     """Which new SKUs would clash, and how much warehouse stock would lose its match."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     snapshot = stock.current_snapshot(shop.stock_feed)
     return sku_changes.change_impact(_change_outcomes(shop), snapshot)
 
 
-def sku_relabel_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def sku_relabel_groups(spark: SparkSession, data: Data) -> DataFrame:
     """The chains of SKUs that the change files rename into one another."""
-    return sku_changes.relabel_groups(_change_outcomes(Shop(spark, data_dir)))
+    return sku_changes.relabel_groups(_change_outcomes(Shop.of(spark, data)))

@@ -24,8 +24,9 @@ from parcelyard.plans import (
     stock,
     streams,
 )
+from parcelyard.sources.shop import Data
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, Data], DataFrame]
 
 MODULES = (orders, exchange, catalogue, stock, shipping, analytics, predictions, streams)
 SQL_FOLDER = Path(__file__).parent / "sql"
@@ -49,17 +50,22 @@ def stated_queries() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """A query's SQL, complete with every statement that it selects from."""
+    """The SQL of a query or a shared term, ready to run."""
+    return completed(f"SELECT * FROM {name}")
+
+
+def completed(sql: str) -> str:
+    """Any SQL, together with every statement that it selects from."""
     files = {path.stem: path for path in SQL_FOLDER.rglob("*.sql")}
     needed: dict[str, str] = {}
 
-    def include(each: str) -> None:
-        text = files[each].read_text(encoding="utf-8").strip()
+    def include_sources(text: str) -> None:
         for source in re.findall(r"\b(?:FROM|JOIN) (\w+)", text):
             if source in files and source not in needed:
-                include(source)
-        needed[each] = text
+                own = files[source].read_text(encoding="utf-8").strip()
+                include_sources(own)
+                needed[source] = own
 
-    include(name)
+    include_sources(sql)
     views = ",\n".join(f"{each} AS (\n{text}\n)" for each, text in needed.items())
-    return f"WITH {views}\nSELECT * FROM {name}"
+    return f"WITH {views}\nSELECT * FROM ({sql})"

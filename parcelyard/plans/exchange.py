@@ -6,51 +6,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelyard.functions.times import day_of
-from parcelyard.jobs import daily_cycle, loads, outbox, warehouse_updates
+from parcelyard.jobs import daily_cycle, loads, order_export, outbox, reports, warehouse_updates
 from parcelyard.jobs.workspace import Workspace
 from parcelyard.operators import batches, feeds, flags, tracking
 from parcelyard.sources import batch_files
-from parcelyard.sources.shop import Shop
+from parcelyard.sources.shop import Data, Shop
 
 
-def read_order_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_order_batches(spark: SparkSession, data: Data) -> DataFrame:
     """The ledger of which order went out in which file."""
-    return loads.load_batch_ledger(Workspace.scratch(spark, data_dir))
+    return loads.load_batch_ledger(Workspace.scratch(spark, data))
 
 
-def undelivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def undelivered_orders(spark: SparkSession, data: Data) -> DataFrame:
     """Each order in a file that the warehouse does not list, with that file."""
-    return batches.undelivered_orders(Shop(spark, data_dir).order_batches)
+    return batches.undelivered_orders(Shop.of(spark, data).order_batches)
 
 
-def delivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivered_orders(spark: SparkSession, data: Data) -> DataFrame:
     """Each order in a file that the warehouse lists, with that file."""
-    return batches.delivered_orders(Shop(spark, data_dir).order_batches)
+    return batches.delivered_orders(Shop.of(spark, data).order_batches)
 
 
-def order_delivery_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_delivery_status(spark: SparkSession, data: Data) -> DataFrame:
     """Whether each exported order reached the warehouse never, once or repeatedly."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     return batches.delivery_status(shop.order_batches, shop.order_lines)
 
 
-def exported_order_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def exported_order_drift(spark: SparkSession, data: Data) -> DataFrame:
     """Where orders have been edited since the warehouse got them."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     return batches.order_drift(
         shop.order_batches, shop.order_lines, shop.entry_fields, shop.product_variants
     )
 
 
-def _with_stored_outbox(spark: SparkSession, data_dir: str) -> Workspace:
-    workspace = Workspace.scratch(spark, data_dir)
+def _with_stored_outbox(spark: SparkSession, data: Data) -> Workspace:
+    workspace = Workspace.scratch(spark, data)
     batch_files.restore_folders(workspace.source.order_batches, workspace.folders)
     return workspace
 
 
-def resume_outbox_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_outbox_delivery(spark: SparkSession, data: Data) -> DataFrame:
     """Deliver the batches left in the outbox, and say what became of each."""
-    workspace = _with_stored_outbox(spark, data_dir)
+    workspace = _with_stored_outbox(spark, data)
     done = outbox.deliver_outbox(workspace)
     names = (
         workspace.source.order_batches.where(F.col("folder") == "outbox")
@@ -60,33 +60,33 @@ def resume_outbox_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.join(done.withColumnRenamed("file_name", "on_disk"), "on_disk").drop("on_disk")
 
 
-def read_tracking_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_tracking_feed(spark: SparkSession, data: Data) -> DataFrame:
     """All tracking records as one typed table."""
-    return loads.load_tracking(Workspace.scratch(spark, data_dir)).drop("received_at")
+    return loads.load_tracking(Workspace.scratch(spark, data)).drop("received_at")
 
 
-def daily_tracking_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_tracking_feed(spark: SparkSession, data: Data) -> DataFrame:
     """The orders in the tracking files of the last day on which any arrived."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     day = day_of(feeds.last_received(shop.tracking_feed))
     return tracking.daily_dispatches(shop.tracking_feed, shop.order_lines, day)
 
 
-def missed_tracking_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_tracking_days(spark: SparkSession, data: Data) -> DataFrame:
     """For every day, whether its tracking file came on time, late or never."""
-    return tracking.tracking_calendar(Shop(spark, data_dir).tracking_feed)
+    return tracking.tracking_calendar(Shop.of(spark, data).tracking_feed)
 
 
-def unmatched_tracking_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_tracking_references(spark: SparkSession, data: Data) -> DataFrame:
     """Tracking references that name no order, with the order probably meant."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     rows = tracking.read_tracking_feed(shop.tracking_feed)
     return tracking.unmatched_references(rows, shop.order_lines)
 
 
-def mark_dispatched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def mark_dispatched_orders(spark: SparkSession, data: Data) -> DataFrame:
     """Apply the tracking files, and list every line's flags and whether that changed it."""
-    workspace = Workspace.scratch(spark, data_dir)
+    workspace = Workspace.scratch(spark, data)
     changed = warehouse_updates.mark_dispatched_orders(workspace)
     return (
         workspace.order_lines()
@@ -95,11 +95,20 @@ def mark_dispatched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feed_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_file_quality(spark: SparkSession, data: Data) -> DataFrame:
     """For every incoming CSV file, its missing headings and how many of its lines are usable."""
-    return loads.check_feed_files(Workspace.scratch(spark, data_dir))
+    return loads.check_feed_files(Workspace.scratch(spark, data))
 
 
-def daily_fulfilment_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_fulfilment_cycle(spark: SparkSession, data: Data) -> DataFrame:
     """Run the day's jobs in sequence, and return the counts from the run log."""
-    return daily_cycle.run_daily_cycle(_with_stored_outbox(spark, data_dir))
+    return daily_cycle.run_daily_cycle(_with_stored_outbox(spark, data))
+
+
+def order_status_report(spark: SparkSession, data: Data) -> DataFrame:
+    """Where every order stands once the outbox, export and tracking jobs have run."""
+    workspace = _with_stored_outbox(spark, data)
+    outbox.deliver_outbox(workspace)
+    order_export.send_orders(workspace)
+    warehouse_updates.mark_dispatched_orders(workspace)
+    return reports.order_status(workspace)

@@ -5,58 +5,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelyard.functions.lines import has_reached
 from parcelyard.functions.numbers import money_text
-from parcelyard.functions.text import xml_safe
 from parcelyard.jobs import order_export, order_history
 from parcelyard.jobs.workspace import Workspace
 from parcelyard.operators import batches, documents, flags, line_details, orders, tracking
-from parcelyard.sources.order_xml import parse_folder
-from parcelyard.sources.shop import Shop
+from parcelyard.sources.batch_files import list_files
+from parcelyard.sources.order_xml import parse_files
+from parcelyard.sources.shop import Data, Shop
 
 QUEUE_LENGTH = 10
 
 
-def open_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_order_lines(spark: SparkSession, data: Data) -> DataFrame:
     """The new lines for physical products since the cut-over, whatever their flags."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     return orders.warehouse_lines(shop.order_lines, shop.entry_fields)
 
 
-def ready_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def ready_orders(spark: SparkSession, data: Data) -> DataFrame:
     """Every order that is approved and waits to be exported."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     return orders.ready_orders(shop.order_lines, shop.entry_fields)
 
 
-def next_orders_to_ship(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_orders_to_ship(spark: SparkSession, data: Data) -> DataFrame:
     """The ten newest ready orders, with their totals."""
-    shop = Shop(spark, data_dir)
-    queue = orders.shipping_queue(shop.order_lines, ready_orders(spark, data_dir), QUEUE_LENGTH)
+    shop = Shop.of(spark, data)
+    queue = orders.shipping_queue(shop.order_lines, ready_orders(spark, data), QUEUE_LENGTH)
     return queue.drop("goods_lines")
 
 
-def open_orders_by_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_orders_by_flags(spark: SparkSession, data: Data) -> DataFrame:
     """How many open lines and orders each combination of flag filters selects."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     return flags.counts_by_flag_filter(orders.warehouse_lines(shop.order_lines, shop.entry_fields))
 
 
-def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_totals(spark: SparkSession, data: Data) -> DataFrame:
     """Goods, shipping, discount and total of every order, the total also as text."""
-    totals = orders.order_totals(Shop(spark, data_dir).order_lines)
+    totals = orders.order_totals(Shop.of(spark, data).order_lines)
     return totals.withColumn("total_text", money_text("order_total"))
 
 
-def order_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_headers(spark: SparkSession, data: Data) -> DataFrame:
     """Every order's header, with full names and country names."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     return documents.order_headers(shop.order_contacts, shop.shipping_countries)
 
 
-def enriched_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_order_lines(spark: SparkSession, data: Data) -> DataFrame:
     """Every goods line with its prices, title, attributes, SKU, barcode and shippability."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     goods = orders.merchandise_lines(shop.order_lines)
     return line_details.enrich_lines(goods, shop.entry_fields, shop.product_variants).select(
         "line_id",
@@ -74,29 +73,30 @@ def enriched_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_documents(spark: SparkSession, data: Data) -> DataFrame:
     """Each ready order as the XML that the warehouse would get, with its main values beside it."""
-    built = order_export.build_documents(Shop(spark, data_dir), ready_orders(spark, data_dir))
+    built = order_export.build_documents(Shop.of(spark, data), ready_orders(spark, data))
     return documents.nest_order_lines(built)
 
 
-def order_document_previews(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_document_previews(spark: SparkSession, data: Data) -> DataFrame:
     """Write previews of the ready orders, and list the products as the files show them."""
-    folder = order_export.write_previews(Workspace.scratch(spark, data_dir))
+    workspace = Workspace.scratch(spark, data)
+    folder = workspace.folder(order_export.write_previews(workspace))
     shown = ["line", "reference", "barcode", "title", "price_inc", "attribute_summary"]
     return (
-        parse_folder(spark, folder, product_fields=shown)
+        parse_files(list_files(spark, folder), folder, product_fields=shown)
         .select("order_id", F.posexplode("products").alias("index", "product"))
         .select("order_id", (F.col("index") + 1).alias("product_position"), "product.*")
         .withColumnsRenamed({"line": "line_text", "reference": "sku"})
     )
 
 
-def export_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_blockers(spark: SparkSession, data: Data) -> DataFrame:
     """What would stop the warehouse from shipping each ready order."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     return documents.export_blockers(
-        orders.lines_for_orders(shop.order_lines, ready_orders(spark, data_dir)),
+        orders.lines_for_orders(shop.order_lines, ready_orders(spark, data)),
         shop.order_contacts,
         shop.entry_fields,
         shop.product_variants,
@@ -104,57 +104,53 @@ def export_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def send_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def send_orders(spark: SparkSession, data: Data) -> DataFrame:
     """Export all ready orders, then list what the warehouse holds and how it is flagged."""
-    workspace = Workspace.scratch(spark, data_dir)
-    order_export.send_orders(workspace)
-    texts = ["email_address", "delivery_country_name", "grand_total_inc"]
-    held = parse_folder(spark, workspace.folders.warehouse, texts)
-    flagged = (
-        workspace.order_lines()
-        .where(has_reached("exported") & has_reached("sent"))
-        .groupBy(xml_safe("order_id").alias("order_id"))
-        .agg(F.count("*").alias("lines"))
-    )
-    return held.join(flagged, "order_id", "left").select(
-        "order_id", *texts, "product_count", F.zeroifnull("lines").alias("lines_flagged")
+    return order_export.delivery_receipt(order_export.send_orders(Workspace.scratch(spark, data)))
+
+
+def resend_lost_orders(spark: SparkSession, data: Data) -> DataFrame:
+    """Export again the orders that never reached the warehouse, and list them with the reason."""
+    export = order_export.resend_lost_orders(Workspace.scratch(spark, data))
+    return export.orders.join(order_export.delivery_receipt(export), "order_id").select(
+        "order_id", "reason", "grand_total_inc", "product_count", "lines_flagged"
     )
 
 
-def mark_exported(spark: SparkSession, data_dir: str) -> DataFrame:
+def mark_exported(spark: SparkSession, data: Data) -> DataFrame:
     """The order lines as they would be with every ready order flagged exported."""
-    lines = Shop(spark, data_dir).order_lines
-    return flags.mark_orders(lines, ready_orders(spark, data_dir), "exported")
+    lines = Shop.of(spark, data).order_lines
+    return flags.mark_orders(lines, ready_orders(spark, data), "exported")
 
 
-def mark_sent(spark: SparkSession, data_dir: str) -> DataFrame:
+def mark_sent(spark: SparkSession, data: Data) -> DataFrame:
     """The order lines as they would be with every order in the outbox flagged sent."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     return flags.mark_orders(shop.order_lines, batches.outbox_orders(shop.order_batches), "sent")
 
 
-def pending_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_demand(spark: SparkSession, data: Data) -> DataFrame:
     """The units of each product that are sold but not yet dispatched."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     return orders.pending_quantities(shop.order_lines, shop.entry_fields)
 
 
-def flag_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_change_audit(spark: SparkSession, data: Data) -> DataFrame:
     """How many lines the next export, outbox delivery and tracking update would each change."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     listed = {
-        "exported": ready_orders(spark, data_dir),
+        "exported": ready_orders(spark, data),
         "sent": batches.outbox_orders(shop.order_batches),
         "dispatched": tracking.tracked_orders(tracking.read_tracking_feed(shop.tracking_feed)),
     }
     return flags.flag_change_counts(shop.order_lines, listed)
 
 
-def order_state_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_state_anomalies(spark: SparkSession, data: Data) -> DataFrame:
     """Orders whose flags skip a step or differ between lines."""
-    return flags.state_anomalies(Shop(spark, data_dir).order_lines)
+    return flags.state_anomalies(Shop.of(spark, data).order_lines)
 
 
-def load_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_order_history(spark: SparkSession, data: Data) -> DataFrame:
     """Store the order lines by month, and return the control totals of what was stored."""
-    return order_history.load_order_history(Workspace.scratch(spark, data_dir))
+    return order_history.load_order_history(Workspace.scratch(spark, data))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelyard.models import categories, demand, dispatch_time, stock_anomalies, weights
 from parcelyard.operators import catalogue, countries, tracking
 from parcelyard.plans import stock
-from parcelyard.sources.shop import Shop
+from parcelyard.sources.shop import Data, Shop
 
 
 def _products(shop: Shop, fields: tuple[str, ...]) -> DataFrame:
@@ -15,14 +15,14 @@ def _products(shop: Shop, fields: tuple[str, ...]) -> DataFrame:
     return catalogue.resolve_relations(products, shop.lookup_entries)
 
 
-def forecast_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_product_demand(spark: SparkSession, data: Data) -> DataFrame:
     """Each product's units for the coming week and, as a test, for the last eight."""
-    return demand.forecast_demand(Shop(spark, data_dir).order_lines)
+    return demand.forecast_demand(Shop.of(spark, data).order_lines)
 
 
-def predict_dispatch_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_dispatch_hours(spark: SparkSession, data: Data) -> DataFrame:
     """The hours that recent orders were expected to take to dispatch, beside what they took."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     return dispatch_time.predict_dispatch_hours(
         shop.order_lines,
         tracking.dispatch_times(shop.tracking_feed),
@@ -31,16 +31,16 @@ def predict_dispatch_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def estimate_missing_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_missing_weights(spark: SparkSession, data: Data) -> DataFrame:
     """A weight for every product, to fill the gaps that quotes count as nothing."""
-    return weights.estimate_weights(_products(Shop(spark, data_dir), weights.FIELDS))
+    return weights.estimate_weights(_products(Shop.of(spark, data), weights.FIELDS))
 
 
-def suggest_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_product_categories(spark: SparkSession, data: Data) -> DataFrame:
     """A category for every product, to fill empty ones and question doubtful ones."""
-    return categories.suggest_categories(_products(Shop(spark, data_dir), categories.FIELDS))
+    return categories.suggest_categories(_products(Shop.of(spark, data), categories.FIELDS))
 
 
-def detect_stock_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_stock_anomalies(spark: SparkSession, data: Data) -> DataFrame:
     """Stock movements that are unusual for their SKU, likely losses and miscounts first."""
-    return stock_anomalies.detect_anomalies(stock.stock_movements(spark, data_dir))
+    return stock_anomalies.detect_anomalies(stock.stock_movements(spark, data))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelyard.jobs import quotes
 from parcelyard.jobs.workspace import Workspace
 from parcelyard.operators import orders, parcels, rates, shipping
-from parcelyard.sources.shop import Shop
+from parcelyard.sources.shop import Data, Shop
 
 
 def _card(shop: Shop) -> DataFrame:
@@ -28,69 +28,69 @@ def _ready_parcels(shop: Shop) -> DataFrame:
     return parcels.weigh_orders(_ready_contents(shop), shop.order_contacts, shop.shipping_countries)
 
 
-def rate_card(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_card(spark: SparkSession, data: Data) -> DataFrame:
     """The complete rates, with those marked that are never offered or are badly priced."""
-    return rates.audit_rate_card(_card(Shop(spark, data_dir)))
+    return rates.audit_rate_card(_card(Shop.of(spark, data)))
 
 
-def candidate_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def candidate_rates(spark: SparkSession, data: Data) -> DataFrame:
     """Every rate that could carry each shipment, whether or not a tighter band exists."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     return shipping.candidate_rates(_requests(shop), _card(shop))
 
 
-def shipment_rate_options(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipment_rate_options(spark: SparkSession, data: Data) -> DataFrame:
     """The rates on offer for every shipment, one per tier, ranked by price."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     return shipping.rate_options(_requests(shop), _card(shop))
 
 
-def quote_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_shipments(spark: SparkSession, data: Data) -> DataFrame:
     """Quote every shipment, and return its zone with the lowest and the chosen rate."""
-    written = quotes.quote_shipments(Workspace.scratch(spark, data_dir))
+    written = quotes.quote_shipments(Workspace.scratch(spark, data))
     return written.drop("requested_at", "options", "outcome")
 
 
-def unrated_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+def unrated_shipments(spark: SparkSession, data: Data) -> DataFrame:
     """The shipments that no rate fits, and why."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     return shipping.unrated_shipments(_requests(shop), _card(shop))
 
 
-def rate_band_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_band_usage(spark: SparkSession, data: Data) -> DataFrame:
     """How often each rate fits, is offered, is cheapest and is chosen."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     return shipping.band_usage(_requests(shop), _card(shop))
 
 
-def shipping_cost_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipping_cost_recovery(spark: SparkSession, data: Data) -> DataFrame:
     """What buyers paid for shipping against what the rate card charges, by month and zone."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     return shipping.cost_recovery(_requests(shop), _card(shop), shop.order_lines)
 
 
-def approx_parcel_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_parcel_weight_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """The spread of parcel weights in each zone, for choosing weight bands."""
-    return shipping.weight_quantiles(_requests(Shop(spark, data_dir)))
+    return shipping.weight_quantiles(_requests(Shop.of(spark, data)))
 
 
-def quote_ready_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_ready_orders(spark: SparkSession, data: Data) -> DataFrame:
     """Each ready order's weight by the catalogue, and the cheapest rate to its country."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     return parcels.with_cheapest_rate(_ready_parcels(shop), _card(shop)).select(
         "order_id", "weight_grams", "unweighed_lines", "zone_code", "tier_key", "price"
     )
 
 
-def parcel_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
+def parcel_consolidation(spark: SparkSession, data: Data) -> DataFrame:
     """Ready orders to the same address, and what one parcel for them would save."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     return parcels.consolidate(_ready_parcels(shop), _card(shop))
 
 
-def split_overweight_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_overweight_orders(spark: SparkSession, data: Data) -> DataFrame:
     """The ready orders that are too heavy for any rate, packed into several parcels."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     return parcels.split_overweight(
         _ready_contents(shop), shop.order_contacts, shop.shipping_countries, _card(shop)
     )

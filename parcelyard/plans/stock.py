@@ -3,97 +3,114 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelyard.jobs import loads, warehouse_updates
 from parcelyard.jobs.workspace import Workspace
 from parcelyard.operators import allocation, orders, skus, stock, stock_history, tracking, typos
 from parcelyard.operators.catalogue import stocked_items
 from parcelyard.sources.scratch import checkpointed
-from parcelyard.sources.shop import Shop
+from parcelyard.sources.shop import Data, Shop
 
 
-def read_stock_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_stock_feed(spark: SparkSession, data: Data) -> DataFrame:
     """Every usable row of all stock lists, typed."""
-    return stock.read_stock_feed(Shop(spark, data_dir).stock_feed)
+    return stock.read_stock_feed(Shop.of(spark, data).stock_feed)
 
 
-def read_stock_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_stock_snapshot(spark: SparkSession, data: Data) -> DataFrame:
     """The warehouse's newest stock list, one row per SKU."""
-    return loads.load_stock_snapshot(Workspace.scratch(spark, data_dir))
+    return loads.load_stock_snapshot(Workspace.scratch(spark, data))
 
 
-def catalogue_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalogue_stock(spark: SparkSession, data: Data) -> DataFrame:
     """The items that the warehouse lists, under their own SKU or their product's."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     stocked = stocked_items(shop.entry_fields, shop.product_variants)
     return stock.catalogue_stock(stocked, checkpointed(stock.current_snapshot(shop.stock_feed)))
 
 
-def stock_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_manifest(spark: SparkSession, data: Data) -> DataFrame:
     """Each SKU's warehouse stock beside shop stock and pending demand, with a status."""
-    return warehouse_updates.build_manifest(Shop(spark, data_dir))
+    shop = Shop.of(spark, data)
+    return stock.stock_manifest(
+        stock.current_snapshot(shop.stock_feed),
+        stocked_items(shop.entry_fields, shop.product_variants),
+        orders.pending_quantities(shop.order_lines, shop.entry_fields),
+    )
 
 
-def stock_discrepancy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_discrepancy_summary(spark: SparkSession, data: Data) -> DataFrame:
     """The stock check summed up in one row."""
-    return stock.discrepancy_summary(stock_manifest(spark, data_dir))
+    return stock.discrepancy_summary(stock_manifest(spark, data))
 
 
-def check_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_updates(spark: SparkSession, data: Data) -> DataFrame:
     """Apply the tracking files, check the stock, and return the discrepancy report."""
-    return warehouse_updates.check_updates(Workspace.scratch(spark, data_dir)).report
+    return warehouse_updates.check_updates(Workspace.scratch(spark, data)).report
 
 
-def stock_reconciliation_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_reconciliation_by_sku(spark: SparkSession, data: Data) -> DataFrame:
     """The stock check with pending demand counted per SKU rather than per product."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     snapshot = stock.current_snapshot(shop.stock_feed)
     return stock.reconcile_by_sku(
         snapshot, shop.order_lines, shop.entry_fields, shop.product_variants
+    ).drop("variant_row_id", "item_count")
+
+
+def correct_shop_stock(spark: SparkSession, data: Data) -> DataFrame:
+    """Correct the shop's stock, and list each SKU that was off with its stock before and after."""
+    workspace = Workspace.scratch(spark, data)
+    plan = warehouse_updates.correct_shop_stock(workspace)
+    shop = workspace.shop()
+    now = stock.shop_side(shop.entry_fields, shop.product_variants)
+    return plan.join(now.select("sku", "shop_stock"), "sku", "left").select(
+        "sku", "product_id", "old_stock", F.col("shop_stock").alias("new_stock"), "outcome"
     )
 
 
-def unknown_sku_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def unknown_sku_suggestions(spark: SparkSession, data: Data) -> DataFrame:
     """For each warehouse SKU that the shop does not know, the one probably meant."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     known = skus.catalogue_skus(shop.entry_fields, shop.product_variants)
     return typos.suggest_skus(stock.current_snapshot(shop.stock_feed), known)
 
 
-def stock_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_valuation(spark: SparkSession, data: Data) -> DataFrame:
     """The value of the warehouse's stock by category and brand."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     snapshot = stock.current_snapshot(shop.stock_feed)
     return stock.stock_valuation(
         snapshot, shop.entry_fields, shop.product_variants, shop.lookup_entries
     )
 
 
-def days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+def days_of_cover(spark: SparkSession, data: Data) -> DataFrame:
     """How long each SKU's free stock will last, and how much to reorder."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     return stock.days_of_cover(
         shop.stock_feed, shop.order_lines, shop.entry_fields, shop.product_variants
     )
 
 
-def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_movements(spark: SparkSession, data: Data) -> DataFrame:
     """Each SKU's change between snapshots, and how much of it dispatches explain."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     dispatches = tracking.dispatch_times(shop.tracking_feed)
     return stock_history.stock_movements(
         shop.stock_feed, dispatches, shop.order_lines, shop.entry_fields, shop.product_variants
     )
 
 
-def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def stockout_spells(spark: SparkSession, data: Data) -> DataFrame:
     """Each run of snapshots in which a SKU was out of stock."""
-    return stock_history.stockout_spells(Shop(spark, data_dir).stock_feed)
+    return stock_history.stockout_spells(Shop.of(spark, data).stock_feed)
 
 
-def stock_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_at_order_time(spark: SparkSession, data: Data) -> DataFrame:
     """Each order line with the warehouse stock last known when it was entered."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     return stock_history.stock_at_order_time(
         shop.stock_feed, shop.order_lines, shop.entry_fields, shop.product_variants
     )
@@ -105,16 +122,16 @@ def _claims(shop: Shop, waiting: DataFrame) -> DataFrame:
     )
 
 
-def allocate_stock_to_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def allocate_stock_to_lines(spark: SparkSession, data: Data) -> DataFrame:
     """Warehouse stock shared out over the pending lines, and what is left on back order."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     claims = _claims(shop, orders.pending_orders(shop.order_lines, shop.entry_fields))
     return allocation.allocate_to_lines(claims, stock.current_snapshot(shop.stock_feed))
 
 
-def allocate_whole_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def allocate_whole_orders(spark: SparkSession, data: Data) -> DataFrame:
     """Which ready orders can ship complete from warehouse stock, oldest first."""
-    shop = Shop(spark, data_dir)
+    shop = Shop.of(spark, data)
     ready = checkpointed(orders.ready_orders(shop.order_lines, shop.entry_fields))
     snapshot = stock.current_snapshot(shop.stock_feed)
     return allocation.allocate_whole_orders(ready, _claims(shop, ready), snapshot)

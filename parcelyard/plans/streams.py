@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelyard.jobs.workspace import Workspace
+from parcelyard.sources.shop import Data
 from parcelyard.streaming.base import Stream
 from parcelyard.streaming.batches import SentBatches
 from parcelyard.streaming.catalogue import SkuUpdates, StockLevels
@@ -13,46 +14,46 @@ from parcelyard.streaming.quotes import ShipmentQuotes
 from parcelyard.streaming.tracking import DispatchUpdates, OverdueOrders
 
 
-def _caught_up(kind: type[Stream], spark: SparkSession, data_dir: str) -> DataFrame:
-    workspace = Workspace.scratch(spark, data_dir)
+def _caught_up(kind: type[Stream], spark: SparkSession, data: Data) -> DataFrame:
+    workspace = Workspace.scratch(spark, data)
     return kind(workspace).catch_up(*map(workspace.source.stream, kind.inputs))
 
 
-def stream_export_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_export_queue(spark: SparkSession, data: Data) -> DataFrame:
     """The queue of ready orders and their totals, kept as order lines arrive."""
-    return _caught_up(ExportQueue, spark, data_dir)
+    return _caught_up(ExportQueue, spark, data)
 
 
-def stream_hourly_order_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_order_intake(spark: SparkSession, data: Data) -> DataFrame:
     """Orders, units and sales per hour, kept as order lines arrive."""
-    return _caught_up(HourlyIntake, spark, data_dir)
+    return _caught_up(HourlyIntake, spark, data)
 
 
-def stream_sent_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sent_batches(spark: SparkSession, data: Data) -> DataFrame:
     """The orders flagged sent as batch files and their listings arrive."""
-    return _caught_up(SentBatches, spark, data_dir)
+    return _caught_up(SentBatches, spark, data)
 
 
-def stream_dispatch_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dispatch_updates(spark: SparkSession, data: Data) -> DataFrame:
     """Every order's dispatch state, kept as tracking files arrive."""
-    return _caught_up(DispatchUpdates, spark, data_dir)
+    return _caught_up(DispatchUpdates, spark, data)
 
 
-def stream_overdue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_overdue_orders(spark: SparkSession, data: Data) -> DataFrame:
     """The sent orders that were not dispatched within three days."""
-    return _caught_up(OverdueOrders, spark, data_dir)
+    return _caught_up(OverdueOrders, spark, data)
 
 
-def stream_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stock_levels(spark: SparkSession, data: Data) -> DataFrame:
     """Each SKU's latest warehouse stock, kept as stock files arrive."""
-    return _caught_up(StockLevels, spark, data_dir)
+    return _caught_up(StockLevels, spark, data)
 
 
-def stream_sku_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sku_updates(spark: SparkSession, data: Data) -> DataFrame:
     """The catalogue rows changed as SKU change files arrive."""
-    return _caught_up(SkuUpdates, spark, data_dir)
+    return _caught_up(SkuUpdates, spark, data)
 
 
-def stream_shipment_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_shipment_quotes(spark: SparkSession, data: Data) -> DataFrame:
     """One answer for each request for a quote, written as they arrive."""
-    return _caught_up(ShipmentQuotes, spark, data_dir)
+    return _caught_up(ShipmentQuotes, spark, data)

@@ -1,124 +1,137 @@
 """The XML files that carry orders to the warehouse, and the folders they pass through.
 
 Spark names its output files itself and does not see empty ones, while a batch must keep its name
-and an empty one must be noticed. So a folder is listed here, names only, and tasks read, copy and
-move the files.
+and an empty one must be noticed. So tasks list, read, copy and move these files, and their names
+never gather on the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, field
 from io import BytesIO
+from itertools import islice
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelyard.functions.text import column, or_empty
 from parcelyard.functions.times import TIME
-from parcelyard.sources import file_tasks
 from parcelyard.sources.file_tasks import Folder
 from parcelyard.sources.filesystem import full_uri
 
-cloudpickle.register_pickle_by_value(file_tasks)
-
 DECLARED_ENCODING = r"""\A(<\?xml[^>]*encoding\s*=\s*["'])[A-Za-z][\w.-]*"""
 PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,199}\z"
+NAMES_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
 class BatchFolders:
     """Where batches wait, are delivered to, are archived, and are set aside if unreadable.
 
-    All but ``warehouse`` are on the same file system as the workspace.
+    All but ``warehouse`` are on the same file system as the workspace. Tasks reach them through
+    Arrow; ``filesystems`` gives it a ready one for any URI scheme that needs credentials.
     """
 
     outbox: str
     warehouse: str
     sent: str
     quarantine: str
+    filesystems: Mapping[str, FileSystem] = field(default_factory=dict)
 
     @classmethod
     def under(cls, root: str) -> BatchFolders:
         """The four folders side by side."""
         return cls(*[f"{root}/{name}" for name in ("outbox", "warehouse", "sent", "quarantine")])
 
+    def for_tasks(self, spark: SparkSession, path: str) -> Folder:
+        """One of these folders, or any other, in the form that tasks can use."""
+        uri = full_uri(spark, path)
+        return Folder(uri, self.filesystems.get(uri.partition(":")[0]))
+
+
+def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
+    """``file_name`` and ``written_at`` of the visible files in a folder, whenever this is run."""
+
+    def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = folder.visible_files()
+        while some := list(islice(files, NAMES_PER_BATCH)):
+            yield pa.record_batch(list(map(pa.array, zip(*some))), ["file_name", "seconds"])
+
+    return (
+        spark.range(1, numPartitions=1)
+        .mapInArrow(listing, "file_name string, seconds double")
+        .select("file_name", F.timestamp_seconds("seconds").cast(TIME).alias("written_at"))
+    )
+
+
+def spread(files: DataFrame) -> DataFrame:
+    """Names are few bytes but much work, so they are spread wider than Spark would choose to."""
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_name")
+
 
-def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
-    """The visible files now in a folder: ``file_name``, relative to it, and ``written_at``."""
-    place = Folder(full_uri(spark, folder))
-    selector = FileSelector(place.path, allow_not_found=True, recursive=recursive)
-    entries = place.files.get_file_info(selector)
-    files = [each for each in entries if each.is_file and each.base_name[0] not in "._"]
-    listing = {
-        "file_name": pa.array([each.path[len(place.path) + 1 :] for each in files], pa.string()),
-        "written_at": pa.array([each.mtime for each in files], pa.timestamp("us", "UTC")),
-    }
-    written_at = F.col("written_at").cast(TIME)
-    return spark.createDataFrame(pa.table(listing)).withColumn("written_at", written_at)
+def is_in(folder: Folder, file_name: Column | str) -> Column:
+    """Whether a folder holds a file of this name. Tasks ask for each name, and list nothing."""
+
+    def look(names: pa.Array) -> pa.Array:
+        encoded = names.dictionary_encode()
+        found = [folder.has(name) for name in encoded.dictionary.to_pylist()]
+        return pa.array(found, pa.bool_()).take(encoded.indices)
+
+    return F.arrow_udf(look, "boolean").asNondeterministic()(file_name)
 
 
 def read_batch_folders(spark: SparkSession, folders: BatchFolders) -> DataFrame:
     """The folders as an ``order_batches`` table, for the reports on delivery."""
-    listed = list_files(spark, folders.warehouse).withColumn("folder", F.lit("remote"))
+    outbox, sent, warehouse = (
+        folders.for_tasks(spark, path) for path in (folders.outbox, folders.sent, folders.warehouse)
+    )
+    listed = list_files(spark, warehouse).withColumn("folder", F.lit("remote"))
     return (
-        _read_texts(spark, folders.outbox, "outbox")
-        .union(_read_texts(spark, folders.sent, "sent"))
+        _read_texts(spark, outbox, "outbox")
+        .union(_read_texts(spark, sent, "sent"))
         .unionByName(listed, allowMissingColumns=True)
     )
 
 
-def _read_texts(spark: SparkSession, folder: str, label: str) -> DataFrame:
-    uri = full_uri(spark, folder)
-
+def _read_texts(spark: SparkSession, folder: Folder, label: str) -> DataFrame:
     def read(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place = Folder(uri)
         for listing in listings:
             for at, name in enumerate(listing["file_name"].to_pylist()):
-                with place.open(name) as stream:
+                with folder.open(name) as stream:
                     yield listing.slice(at, 1).append_column("content", pa.array([stream.read()]))
 
     text = F.try_validate_utf8(F.col("content").cast("string"))
     return (
-        list_files(spark, folder)
+        spread(list_files(spark, folder))
         .mapInArrow(read, "file_name string, written_at timestamp_ntz, content binary")
         .select("file_name", F.lit(label).alias("folder"), "written_at", text.alias("xml_text"))
     )
 
 
-def copy_files(files: DataFrame, source: str, target: str) -> None:
+def copy_files(files: DataFrame, source: Folder, target: Folder) -> None:
     """Copy the named files, passing over those that the target already has."""
-    _transfer(Folder.copy_to, files, source, target, "file_name")
+    _for_each(spread(files.select("file_name")), lambda name: source.copy_to(target, name, name))
 
 
 def move_files(
-    files: DataFrame, source: str, target: str, new_name: Column | str = "file_name"
+    files: DataFrame, source: Folder, *targets: Folder, choice: Column | int = 0
 ) -> None:
-    """Move the named files, passing over those that are gone."""
-    _transfer(Folder.move_to, files, source, target, new_name)
+    """Move each named file to the target of its ``choice``, passing over those that are gone."""
+    chosen = spread(files.select("file_name", F.lit(choice).cast("int").alias("choice")))
+    _for_each(chosen, lambda name, at: source.move_to(targets[at], name, name))
 
 
-def _transfer(
-    action: Callable[[Folder, Folder, str, str], None],
-    files: DataFrame,
-    source: str,
-    target: str,
-    new_name: Column | str,
-) -> None:
-    spark = files.sparkSession
-    uris = full_uri(spark, source), full_uri(spark, target)
+def _for_each(rows: DataFrame, action: Callable[..., None]) -> None:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                action(*row.values())
+        yield from ()
 
-    def run(names: Iterator[Row]) -> None:
-        origin, destination = map(Folder, uris)
-        for old, new in names:
-            action(origin, destination, old, new)
-
-    # The names are few bytes but much work, so they are spread wider than Spark would choose to.
-    spread = files.select("file_name", new_name).repartition(spark.sparkContext.defaultParallelism)
-    spread.foreachPartition(run)
+    rows.mapInArrow(run, "nothing int").collect()
 
 
 def disk_name(file_name: Column | str) -> Column:
@@ -133,14 +146,11 @@ def restore_folders(batches: DataFrame, folders: BatchFolders) -> None:
     Files get their ``disk_name`` and are in UTF-8, whatever they were in before. Those of the
     listing are empty, as only their names are known.
     """
-    spark = batches.sparkSession
-    uris = {"outbox": full_uri(spark, folders.outbox), "remote": full_uri(spark, folders.warehouse)}
-
-    def write(files: Iterator[Row]) -> None:
-        places = {label: Folder(uri) for label, uri in uris.items()}
-        for label, name, text in files:
-            places[label].add(name, BytesIO(text.encode()))
-
+    paths = {"outbox": folders.outbox, "remote": folders.warehouse}
+    places = {label: folders.for_tasks(batches.sparkSession, path) for label, path in paths.items()}
     text = F.regexp_replace(or_empty("xml_text"), DECLARED_ENCODING, "$1UTF-8")
-    stored = batches.where(F.col("folder").isin(*uris))
-    stored.select("folder", disk_name("file_name"), text).foreachPartition(write)
+    stored = batches.where(F.col("folder").isin(*places))
+    _for_each(
+        stored.select("folder", disk_name("file_name").alias("name"), text.alias("text")),
+        lambda label, name, content: places[label].add(name, BytesIO(content.encode())),
+    )

@@ -37,19 +37,24 @@ def _with_origin(text: DataFrame, by_day: bool) -> DataFrame:
     )
 
 
-def read_csv_lines(spark: SparkSession, folder: str, by_day: bool = False) -> DataFrame:
-    """The files in a folder as feed lines, received when they were last modified.
+def read_csv_lines(
+    spark: SparkSession, folder: str, by_day: bool = False, pattern: str = "*"
+) -> DataFrame:
+    """The matching files in a folder as feed lines, received when they were last modified.
 
     With ``by_day`` all files of a day count as received together, at its start. That makes one
     snapshot of a stock list that comes in several files.
     """
-    return with_line_numbers(_with_origin(spark.read.text(folder), by_day))
+    return with_line_numbers(_with_origin(spark.read.text(folder, pathGlobFilter=pattern), by_day))
 
 
 def stream_csv_lines(
     spark: SparkSession, folder: str, by_day: bool = False, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Like ``read_csv_lines`` for files as they arrive. Lines are numbered in each micro-batch."""
+    """Like ``read_csv_lines`` for files as they arrive. Lines are numbered in each micro-batch.
+
+    Each name is read once. For files that grow or are overwritten, use an ``Inbox`` instead.
+    """
     reader = spark.readStream.options(**NO_FILE_IS_TOO_OLD)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

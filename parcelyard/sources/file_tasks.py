@@ -8,6 +8,7 @@ the task, so it imports nothing from this package.
 from __future__ import annotations
 
 import hashlib
+import os
 import shutil
 import sys
 import uuid
@@ -17,7 +18,7 @@ from itertools import count
 from typing import BinaryIO
 from urllib.parse import unquote, urlparse
 
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -50,6 +51,16 @@ class Folder:
         """Whether the folder holds a file of this name."""
         return self.files.get_file_info(self.path_of(name)).type != FileType.NotFound
 
+    def visible_files(self) -> Iterator[tuple[str, float]]:
+        """Each file's name and time in seconds. Only a local folder can be listed as a stream."""
+        if isinstance(self.files, LocalFileSystem) and os.path.isdir(self.path):
+            entries = (each for each in os.scandir(self.path) if each.is_file())
+            files = ((each.name, each.stat().st_mtime) for each in entries)
+        else:
+            entries = self.files.get_file_info(FileSelector(self.path, allow_not_found=True))
+            files = ((each.base_name, each.mtime.timestamp()) for each in entries if each.is_file)
+        return (file for file in files if not file[0].startswith((".", "_")))
+
     def open(self, name: str) -> BinaryIO:
         """A stream of a file's bytes."""
         return self.files.open_input_stream(self.path_of(name), compression=None)

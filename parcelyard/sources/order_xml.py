@@ -1,29 +1,35 @@
 """Writing and reading ``web_orders`` XML.
 
 Spark's XML writer needs each order as one row, and its reader returns the complete orders of a
-cut-off file, which must not count as delivered. So batches are written as sorted pieces of text,
-and read by a strict parser, file by file, over Arrow batches.
+cut-off file, which must not count as delivered. So tasks write batches from sorted pieces of text,
+and read them with a strict parser, one file at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from io import StringIO
+from itertools import groupby
+from operator import itemgetter
 from typing import IO
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from parcelyard.sources.batch_files import list_files
+from parcelyard.sources.batch_files import spread
 from parcelyard.sources.file_tasks import Folder
-from parcelyard.sources.filesystem import full_uri
 from parcelyard.sources.tables import has_small_inputs
 
 BATCH_KEY = ("folder", "file_name")
-ENVELOPE = ('<?xml version="1.0" encoding="UTF-8"?>\n<web_orders>', "</web_orders>")
+ENVELOPE = (b'<?xml version="1.0" encoding="UTF-8"?>\n<web_orders>\n', b"</web_orders>\n")
+
+# Which order stands where in the files of a batch.
+MANIFEST = "file_name string, order_position int, order_id string"
+# The files of a batch are named so, with its name as the first group.
+PART_NAME = r"\A(.+)-part[0-9]+\.xml\z"
 
 # Where in a web_order each field that can be read back stands.
 ORDER_PATHS = {
@@ -34,26 +40,40 @@ ORDER_PATHS = {
     "delivery_country_name": "customer/delivery_country_name",
 }
 
+# Parsed orders are handed back to Spark at the end of the file that brings them to this number.
+ORDERS_IN_MEMORY = 500
+
 
-def write_order_batch(pieces: DataFrame, path: str, files: int) -> None:
-    """Deal orders among some files, each at ``file=<n>``, and write the pieces of each in order.
+def write_order_batch(pieces: DataFrame, folder: Folder, name: str, files: int) -> DataFrame:
+    """Deal orders among up to ``files`` files. Computing the returned ``MANIFEST`` writes them.
 
-    The pieces only pass through a sort, which can spill, so an order may be of any size.
+    The pieces only pass through a sort, which can spill, so an order may be of any size. A task
+    that runs again replaces its files with the same ones.
     """
-    envelopes = pieces.sparkSession.range(files).select(
-        F.col("id").alias("file"), F.posexplode(F.lit(list(ENVELOPE))).alias("is_end", "xml")
-    )
-    dealt = pieces.withColumn("file", F.pmod(F.xxhash64("order_id"), max(files, 1)))
-    place = F.coalesce("is_end", F.lit(0.5))
-    (
-        dealt.unionByName(envelopes, allowMissingColumns=True)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for file, own in groupby(rows, itemgetter(0)):
+            ids = []
+            with folder.draft() as (stream, draft):
+                stream.write(ENVELOPE[0])
+                for order_id, texts in groupby(own, itemgetter(1)):
+                    ids.append(order_id)
+                    stream.writelines(text + b"\n" for _, _, text in texts)
+                stream.write(ENVELOPE[1])
+            file_name = f"{name}-part{file}.xml"
+            folder.rename(draft, file_name)
+            positions = pa.array(range(1, len(ids) + 1), pa.int32())
+            yield pa.record_batch(
+                {"file_name": [file_name] * len(ids), "order_position": positions, "order_id": ids}
+            )
+
+    return (
+        pieces.withColumn("file", F.pmod(F.xxhash64("order_id"), max(files, 1)))
         .repartition("file")
-        .sortWithinPartitions("file", place, "order_id", "section", "line_id")
-        .select("file", "xml")
-        .write.partitionBy("file")
-        # Whatever the cluster's defaults, a file must be neither cut in two nor compressed.
-        .options(maxRecordsPerFile=0, compression="none")
-        .text(path)
+        .sortWithinPartitions("file", "order_id", "section", "line_id")
+        .select("file", "order_id", F.col("xml").cast("binary"))
+        .mapInArrow(write, MANIFEST)
     )
 
 
@@ -69,18 +89,17 @@ def parse_batches(
     files = batches.select(*BATCH_KEY, "written_at", F.col("xml_text").alias("source"))
     if has_small_inputs(batches):
         # XML compresses so well that a table which Spark reads in one task is work for many.
-        files = files.repartition(batches.sparkSession.sparkContext.defaultParallelism, *BATCH_KEY)
+        files = spread(files)
     parsed = _parse(files, StringIO, fields, product_fields)
     return parsed.dropDuplicates([*BATCH_KEY, "order_position"])
 
 
-def parse_folder(
-    spark: SparkSession, folder: str, fields: Sequence[str] = (), product_fields: Sequence[str] = ()
+def parse_files(
+    files: DataFrame, folder: Folder, fields: Sequence[str] = (), product_fields: Sequence[str] = ()
 ) -> DataFrame:
-    """Like ``parse_batches`` for the files now in a folder, which tasks read as streams."""
-    uri = full_uri(spark, folder)
-    files = list_files(spark, folder).select("file_name", F.col("file_name").alias("source"))
-    return _parse(files, lambda name: Folder(uri).open(name), fields, product_fields)
+    """Like ``parse_batches`` for the named files of a folder; any that are gone give no rows."""
+    named = spread(files.select("file_name")).distinct().withColumn("source", F.col("file_name"))
+    return _parse(named, folder.open, fields, product_fields)
 
 
 def _parse(
@@ -90,11 +109,12 @@ def _parse(
     product_fields: Sequence[str],
 ) -> DataFrame:
     paths = {name: ORDER_PATHS[name] for name in ("order_id", *fields)}
-    members = [*[(name, pa.string()) for name in paths], ("product_count", pa.int64())]
+    added = [("is_readable", pa.bool_()), ("order_position", pa.int32())]
+    added += [*[(name, pa.string()) for name in paths], ("product_count", pa.int64())]
     if product_fields:
         product = pa.struct([(name, pa.string()) for name in product_fields])
-        members.append(("products", pa.list_(product)))
-    schema = pa.list_(pa.struct(members))
+        added.append(("products", pa.list_(product)))
+    layout = pa.schema([*to_arrow_schema(files.drop("source").schema), *added])
 
     def read_order(order: ElementTree.Element) -> dict:
         products = [
@@ -116,17 +136,23 @@ def _parse(
                 return None
         if elements.root.tag != "web_orders":
             return None
-        return [read_order(order) for order in elements.root.iterfind("web_order")]
-
-    def read_files(sources: pa.Array) -> pa.Array:
-        return pa.array([read_file(source.as_py()) for source in sources], schema)
-
-    # Spark never copies a non-deterministic call into a filter, so each file is parsed once.
-    read = F.arrow_udf(read_files, from_arrow_type(schema)).asNondeterministic()
-    kept = [name for name in files.columns if name != "source"]
-    return (
-        files.withColumn("orders", read("source"))
-        .withColumn("is_readable", F.col("orders").isNotNull())
-        .select(*kept, "is_readable", F.posexplode_outer("orders").alias("index", "order"))
-        .select(*kept, "is_readable", (F.col("index") + 1).alias("order_position"), "order.*")
-    )
+        orders = enumerate(elements.root.iterfind("web_order"), 1)
+        return [{"order_position": position, **read_order(order)} for position, order in orders]
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = []
+        for batch in batches:
+            for at in range(len(batch)):
+                (file,) = batch.slice(at, 1).to_pylist()
+                try:
+                    orders = read_file(file.pop("source"))
+                except FileNotFoundError:
+                    continue
+                file["is_readable"] = orders is not None
+                rows += [file | order for order in orders or [{}]]
+                if len(rows) >= ORDERS_IN_MEMORY:
+                    yield pa.RecordBatch.from_pylist(rows, layout)
+                    rows = []
+        yield pa.RecordBatch.from_pylist(rows, layout)
+
+    return files.mapInArrow(read_files, from_arrow_schema(layout, prefer_timestamp_ntz=True))

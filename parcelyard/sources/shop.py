@@ -53,6 +53,11 @@ class Shop:
         self.folder = str(folder).rstrip("/")
         self.given = given
 
+    @classmethod
+    def of(cls, spark: SparkSession, data: Data) -> Shop:
+        """The shop in a folder, or the given one."""
+        return data if isinstance(data, Shop) else cls(spark, data)
+
     @classmethod
     def table_names(cls) -> list[str]:
         """The names of all tables."""
@@ -80,3 +85,7 @@ class Shop:
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A stored table as a stream of its Parquet files."""
         return stream_table(self.spark, self.path_of(name), self.schema_of(name), files_per_batch)
+
+
+# What a query runs on: the folder of a shop's tables, or a shop such as a workspace gives.
+Data = str | Shop

@@ -85,8 +85,11 @@ def scan_database_table(
 def has_small_inputs(table: DataFrame) -> bool:
     """Whether all that a table is computed from is under the session's broadcast threshold.
 
-    This asks for the sizes of the scanned files, and runs no job.
+    This asks for the sizes of the scanned files, and runs no job. Tasks that open files by
+    themselves can read any amount, so a table that comes from such tasks never counts as small.
     """
-    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
+    plan = table._jdf.queryExecution().analyzed()
+    inputs = plan.collectLeaves()
     sizes = [inputs.apply(at).computeStats().sizeInBytes() for at in range(inputs.size())]
-    return sum(sizes) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return sum(sizes) <= threshold and "MapInArrow" not in plan.toString()

@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from parcelyard.jobs.intake import Intake
+from parcelyard.jobs.polling import Inbox
 from parcelyard.jobs.workspace import Workspace
+from parcelyard.operators.feeds import DELIVERY
+from parcelyard.operators.joins import lookup, measured
+from parcelyard.sources.csv_files import with_line_numbers
+from parcelyard.sources.schemas import FEED_LINES
+from parcelyard.sources.scratch import scratch_scope, written
 from parcelyard.sources.versions import KeyedTable
 
 
@@ -39,11 +47,30 @@ class Stream(ABC):
         writer = self.writer(*inputs).option("checkpointLocation", checkpoint)
         return writer.trigger(**trigger).start()
 
-    def catch_up(self, *inputs: DataFrame) -> DataFrame:
+    def run(
+        self, *inputs: DataFrame, inboxes: Collection[Inbox] = (), every: str | None = None
+    ) -> None:
+        """Start and wait, landing the files of any inboxes first and then once every interval."""
+
+        def land() -> None:
+            for inbox in inboxes:
+                inbox.land()
+
+        land()
+        query = self.start(*inputs, every=every)
+        while every and not query.awaitTermination(self._seconds_in(every)):
+            land()
+        query.awaitTermination()
+
+    def catch_up(self, *inputs: DataFrame, inboxes: Collection[Inbox] = ()) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""
-        self.start(*inputs).awaitTermination()
+        self.run(*inputs, inboxes=inboxes)
         return self.result()
 
+    def _seconds_in(self, interval: str) -> float:
+        triggers = getattr(self.workspace.spark._jvm, "org.apache.spark.sql.streaming.Trigger")
+        return max(triggers.ProcessingTime(interval).intervalMs() / 1000, 1)
+
 
 class UpsertStream(Stream):
     """A stream that upserts each micro-batch into keyed tables.
@@ -61,6 +88,7 @@ class UpsertStream(Stream):
         """Store one micro-batch, using the label for every write."""
 
     def writer(self, *inputs: DataFrame) -> DataStreamWriter:
+        @scratch_scope()
         def apply(batch: DataFrame, number: int) -> None:
             self.apply(batch, f"{self.name}-{number}")
 
@@ -93,6 +121,38 @@ class AggregateStream(UpsertStream):
         return self.rows.read()
 
 
+class FeedReader:
+    """Reads a feed whose files may be cut apart anywhere between micro-batches.
+
+    Headers are kept for the lines still to come. Lines that come before their header are kept as
+    well, and stand in the quarantine until it arrives.
+    """
+
+    def __init__(self, stream: UpsertStream, intake: Intake):
+        self.intake = intake
+        self._file = ["file_name", DELIVERY]
+        schema = f"{FEED_LINES}, {DELIVERY} string"
+        self._held = stream.table("held_lines", schema, (*self._file, "line_no"))
+
+    def records(self, label: str, batch: DataFrame) -> DataFrame:
+        """The records that can be read now that a micro-batch has arrived."""
+        is_header = F.col("line_no") == 1
+        lines = with_line_numbers(batch).withColumn("is_retry", F.lit(False))
+        if DELIVERY not in lines.columns:
+            lines = lines.withColumn(DELIVERY, F.lit(""))
+        known = lines
+        if self._held.exists():
+            # A new header needs its file's earlier lines, and any other line needs its header.
+            files = lines.groupBy(*self._file).agg(F.bool_or(is_header).alias("is_retry"))
+            earlier = lookup(self._held.unmerged(), files, self._file, "inner")
+            known = lines.unionByName(written(earlier.where(is_header != F.col("is_retry"))))
+        records = self.intake.take(label, known, F.col("is_retry"))
+
+        waiting = lookup(lines, measured(known.where(is_header)), self._file, "left_anti")
+        self._held.upsert(label, waiting.union(lines.where(is_header)).drop("is_retry"))
+        return records
+
+
 class FeedClock:
     """The latest time at which any line of a feed was received: the stream's idea of now."""
 

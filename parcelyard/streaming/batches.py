@@ -9,6 +9,7 @@ from parcelyard.jobs.intake import quarantine_batches
 from parcelyard.jobs.workspace import Workspace
 from parcelyard.operators import batches
 from parcelyard.operators.joins import lookup
+from parcelyard.operators.orders import lines_for_orders
 from parcelyard.sources.scratch import checkpointed
 from parcelyard.streaming.base import UpsertStream
 
@@ -44,15 +45,14 @@ class SentBatches(UpsertStream):
 
     def result(self) -> DataFrame:
         """The orders in confirmed files, with how many of their lines are flagged sent."""
-        lines = self.workspace.order_lines()
-        sent = lines.groupBy("order_id").agg(F.count_if("is_sent").alias("sent_lines"))
-        return (
+        confirmed = (
             self._confirmed()
             .groupBy("order_id")
             .agg(
                 F.count("*").alias("confirmed_files"),
                 F.min("first_listed_at").alias("first_listed_at"),
             )
-            .join(sent, "order_id", "left")
-            .fillna(0, "sent_lines")
         )
+        lines = lines_for_orders(self.workspace.order_lines(), confirmed)
+        sent = lines.groupBy("order_id").agg(F.count_if("is_sent").alias("sent_lines"))
+        return confirmed.join(sent, "order_id", "left").fillna(0, "sent_lines")

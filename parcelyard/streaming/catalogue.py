@@ -1,4 +1,4 @@
-"""Streams over stock lists and SKU change files. Each file must arrive within one micro-batch.
+"""Streams over stock lists and SKU change files.
 
 Every stored value remembers the line it came from, and values are merged by when their lines were
 received. So an old file that turns up late cannot overwrite a newer one.
@@ -13,7 +13,7 @@ from parcelyard.jobs.intake import Intake
 from parcelyard.jobs.workspace import Workspace
 from parcelyard.operators import feeds, sku_changes, stock
 from parcelyard.sources.csv_files import with_line_numbers
-from parcelyard.streaming.base import FeedClock, UpsertStream
+from parcelyard.streaming.base import FeedClock, FeedReader, UpsertStream
 
 
 class StockLevels(UpsertStream):
@@ -24,6 +24,7 @@ class StockLevels(UpsertStream):
 
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
+        self.reader = FeedReader(self, Intake(workspace, feeds.STOCK))
         self.clock = FeedClock(self)
         self.levels = self.table(
             "levels",
@@ -40,8 +41,8 @@ class StockLevels(UpsertStream):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         lines = with_line_numbers(batch)
-        Intake(self.workspace, feeds.STOCK).quarantine(label, lines)
-        rows = stock.read_stock_feed(lines).withColumn("first_seen_at", F.col("received_at"))
+        rows = stock.stock_rows(self.reader.records(label, lines))
+        rows = rows.withColumn("first_seen_at", F.col("received_at"))
         self.levels.upsert(label, rows.groupBy("sku").agg(*self._latest()))
         self.clock.advance(label, lines)
 
@@ -62,10 +63,13 @@ class SkuUpdates(UpsertStream):
     name = "sku_updates"
     inputs = ("sku_changes",)
 
+    def __init__(self, workspace: Workspace):
+        super().__init__(workspace)
+        self.reader = FeedReader(self, Intake(workspace, feeds.SKU_CHANGES))
+
     def apply(self, batch: DataFrame, label: str) -> None:
-        lines = with_line_numbers(batch)
-        Intake(self.workspace, feeds.SKU_CHANGES).quarantine(label, lines)
-        edits = sku_changes.sku_edits(lines, self.workspace.source.product_variants)
+        changes = sku_changes.route_sku_changes(self.reader.records(label, batch))
+        edits = sku_changes.sku_edits(changes, self.workspace.source.product_variants)
         self.workspace.sku_edits.upsert(label, edits)
 
     def result(self) -> DataFrame:

@@ -13,17 +13,17 @@ from parcelyard.functions.numbers import money_total, total
 from parcelyard.functions.times import hour_of
 from parcelyard.jobs.workspace import Workspace
 from parcelyard.operators import orders
-from parcelyard.operators.catalogue import physical_products
+from parcelyard.sources.scratch import written
 from parcelyard.streaming.base import AggregateStream
 
-# Stateful streams run without adaptive execution, so a hot product is split this many ways by hand.
-PRODUCT_SALTS = 16
-
 
 class ExportQueue(AggregateStream):
     """The orders that are ready to export, with their totals.
 
     Totals are kept for every order, since the line that makes it ready may be its last to arrive.
+    Beside them stands a date for each ``candidate`` product that would make it ready if physical.
+    Only the candidates of a micro-batch are looked up, after the aggregation, where adaptive
+    execution can split a hot product.
     """
 
     name = "export_queue"
@@ -38,24 +38,26 @@ class ExportQueue(AggregateStream):
         self.cutover = cutover
 
     def prepare(self, lines: DataFrame) -> DataFrame:
-        physical = physical_products(self.workspace.source.entry_fields).select(
-            "product_id",
-            F.explode(F.sequence(F.lit(0), F.lit(PRODUCT_SALTS - 1))).alias("salt"),
-            F.lit(True).alias("makes_ready"),
-        )
-        # A line that cannot make its order ready gets a negative salt of its own: it matches no
-        # product, and such lines spread evenly.
-        lot = F.hash("line_id")
-        salt = F.when(awaits_warehouse(self.cutover) & awaits_export(), F.pmod(lot, PRODUCT_SALTS))
-        order_date = F.max(F.when(F.col("makes_ready"), F.col("date_added")))
+        candidate = F.when(awaits_warehouse(self.cutover) & awaits_export(), F.col("product_id"))
+        whole_order_and_candidate = F.array_distinct(F.array(F.lit(None), candidate))
         return (
-            lines.withColumn("salt", salt.otherwise(F.least(lot, F.bitwise_not(lot))))
-            .join(physical, ["product_id", "salt"], "left")
+            lines.withColumn("candidate", F.explode(whole_order_and_candidate))
+            .groupBy("order_id", "candidate")
+            .agg(F.max("date_added").alias("order_date"), *orders.totals())
+            .withColumnRenamed("candidate", "product_id")
+        )
+
+    def apply(self, batch: DataFrame, label: str) -> None:
+        changed = written(batch)
+        totals = changed.where(F.col("product_id").isNull())
+        dates = (
+            orders.physical_lines(changed, self.workspace.source.entry_fields)
+            .unionByName(self.rows.read(totals.select("order_id")), allowMissingColumns=True)
             .groupBy("order_id")
-            .agg(order_date.alias("order_date"), *orders.totals())
-            .where(F.col("order_date").isNotNull())
-            .select("order_id", "order_date", "goods_lines", "order_total")
+            .agg(F.max("order_date").alias("order_date"))
         )
+        queued = dates.join(totals.select("order_id", "goods_lines", "order_total"), "order_id")
+        self.rows.upsert(label, queued)
 
 
 class HourlyIntake(AggregateStream):

@@ -1,4 +1,4 @@
-"""Streams over the warehouse's tracking files. Each file must arrive within one micro-batch."""
+"""Streams over the warehouse's tracking files."""
 
 from __future__ import annotations
 
@@ -11,35 +11,49 @@ from parcelyard.jobs.intake import Intake
 from parcelyard.jobs.workspace import Workspace
 from parcelyard.operators import feeds, tracking
 from parcelyard.sources.csv_files import with_line_numbers
-from parcelyard.streaming.base import FeedClock, UpsertStream
+from parcelyard.streaming.base import FeedClock, FeedReader, UpsertStream
 
 DISPATCH_WITHIN = timedelta(hours=72)
 
 
 class DispatchUpdates(UpsertStream):
-    """Flags orders dispatched as tracking files arrive, applying each file once."""
+    """Flags orders dispatched as tracking files arrive.
+
+    A row counts once, however often the file that holds it is delivered.
+    """
 
     name = "dispatch_updates"
     inputs = ("tracking_feed",)
 
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
+        self.reader = FeedReader(self, Intake(workspace, feeds.TRACKING))
+        self.first_received = F.min("received_at").alias("received_at")
         self.mentions = self.table(
             "mentions",
-            "order_id string, tracking_rows bigint, first_received_at timestamp_ntz",
-            ("order_id",),
-            F.sum("tracking_rows").alias("tracking_rows"),
-            F.min("first_received_at").alias("first_received_at"),
+            "order_id string, file_name string, line_no bigint, received_at timestamp_ntz",
+            ("order_id", "file_name", "line_no"),
+            self.first_received,
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        lines = tracking.finished_files(with_line_numbers(batch))
-        Intake(self.workspace, feeds.TRACKING).quarantine(label, lines)
-        named = tracking.tracked_orders(tracking.read_tracking_feed(lines)).drop("dispatched_at")
+        named = (
+            self.reader.records(label, tracking.finished_files(batch))
+            .withColumnRenamed("client_reference", "order_id")
+            .where(F.col("order_id").isNotNull())
+            .groupBy(*self.mentions.key)
+            .agg(self.first_received)
+        )
         self.workspace.mark_orders(label, self.mentions.upsert(label, named), "dispatched")
 
     def result(self) -> DataFrame:
         """Every order, with its dispatched lines and the tracking rows that have named it."""
+        mentions = (
+            self.mentions.read()
+            .groupBy("order_id")
+            .agg(F.count("*").alias("tracking_rows"), self.first_received)
+            .withColumnRenamed("received_at", "first_received_at")
+        )
         return (
             self.workspace.order_lines()
             .groupBy("order_id")
@@ -47,7 +61,7 @@ class DispatchUpdates(UpsertStream):
                 F.count("*").alias("line_count"),
                 F.count_if("is_dispatched").alias("dispatched_lines"),
             )
-            .join(self.mentions.read(), "order_id", "left")
+            .join(mentions, "order_id", "left")
             .fillna(0, "tracking_rows")
         )
 
@@ -66,6 +80,8 @@ class OverdueOrders(UpsertStream):
     def __init__(self, workspace: Workspace, within: timedelta = DISPATCH_WITHIN):
         super().__init__(workspace)
         self.within = within
+        quarantine = f"streams/{self.name}/quarantine"
+        self.reader = FeedReader(self, Intake(workspace, feeds.TRACKING, quarantine))
         self.clock = FeedClock(self)
         self.facts = self.table(
             "facts",
@@ -95,10 +111,12 @@ class OverdueOrders(UpsertStream):
     def apply(self, batch: DataFrame, label: str) -> None:
         of_lines = ("order_id", "placed_at", "is_sent")
         feed_lines = with_line_numbers(batch.where(F.col("order_id").isNull()).drop(*of_lines))
+        records = self.reader.records(label, tracking.finished_files(feed_lines))
+        dispatches = tracking.first_dispatches(tracking.tracking_rows(records))
         news = (
             batch.where(F.col("order_id").isNotNull())
             .select(*of_lines)
-            .unionByName(tracking.dispatch_times(feed_lines), allowMissingColumns=True)
+            .unionByName(dispatches, allowMissingColumns=True)
             .groupBy("order_id")
             .agg(*self._all_known())
         )

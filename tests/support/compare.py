@@ -26,8 +26,13 @@ def _database(folder: str) -> duckdb.DuckDBPyConnection:
 
 def stated(name: str, folder: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows of a SQL statement or shared term over a folder of tables."""
+    return selected(statement(name), folder)
+
+
+def selected(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
+    """The columns and rows of any SQL over a folder of tables."""
     with _database(folder).cursor() as cursor:
-        result = cursor.sql(statement(name))
+        result = cursor.sql(sql)
         return list(result.columns), result.fetchall()
 
 

@@ -1,9 +1,13 @@
 """The command line, end to end."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from parcelyard import cli
 from parcelyard.jobs.workspace import Workspace
+from parcelyard.sources.scratch import shared_folder
 from tests.support import tables as rows
 from tests.support.compare import tuples
 
@@ -42,6 +46,27 @@ def test_an_order_goes_from_export_to_dispatch(shop, tmp_path):
     assert tuples(found, "sku", "warehouse_stock", "shop_stock", "pending") == [("SKU-1", 4, 5, 1)]
 
 
+def test_queries_see_what_jobs_did_and_no_command_leaves_scratch_tables(shop, tmp_path):
+    places = ["--data", shop.folder, "--work", str(tmp_path / "work")]
+    shared = Path(urlparse(shared_folder(shop.spark)).path)
+    scratch = set(shared.glob("parcelyard-*"))
+
+    def query(name, *columns):
+        cli.main(["query", name, *places, "--out", str(tmp_path / name)])
+        return sorted(tuples(shop.spark.read.parquet(str(tmp_path / name)), "order_id", *columns))
+
+    cli.main(["job", "send_orders", *places, "--limit", "1"])
+    published = set((tmp_path / "work").rglob("*"))
+    assert query("next_orders_to_ship") == [("B",)]
+    assert query("order_delivery_status", "status", "flagged_sent") == [("A", "delivered", True)]
+    assert query("order_status_report", "stage_before", "stage", "delivered_batches") == [
+        ("A", "approved", "sent", 1),
+        ("B", "approved", "approved", 0),
+    ]
+    assert set((tmp_path / "work").rglob("*")) == published
+    assert set(shared.glob("parcelyard-*")) == scratch
+
+
 def test_a_query_is_shown_or_saved(shop, tmp_path, capsys):
     command = ["query", "pending_demand", "--data", shop.folder]
     cli.main(command)

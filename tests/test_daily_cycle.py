@@ -6,15 +6,19 @@ from functools import partial
 import pytest
 
 from parcelyard.jobs.daily_cycle import run_daily_cycle, run_log
-from parcelyard.jobs.intake import Intake
+from parcelyard.jobs.intake import FileRegister, Intake
 from parcelyard.jobs.loads import write_snapshot
 from parcelyard.jobs.sku_updates import preview_sku_changes, update_skus
-from parcelyard.jobs.warehouse_updates import check_updates, mark_dispatched_orders
+from parcelyard.jobs.warehouse_updates import (
+    check_updates,
+    correct_shop_stock,
+    mark_dispatched_orders,
+)
 from parcelyard.jobs.workspace import Workspace
 from parcelyard.operators import feeds
 from parcelyard.plans import exchange
-from parcelyard.sources.batch_files import restore_folders
-from parcelyard.sources.order_xml import parse_folder
+from parcelyard.sources.batch_files import list_files, restore_folders
+from parcelyard.sources.order_xml import parse_files
 from parcelyard.sources.schemas import FEED_LINES
 from parcelyard.sources.shop import Shop
 from tests.support import exhaustive
@@ -64,7 +68,7 @@ def test_an_order_just_dispatched_is_no_longer_pending(workspace):
     expected = {"run_date": "2017-06-21", "discrepancy_count": 1, "status": "warning"}
     assert alert(workspace) == expected
     for feed, problem in ((feeds.TRACKING, "wrong_cell_count"), (feeds.STOCK, "broken_quoting")):
-        assert tuples(Intake(workspace, feed).quarantined.read(), "problem") == [(problem,)]
+        assert tuples(Intake(workspace, feed).quarantined(), "problem") == [(problem,)]
 
 
 def test_a_clean_run_writes_no_report_but_replaces_an_earlier_one(workspace):
@@ -92,12 +96,49 @@ def test_a_tracking_file_that_arrives_during_a_stop_is_not_lost(workspace):
     rows.append_rows(workspace.source.folder, "tracking_feed", late)
 
     assert tuples(mark_dispatched_orders(workspace, "first"), "order_id") == [("left",)]
-    assert tuples(Intake(workspace, feeds.TRACKING).processed.read()) == [("t.csv", 4)]
+    processed = FileRegister(workspace, feeds.TRACKING.name).processed.read()
+    assert tuples(processed, "file_name", "line_count") == [("t.csv", 4)]
     assert mark_dispatched_orders(workspace, day=date(2017, 6, 2)).isEmpty()
     assert tuples(mark_dispatched_orders(workspace, day=date(2017, 6, 1)), "order_id") == [("new",)]
     assert mark_dispatched_orders(workspace).isEmpty()
 
 
+def test_stock_is_corrected_where_no_person_has_to_decide(make_shop, tmp_path):
+    levels = ["SKU-1,1", "SKU-2,4", "RED,3", "TWIN,9", "SKU-4,n/a", "SKU-5,-999999999", "SKU-6,6"]
+    shop = make_shop(
+        entry_fields=[
+            *rows.product("2"),
+            *(row for each in "13456" for row in rows.product(each, stock_level="6")),
+        ],
+        product_variants=[rows.variant("3", sku, sku=sku) for sku in ("RED", "TWIN", "TWIN")],
+        order_lines=[rows.line("A", quantity=3), rows.line("A", "5"), rows.line("left", "6")],
+        tracking_feed=rows.csv_file("t.csv", "Client Reference", "left"),
+        stock_feed=rows.csv_file("w.csv", STOCK_HEADER, *levels),
+    )
+    workspace = Workspace(shop, tmp_path / "work")
+    assert not run_until_step(partial(correct_shop_stock, workspace, "first"), 6)
+    plan = correct_shop_stock(workspace, "first")
+    assert sorted(tuples(plan, "sku", "old_stock", "new_stock", "outcome")) == [
+        ("RED", 6, 3, "corrected"),
+        ("SKU-1", 6, -2, "corrected"),
+        ("SKU-2", None, 4, "corrected"),
+        ("SKU-4", 6, 6, "no_level"),
+        ("SKU-5", 6, 6, "no_level"),
+        ("TWIN", 6, 6, "shared_sku"),
+    ]
+    now = workspace.shop()
+    changed = [("1", 764, "-2", None), ("2", 764, "4", None)]
+    assert_same_rows(now.entry_fields.exceptAll(shop.entry_fields), changed)
+    variants = tuples(now.product_variants, "sku", "stock_level")
+    assert sorted(variants) == [("RED", "3"), ("TWIN", None), ("TWIN", None)]
+    assert correct_shop_stock(workspace).where("outcome = 'corrected'").isEmpty()
+
+    after_a_sale = shop.entry_fields.replace("6", "5", "field_value")
+    later = workspace.reading(entry_fields=after_a_sale).shop()
+    level = later.entry_fields.where("entry_id = '1' AND field_id = 764")
+    assert tuples(level, "field_value") == [("5",)]
+
+
 def test_sku_changes_touch_only_skus_and_can_be_applied_twice(workspace):
     change = rows.csv_file("v.csv", "sku,product_attribute_id", "CRIMSON, red")
     rows.append_rows(workspace.source.folder, "sku_changes", change)
@@ -125,7 +166,7 @@ def test_a_snapshot_holds_the_updated_tables_as_plain_parquet(workspace):
     update_skus(workspace)
     mark_dispatched_orders(workspace)
     snapshot, current = Shop(workspace.spark, write_snapshot(workspace)), workspace.shop()
-    for table in ("order_lines", "entry_fields", "product_variants"):
+    for table in Shop.table_names():
         assert_same_rows(snapshot.checked(table), getattr(current, table))
 
 
@@ -145,7 +186,8 @@ def test_each_job_sees_what_the_one_before_left(workspace, stops):
         "stock_mismatches": 1,
     }
     assert len(run_log(workspace).output.versions()) == 4
-    held = parse_folder(workspace.spark, workspace.folders.warehouse, product_fields=["reference"])
+    folder = workspace.folder(workspace.folders.warehouse)
+    held = parse_files(list_files(workspace.spark, folder), folder, product_fields=["reference"])
     references = tuples(held, "order_id", "products.reference")
     assert sorted(references) == [("in outbox", []), ("new", ["New-1"])]
     flags = tuples(workspace.order_lines(), "order_id", "is_exported", "is_sent", "is_dispatched")

@@ -8,11 +8,18 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from parcelyard.jobs.order_export import send_orders, write_previews
+from parcelyard.jobs.order_export import (
+    delivery_receipt,
+    resend_lost_orders,
+    send_orders,
+    write_previews,
+)
 from parcelyard.jobs.outbox import deliver_outbox
 from parcelyard.jobs.workspace import Workspace
 from parcelyard.operators import batches
 from parcelyard.sources import batch_files
+from parcelyard.sources.file_tasks import Folder
+from parcelyard.sources.tables import has_small_inputs
 from tests.support import exhaustive
 from tests.support import tables as rows
 from tests.support.compare import assert_same_rows, tuples
@@ -31,7 +38,7 @@ LINES = [
     rows.line("exported before", is_exported=True),
 ]
 READY = ["007", "A&B"]
-STEPS_OF_A_RUN = 9
+STEPS_OF_A_RUN = 8
 
 
 @pytest.fixture
@@ -62,7 +69,7 @@ def assert_sent(workspace, orders):
 def test_ready_orders_are_sent_once(workspace):
     assert run_until_step(lambda: send_orders(workspace), STEPS_OF_A_RUN + 1)
     assert_sent(workspace, READY)
-    assert send_orders(workspace).isEmpty()
+    assert send_orders(workspace).orders.isEmpty()
     assert_sent(workspace, READY)
 
 
@@ -87,14 +94,14 @@ def test_tasks_that_fail_midway_and_are_retried_send_nothing_twice(workspace):
 
 def test_a_resumed_run_keeps_to_its_limit(workspace):
     assert not run_until_step(lambda: send_orders(workspace, "monday", limit=1), 4)
-    assert tuples(send_orders(workspace, "monday", limit=1)) == [("A&B",)]
+    assert tuples(send_orders(workspace, "monday", limit=1).orders, "order_id") == [("A&B",)]
     assert_sent(workspace, ["A&B"])
 
 
 def test_repeating_a_finished_run_sends_nothing_that_the_warehouse_has_taken(workspace, tmp_path):
     send_orders(workspace, "monday")
     Path(workspace.folders.warehouse).rename(tmp_path / "taken in")
-    assert send_orders(workspace, "monday").count() == len(READY)
+    assert send_orders(workspace, "monday").orders.count() == len(READY)
     assert names_in(workspace.folders.warehouse) == []
 
 
@@ -114,12 +121,77 @@ def test_the_cut_over_can_be_moved(workspace):
 
 
 def test_a_large_batch_is_spread_over_files(workspace, monkeypatch):
-    monkeypatch.setattr("parcelyard.jobs.order_export.ORDERS_PER_FILE", 1)
+    monkeypatch.setattr("parcelyard.jobs.order_export.ORDERS_PER_FILE", 10)
+    more = [f"more{number:02d}" for number in range(38)]
+    rows.append_rows(workspace.source.folder, "order_lines", list(map(rows.line, more)))
     send_orders(workspace)
-    assert len(names_in(workspace.folders.warehouse)) == len(READY)
+    assert len(names_in(workspace.folders.warehouse)) == 4
+    assert orders_in(workspace.folders.warehouse) == [*READY, *more]
+    assert names_in(workspace.folders.sent) == names_in(workspace.folders.warehouse)
+    assert workspace.order_lines().where("is_exported AND is_sent").count() == 4 + len(more)
+
+
+def test_an_export_reads_the_order_history_twice_and_lists_only_the_outbox(workspace, monkeypatch):
+    reads = workspace.spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+    listing = Folder.visible_files
+
+    def only_of_the_outbox(folder):
+        if not folder.path.endswith("outbox"):
+            raise OSError(f"{folder.path} was listed")
+        return listing(folder)
+
+    monkeypatch.setattr(Folder, "visible_files", only_of_the_outbox)
+    send_orders(workspace.reading(order_lines=workspace.source.order_lines.where(counted())))
+    assert reads.value == 2 * len(LINES)
     assert_sent(workspace, READY)
 
 
+def test_orders_whose_ids_are_written_alike_are_reported_and_kept_apart(make_shop, tmp_path):
+    lines = list(map(rows.line, ["A1", "A\x011", "A\x011", "", "B\x02", "C"]))
+    shop = make_shop(order_lines=lines, entry_fields=rows.product("1"))
+    export = send_orders(Workspace(shop, tmp_path / "work"))
+    problems = {"A1": "alike", "A\x011": "alike", "": "empty", "B\x02": "changed", "C": None}
+    assert dict(tuples(export.orders, "order_id", "id_problem")) == problems
+    receipt = delivery_receipt(export).select("order_id", "product_count", "lines_flagged")
+    expected = [("A1", 1, 1), ("A\x011", 2, 2), ("", 1, 1), ("B\x02", 1, 1), ("C", 1, 1)]
+    assert_same_rows(receipt, expected)
+
+
+def test_lost_orders_are_sent_again_once_even_after_a_stop(make_shop, tmp_path):
+    def holding(order):
+        return rows.web_orders(rows.web_order(order))
+
+    exported = ["unlisted", "cut off", "listed", "waiting", "tracked", "partly gone"]
+    shop = make_shop(
+        entry_fields=rows.product("1"),
+        order_lines=[
+            *(rows.line(order, is_exported=True) for order in exported),
+            rows.line("partly gone", "shipping", is_dispatched=True),
+            rows.line("older", is_exported=True, date_added=rows.MIDSUMMER - timedelta(seconds=1)),
+            rows.line("never exported"),
+        ],
+        order_batches=[
+            rows.batch("a.xml", "sent", holding("unlisted")),
+            rows.batch("b.xml", "outbox", holding("cut off")[:-9]),
+            rows.batch("c.xml", "sent", holding("listed")),
+            rows.batch("c.xml", "remote"),
+            rows.batch("d.xml", "outbox", holding("waiting")),
+        ],
+        tracking_feed=rows.csv_file("t.csv", "Client Reference", "tracked"),
+    )
+    workspace = Workspace(shop, tmp_path / "work")
+    batch_files.restore_folders(shop.order_batches, workspace.folders)
+
+    assert not run_until_step(lambda: resend_lost_orders(workspace, "first"), 3)
+    assert resend_lost_orders(workspace).orders.isEmpty()
+    reasons = tuples(resend_lost_orders(workspace, "first").orders, "order_id", "reason")
+    assert sorted(reasons) == [("cut off", "no_batch"), ("unlisted", "never_listed")]
+    assert orders_in(workspace.folders.sent) == ["cut off", "unlisted"]
+    assert names_in(workspace.folders.warehouse) == ["c.xml", "resent-first-part0.xml"]
+    assert names_in(workspace.folders.outbox) == ["b.xml", "d.xml"]
+
+
 def test_previews_leave_flags_and_outbox_alone(workspace):
     files = Path(write_previews(workspace)).glob("*.xml")
     assert sum(len(ElementTree.parse(file).getroot()) for file in files) == len(READY)
@@ -155,6 +227,7 @@ def test_the_outbox_is_emptied_without_delivering_or_losing_anything_twice(works
     assert Path(folders.sent, "held.xml.1").read_text() == "an older file"
 
     on_disk = batch_files.read_batch_folders(workspace.spark, folders)
+    assert not has_small_inputs(on_disk)
     status = batches.delivery_status(on_disk, workspace.order_lines())
     assert sorted(tuples(status, "order_id", "status", "flagged_sent")) == [
         ("007", "delivered", True),

@@ -1,18 +1,28 @@
 """Plans have the shape that a large cluster needs: pruned scans, and no hot key in one task."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
-from parcelyard.operators import joins, line_details, ordering, orders
+from parcelyard.jobs import outbox
+from parcelyard.operators import flags, joins, line_details, ordering, orders
 from parcelyard.plans import orders as order_queries
 from parcelyard.plans import shipping as shipping_queries
+from parcelyard.plans.directory import all_queries
 from parcelyard.sources.shop import Shop
-from tests.support.compare import executed_plan, plan_of
+from tests.support.compare import assert_same_rows, executed_plan, plan_of, stated
 
 ROWS = 90_000
 
+# The queries behind the shop's daily work.
+DAILY_WORK = """
+    next_orders_to_ship send_orders check_updates export_product_feed quote_shipments update_skus
+    order_totals enriched_order_lines pending_demand mark_dispatched_orders read_order_batches
+    stock_manifest assemble_catalogue generate_skus shipment_rate_options stream_dispatch_updates
+""".split()
+
 
 @pytest.fixture
 def as_on_a_cluster(configure):
@@ -28,6 +38,11 @@ def as_on_a_cluster(configure):
     )
 
 
+@pytest.fixture
+def without_broadcasts(configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
 @pytest.fixture
 def skewed_lines(spark):
     """Lines of which a third share one order, and a third one product."""
@@ -64,6 +79,68 @@ def test_a_running_total_spreads_a_hot_group_over_many_tasks(skewed_lines):
     assert max(rows for _, rows, _ in tasks) < ROWS / 6
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_the_daily_work_gives_the_same_rows_when_nothing_is_small(spark, sample_dir):
+    def check(name):
+        assert_same_rows(all_queries()[name](spark, sample_dir), stated(name, sample_dir)[1])
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        list(pool.map(check, DAILY_WORK))
+
+
+def test_order_documents_are_the_same_when_nothing_is_small(spark, sample_dir, request):
+    with_broadcasts = order_queries.order_documents(spark, sample_dir).collect()
+    request.getfixturevalue("without_broadcasts")
+    assert_same_rows(order_queries.order_documents(spark, sample_dir), with_broadcasts)
+
+
+def steps_above(rows, column):
+    """For each scan of a table with some column, the steps from it up to the first aggregate."""
+    found = []
+
+    def descend(node, steps):
+        name = node.joinType().toString() if node.nodeName() == "Join" else node.nodeName()
+        steps = [] if name == "Aggregate" else [*steps, name]
+        children = node.children()
+        if children.isEmpty() and column in list(node.schema().fieldNames()):
+            found.append(steps)
+        for at in range(children.size()):
+            descend(children.apply(at), steps)
+
+    descend(rows._jdf.queryExecution().optimizedPlan(), [])
+    return found
+
+
+@pytest.mark.parametrize(
+    "name", ["daily_tracking_feed", "order_delivery_status", "stream_sent_batches"]
+)
+def test_only_the_lines_of_the_named_orders_are_aggregated(spark, messy_dir, name):
+    (steps,) = steps_above(all_queries()[name](spark, messy_dir), "fulfilment_status")
+    assert "LeftSemi" in steps
+
+
+def test_a_delivery_is_summed_up_from_the_lines_of_its_own_orders(spark, messy_dir):
+    plan = spark.createDataFrame([("a.xml", "uploaded", "A")], ["file_name", "action", "order_id"])
+    summary = outbox.summarise(plan, plan.select("order_id"), Shop(spark, messy_dir).order_lines)
+    (steps,) = steps_above(summary, "fulfilment_status")
+    assert "LeftSemi" in steps
+
+
+def test_lines_without_an_option_stay_out_of_the_join_to_variants(spark, messy_dir):
+    shop = Shop(spark, messy_dir)
+    joined = line_details.attach_variants(shop.order_lines, shop.product_variants, "sku")
+    with_option, without = steps_above(joined, "fulfilment_status")
+    assert "LeftOuter" in with_option and "LeftOuter" not in without
+
+
+def test_a_test_for_a_false_flag_reaches_the_scan_beneath_published_flags(spark, messy_dir):
+    lines = Shop(spark, messy_dir).order_lines
+    changes = spark.createDataFrame([], flags.flag_changes(lines, lines, "sent").schema)
+    current = flags.apply_flag_changes(lines, changes)
+    undispatched = orders.filter_by_flags(current, dispatched=False)
+    assert re.search(r"PushedFilters: .*is_dispatched,true", plan_of(undispatched))
+
+
 def test_only_a_table_of_checked_size_is_broadcast(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
     for size, expected in ((100, True), (1000, False)):

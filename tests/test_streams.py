@@ -1,9 +1,8 @@
 """Streams end with the same result however their input is ordered, cut up or interrupted."""
 
 import os
-from collections import defaultdict
 from datetime import timedelta
-from functools import partial
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -36,14 +35,20 @@ STATEMENTS = {
 }
 DELIVERIES = 3
 
+TRACKING_FILE = ("Client Reference,Dispatch Date", "{},2017-06-29 08:00:00")
+SPLIT_FILES = {
+    DispatchUpdates: TRACKING_FILE,
+    OverdueOrders: TRACKING_FILE,
+    StockLevels: ("Product Code,Available Stock", "{},5"),
+    SkuUpdates: ("product_id,product_attribute_id,sku", "{0},,NEW-{0}"),
+}
+
 
 def deal(table_rows, dice):
-    """Split rows into deliveries at random, keeping the lines of each CSV file together."""
-    of_file = defaultdict(partial(dice.randrange, DELIVERIES))
+    """Split rows into deliveries at random, even the lines of one CSV file."""
     deliveries = [[] for _ in range(DELIVERIES)]
     for row in table_rows:
-        turn = of_file[row["file_name"]] if "line_no" in row else dice.randrange(DELIVERIES)
-        deliveries[turn].append(row)
+        deliveries[dice.randrange(DELIVERIES)].append(row)
     return deliveries
 
 
@@ -66,6 +71,28 @@ def test_shuffled_deliveries_with_restarts_and_a_replayed_batch(make_shop, tmp_p
     assert_as_stated(result, STATEMENTS[kind], shop.folder)
 
 
+@pytest.mark.parametrize("kind", SPLIT_FILES)
+def test_a_file_cut_over_micro_batches_loses_no_line(make_shop, tmp_path, kind):
+    heading, record = SPLIT_FILES[kind]
+    shop = make_shop(order_lines=[rows.line(order, is_sent=True) for order in "ABC"])
+    received_at = rows.MIDSUMMER + timedelta(days=9)
+    header, a, b, c, torn = rows.csv_file(
+        "f.csv", heading, *map(record.format, "ABC"), '"torn', received_at=received_at
+    )
+    for part in ([a, torn], [header, b], [c]):
+        rows.append_rows(shop.folder, kind.inputs[-1], part)
+    parts = Path(shop.path_of(kind.inputs[-1])).iterdir()
+    for second, path in enumerate(sorted(parts, key=lambda path: int(path.stem)), 10**9):
+        os.utime(path, (second, second))
+
+    stream = kind(Workspace(shop, tmp_path / "work"))
+    result = stream.catch_up(*(shop.stream(name, files_per_batch=1) for name in kind.inputs))
+    assert result.count() == 3
+    assert_as_stated(result, STATEMENTS[kind], shop.folder)
+    set_aside = stream.reader.intake.quarantined()
+    assert tuples(set_aside, "line_no", "problem") == [(5, "broken_quoting")]
+
+
 def test_csv_files_are_applied_once_however_old_they_are(make_shop, tmp_path):
     shop = make_shop(order_lines=[rows.line(order) for order in "ABC"])
     incoming = tmp_path / "incoming"
@@ -83,7 +110,7 @@ def test_csv_files_are_applied_once_however_old_they_are(make_shop, tmp_path):
     (incoming / "long lost.csv").write_text("Client Reference,No\nB,3\n")
     os.utime(incoming / "long lost.csv", (1_000_000, 1_000_000))
     assert restart() == restart() == [("A", 1, 2), ("B", 1, 1), ("C", 0, 0)]
-    set_aside = Intake(workspace, feeds.TRACKING).quarantined.read()
+    set_aside = Intake(workspace, feeds.TRACKING).quarantined()
     assert tuples(set_aside, "file_name", "line_no", "line_text") == [("today.csv", 4, "torn")]
 
 
