@@ -143,7 +143,7 @@ def _unsettled_texts(documents: DataFrame, texts: DataFrame, similarity: Similar
     placed = texts.select("*", row_key, F.inline("placements")).withColumn(
         "owner", F.col("text_hash").bitwiseXOR(F.col("band"))
     )
-    unsettled = (
+    unsettled = written(
         _with_private_keys(placed, map_texts(hashed, subsets, "key long, owner long"))
         .where(F.col("private") <= F.col("tolerance"))
         .groupBy("row_key", "digest", "doc_id", "size", "copies")
