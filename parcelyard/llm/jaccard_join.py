@@ -77,11 +77,13 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each class, that with the smallest id, with all its columns.
 
-    Each text without words is a class of its own. A row with a null id represents none, and goes.
+    Each text without words is a class of its own. Rows with a null id cannot be told from one
+    another by it, so one stays for each text.
     """
     classes = near_duplicate_classes(documents, similarity)
-    firsts = classes.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return documents.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    is_first = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("is_first")
+    later = classes.groupBy("doc_id").agg(is_first).where(~F.col("is_first"))
+    return documents.join(later, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def _profiles(documents: DataFrame, similarity: Similarity) -> DataFrame:

@@ -108,7 +108,7 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     documents = with_clashing_columns(rows_table(spark, rows))
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
-    assert_same_rows(kept, documents.where("doc_id IN (3, 8, 9)").distinct())
+    assert_same_rows(kept, documents.where("doc_id IN (3, 8, 9) OR doc_id IS NULL").distinct())
 
 
 def test_no_documents_give_no_classes(spark):
