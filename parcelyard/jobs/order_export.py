@@ -69,7 +69,7 @@ def send_orders(
         return found if limit is None else orders.newest_orders(found, limit)
 
     _finish_latest(workspace)
-    if not outbox.waiting_files(workspace).isEmpty():
+    if outbox.has_waiting_files(workspace):
         outbox.deliver_outbox(workspace)
     return _export(workspace, f"orders-{run_id or new_run_id()}", ready)
 

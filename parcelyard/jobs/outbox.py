@@ -12,6 +12,7 @@ from parcelyard.operators.batches import with_stored_ids
 from parcelyard.operators.joins import lookup, mark_matches
 from parcelyard.operators.orders import lines_for_orders
 from parcelyard.sources import batch_files
+from parcelyard.sources.filesystem import resolve
 from parcelyard.sources.order_xml import parse_files
 from parcelyard.sources.scratch import scratch_scope, written
 
@@ -21,6 +22,12 @@ def waiting_files(workspace: Workspace) -> DataFrame:
     return batch_files.list_files(workspace.spark, workspace.folder(workspace.folders.outbox))
 
 
+def has_waiting_files(workspace: Workspace) -> bool:
+    """Whether there is an outbox yet, with any file in it."""
+    filesystem, location = resolve(workspace.spark, workspace.folders.outbox)
+    return filesystem.exists(location) and not waiting_files(workspace).isEmpty()
+
+
 @scratch_scope()
 def deliver_outbox(workspace: Workspace, run_id: str | None = None) -> DataFrame:
     """Empty the outbox: deliver what the warehouse lacks, flag the orders sent, then archive.
@@ -48,12 +55,12 @@ def deliver_files(
     )
     action = (
         F.when(~F.col("is_readable"), "quarantined")
-        .when(batch_files.is_in(warehouse, "file_name"), "already_delivered")
+        .when(F.col("is_held"), "already_delivered")
         .otherwise("uploaded")
     )
-    found = with_stored_ids(parse_files(files, outbox).withColumn("action", action), manifests)
+    found = with_stored_ids(parse_files(files, outbox, is_held=warehouse.has), manifests)
     plan = workspace.output("deliveries/plans").save(
-        run_id, found.select("file_name", "action", "order_position", "order_id")
+        run_id, found.select("file_name", action.alias("action"), "order_position", "order_id")
     )
 
     files, action = plan.where(F.zeroifnull("order_position") <= 1), F.col("action")

@@ -72,17 +72,6 @@ def spread(files: DataFrame) -> DataFrame:
     return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_name")
 
 
-def is_in(folder: Folder, file_name: Column | str) -> Column:
-    """Whether a folder holds a file of this name. Tasks ask for each name, and list nothing."""
-
-    def look(names: pa.Array) -> pa.Array:
-        encoded = names.dictionary_encode()
-        found = [folder.has(name) for name in encoded.dictionary.to_pylist()]
-        return pa.array(found, pa.bool_()).take(encoded.indices)
-
-    return F.arrow_udf(look, "boolean").asNondeterministic()(file_name)
-
-
 def read_batch_folders(spark: SparkSession, folders: BatchFolders) -> DataFrame:
     """The folders as an ``order_batches`` table, for the reports on delivery."""
     outbox, sent, warehouse = (

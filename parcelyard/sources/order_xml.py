@@ -95,11 +95,18 @@ def parse_batches(
 
 
 def parse_files(
-    files: DataFrame, folder: Folder, fields: Sequence[str] = (), product_fields: Sequence[str] = ()
+    files: DataFrame,
+    folder: Folder,
+    fields: Sequence[str] = (),
+    product_fields: Sequence[str] = (),
+    **tests: Callable[[str], bool],
 ) -> DataFrame:
-    """Like ``parse_batches`` for the named files of a folder; any that are gone give no rows."""
+    """Like ``parse_batches`` for the named files of a folder; any that are gone give no rows.
+
+    Each of the ``tests`` is asked about a file's name by the task that reads it, and adds a column.
+    """
     named = spread(files.select("file_name")).distinct().withColumn("source", F.col("file_name"))
-    return _parse(named, folder.open, fields, product_fields)
+    return _parse(named, folder.open, fields, product_fields, **tests)
 
 
 def _parse(
@@ -107,10 +114,15 @@ def _parse(
     open_source: Callable[[str | None], IO],
     fields: Sequence[str],
     product_fields: Sequence[str],
+    **tests: Callable[[str], bool],
 ) -> DataFrame:
     paths = {name: ORDER_PATHS[name] for name in ("order_id", *fields)}
-    added = [("is_readable", pa.bool_()), ("order_position", pa.int32())]
-    added += [*[(name, pa.string()) for name in paths], ("product_count", pa.int64())]
+    added = [
+        *[(name, pa.bool_()) for name in (*tests, "is_readable")],
+        ("order_position", pa.int32()),
+        *[(name, pa.string()) for name in paths],
+        ("product_count", pa.int64()),
+    ]
     if product_fields:
         product = pa.struct([(name, pa.string()) for name in product_fields])
         added.append(("products", pa.list_(product)))
@@ -149,6 +161,7 @@ def _parse(
                 except FileNotFoundError:
                     continue
                 file["is_readable"] = orders is not None
+                file |= {name: test(file["file_name"]) for name, test in tests.items()}
                 rows += [file | order for order in orders or [{}]]
                 if len(rows) >= ORDERS_IN_MEMORY:
                     yield pa.RecordBatch.from_pylist(rows, layout)

@@ -33,7 +33,7 @@ def test_many_different_bulk_orders_are_counted_in_full(spark):
 
 
 def test_no_task_holds_all_pairs_of_an_order(spark):
-    own = spark.range(400).select(F.lit("big").alias("order_id"), F.col("id").alias("class"))
+    own = spark.createDataFrame([("big", number) for number in range(400)], ["order_id", "class"])
     pairs = pair_in_blocks(own, own.toDF("order_id", "partner_class"), side=40)
     per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 400**2 and max(per_task) < 400**2 / 4

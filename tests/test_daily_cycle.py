@@ -170,7 +170,7 @@ def test_a_snapshot_holds_the_updated_tables_as_plain_parquet(workspace):
         assert_same_rows(snapshot.checked(table), getattr(current, table))
 
 
-@pytest.mark.parametrize("stops", [(4, 4, 11, 12), *exhaustive((), (2, 8, 9, 3))])
+@pytest.mark.parametrize("stops", [(4, 4, 9, 11), *exhaustive((), (2, 8, 9, 3))])
 def test_each_job_sees_what_the_one_before_left(workspace, stops):
     restore_folders(workspace.source.order_batches, workspace.folders)
     cycle = partial(run_daily_cycle, workspace, "today")
