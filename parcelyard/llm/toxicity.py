@@ -26,7 +26,7 @@ from parcelyard.llm.voters import Panel
 from parcelyard.sources.scratch import scratch_scope, written
 
 THRESHOLD = 0.3
-# The driver gets one count for each combination of votes, so there are at most 2 to this power.
+# One count is collected for each combination of votes, so there are at most 2 to this power.
 MAX_VOTERS = 20
 
 # A mined term needs the support of this many toxic texts, and of more for each clean text that has
@@ -36,7 +36,7 @@ _MIN_SUPPORT, _COST_OF_CLEAN, _FADING = 2.5, 2, 0.7
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The bounds on what is fitted on the driver. Votes and term counts cover all documents."""
+    """The bounds on what is collected for fitting. Votes and term counts cover all documents."""
 
     labelled_rows: int = 20_000
     classifier_rows: int = 40_000
