@@ -86,6 +86,7 @@ def with_id_problems(orders: DataFrame) -> DataFrame:
 
 def manifests_for(workspace: Workspace, files: DataFrame) -> DataFrame:
     """The manifests of those exports of a workspace that any of the named files belong to."""
+    # One row for each export that has a file among them, however many files that is.
     batch_ids = files.select(F.regexp_extract("file_name", PART_NAME, 1)).distinct().collect()
     found = [workspace.manifests.find(batch_id) for (batch_id,) in batch_ids if batch_id]
     return scan_folders(workspace.spark, [each.path for each in found if each], MANIFEST)

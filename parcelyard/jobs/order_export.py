@@ -39,7 +39,7 @@ def build_documents(
     ids = measured(chosen.select("order_id"))
     if lines is None:
         lines = written(lookup(shop.order_lines, ids, "order_id", "left_semi"))
-    contacts = lookup(shop.order_contacts, ids, "order_id", "left_semi")
+    contacts = shop.order_contacts.join(ids, "order_id", "left_semi")
     return documents.order_documents(
         lines,
         documents.order_headers(contacts, shop.shipping_countries),

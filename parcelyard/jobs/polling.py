@@ -26,8 +26,9 @@ from parcelyard.sources.scratch import scratch_scope
 from parcelyard.sources.tables import scan_folders, scan_table, stream_table
 from parcelyard.sources.versions import KeyedTable, Version
 
-STOCK_FILES = "ProductStock*.csv"
-SKU_FILES = "sku_dump*.csv"
+# What the names of an inbox's stock lists and SKU change files start with.
+STOCK_FILES = "ProductStock"
+SKU_FILES = "sku_dump"
 
 CHANGE_LOG = """
     delivered_at timestamp_ntz, target string, target_id string, action string,
@@ -58,19 +59,24 @@ def poll_feeds(workspace: Workspace, inbox: str, delivered_at: datetime | None =
     All files of a feed are one delivery, dated by the newest unless ``delivered_at`` is given. A
     delivery that a stopped poll had landed is finished first, whatever the inbox holds by then.
     """
-    for feed, pattern, apply in (
+    lines = read_csv_lines(workspace.spark, inbox, pattern=f"{{{STOCK_FILES},{SKU_FILES}}}*.csv")
+    content = multiset_fingerprint("file_name", "line_no", "line_text").cast("string")
+    found = dict(
+        lines.groupBy(F.regexp_extract("file_name", f"{STOCK_FILES}|{SKU_FILES}", 0))
+        .agg(F.struct(F.md5(content).alias("fingerprint"), F.max("received_at").alias("modified")))
+        .collect()
+    )
+    for feed, name, apply in (
         (feeds.STOCK, STOCK_FILES, _replace_stock),
         (feeds.SKU_CHANGES, SKU_FILES, _change_skus),
     ):
         deliveries = workspace.output(f"polls/deliveries/{feed.name}")
         if last := deliveries.latest():
             _apply_once(workspace, feed, last, apply)
-        lines = read_csv_lines(workspace.spark, inbox, pattern=pattern)
-        content = multiset_fingerprint("file_name", "line_no", "line_text").cast("string")
-        fingerprint, modified_at = lines.select(F.md5(content), F.max("received_at")).first()
-        if modified_at and not (last and last.label.endswith(fingerprint)):
-            dated = lines.withColumn("received_at", time_literal(delivered_at or modified_at))
-            landed = deliveries.publish(f"{new_run_id()}-{fingerprint}", dated.write.parquet)
+        if (now := found.get(name)) and not (last and last.label.endswith(now.fingerprint)):
+            own = lines.where(F.col("file_name").startswith(name))
+            dated = own.withColumn("received_at", time_literal(delivered_at or now.modified))
+            landed = deliveries.publish(f"{new_run_id()}-{now.fingerprint}", dated.write.parquet)
             _apply_once(workspace, feed, landed, apply)
 
 

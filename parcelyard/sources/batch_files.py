@@ -2,7 +2,7 @@
 
 Spark names its output files itself and does not see empty ones, while a batch must keep its name
 and an empty one must be noticed. So tasks list, read, copy and move these files, and their names
-never gather on the driver.
+are never collected.
 """
 
 from __future__ import annotations

@@ -3,6 +3,7 @@
 import os
 from datetime import timedelta
 from functools import partial
+from types import SimpleNamespace
 
 import pytest
 
@@ -124,3 +125,16 @@ def test_an_overwritten_file_reaches_its_stream(
     assert sorted(tuples(result, *columns)) == expected
     source.land()
     assert len(workspace.output(f"landed/{feed.name}").versions()) == len(deliveries)
+
+
+def test_a_running_stream_lands_its_inbox_at_every_interval(workspace):
+    running = []
+
+    def land():
+        running.append(len(workspace.spark.streams.active))
+        if len(running) == 3:
+            workspace.spark.streams.active[0].stop()
+
+    lines = workspace.source.stream("sku_changes")
+    SkuUpdates(workspace).run(lines, inboxes=[SimpleNamespace(land=land)], every="1 second")
+    assert running == [0, 1, 1]
