@@ -83,7 +83,11 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     classes = near_duplicate_classes(documents, similarity)
     is_first = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("is_first")
     later = classes.groupBy("doc_id").agg(is_first).where(~F.col("is_first"))
-    return documents.join(later, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    return (
+        documents.alias("own")
+        .join(later.alias("later"), F.col("own.doc_id") == F.col("later.doc_id"), "left_anti")
+        .dropDuplicates(["doc_id", "text"])
+    )
 
 
 def _profiles(documents: DataFrame, similarity: Similarity) -> DataFrame:

@@ -81,8 +81,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of every document lies in the packed training sequences."""
-    return lay_out_sequences(read_table(spark, data_dir, "documents"))
+    """Where each piece of every document lies in the packed sequences, and its ids' checksum."""
+    pieces = tokenised_pieces(read_table(spark, data_dir, "documents"))
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,14 +113,13 @@ def toxicity_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(~in_fold(*TOXICITY_FOLD))
 
 
-def lay_out_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents, with a checksum of each piece in place of its ids.
+def tokenised_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Documents as pieces of ids from the production tokenizer.
 
     The folder of tokenizers defaults to the environment variable ``TOKENIZER_DIR``.
     """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = packing.cut_documents(documents, tokenizer_file, END_OF_DOCUMENT)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.cut_documents(documents, tokenizer_file, END_OF_DOCUMENT)
 
 
 def in_fold(fold: int, of: int) -> Column:
