@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept, and the folder of the corpus tables.
-All but the last return documents again; the last returns where their tokens lie.
+All but the last return documents again; the last returns their token ids in pieces, each with its
+place in a sequence, which ``packing.assemble_sequences`` can put together.
 """
 
 from __future__ import annotations
@@ -9,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelyard.llm import decontamination, jaccard_join, passage_dedup, queries, toxicity
+from parcelyard.llm import decontamination, jaccard_join, packing, passage_dedup, queries, toxicity
 from parcelyard.llm.tables import read_table
 from parcelyard.sources.scratch import keeps_only_result
 
+# These pieces carry their ids, up to 4 kB each, so a task packs fewer at a time than usual.
+POOL_PIECES = 8_000
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train the toxicity classifier on these documents, and drop those it rejects."""
@@ -38,7 +42,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents, and give each piece its place in a training sequence."""
-    return queries.lay_out_sequences(docs)
+    return packing.pack_pieces(queries.tokenised_pieces(docs), pool_pieces=POOL_PIECES)
 
 
 STAGES = [
