@@ -5,7 +5,6 @@ from decimal import Decimal
 
 import pytest
 
-from parcelyard.jobs.warehouse_updates import build_manifest
 from parcelyard.operators import catalogue, customers, flags, line_details, orders, skus
 from parcelyard.plans import stock as stock_queries
 from tests.support import tables as rows
@@ -96,7 +95,7 @@ def test_a_listed_parent_sku_brings_its_variants_into_the_stock_check(make_shop)
         order_lines=[rows.line("A", option_id="b", quantity=3)],
         stock_feed=rows.csv_file("s.csv", STOCK_HEADER, "SKU-1,8", "SOLD-OUT,1", "SOLD-OUT,3"),
     )
-    assert sorted(tuples(build_manifest(shop))) == [
+    assert sorted(tuples(stock_queries.stock_manifest(shop.spark, shop))) == [
         ("SKU-1", None, 8, None, None, "unknown_sku"),
         ("SOLD-OUT", "1", 3, 0, 3, "ok"),
         ("UNCOUNTED", "1", None, 5, 3, "mismatch"),
