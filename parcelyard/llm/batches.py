@@ -63,6 +63,8 @@ def portions(
         cuts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // portion_bytes))
         for start, end in pairwise([*cuts, len(batch)]):
             yield [text or b"" for text in texts[start:end].to_pylist()], batch[start:end]
+    # A worker outlives its task, and would otherwise keep the most memory that any task needed.
+    pa.default_memory_pool().release_unused()
 
 
 def arrow_schema(schema: str) -> pa.Schema:

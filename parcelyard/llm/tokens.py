@@ -9,12 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from parcelyard.llm.arrays import offsets_of, ranges
 
 # The memory of chunks starts afresh beyond this many bytes.
-REMEMBERED_BYTES = 32 << 20
+REMEMBERED_BYTES = 16 << 20
 _CHUNKS_PER_CALL = 1024
 
 _IS_ALPHANUMERIC = np.isin(np.arange(256), list((string.ascii_letters + string.digits).encode()))
@@ -51,6 +52,8 @@ class ChunkEncoder(Encoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
+        # The model's own cache would never be hit, and its memory would outlive this encoder.
+        self._tokenizer.model._resize_cache(0)
         added = self._tokenizer.get_added_tokens_decoder()
         self._added = [token.content.encode() for token in added.values()]
         vocabulary = self._tokenizer.get_vocab()
@@ -118,7 +121,8 @@ def encoder_class(definition: str) -> type[Encoder]:
     settings = json.loads(definition)
     splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
     is_plain_byte_level = (
-        settings.get("normalizer") is None
+        isinstance(Tokenizer.from_str(definition).model, BPE)
+        and settings.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
