@@ -52,12 +52,6 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
-def distinct(values: np.ndarray) -> np.ndarray:
-    """The different values, in order."""
-    ordered = np.sort(values)
-    return ordered[run_starts(ordered)]
-
-
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Join half-open spans that overlap or touch, and put them in order."""
     if not len(starts):

@@ -1,6 +1,8 @@
 """Terms of a text, which are its lower-case words and their beginnings, and which ones tell.
 
 Beginnings let one term stand for all forms of a word, in any language that inflects at the end.
+But a harmless word may begin the same way, and the longer a text, the likelier it holds one. So a
+beginning that recurs in a text, in several forms and often for its length, is a term of its own.
 """
 
 from __future__ import annotations
@@ -14,12 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelyard.llm.arrays import distinct, run_starts
+from parcelyard.llm.arrays import mix, run_starts
 from parcelyard.llm.batches import Columns, lists, map_texts
 from parcelyard.llm.linear import SparseRows
 from parcelyard.llm.words import LEADING_BYTES, NOT_ALPHANUMERIC, Words
 
 PREFIX_BYTES = range(3, 9)
+# A beginning recurs if a text has two forms of it or more, and one for every so many words.
+WORDS_PER_FORM = 250
+# Terms are hashes shifted by one bit, which is set in the term for a beginning that recurs.
+RECURS = np.uint64(1)
 
 # Gives each text of a portion its chance of being in the class, from its terms and its row.
 Target = Callable[["Terms", pa.RecordBatch], np.ndarray]
@@ -35,34 +41,44 @@ class Terms:
         numbers, hashes = pd.factorize(words.hashes())
         firsts = np.flatnonzero(run_starts(np.maximum.accumulate(numbers)))
         heads, sizes = words.heads()[firsts], words.sizes[firsts]
-        prefixes = [np.where(sizes > n, heads & LEADING_BYTES[n], 0) for n in PREFIX_BYTES]
+        prefixes = [np.where(sizes > n, mix(heads & LEADING_BYTES[n]), 0) for n in PREFIX_BYTES]
         # A row for each different word, with 0 for beginnings that would be the whole word.
-        self._terms = np.column_stack([hashes, *prefixes])
-        self._words, self._holders = _distinct_pairs(numbers, words.text_numbers())
+        self._terms = np.column_stack([hashes, *prefixes]) << 1
+        self._words, self._holders, _ = _count_pairs(numbers, words.text_numbers())
+        self._lengths = words.counts
 
     def among(self, vocabulary: np.ndarray) -> SparseRows:
         """Which texts have which terms of a vocabulary."""
-        return self._matrix(pd.Index(vocabulary).get_indexer(self._terms.ravel()), len(vocabulary))
+        sought, place_of = np.unique(vocabulary & ~RECURS), pd.Index(vocabulary).get_indexer
+        found, rows, recurs = self._uses(pd.Index(sought).get_indexer(self._terms.ravel()))
+        columns = np.append(place_of(sought)[found], place_of(sought | RECURS)[found[recurs]])
+        rows, known = np.append(rows, rows[recurs]), columns >= 0
+        return SparseRows(rows[known], columns[known], len(self.texts), len(vocabulary))
 
     def all(self) -> tuple[np.ndarray, SparseRows]:
         """All terms that occur, and which texts have which."""
         terms = self._terms.ravel()
         places = np.full(len(terms), -1)
-        places[terms != 0], vocabulary = pd.factorize(terms[terms != 0])
-        return vocabulary, self._matrix(places, len(vocabulary))
-
-    def _matrix(self, places: np.ndarray, width: int) -> SparseRows:
+        places[terms != 0], plain = pd.factorize(terms[terms != 0])
+        found, rows, recurs = self._uses(places)
+        numbers, recurring = pd.factorize(plain[found[recurs]] | RECURS)
+        vocabulary = np.append(plain, recurring)
+        rows, columns = np.append(rows, rows[recurs]), np.append(found, len(plain) + numbers)
+        return vocabulary, SparseRows(rows, columns, len(self.texts), len(vocabulary))
+
+    def _uses(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each pair of a term's place, unless -1, and a text that has it, and whether it recurs."""
         places = places.reshape(self._terms.shape)
         uses = np.flatnonzero((places >= 0).any(axis=1)[self._words])
         used = places[self._words[uses]].ravel()
         holders = np.repeat(self._holders[uses], places.shape[1])
-        columns, rows = _distinct_pairs(used[used >= 0], holders[used >= 0])
-        return SparseRows(rows, columns, len(self.texts), width)
+        found, rows, forms = _count_pairs(used[used >= 0], holders[used >= 0])
+        return found, rows, (forms > 1) & (forms * WORDS_PER_FORM >= self._lengths[rows])
 
 
 def word_terms(words: Iterable[str]) -> np.ndarray:
     """The terms that stand for exactly these whole words."""
-    return Words([word.lower().encode() for word in words], NOT_ALPHANUMERIC).hashes()
+    return Words([word.lower().encode() for word in words], NOT_ALPHANUMERIC).hashes() << 1
 
 
 def telling_terms(rows: DataFrame, target: Target, base_rate: float, count: int) -> np.ndarray:
@@ -123,6 +139,7 @@ def collect_features(
     return SparseRows(rows, columns, len(table), width), table["target"].to_numpy()
 
 
-def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = distinct(first << 32 | second)
-    return pairs >> 32, pairs & 0xFFFFFFFF
+def _count_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The two halves of each different pair, and how often it occurs."""
+    pairs, counts = np.unique(first << 32 | second, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts

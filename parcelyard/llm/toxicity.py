@@ -21,7 +21,7 @@ from parcelyard.llm.batches import per_text
 from parcelyard.llm.label_model import UNKNOWN, LabelModel, fit_label_model
 from parcelyard.llm.linear import LinearModel, SparseRows, fit_logistic
 from parcelyard.llm.tables import keep_where, labelled_sample, sample_texts
-from parcelyard.llm.terms import Terms, collect_features, telling_terms
+from parcelyard.llm.terms import RECURS, Terms, collect_features, telling_terms
 from parcelyard.llm.voters import Panel
 from parcelyard.sources.scratch import scratch_scope, written
 
@@ -31,7 +31,9 @@ MAX_VOTERS = 20
 
 # A mined term needs the support of this many toxic texts, and of more for each clean text that has
 # it. A text's support fades with each term that it has helped in, so its copies cannot add many.
-_MIN_SUPPORT, _COST_OF_CLEAN, _FADING = 2.5, 2, 0.7
+_MIN_SUPPORT, _COST_OF_CLEAN, _FADING = 3.5, 2, 0.5
+# Far fewer beginnings recur by chance than occur, so those need less.
+_MIN_SUPPORT_IF_RECURRING = 1.9
 
 
 @dataclass(frozen=True)
@@ -150,8 +152,9 @@ def _mine_lexicons(labelled: DataFrame, settings: TrainingSettings) -> dict[str,
     found, toxic = collect_features(labelled, lambda terms: terms.among(candidates), label)
 
     chosen, support = [], toxic.copy()
-    costs = _COST_OF_CLEAN * found.column_sums(1 - toxic)
-    while (gains := found.column_sums(support) - costs).max(initial=0) >= _MIN_SUPPORT:
+    costs = np.where(candidates & RECURS, _MIN_SUPPORT_IF_RECURRING, _MIN_SUPPORT)
+    costs += _COST_OF_CLEAN * found.column_sums(1 - toxic)
+    while (gains := found.column_sums(support) - costs).max(initial=-1) >= 0:
         best = gains.argmax()
         chosen.append(candidates[best])
         support[found.rows[found.columns == best]] *= _FADING

@@ -7,6 +7,8 @@ from random import Random
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from parcelyard.llm.label_model import UNKNOWN, fit_label_model
 from parcelyard.llm.linear import SparseRows, fit_logistic
@@ -93,6 +95,31 @@ def test_labels_teach_the_forms_of_a_foreign_word(spark):
     assert predictions(spark, model, [*texts[200:], "Zorglish"]) == [*toxic[200:], 1]
 
 
+def test_a_beginning_that_harmless_words_share_counts_only_where_it_recurs(spark):
+    dice = Random(5)
+
+    def forms(count):
+        return [f"zorgl{ending}" for ending in dice.sample(range(100, 999), count)]
+
+    counts = [3, 1, 1, 0, 0] * 100
+    texts, toxic = [with_words(dice, forms(n)) for n in counts], [int(n > 1) for n in counts]
+    labels = spark.createDataFrame(list(enumerate(toxic[:200])), "doc_id long, toxic int")
+    model = fit_toxicity_model(table(spark, texts), labels)
+    strays = " ".join(["zorglish", *prose(dice, 5000, vocabulary=300), "zorgled"])
+    assert predictions(spark, model, [*texts[200:], strays]) == [*toxic[200:], 0]
+
+
+@given(st.lists(st.text("ab ", max_size=40), max_size=5), st.integers(1, 3))
+def test_terms_looked_up_in_a_vocabulary_are_those_that_were_counted(texts, step):
+    terms = Terms([text.encode() for text in texts])
+    vocabulary, counted = terms.all()
+    some = vocabulary[::step]
+    found = terms.among(some)
+    assert sorted(zip(found.rows, some[found.columns])) == sorted(
+        pair for pair in zip(counted.rows, vocabulary[counted.columns]) if pair[1] in some
+    )
+
+
 def test_whole_texts_are_scored_and_clean_rows_stay_as_they_are(spark, unsupervised):
     very_long = " ".join(prose(Random(4), 400_000, vocabulary=300))
     clean = [*enumerate([*ODD_TEXTS, very_long]), (0, None), (None, "fine")]
