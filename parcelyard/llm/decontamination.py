@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 import numpy as np
@@ -129,7 +129,8 @@ def find_contamination(
     no words and is clean. Items without words match nothing, repeated ones count once, and a null
     item id is reported as ``''``.
     """
-    rows, index = _up_to_last_part(documents.select("doc_id", "text"), benchmark, limits)
+    parts = _BenchmarkParts(benchmark, limits)
+    rows, index = _up_to_last_part(documents.select("doc_id", "text"), parts, limits)
     report = _reporter(index, limits)("text", "earlier")
     return rows.select("doc_id", report.alias("report")).select("doc_id", "report.*")
 
@@ -139,59 +140,88 @@ def decontaminate(
 ) -> DataFrame:
     """Drop the contaminated rows, and cut the matching spans out of the ``text`` of the others.
 
-    Cutting is repeated if the words it brings together form a window of the benchmark's last or
-    only part. All other columns, and texts without a match, null ones included, stay as they are.
+    Cutting is repeated while the words it brings together form a window, so none is left, however
+    many parts the benchmark is taken in. All other columns, and texts without a match, null ones
+    included, stay as they are.
     """
-    rows, index = _up_to_last_part(whole_row(documents), benchmark, limits)
+    parts = _BenchmarkParts(benchmark, limits)
+    cleaned = _cleaned(documents, parts, limits)
+    if len(parts) == 1:
+        return cleaned.select("row.*")
+
+    # No task knows all windows, so the texts that were cut go round again, only to be cut further.
+    never_dropping = replace(limits, coverage_percent=np.inf)
+    passes = [written(cleaned)]
+    while not (again := passes[-1].where("was_cut").select("row.*")).isEmpty():
+        passes.append(written(_cleaned(again, parts, never_dropping)))
+    return reduce(DataFrame.union, passes).where(~F.col("was_cut")).select("row.*")
+
+
+class _BenchmarkParts:
+    """A measured benchmark as at least one index, each fetched and built when its turn comes."""
+
+    def __init__(self, benchmark: DataFrame, limits: Limits):
+        self._items = (
+            benchmark.where(F.col("text").isNotNull())
+            .select(
+                F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("name"),
+                F.col("text").cast("binary"),
+            )
+            .distinct()
+        )
+        (size,) = self._items.select(F.sum(F.octet_length("name") + F.octet_length("text"))).first()
+        self._count = (size or 0) // limits.part_bytes + 1
+        self._width = limits.window_words
+
+    def __len__(self) -> int:
+        return self._count
+
+    def __iter__(self) -> Iterator[BenchmarkIndex]:
+        part_of = F.pmod(F.xxhash64("name", "text"), F.lit(self._count))
+        for part in range(self._count):
+            own = self._items.where(part_of == part).toArrow()
+            yield BenchmarkIndex(own["name"].to_pylist(), own["text"].to_pylist(), self._width)
+
 
-    def cut(text: bytes, matches: Matches) -> bytes:
-        while matches.spans:
-            text = Words([text], NOT_ALPHANUMERIC).without(0, matches.spans)
-            _, (matches,) = index.search([text])
+def _cleaned(documents: DataFrame, parts: _BenchmarkParts, limits: Limits) -> DataFrame:
+    """Each ``row`` that is not contaminated, less its matching spans, and whether it ``was_cut``."""
+    rows, index = _up_to_last_part(whole_row(documents), parts, limits)
+    knows_all_windows = len(parts) == 1
+
+    def cut(text: bytes, spans: list[tuple[int, int]]) -> bytes:
+        while spans:
+            text = Words([text], NOT_ALPHANUMERIC).without(0, spans)
+            spans = index.search([text])[1][0].spans if knows_all_windows else []
         return text
 
     def clean(texts: list[bytes], earlier: pa.Array) -> Columns:
         counts, found = index.search(texts, earlier)
         dropped = [each.exceed(limits, n) for n, each in zip(counts, found)]
         rests = [
-            cut(text, matches) if matches.spans and not gone else None
+            cut(text, matches.spans) if matches.spans and not gone else None
             for text, matches, gone in zip(texts, found, dropped)
         ]
         return {"dropped": dropped, "rest": strings(rests)}
 
     outcome = per_text(clean, "dropped boolean, rest string")("text", "earlier")
+    rest = F.col("outcome.rest")
     return (
         rows.select("row", outcome.alias("outcome"))
         .where(~F.col("outcome.dropped"))
-        .select(F.col("row").withField("text", F.coalesce("outcome.rest", "row.text")).alias("row"))
-        .select("row.*")
-    )
-
-
-def _parts(benchmark: DataFrame, limits: Limits) -> Iterator[BenchmarkIndex]:
-    """At least one index, each fetched when its turn comes, after the benchmark is measured."""
-    items = (
-        benchmark.where(F.col("text").isNotNull())
         .select(
-            F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("name"),
-            F.col("text").cast("binary"),
+            F.col("row").withField("text", F.coalesce(rest, "row.text")).alias("row"),
+            rest.isNotNull().alias("was_cut"),
         )
-        .distinct()
     )
-    size = items.select(F.sum(F.octet_length("name") + F.octet_length("text"))).first()[0] or 0
-    count = size // limits.part_bytes + 1
-    for part in range(count):
-        own = items.where(F.pmod(F.xxhash64("name", "text"), F.lit(count)) == part).toArrow()
-        yield BenchmarkIndex(own["name"].to_pylist(), own["text"].to_pylist(), limits.window_words)
 
 
 def _up_to_last_part(
-    rows: DataFrame, benchmark: DataFrame, limits: Limits
+    rows: DataFrame, parts: _BenchmarkParts, limits: Limits
 ) -> tuple[DataFrame, BenchmarkIndex]:
     """The rows with the ``earlier`` reports of all parts but the last, and that part's index."""
-    parts, digest = _parts(benchmark, limits), F.sha2("text", 256).alias("digest")
-    index, hits = next(parts), []
-    for following in parts:
+    indexes, digest = iter(parts), F.sha2("text", 256).alias("digest")
+    index, hits = next(indexes), []
+    for following in indexes:
         reports = rows.select(digest, _reporter(index, limits)("text").alias("report"))
         hits.append(written(reports.where(F.col("report.n_hit") > 0).distinct()))
         index = following

@@ -104,3 +104,15 @@ def test_a_benchmark_taken_in_parts_finds_the_same(spark):
         assert report[at][1:5] == (count, len(hit), sorted(found), len(hit) >= 12)
     kept = set(by_id(decontaminate(documents, benchmark, limits)))
     assert 1 < len(kept) < 100 and kept == {at for at in report if not report[at].contaminated}
+
+
+@pytest.mark.usefixtures("quick_plans")
+@pytest.mark.parametrize("part_bytes", [20, 1000])
+def test_windows_that_cutting_forms_are_cut_too_in_whichever_part_they_lie(spark, part_bytes):
+    benchmark = table(spark, [f"open{n} shut{n}" for n in range(4)]).toDF("item_id", "text")
+    nested = "open3 open2 open1 open0 shut0 shut1 shut2 shut3"
+    # The first cut is just under the coverage limit, and each later one would be over it.
+    filler, clean = padded("", 33), [(1, None), (None, "open0 and shut0")]
+    documents = rows_table(spark, [*clean, (2, nested), *[(3, filler + nested)] * 2])
+    result = decontaminate(with_clashing_columns(documents), benchmark, Limits(13, 5, part_bytes))
+    assert_same_rows(result, with_clashing_columns(rows_table(spark, [*clean, *[(3, filler)] * 2])))
