@@ -74,8 +74,8 @@ def pack_pieces(
     """Every piece with its ``sequence_id`` and ``offset``, which replace columns of those names.
 
     Pieces are dealt by hash into pools of about ``pool_pieces``, so each pool has the corpus's mix
-    of lengths however long one document is. A task sorts and packs a pool, and therefore gives the
-    same places when it is run again. Repeated pieces are all packed.
+    of lengths however long one document is. Each task sorts and packs exactly one pool, and
+    therefore gives the same places when it is run again. Repeated pieces are all packed.
     """
     pieces, count = written_and_counted(
         pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
@@ -94,8 +94,8 @@ def pack_pieces(
 
     schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")])
     return (
-        pieces.withColumn("pool", pool)
-        .repartition(pools, "pool")
+        pieces.withColumn("pool", pool.cast("int"))
+        .repartitionById(pools, "pool")
         .groupBy("pool")
         .applyInArrow(pack, schema)
         .select("row.*", "sequence_id", "offset")

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from parcelyard.llm.best_fit import PackingRules, best_fit
@@ -17,7 +18,7 @@ from parcelyard.llm.packing import assemble_sequences, cut_documents, pack_piece
 from parcelyard.llm.queries import TOKENIZER_FILE
 from parcelyard.llm.tokens import ChunkEncoder, Encoder, encoder_class
 from tests.llm.corpus import ODD_TEXTS, prose, rows_table, table, with_clashing_columns
-from tests.support.compare import assert_same_rows, tuples
+from tests.support.compare import assert_same_rows, executed_plan, tuples
 
 FRAGMENTS = [*"aZ7 \n\t'.é\xa0　字", "'s", "'ll", "the", "  ", "\n\n", "<|endoftext|>", "<|"]
 
@@ -119,6 +120,14 @@ def test_documents_can_be_put_together_again_from_their_sequences(spark, tokeniz
     assert_same_rows(pack_pieces(pieces.repartition(5), rules, pool_pieces=1000), packed)
 
 
+def test_every_task_packs_one_pool_after_one_shuffle(spark):
+    pieces = spark.range(11_999).selectExpr("7L AS doc_id", "id AS piece", "1 + id % 900 AS length")
+    packed = pack_pieces(pieces, pool_pieces=1000)
+    sizes = [size for _, size in packed.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 12 and max(sizes) < 1150
+    assert "hashpartitioning" not in executed_plan(packed)
+
+
 def test_repeated_and_unnamed_rows_are_all_packed(spark, tokenizer_file):
     rows = [(1, "a"), (1, "a"), (None, "b"), (None, None)]
     pieces = cut_documents(rows_table(spark, rows), tokenizer_file, 2).drop("ids", "start")
