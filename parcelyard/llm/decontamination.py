@@ -184,7 +184,7 @@ class _BenchmarkParts:
 
 
 def _cleaned(documents: DataFrame, parts: _BenchmarkParts, limits: Limits) -> DataFrame:
-    """Each ``row`` that is not contaminated, less its matching spans, and whether it ``was_cut``."""
+    """Each ``row`` that is not contaminated, less its matches, and whether it ``was_cut``."""
     rows, index = _up_to_last_part(whole_row(documents), parts, limits)
     knows_all_windows = len(parts) == 1
 
