@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelyard.sources.scratch import written
 from parcelyard.sources.tables import scan_table
 
 SCHEMAS = {
@@ -52,6 +53,23 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, column: str, size:
     return sample_texts(documents, known, size)
 
 
+def distinct_texts(rows: DataFrame, *columns: str) -> DataFrame:
+    """Each different ``text``, with any further ``columns``, once and under its least ``doc_id``.
+
+    Only texts whose hash is repeated are grouped, so the others need no shuffle while Spark can
+    broadcast those hashes.
+    """
+    keys = ["text", *columns]
+    hashed = rows.select("doc_id", *keys, F.xxhash64(*keys).alias("hash"))
+    repeated = written(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+    copies = hashed.join(repeated, "hash", "left_semi")
+    return (
+        hashed.join(repeated, "hash", "left_anti")
+        .drop("hash")
+        .unionByName(copies.groupBy(*keys).agg(F.min("doc_id").alias("doc_id")))
+    )
+
+
 def whole_row(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``text``, and all columns inside ``row``, where no name can clash."""
     return documents.select("doc_id", "text", F.struct("*").alias("row"))

@@ -81,12 +81,16 @@ def word_terms(words: Iterable[str]) -> np.ndarray:
     return Words([word.lower().encode() for word in words], NOT_ALPHANUMERIC).hashes() << 1
 
 
-def telling_terms(rows: DataFrame, target: Target, base_rate: float, count: int) -> np.ndarray:
-    """The ``count`` terms that best show a text to be in a class, by counts over all rows.
+def telling_terms(
+    rows: DataFrame, target: Target, base_rate: float, support: Target | None = None
+) -> DataFrame:
+    """Every ``term`` that shows a text to be in a class, by counts over all rows.
 
     A term qualifies if the share of its texts that are in the class is nearer to 1 than to the
-    ``base_rate``. Those are ranked by their log-likelihood ratio against that rate.
+    ``base_rate``. Its ``evidence`` is its log-likelihood ratio against that rate. If the texts are
+    given a ``support``, a column of that name has its sum. Pass each different text once.
     """
+    sums = {"texts": "long", "inside": "long"} | ({"support": "double"} if support else {})
 
     def tally(texts: list[bytes], portion: pa.RecordBatch) -> Columns:
         terms = Terms(texts)
@@ -96,24 +100,35 @@ def telling_terms(rows: DataFrame, target: Target, base_rate: float, count: int)
             "texts": np.bincount(matrix.columns, minlength=matrix.width),
             # Whole thousandths add up to the same total in any order.
             "inside": matrix.column_sums(np.round(1000 * target(terms, portion))).astype(np.int64),
-        }
+        } | ({"support": matrix.column_sums(support(terms, portion))} if support else {})
 
     rate = min(max(base_rate, 1e-9), 1 - 1e-9)
     inside = F.col("inside") / 1000
     share = inside / F.col("texts")
     outside_ratio = F.greatest(1 - share, F.lit(1e-9)) / (1 - rate)
     evidence = inside * F.log(share / rate) + (F.col("texts") - inside) * F.log(outside_ratio)
-    best = (
-        map_texts(rows, tally, "term long, texts long, inside long")
+    return (
+        map_texts(rows, tally, ", ".join(["term long", *map(" ".join, sums.items())]))
         .groupBy("term")
-        .agg(F.sum("texts").alias("texts"), F.sum("inside").alias("inside"))
+        .agg(*(F.sum(name).alias(name) for name in sums))
         .where((F.col("texts") > 1) & (share >= (1 + rate) / 2))
-        .orderBy(evidence.desc(), "term")
-        .limit(count)
-        .select("term")
-        .collect()
+        .withColumn("evidence", evidence)
+    )
+
+
+def occurring_in(terms: DataFrame, sample: DataFrame) -> DataFrame:
+    """The rows whose ``term`` some text of the sample has."""
+    present = map_texts(
+        sample, lambda texts, _: {"term": Terms(texts).all()[0].view(np.int64)}, "term long"
     )
-    return np.array([row.term for row in best], np.int64).view(np.uint64)
+    return terms.join(present.distinct(), "term", "left_semi")
+
+
+def collect_terms(terms: DataFrame) -> np.ndarray:
+    """A bounded table of telling terms as an array, with the greatest evidence first."""
+    table = terms.select("term", "evidence").toArrow()
+    table = table.sort_by([("evidence", "descending"), ("term", "ascending")])
+    return table["term"].to_numpy().view(np.uint64)
 
 
 def collect_features(

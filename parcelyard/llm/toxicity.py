@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,15 @@ from pyspark.sql import functions as F
 from parcelyard.llm.batches import per_text
 from parcelyard.llm.label_model import UNKNOWN, LabelModel, fit_label_model
 from parcelyard.llm.linear import LinearModel, SparseRows, fit_logistic
-from parcelyard.llm.tables import keep_where, labelled_sample, sample_texts
-from parcelyard.llm.terms import RECURS, Terms, collect_features, telling_terms
+from parcelyard.llm.tables import distinct_texts, keep_where, labelled_sample, sample_texts
+from parcelyard.llm.terms import (
+    RECURS,
+    Terms,
+    collect_features,
+    collect_terms,
+    occurring_in,
+    telling_terms,
+)
 from parcelyard.llm.voters import Panel
 from parcelyard.sources.scratch import scratch_scope, written
 
@@ -38,7 +46,10 @@ _MIN_SUPPORT_IF_RECURRING = 1.9
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The bounds on what is collected for fitting. Votes and term counts cover all documents."""
+    """The bounds on what is collected for fitting. Votes and term counts cover all documents.
+
+    Mining fetches ``terms`` candidates at a time, and goes on until no term is worth adding.
+    """
 
     labelled_rows: int = 20_000
     classifier_rows: int = 40_000
@@ -67,14 +78,16 @@ def fit_toxicity_model(
     """Train on the texts of all documents and, if given, on ``labels`` of ``(doc_id, toxic)``.
 
     The ``panel`` defaults to English voters. If nothing fires and no label is 1, scores are near 0.
+    Exact copies of a text count once in votes and term counts.
     """
     panel = panel or Panel.of_words()
     if not 0 < len(panel.names) <= MAX_VOTERS - settings.mined_lexicons:
         raise ValueError(f"there must be 1 to {MAX_VOTERS} voters, mined lexicons included")
-    corpus = documents.select("text")
+    corpus = distinct_texts(documents).select("text")
     voted_on = corpus.withColumn("label", F.lit(UNKNOWN))
     if labels is not None:
         labelled = written(labelled_sample(documents, labels, "toxic", settings.labelled_rows))
+        labelled = distinct_texts(labelled, "label")
         panel = replace(panel, lexicons={**panel.lexicons, **_mine_lexicons(labelled, settings)})
         voted_on = voted_on.unionByName(labelled.select("text", "label"))
     label_model = fit_label_model(*_count_votes(voted_on, panel))
@@ -82,10 +95,11 @@ def fit_toxicity_model(
     def posteriors(terms: Terms, _: pa.RecordBatch) -> np.ndarray:
         return label_model.posteriors(panel.votes(terms))
 
-    telling = telling_terms(corpus, posteriors, label_model.prior, settings.terms)
-    vocabulary = np.union1d(telling, panel.vocabulary)
     ids = documents.select("doc_id").distinct()
-    sample = sample_texts(documents, ids, settings.classifier_rows)
+    sample = written(sample_texts(documents, ids, settings.classifier_rows))
+    # A term that no training text has would get a weight of 0, so it need not be collected.
+    telling = occurring_in(telling_terms(corpus, posteriors, label_model.prior), sample)
+    vocabulary = np.union1d(collect_terms(telling), panel.vocabulary)
     features, targets = collect_features(
         sample, lambda terms: _features(terms, vocabulary, panel), posteriors
     )
@@ -142,23 +156,47 @@ def _fit_classifier(
 
 
 def _mine_lexicons(labelled: DataFrame, settings: TrainingSettings) -> dict[str, np.ndarray]:
-    """Terms that between them explain the toxic labels, dealt out over several lexicons."""
+    """Terms that between them explain the toxic labels, dealt out over several lexicons.
+
+    Near copies of one long text can fill a fetch of candidates with their own words. So all terms
+    are counted again with the support that is left, until none has enough.
+    """
+    known = labelled.select("doc_id", "label").toArrow().sort_by("doc_id")
+    ids, support = known["doc_id"].to_numpy(), known["label"].to_numpy().astype(float)
+    base_rate = support.sum() / max(len(support), 1)
 
     def label(_: Terms, rows: pa.RecordBatch) -> np.ndarray:
         return rows["label"].to_numpy().astype(float)
 
-    base_rate = labelled.select(F.avg("label")).first()[0] or 0
-    candidates = telling_terms(labelled, label, base_rate, settings.terms)
-    found, toxic = collect_features(labelled, lambda terms: terms.among(candidates), label)
-
-    chosen, support = [], toxic.copy()
-    costs = np.where(candidates & RECURS, _MIN_SUPPORT_IF_RECURRING, _MIN_SUPPORT)
-    costs += _COST_OF_CLEAN * found.column_sums(1 - toxic)
-    while (gains := found.column_sums(support) - costs).max(initial=-1) >= 0:
-        best = gains.argmax()
-        chosen.append(candidates[best])
-        support[found.rows[found.columns == best]] *= _FADING
-        costs[best] = np.inf
+    def support_left(_: Terms, rows: pa.RecordBatch) -> np.ndarray:
+        return support[np.searchsorted(ids, rows["doc_id"].to_numpy())]
+
+    recurs = F.col("term").bitwiseAND(int(RECURS)) != 0
+    cost = F.when(recurs, _MIN_SUPPORT_IF_RECURRING).otherwise(_MIN_SUPPORT)
+    cost += _COST_OF_CLEAN * (F.col("texts") - F.col("inside") / 1000)
+    gain = F.col("support") - cost
+
+    chosen = []
+    while True:
+        taken = np.array(chosen, np.uint64).view(np.int64).tolist()
+        candidates = collect_terms(
+            telling_terms(labelled, label, base_rate, support_left)
+            .where((gain >= 0) & ~F.col("term").isin(taken))
+            .orderBy(gain.desc(), F.desc("evidence"), "term")
+            .limit(settings.terms)
+        )
+        among_candidates = partial(Terms.among, vocabulary=candidates)
+        found, toxic = collect_features(labelled, among_candidates, label)
+        costs = np.where(candidates & RECURS, _MIN_SUPPORT_IF_RECURRING, _MIN_SUPPORT)
+        costs += _COST_OF_CLEAN * found.column_sums(1 - toxic)
+        while (gains := found.column_sums(support) - costs).max(initial=-1) >= 0:
+            best = gains.argmax()
+            chosen.append(candidates[best])
+            support[found.rows[found.columns == best]] *= _FADING
+            costs[best] = np.inf
+        # Gains only fall, so a fetch that was not full has left nothing behind.
+        if len(candidates) < settings.terms or len(chosen) == len(taken):
+            break
     count = min(settings.mined_lexicons, len(chosen))
     return {f"mined_{number}": np.array(chosen[number::count]) for number in range(count)}
 

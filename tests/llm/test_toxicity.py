@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from parcelyard.llm.label_model import UNKNOWN, fit_label_model
 from parcelyard.llm.linear import SparseRows, fit_logistic
-from parcelyard.llm.terms import Terms
+from parcelyard.llm.terms import Terms, word_terms
 from parcelyard.llm.toxicity import drop_toxic_documents, fit_toxicity_model, score_toxicity
 from parcelyard.llm.voters import Panel
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, rows_table, table, with_clashing_columns
@@ -109,6 +109,33 @@ def test_a_beginning_that_harmless_words_share_counts_only_where_it_recurs(spark
     assert predictions(spark, model, [*texts[200:], strays]) == [*toxic[200:], 0]
 
 
+@pytest.mark.parametrize("ending", ["", " copy{}"], ids=["exact", "near"])
+def test_copies_of_a_long_toxic_text_do_not_crowd_out_other_terms(spark, ending):
+    dice = Random(6)
+    toxic = [int(number % 5 == 0) for number in range(500)]
+    texts = [with_words(dice, [f"zorgl{dice.randrange(99)}"] * is_toxic) for is_toxic in toxic]
+    long = " ".join(["idiot", *(f"h{number}" for number in range(5000))])
+    copies = [long + ending.format(number) for number in range(100)]
+    labels = [*enumerate(toxic[:200]), *((500 + number, 1) for number in range(100))]
+    model = fit_toxicity_model(
+        table(spark, texts + copies), spark.createDataFrame(labels, "doc_id long, toxic int")
+    )
+    assert predictions(spark, model, [*texts[200:], copies[0]]) == [*toxic[200:], 1]
+
+
+def test_the_classifier_keeps_every_telling_term_and_exact_copies_add_none(spark):
+    dice = Random(7)
+    shared, copied = ([f"{letter}{number}" for number in range(5000)] for letter in "hk")
+    texts = [
+        *(with_words(dice, [*KNOWN, *shared]) for _ in range(20)),
+        *[with_words(dice, [*KNOWN, *copied])] * 100,
+        *(with_words(dice, []) for _ in range(180)),
+    ]
+    vocabulary = fit_toxicity_model(table(spark, texts)).vocabulary
+    assert np.isin(word_terms(shared), vocabulary).all()
+    assert not np.isin(word_terms(copied), vocabulary).any()
+
+
 @given(st.lists(st.text("ab ", max_size=40), max_size=5), st.integers(1, 3))
 def test_terms_looked_up_in_a_vocabulary_are_those_that_were_counted(texts, step):
     terms = Terms([text.encode() for text in texts])
