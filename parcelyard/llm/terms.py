@@ -2,7 +2,8 @@
 
 Beginnings let one term stand for all forms of a word, in any language that inflects at the end.
 But a harmless word may begin the same way, and the longer a text, the likelier it holds one. So a
-beginning that recurs in a text, in several forms and often for its length, is a term of its own.
+beginning that recurs in several forms, often for the length of the text or of any window in it,
+is a term of its own.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from parcelyard.llm.words import LEADING_BYTES, NOT_ALPHANUMERIC, Words
 PREFIX_BYTES = range(3, 9)
 # A beginning recurs if a text has two forms of it or more, and one for every so many words.
 WORDS_PER_FORM = 250
+# Forms level off as a text grows, so every run of this many words is also judged by itself.
+WINDOW_WORDS = 750
 # Terms are hashes shifted by one bit, which is set in the term for a beginning that recurs.
 RECURS = np.uint64(1)
 
@@ -44,8 +47,9 @@ class Terms:
         prefixes = [np.where(sizes > n, mix(heads & LEADING_BYTES[n]), 0) for n in PREFIX_BYTES]
         # A row for each different word, with 0 for beginnings that would be the whole word.
         self._terms = np.column_stack([hashes, *prefixes]) << 1
-        self._words, self._holders, _ = _count_pairs(numbers, words.text_numbers())
-        self._lengths = words.counts
+        self._word_at, self._text_at = numbers, words.text_numbers()
+        self._words, self._holders, _ = _count_pairs(numbers, self._text_at)
+        self._lengths, self._ends = words.counts, words.first[1:]
 
     def among(self, vocabulary: np.ndarray) -> SparseRows:
         """Which texts have which terms of a vocabulary."""
@@ -73,7 +77,27 @@ class Terms:
         used = places[self._words[uses]].ravel()
         holders = np.repeat(self._holders[uses], places.shape[1])
         found, rows, forms = _count_pairs(used[used >= 0], holders[used >= 0])
-        return found, rows, (forms > 1) & (forms * WORDS_PER_FORM >= self._lengths[rows])
+        recurs = _recurs(forms, self._lengths[rows])
+        pairs = found << 32 | rows
+        for beginnings in places.T[1:]:
+            recurs[np.searchsorted(pairs, self._recurring_in_windows(beginnings))] = True
+        return found, rows, recurs
+
+    def _recurring_in_windows(self, places: np.ndarray) -> np.ndarray:
+        """``place << 32 | text`` where a beginning recurs in a window, given each word's place."""
+        is_long = self._lengths > WINDOW_WORDS
+        at = np.flatnonzero((places >= 0)[self._word_at] & is_long[self._text_at])
+        by_word = np.sort(self._word_at[at] << 32 | at)
+        words, at = by_word >> 32, by_word & 0xFFFFFFFF
+        # A use stands for its form until the window has slid past it or the form is used again.
+        until = np.minimum(at + WINDOW_WORDS, self._ends[self._text_at[at]])
+        again = np.flatnonzero(words[1:] == words[:-1])
+        until[again] = np.minimum(until[again], at[again + 1])
+        place = places[words] << 33
+        changes = np.sort(np.append(place | until << 1, place | at << 1 | 1))
+        enters = changes & 1
+        dense = changes[(enters == 1) & _recurs(np.cumsum(2 * enters - 1), WINDOW_WORDS)]
+        return dense >> 33 << 32 | self._text_at[dense >> 1 & 0xFFFFFFFF]
 
 
 def word_terms(words: Iterable[str]) -> np.ndarray:
@@ -154,6 +178,10 @@ def collect_features(
     return SparseRows(rows, columns, len(table), width), table["target"].to_numpy()
 
 
+def _recurs(forms: np.ndarray, words: np.ndarray | int) -> np.ndarray:
+    return (forms > 1) & (forms * WORDS_PER_FORM >= words)
+
+
 def _count_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, ...]:
     """The two halves of each different pair, and how often it occurs."""
     pairs, counts = np.unique(first << 32 | second, return_counts=True)

@@ -4,6 +4,7 @@ The abusive texts here are made up for the tests.
 """
 
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 
 from parcelyard.llm.label_model import UNKNOWN, fit_label_model
 from parcelyard.llm.linear import SparseRows, fit_logistic
-from parcelyard.llm.terms import Terms, word_terms
+from parcelyard.llm.terms import RECURS, Terms, word_terms
 from parcelyard.llm.toxicity import drop_toxic_documents, fit_toxicity_model, score_toxicity
 from parcelyard.llm.voters import Panel
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, rows_table, table, with_clashing_columns
@@ -109,6 +110,45 @@ def test_a_beginning_that_harmless_words_share_counts_only_where_it_recurs(spark
     assert predictions(spark, model, [*texts[200:], strays]) == [*toxic[200:], 0]
 
 
+def test_a_beginning_recurs_in_a_long_text_and_in_a_short_passage_of_one(spark):
+    dice = Random(8)
+
+    def passage(forms):
+        return with_words(dice, [f"zorgl{end}" for end in dice.sample(ascii_lowercase, forms)])
+
+    def clean(count):
+        return " ".join(prose(dice, count, vocabulary=300))
+
+    counts = [3, 1, 1, 0, 0] * 100
+    labels = [(at, int(count > 1)) for at, count in enumerate(counts)]
+    model = fit_toxicity_model(
+        table(spark, map(passage, counts)), spark.createDataFrame(labels, "doc_id long, toxic int")
+    )
+    throughout = " ".join(f"{clean(79)} zorgl{number % 20}" for number in range(250))
+    hidden = f"{clean(9000)} zorgl1 {clean(20)} zorgl2 {clean(20)} zorgl3 {clean(11_000)}"
+    strays = " ".join(f"{clean(999)} zorgl{number}" for number in range(20))
+    assert predictions(spark, model, [throughout, hidden, strays]) == [1, 1, 0]
+
+
+def test_recurrence_is_that_of_a_direct_search_of_every_window():
+    dice = Random(9)
+    texts = [
+        [f"zor{dice.randrange(4)}" if dice.random() < 0.003 else "x" for _ in range(length)]
+        for length in [0, 400, 700, 750, 751, 1000, 2000] * 15
+    ]
+    texts += [["x", "zor1", "zor2", *["x"] * gap, "zor3", "x"] for gap in (747, 748)]
+
+    def recurs(words):
+        return (forms := len(set(words) - {"x"})) > 1 and forms * 250 >= len(words)
+
+    vocabulary, found = Terms([" ".join(words).encode() for words in texts]).all()
+    assert sorted(found.rows[vocabulary[found.columns] & RECURS > 0]) == [
+        number
+        for number, words in enumerate(texts)
+        if recurs(words) or any(recurs(words[at : at + 750]) for at in range(len(words) - 749))
+    ]
+
+
 @pytest.mark.parametrize("ending", ["", " copy{}"], ids=["exact", "near"])
 def test_copies_of_a_long_toxic_text_do_not_crowd_out_other_terms(spark, ending):
     dice = Random(6)
