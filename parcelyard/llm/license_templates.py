@@ -1,4 +1,4 @@
-"""Passages by which common licences are recognised."""
+"""Notices and passages by which common licences are recognised."""
 
 from __future__ import annotations
 
@@ -6,15 +6,35 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A passage, and the licence that it stands for: an SPDX id, where there is one."""
+    """A passage or a ``whole`` notice, and its licence: an SPDX id, where there is one."""
 
     license: str
     text: str
+    whole: bool = False
 
 
-# Usual notices, and sentences from the licences' own texts.
+def _gnu_grant(name: str, version: str) -> str:
+    return (
+        f"under the terms of the GNU {name} Public License as published by the Free Software "
+        f"Foundation, either version {version} of the License"
+    )
+
+
+def _gnu_notice(name: str, version: str, work: str = "program") -> str:
+    return (
+        f"This {work} is free software: you can redistribute it and/or modify it "
+        f"{_gnu_grant(name, version)}, or (at your option) any later version. This {work} is "
+        "distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even "
+        "the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU "
+        f"{name} Public License for more details. You should have received a copy of the GNU "
+        f"{name} Public License along with this {work}. If not, see "
+        "<https://www.gnu.org/licenses/>."
+    )
+
+
+# Titles and key sentences, by which a licence is known where its notice is short or reworded.
 _PASSAGES = {
-    "AGPL-3.0": ["GNU Affero General Public License, version 3"],
+    "AGPL-3.0": ["GNU Affero General Public License, version 3", _gnu_grant("Affero General", "3")],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
         "Unless required by applicable law or agreed to in writing, software distributed under the "
@@ -44,8 +64,12 @@ _PASSAGES = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
         "without fee is hereby granted",
     ],
-    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
-    "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
+    "LGPL-2.0": [_gnu_grant("Library General", "2"), _gnu_grant("Lesser General", "2")],
+    "LGPL-2.1": [
+        "GNU Lesser General Public License, version 2.1",
+        _gnu_grant("Lesser General", "2.1"),
+    ],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3", _gnu_grant("Lesser General", "3")],
     "LicenseRef-All-Rights-Reserved": ["All rights reserved"],
     "MIT": [
         "under the MIT License",
@@ -57,6 +81,92 @@ _PASSAGES = {
     "Unlicense": ["This is free and unencumbered software released into the public domain"],
 }
 
+_BSD_CONDITIONS = (
+    f"{_PASSAGES['BSD-2-Clause'][0]}: 1. Redistributions of source code must retain the above "
+    "copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in "
+    "binary form must reproduce the above copyright notice, this list of conditions and the "
+    "following disclaimer in the documentation and/or other materials provided with the "
+    "distribution."
+)
+_BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS '
+    "OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF "
+    "MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE "
+    "COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, "
+    "EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE "
+    "GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED "
+    "AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING "
+    "NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED "
+    "OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+_NO_WARRANTY = (
+    'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING '
+    "BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND "
+    "NONINFRINGEMENT. IN NO EVENT SHALL THE {} BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER "
+    "LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN "
+    "CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
+)
+
+# The standard notices without their copyright lines. A short licence is its own notice.
+_NOTICES = {
+    "AGPL-3.0": _gnu_notice("Affero General", "3"),
+    "Apache-2.0": (
+        f'{_PASSAGES["Apache-2.0"][0]} (the "License"); you may not use this file except in '
+        "compliance with the License. You may obtain a copy of the License at "
+        f"http://www.apache.org/licenses/LICENSE-2.0 {_PASSAGES['Apache-2.0'][1]} See the License "
+        "for the specific language governing permissions and limitations under the License."
+    ),
+    "BSD-2-Clause": f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}",
+    "BSD-3-Clause": (
+        f"{_BSD_CONDITIONS} 3. Neither the name of the copyright holder "
+        f"{_PASSAGES['BSD-3-Clause'][0]}. {_BSD_DISCLAIMER}"
+    ),
+    "CC0-1.0": (
+        "To the extent possible under law, the author(s) have dedicated all copyright and related "
+        "and neighboring rights to this software to the public domain worldwide. This software is "
+        "distributed without any warranty. You should have received a copy of the CC0 Public "
+        "Domain Dedication along with this software. If not, see "
+        "<http://creativecommons.org/publicdomain/zero/1.0/>."
+    ),
+    "GPL-2.0": _gnu_notice("General", "2"),
+    "GPL-3.0": _gnu_notice("General", "3"),
+    "ISC": (
+        f"{_PASSAGES['ISC'][0]}, provided that the above copyright notice and this permission "
+        'notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS '
+        "ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF "
+        "MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, "
+        "DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS "
+        "OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS "
+        "ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."
+    ),
+    "LGPL-2.0": _gnu_notice("Library General", "2", "library"),
+    "LGPL-2.1": _gnu_notice("Lesser General", "2.1", "library"),
+    "LGPL-3.0": _gnu_notice("Lesser General", "3"),
+    "MIT": (
+        f"{_PASSAGES['MIT'][1]}, including without limitation the rights to use, copy, modify, "
+        "merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+        "persons to whom the Software is furnished to do so, subject to the following conditions: "
+        "The above copyright notice and this permission notice shall be included in all copies or "
+        "substantial portions of the Software. "
+        + _NO_WARRANTY.format("AUTHORS OR COPYRIGHT HOLDERS")
+    ),
+    "MPL-2.0": (
+        f"This Source Code Form is {_PASSAGES['MPL-2.0'][0]}. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."
+    ),
+    "Unlicense": (
+        f"{_PASSAGES['Unlicense'][0]}. Anyone is free to copy, modify, publish, use, compile, "
+        "sell, or distribute this software, either in source code form or as a compiled binary, "
+        "for any purpose, commercial or non-commercial, and by any means. In jurisdictions that "
+        "recognize copyright laws, the author or authors of this software dedicate any and all "
+        "copyright interest in the software to the public domain. We make this dedication for the "
+        "benefit of the public at large and to the detriment of our heirs and successors. We "
+        "intend this dedication to be an overt act of relinquishment in perpetuity of all present "
+        f"and future rights to this software under copyright law. {_NO_WARRANTY.format('AUTHORS')} "
+        "For more information, please refer to <https://unlicense.org/>"
+    ),
+}
+
 # The Creative Commons 4.0 licences, short and spelled out.
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
@@ -74,4 +184,5 @@ TEMPLATES = (
         for short, spelled in _CREATIVE_COMMONS.items()
         for text in (f"CC {short} 4.0", f"Creative Commons {spelled} 4.0")
     ),
+    *(Template(name, text, whole=True) for name, text in _NOTICES.items()),
 )

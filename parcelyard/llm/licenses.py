@@ -12,7 +12,7 @@ match and would only dilute the similarity, so this loses nothing and makes ordi
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -65,12 +65,19 @@ def scan_licenses(
     """For every row its ``doc_id``, the sorted ``licenses`` found in it, and their ``matches``.
 
     A match is a template's best window: ``license``, ``containment``, and the ``start`` and ``end``
-    in words. It is left out if one with a higher containment overlaps it, as happens between
-    versions of a licence; ties are all kept. A null or empty text, or a null id, gives empty
-    lists. Rows that share an id are scanned as one document.
+    in words. It is left out if a closer one overlaps it, as happens between versions of a licence;
+    ties are all kept. A null or empty text, or a null id, gives empty lists. Rows that share an id
+    are scanned as one document.
+
+    Whole notices share much of their wording, and a wide window may gather it from several. So one
+    yields to another licence's passage that matches as well. It displaces such a passage only if it
+    quotes it, as the three-clause BSD licence does the opening of the two-clause one.
     """
-    best = F.min(F.struct((-F.col("containment")).alias("deficit"), "start", "end", "containment"))
-    summary = F.struct("license", "best.containment", "best.start", "best.end")
+    deficit = F.array(-F.col("closeness"), -F.col("containment")).alias("deficit")
+    best = F.min(F.struct(deficit, "start", "end", "containment"))
+    summary = F.struct(
+        "license", "best.containment", "best.start", "best.end", "best.deficit", "template"
+    )
     found = (
         matching_windows(documents, templates, settings)
         .groupBy("doc_id", "template", "license")
@@ -78,16 +85,9 @@ def scan_licenses(
         .groupBy("doc_id")
         .agg(F.collect_set(summary).alias("found"))
     )
-
-    def is_beaten(match: Column) -> Column:
-        return F.exists(
-            "found",
-            lambda other: (other.containment > match.containment)
-            & (other.start < match.end)
-            & (match.start < other.end),
-        )
-
-    matches = F.coalesce(F.sort_array(F.filter("found", lambda each: ~is_beaten(each))), F.array())
+    found = _without_beaten(found, templates)
+    matches = F.transform("found", lambda each: each.dropFields("deficit", "template"))
+    matches = F.coalesce(F.sort_array(F.array_distinct(matches)), F.array())
     return (
         lookup(documents.select("doc_id"), found, "doc_id")
         .select("doc_id", matches.alias("matches"))
@@ -100,7 +100,11 @@ def matching_windows(
     templates: Sequence[Template] = TEMPLATES,
     settings: ScanSettings = ScanSettings(),
 ) -> DataFrame:
-    """A row for each window and template that match, with the span of their shared shingles."""
+    """A row for each window and template that match, with the span of their shared shingles.
+
+    ``closeness`` is the containment in the window's best stretch of about the template's length,
+    which shingles borrowed from a neighbouring notice do not raise as they do ``containment``.
+    """
     known = _template_table(documents.sparkSession, templates, settings)
     index = known.select("template", F.explode(_band_keys("shingles", settings)).alias("key"))
     retrieved = (
@@ -112,20 +116,71 @@ def matching_windows(
     )
     shared = F.filter("held", lambda each: F.array_contains("shingles", each.shingle))
     containment = F.size(F.array_intersect("shingles", "held.shingle")) / F.size("shingles")
+
+    def held_from(first: Column) -> Column:
+        near = F.filter(
+            "shared", lambda each: (each.position - first.position).between(0, F.col("reach"))
+        )
+        return F.size(F.array_distinct(near.shingle))
+
     return (
         retrieved.join(F.broadcast(known), "template")
+        .withColumns({"containment": containment, "shared": shared})
+        .where(F.col("containment") >= settings.containment)
         .select(
             "doc_id",
             "template",
             "license",
-            containment.alias("containment"),
-            F.array_min(shared.position).cast("long").alias("start"),
-            (F.array_max(shared.position) + SHINGLE_WORDS).cast("long").alias("end"),
+            "containment",
+            (F.array_max(F.transform("shared", held_from)) / F.size("shingles")).alias("closeness"),
+            F.array_min("shared.position").cast("long").alias("start"),
+            (F.array_max("shared.position") + SHINGLE_WORDS).cast("long").alias("end"),
         )
-        .where(F.col("containment") >= settings.containment)
     )
 
 
+def _without_beaten(found: DataFrame, templates: Sequence[Template]) -> DataFrame:
+    """Each list ``found`` less the matches that give way to an overlapping one."""
+    notices = [number for number, each in enumerate(templates) if each.whole]
+    quotations = [
+        notice * len(templates) + number
+        for notice in notices
+        for number, each in enumerate(templates)
+        if not each.whole and each.text in templates[notice].text
+    ]
+
+    def is_whole(match: Column) -> Column:
+        return match.template.isin(notices)
+
+    def quotes(other: Column, match: Column) -> Column:
+        return (other.template * len(templates) + match.template).isin(quotations)
+
+    def contradicts(other: Column, match: Column) -> Column:
+        is_foreign = ~is_whole(other) & (other.license != match.license) & ~quotes(match, other)
+        return is_whole(match) & is_foreign & (other.deficit <= match.deficit)
+
+    def is_closer(other: Column, match: Column) -> Column:
+        return (is_whole(other) == is_whole(match)) & (other.deficit < match.deficit)
+
+    def extends(other: Column, match: Column) -> Column:
+        return quotes(other, match) & (other.license != match.license)
+
+    def unbeaten(beats: Callable[[Column, Column], Column]) -> Column:
+        return F.filter(
+            "found",
+            lambda match: ~F.exists(
+                "found",
+                lambda other: beats(other, match)
+                & (other.start < match.end)
+                & (match.start < other.end),
+            ),
+        )
+
+    for beats in (is_closer, contradicts, extends):
+        found = found.withColumn("found", unbeaten(beats))
+    return found
+
+
 def _shingles(text: str) -> Column:
     def of_words(words: Column) -> Column:
         count = F.greatest(F.size(words) - (SHINGLE_WORDS - 1), F.lit(0))
@@ -163,13 +218,13 @@ def _template_table(
         raise ValueError(f"the templates must have 1 to {MAX_TEMPLATE_CHARACTERS} characters")
     texts = spark.createDataFrame(pa.Table.from_pylist([each._asdict() for each in templates]))
     rows, bands = [], {}
-    for name, text, shingles in texts.select("*", _shingles("text")).collect():
+    for name, text, shingles in texts.select("license", "text", _shingles("text")).collect():
         if not shingles:
             raise ValueError(f"the template {text!r} has fewer than {SHINGLE_WORDS} words")
         stride = 2 ** math.ceil(math.log2(_STRETCH * len(shingles)))
-        shingles = sorted(set(shingles))
+        reach, shingles = int(_STRETCH * len(shingles)), sorted(set(shingles))
         bands[stride] = max(bands.get(stride, 1), settings.bands(len(shingles), 2 * stride))
-        rows.append({"license": name, "shingles": shingles, "stride": stride})
+        rows.append({"license": name, "shingles": shingles, "stride": stride, "reach": reach})
     rows = [{**row, "template": at, "bands": bands[row["stride"]]} for at, row in enumerate(rows)]
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 

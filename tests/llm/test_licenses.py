@@ -1,12 +1,14 @@
 """MinHash bands retrieve the templates that a direct search finds, in Spark expressions alone."""
 
 import re
+from itertools import permutations
 from random import Random
 
 import pytest
 
 from parcelyard.llm.license_templates import TEMPLATES, Template
 from parcelyard.llm.licenses import ScanSettings, matching_windows, scan_licenses
+from tests.llm import notices
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, rows_table, table, with_clashing_columns
 from tests.support.compare import plan_of, tuples
 
@@ -56,6 +58,35 @@ def test_every_template_is_told_from_its_near_twins(spark):
     assert [found[at].licenses for at in sorted(found)] == [[each.license] for each in TEMPLATES]
 
 
+def test_real_notices_give_their_own_licence_whole_shortened_and_side_by_side(spark):
+    gnu = {
+        "AGPL-3.0": notices.AGPL_3,
+        "GPL-2.0": notices.GPL_2,
+        "GPL-3.0": notices.GPL_3,
+        "LGPL-2.0": notices.LGPL_2,
+        "LGPL-2.1": notices.LGPL_2_1,
+        "LGPL-3.0": notices.LGPL_3,
+    }
+    cases = [
+        *(([name], text) for name, text in gnu.items()),
+        *(([name], text.split("any later version")[0]) for name, text in gnu.items()),
+        *(([name], re.sub("[Tt]his (program|library)", "Foo", text)) for name, text in gnu.items()),
+        *((sorted([one, other]), gnu[one] + gnu[other]) for one, other in permutations(gnu, 2)),
+        (["Apache-2.0"], notices.APACHE_FOUNDATION),
+    ]
+    dice = Random(3)
+    found = by_id(scan_licenses(table(spark, [hidden(dice, text) for _, text in cases])))
+    assert [found[at].licenses for at in sorted(found)] == [names for names, _ in cases]
+
+
+def test_a_whole_notice_is_found_though_its_key_sentence_is_reworded(spark):
+    # The rewording is made up for the test.
+    reworded = notices.AGPL_3.replace("terms", "conditions").replace("published", "issued")
+    assert tuples(scan_licenses(table(spark, [reworded])).selectExpr("explode(licenses)")) == [
+        ("AGPL-3.0",)
+    ]
+
+
 def test_odd_rows_and_a_notice_at_the_end_of_a_very_long_text(spark):
     very_long = f"All rights reserved. {'under the sea ' * 100_000} Under the MIT license"
     rows = [*enumerate(ODD_TEXTS), (None, "All rights reserved"), *[(99, very_long)] * 2]
