@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 
 from parcelyard.llm import (
     decontamination,
+    fill_in_middle,
     jaccard_join,
     languages,
     licenses,
     packing,
     passage_dedup,
     quality,
+    sentence_pieces,
     sharding,
+    spelling,
     toxicity,
     warc,
 )
+from parcelyard.llm.piece_model import PieceModel
 from parcelyard.llm.tables import read_table
 from parcelyard.sources.scratch import new_scratch_folder
 
@@ -28,6 +32,7 @@ TOXICITY_FOLD = (2, 4)
 LANGUAGE_FOLD = (1, 3)
 SHARDS = 64
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 # The pages table has no capture time, and a fixed one makes the same pages give the same archives.
 CAPTURE_TIME = datetime(1970, 1, 1, tzinfo=UTC)
@@ -108,6 +113,33 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def piece_round_trips(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Every document's number of SentencePiece ids, and digests of them and of their text."""
+    model = PieceModel.load(_tokenizer_path(PIECE_MODEL_FILE, tokenizer_dir))
+    return sentence_pieces.round_trip(read_table(spark, data_dir, "documents"), model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of all documents, each with the commoner spelling that it seems to come from."""
+    documents = read_table(spark, data_dir, "documents")
+    return spelling.group_variants(spelling.word_occurrences(documents))
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is rearranged for infilling, with digests of that and its undoing."""
+    examples = fill_in_middle.rearrange(read_table(spark, data_dir, "documents"))
+    restored = fill_in_middle.restored(F.col("output"), F.col("form"))
+    digests = {"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(restored, 256)}
+    return examples.withColumns(digests).drop("output")
+
+
 def toxicity_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that are not held out."""
     return read_table(spark, data_dir, "labels").where(~in_fold(*TOXICITY_FOLD))
@@ -118,10 +150,14 @@ def tokenised_pieces(documents: DataFrame, tokenizer_dir: str | None = None) ->
 
     The folder of tokenizers defaults to the environment variable ``TOKENIZER_DIR``.
     """
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    tokenizer_file = _tokenizer_path(TOKENIZER_FILE, tokenizer_dir)
     return packing.cut_documents(documents, tokenizer_file, END_OF_DOCUMENT)
 
 
 def in_fold(fold: int, of: int) -> Column:
     """Whether a row's ``doc_id`` falls into one of several folds; a null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
+def _tokenizer_path(name: str, tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)

@@ -80,3 +80,60 @@ SELECT doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = w.doc_id) AS n_
     CASE WHEN len(words) > 0 THEN first_copy ELSE doc_id END AS first_copy_id
 FROM worded w
 """
+
+INFILLING_EXAMPLES = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, length(whole) AS n, [
+        ('0x' || sha256('1:' || doc_id)[i:i + 7])::BIGINT FOR i IN [1, 9, 17, 25]
+    ] AS lots
+    FROM documents
+), cut AS (
+    SELECT *, least(lots[1] % (n + 1), lots[2] % (n + 1)) AS first,
+        greatest(lots[1] % (n + 1), lots[2] % (n + 1)) AS second,
+        '<P>' || whole[1:first] AS prefix, '<S>' || whole[second + 1:] AS suffix,
+        '<M>' || whole[first + 1:second] AS middle,
+        CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR lots[3] % 100 >= 90 THEN 'plain'
+            WHEN lots[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form, CASE WHEN form != 'plain' THEN first END AS prefix_chars,
+    CASE WHEN form != 'plain' THEN second - first END AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN prefix || suffix || middle
+        WHEN 'spm' THEN suffix || prefix || middle ELSE whole END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM cut
+"""
+
+# Groups the words of a table named occurrences. Near words agree on both sides of their edit.
+VARIANTS_OF_OCCURRENCES = """
+WITH RECURSIVE counts AS (
+    SELECT word, count(*) AS n FROM occurrences WHERE length(word) >= 6 GROUP BY word HAVING n >= 5
+), gaps AS (
+    SELECT word, n, width, word[1:place] || '?' || word[place + width + 1:] AS gap
+    FROM counts, unnest([0, 1]) w(width), unnest(range(length(word) - width + 1)) p(place)
+), neighbours AS (
+    SELECT a.word, count(DISTINCT b.word) AS n_near, max(b.n) AS best_n,
+        first(b.word ORDER BY b.n DESC, b.word) AS best
+    FROM gaps a JOIN gaps b USING (gap) WHERE a.word != b.word GROUP BY a.word
+), forms AS (
+    SELECT word, n, coalesce(n_near, 0) AS n_near, CASE WHEN best_n >= 5 * n THEN best END AS form,
+        CASE WHEN best_n >= 5 * n THEN best_n END AS form_n
+    FROM counts LEFT JOIN neighbours USING (word)
+), rooted AS (
+    SELECT word, word AS root FROM forms WHERE form IS NULL
+    UNION ALL
+    SELECT forms.word, root FROM forms JOIN rooted ON rooted.word = forms.form
+)
+SELECT word, form, root, n, n_near, form_n FROM forms JOIN rooted USING (word)
+"""
+
+WORD_OCCURRENCES = """
+SELECT doc_id, unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[a-zÀ-ÿ]+'
+)) AS word
+FROM documents
+"""
+
+SPELLING_VARIANTS = f"""
+WITH occurrences AS ({WORD_OCCURRENCES}) SELECT * FROM ({VARIANTS_OF_OCCURRENCES})
+"""

@@ -1,9 +1,12 @@
 """The corpus queries on the sample tables: against their SQL, and against held-out labels."""
 
+import os
+from hashlib import sha256
 from zlib import crc32
 
 import duckdb
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 from parcelyard.llm import queries, statements
 from parcelyard.llm.tables import SCHEMAS
@@ -18,8 +21,10 @@ from tests.support.tables import stored_rows
         (queries.benchmark_contamination, statements.BENCHMARK_CONTAMINATION),
         (queries.archived_pages, statements.ARCHIVED_PAGES),
         (queries.near_duplicate_classes, statements.NEAR_DUPLICATE_CLASSES),
+        (queries.spelling_variants, statements.SPELLING_VARIANTS),
+        (queries.infilling_examples, statements.INFILLING_EXAMPLES),
     ],
-    ids=["contamination", "archives", "near duplicates"],
+    ids=["contamination", "archives", "near duplicates", "spellings", "infilling"],
 )
 def test_query_agrees_with_its_statement(spark, sample_dir, query, statement):
     with duckdb.connect() as database:
@@ -30,6 +35,17 @@ def test_query_agrees_with_its_statement(spark, sample_dir, query, statement):
         assert_same_rows(result, stated.fetchall())
 
 
+def test_documents_are_coded_as_the_sentencepiece_library_codes_them(spark, sample_dir):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], queries.PIECE_MODEL_FILE)
+    library, expected = SentencePieceProcessor(model_file=path), []
+    for document in stored_rows(sample_dir, "documents"):
+        ids = library.encode(document["text"] or "")
+        texts = ",".join(map(str, ids)), library.decode(ids)
+        digests = [sha256(text.encode()).hexdigest() for text in texts]
+        expected.append((document["doc_id"], len(ids), *digests))
+    assert_same_rows(queries.piece_round_trips(spark, sample_dir), expected)
+
+
 def test_held_out_documents_get_their_language(spark, sample_dir):
     found = by_id(queries.document_languages(spark, sample_dir))
     documents = stored_rows(sample_dir, "documents")
