@@ -47,6 +47,11 @@ def month_of(moment: Column | str) -> Column:
     return F.trunc(day_of(moment), "month")
 
 
+def month_number(moment: Column | str) -> Column:
+    """The month of a time as the number ``yyyyMM``, or 0 for null."""
+    return F.zeroifnull(F.year(day_of(moment)) * 100 + F.month(day_of(moment)))
+
+
 def hour_of(moment: Column | str) -> Column:
     """The start of the clock hour of a time."""
     return day_of(moment).cast(TIME) + F.make_dt_interval(hours=F.hour(moment))

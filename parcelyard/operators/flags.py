@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from parcelyard import rules
 from parcelyard.functions.lines import has_reached
 from parcelyard.functions.numbers import total
-from parcelyard.operators.joins import lookup, mark_matches, measured
+from parcelyard.operators.joins import mark_matches, measured
+from parcelyard.operators.orders import lines_with_ids
 from parcelyard.operators.summaries import tallies_as_rows
 
 LINE_KEY = ("line_id", "order_id")
@@ -33,12 +34,10 @@ def flag_changes(
 
     Lines that ``earlier`` changes have given the flag are left out as well.
     """
-    if step not in WAREHOUSE_STEPS:
-        raise ValueError(f"the step is one of {', '.join(WAREHOUSE_STEPS)}, not {step!r}")
     listed = measured(orders.select("order_id").distinct())
-    lacking = lookup(lines.where(~has_reached(step)), listed, "order_id", "left_semi")
+    lacking = _lacking(lines, listed, step)
     if earlier is not None:
-        given = lookup(earlier.where(has_reached(step)), listed, "order_id", "left_semi")
+        given = lines_with_ids(earlier.where(has_reached(step)), listed)
         lacking = lacking.join(given, "line_id", "left_anti")
     raised = [
         F.lit(each == step or None).cast("boolean").alias(f"is_{each}") for each in WAREHOUSE_STEPS
@@ -46,6 +45,25 @@ def flag_changes(
     return lacking.select(*LINE_KEY, *raised)
 
 
+def flagged_lines(
+    lines: DataFrame, orders: DataFrame, step: str, among: DataFrame | None = None
+) -> DataFrame:
+    """The lines of the given orders that lack a step's flag, whole and with that flag set.
+
+    Given ``among``, only the lines that it has as well.
+    """
+    lacking = _lacking(lines, measured(orders.select("order_id").distinct()), step)
+    if among is not None:
+        lacking = lacking.join(among, list(LINE_KEY), "left_semi")
+    return lacking.withColumn(f"is_{step}", F.lit(True))
+
+
+def _lacking(lines: DataFrame, ids: DataFrame, step: str) -> DataFrame:
+    if step not in WAREHOUSE_STEPS:
+        raise ValueError(f"the step is one of {', '.join(WAREHOUSE_STEPS)}, not {step!r}")
+    return lines_with_ids(lines.where(~has_reached(step)), ids)
+
+
 def apply_flag_changes(lines: DataFrame, changes: DataFrame) -> DataFrame:
     """The order lines after changes that name each line at most once.
 

@@ -20,12 +20,18 @@ from parcelyard.functions.lines import (
     is_goods,
 )
 from parcelyard.functions.numbers import MONEY_TOTAL, money_total, total
+from parcelyard.functions.times import month_number, time_literal
 from parcelyard.operators.catalogue import physical_products
 from parcelyard.operators.joins import lookup, measured
+from parcelyard.sources.schemas import STORED_MONTH
+from parcelyard.sources.skipping import skip_to
 
 
 def open_order_lines(lines: DataFrame, cutover: datetime = rules.CUTOVER) -> DataFrame:
-    """New lines for products, entered since the cut-over."""
+    """New lines for products, entered since the cut-over. Months stored before it are not read."""
+    if STORED_MONTH in lines.columns:
+        first_month = month_number(time_literal(cutover))
+        lines = lines.where(F.col(STORED_MONTH) >= first_month).drop(STORED_MONTH)
     return lines.where(awaits_warehouse(cutover))
 
 
@@ -107,8 +113,17 @@ def newest_orders(orders: DataFrame, limit: int) -> DataFrame:
 
 
 def lines_for_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """All lines of the given orders, which are listed once each."""
-    return lookup(lines, measured(orders.select("order_id")), "order_id", "left_semi")
+    """All lines of the given orders, which are listed once each. Files without any are skipped."""
+    return lines_with_ids(lines, measured(orders.select("order_id")))
+
+
+def lines_with_ids(lines: DataFrame, ids: DataFrame) -> DataFrame:
+    """``lines_for_orders`` for a table of nothing but ``order_id``, whose size Spark knows."""
+    near = skip_to(lines, ids)
+    if STORED_MONTH in lines.columns:
+        # A stored history is bucketed by order, and joined on that very column it stays in place.
+        return near.join(ids, "order_id", "left_semi").select(*lines.columns)
+    return lookup(near, ids, "order_id", "left_semi")
 
 
 def placed_at() -> Column:
@@ -144,6 +159,33 @@ def totals() -> list[Column]:
     ]
 
 
+def partial_totals(lines: DataFrame) -> DataFrame:
+    """What some lines add to the totals of their orders, in a form that ``merged_totals`` sums."""
+    charge = F.struct("line_id", "line_amount")
+    return lines.groupBy("order_id").agg(
+        F.count_if(is_goods()).alias("goods_lines"),
+        money_total(F.when(is_goods(), F.col("line_amount"))).alias("cart_total"),
+        F.min(F.when(F.col("product_id") == rules.SHIPPING, charge)).alias("shipping"),
+        F.min(F.when(F.col("product_id") == rules.DISCOUNT, charge)).alias("discount"),
+    )
+
+
+def merged_totals() -> list[Column]:
+    """Aggregates that make one row of ``partial_totals`` out of several, in any order."""
+    return [
+        total("goods_lines").alias("goods_lines"),
+        money_total("cart_total").alias("cart_total"),
+        F.min("shipping").alias("shipping"),
+        F.min("discount").alias("discount"),
+    ]
+
+
+def total_so_far() -> Column:
+    """The ``order_total`` of a row of ``partial_totals``."""
+    charges = F.zeroifnull("shipping.line_amount") - F.zeroifnull("discount.line_amount")
+    return (F.col("cart_total") + charges).cast(MONEY_TOTAL).alias("order_total")
+
+
 def order_totals(lines: DataFrame) -> DataFrame:
     """The totals of every order among the lines."""
     return lines.groupBy("order_id").agg(*totals())

@@ -11,6 +11,12 @@ SETTINGS = {
     # Joins on a hot product or order rely on adaptive execution to split the heavy partition.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Tables that are bucketed by order are then joined on order and line without a shuffle.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Tests of file names then reach the folder source.
+    "spark.sql.python.filterPushdown.enabled": "true",
+    # A scratch table stands in for the shuffles that led to it, so their files can go at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # No row is ever too late for the streams, so their state is kept on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

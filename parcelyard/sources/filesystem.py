@@ -25,6 +25,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in filesystem.listStatus(location)]
 
 
+def bytes_in(spark: SparkSession, folder: str) -> int:
+    """The size of all files in and below a folder."""
+    filesystem, location = resolve(spark, folder)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
     filesystem, location = resolve(spark, path)

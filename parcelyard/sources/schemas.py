@@ -6,6 +6,9 @@ ORDER_LINES = """
     is_approved boolean, is_exported boolean, is_sent boolean, is_dispatched boolean
 """
 
+# The partition column of a stored order history: yyyyMM of a row's date, or 0 without one.
+STORED_MONTH = "stored_month"
+
 PARTIES = ("billing", "delivery")
 PARTY_FIELDS = (
     "forenames",

@@ -82,14 +82,18 @@ def scan_database_table(
     )
 
 
+def input_bytes(table: DataFrame) -> int:
+    """The size of the files that a table is computed from; very large if it is unknown."""
+    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(at).computeStats().sizeInBytes() for at in range(inputs.size()))
+
+
 def has_small_inputs(table: DataFrame) -> bool:
     """Whether all that a table is computed from is under the session's broadcast threshold.
 
     This asks for the sizes of the scanned files, and runs no job. Tasks that open files by
     themselves can read any amount, so a table that comes from such tasks never counts as small.
     """
-    plan = table._jdf.queryExecution().analyzed()
-    inputs = plan.collectLeaves()
-    sizes = [inputs.apply(at).computeStats().sizeInBytes() for at in range(inputs.size())]
-    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return sum(sizes) <= threshold and "MapInArrow" not in plan.toString()
+    if input_bytes(table) > table.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return False
+    return "MapInArrow" not in table._jdf.queryExecution().analyzed().toString()

@@ -16,15 +16,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelyard.sources.filesystem import create_marker, names_in
+from parcelyard.sources.filesystem import bytes_in, create_marker, names_in
+from parcelyard.sources.skipping import skip_to
 from parcelyard.sources.tables import scan_folders
 
 LABEL = re.compile(r"[A-Za-z0-9_-]+")
 ENTRY = re.compile(rf"(?P<number>[0-9]+)_(?P<label>{LABEL.pattern})(?P<marker>\.published)?")
 
-# A keyed table folds its change sets into one when this many have piled up.
+# A table merges its newer change sets into one when more than this many have piled up.
 COMPACT_AFTER = 24
-COMPACTED = "compacted-"
+# The label of such a merge, with the numbers of the first and last version that it stands for.
+COMPACTED = re.compile(r"compacted-(?:(?P<first>[0-9]+)-)?[0-9]+")
 
 
 class Version(NamedTuple):
@@ -53,6 +55,19 @@ class Output:
         published = [entry for entry in self._entries() if entry["marker"]]
         return sorted(self._version(int(entry["number"]), entry["label"]) for entry in published)
 
+    def attempts(self) -> list[str]:
+        """The folders of all writes, also of those that were never completed."""
+        return [f"{self.path}/{entry[0]}" for entry in self._entries() if not entry["marker"]]
+
+    def live_versions(self) -> list[Version]:
+        """The complete versions that no compaction stands for, oldest first."""
+        live: list[Version] = []
+        for version in self.versions():
+            if merged := COMPACTED.fullmatch(version.label):
+                live = [each for each in live if each.number < int(merged["first"] or 0)]
+            live.append(version)
+        return live
+
     def latest(self) -> Version | None:
         """The current version, if any."""
         return max(self.versions(), default=None)
@@ -78,13 +93,28 @@ class Output:
         version = self.publish(label, partial(rows.write.parquet, partitionBy=partition_by))
         return self.spark.read.schema(rows.schema).parquet(version.path)
 
+    def compact(self, merge: Callable[[Sequence[Version], str], None], whole: bool = False) -> None:
+        """Have ``merge`` write one version in place of the newer ones, once there are too many.
+
+        An old version is left alone while it is larger than all later ones together, so small
+        updates never cause the bulk of a table to be rewritten. ``whole`` merges all, and now.
+        """
+        live = self.live_versions()
+        if not live or not (whole or len(live) > COMPACT_AFTER):
+            return
+        sizes, spared = [bytes_in(self.spark, each.path) for each in live], 0
+        while not whole and spared < len(live) // 2 and sizes[spared] > sum(sizes[spared + 1 :]):
+            spared += 1
+        merged = live[spared:]
+        self.publish(f"compacted-{merged[0].number}-{merged[-1].number}", partial(merge, merged))
+
 
 class KeyedTable:
     """A table that is upserted by key. An upsert writes only its own rows; reading merges them.
 
     ``merge`` lists one aggregate per other column, saying how rows with the same key combine. It
     must give the same result however the rows are grouped, as sums and maxima do. Without it the
-    row that was upserted last wins.
+    row that was upserted last wins. Files are sorted by the key, so that a lookup can skip most.
     """
 
     def __init__(
@@ -95,11 +125,6 @@ class KeyedTable:
         self.key = list(key)
         self.merge = list(merge)
 
-    def _live_versions(self) -> list[Version]:
-        versions = self.output.versions()
-        compactions = [at for at, each in enumerate(versions) if each.label.startswith(COMPACTED)]
-        return versions[max(compactions, default=0) :]
-
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         return scan_folders(self.output.spark, [each.path for each in versions], self.schema)
 
@@ -108,7 +133,8 @@ class KeyedTable:
         columns = rows.columns
         if len(versions) > 1:
             rows = rows.withColumn("_path", F.col("_metadata.file_path"))
-        if only is not None:
+        if versions and only is not None:
+            rows = skip_to(rows, only.select(only.columns[0]))
             rows = rows.join(only.distinct(), only.columns, "left_semi")
         if len(versions) > 1:
             others = [name for name in columns if name not in self.key]
@@ -125,11 +151,11 @@ class KeyedTable:
 
         Given ``only``, a table of some key columns, no other rows are merged or returned.
         """
-        return self._merged(self._live_versions(), only)
+        return self._merged(self.output.live_versions(), only)
 
     def unmerged(self) -> DataFrame:
         """The stored rows, with a key as often as it was upserted. This takes no shuffle."""
-        return self._scan(self._live_versions())
+        return self._scan(self.output.live_versions())
 
     def merged_with(self, rows: DataFrame) -> DataFrame:
         """What the keys of a change set would hold after its upsert."""
@@ -140,8 +166,9 @@ class KeyedTable:
 
     def upsert(self, label: str, rows: DataFrame) -> DataFrame:
         """Add a change set with at most one row per key, and return it as stored."""
-        version = self.output.publish(label, rows.write.parquet)
-        live = self._live_versions()
-        if len(live) > COMPACT_AFTER:
-            self.output.publish(f"{COMPACTED}{live[-1].number}", self._merged(live).write.parquet)
+        version = self.output.publish(label, rows.sortWithinPartitions(*self.key).write.parquet)
+        self.output.compact(self._write_merged)
         return self._scan([version])
+
+    def _write_merged(self, versions: Sequence[Version], path: str) -> None:
+        self._merged(versions).sort(*self.key).write.parquet(path)
