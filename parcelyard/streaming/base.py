@@ -99,28 +99,6 @@ class UpsertStream(Stream):
         return self.workspace.table(f"streams/{self.name}/{name}", schema, key, *merge)
 
 
-class AggregateStream(UpsertStream):
-    """A stream that aggregates in Spark's state store and upserts the rows that changed."""
-
-    schema: str
-    key: tuple[str, ...]
-
-    @property
-    def rows(self) -> KeyedTable:
-        """The stored aggregates."""
-        return self.table("rows", self.schema, self.key)
-
-    def apply(self, batch: DataFrame, label: str) -> None:
-        if self.rows.output.find(label):
-            # A replayed batch is not stored again, but must run for Spark to commit its state.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.rows.upsert(label, batch)
-
-    def result(self) -> DataFrame:
-        return self.rows.read()
-
-
 class FeedReader:
     """Reads a feed whose files may be cut apart anywhere between micro-batches.
 

@@ -1,92 +1,100 @@
-"""Streams over incoming order lines."""
+"""Streams over incoming order lines.
+
+No line is ever too late, so nothing that is known of an order can be forgotten. It is therefore
+not left in Spark's state store, which would grow for ever: each micro-batch is summed up on its
+own and then handed to a stored table. A late line finds its order there by a lookup that skips
+the files of other orders.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard import rules
-from parcelyard.functions.lines import awaits_export, awaits_warehouse
 from parcelyard.functions.numbers import money_total, total
 from parcelyard.functions.times import hour_of
 from parcelyard.jobs.workspace import Workspace
 from parcelyard.operators import orders
 from parcelyard.sources.scratch import written
-from parcelyard.streaming.base import AggregateStream
+from parcelyard.streaming.base import UpsertStream
+
+CHARGE = "struct<line_id: bigint, line_amount: decimal(18,2)>"
+PARTIAL_TOTALS = f"""
+    order_id string, goods_lines bigint, cart_total decimal(38,2), shipping {CHARGE},
+    discount {CHARGE}, order_date timestamp_ntz
+"""
+QUEUE = "order_id string, order_date timestamp_ntz, goods_lines bigint, order_total decimal(38,2)"
+HOURS = """
+    hour_start timestamp_ntz, order_count bigint, line_count bigint, units bigint,
+    amount decimal(38,2)
+"""
 
 
-class ExportQueue(AggregateStream):
+class ExportQueue(UpsertStream):
     """The orders that are ready to export, with their totals.
 
     Totals are kept for every order, since the line that makes it ready may be its last to arrive.
-    Beside them stands a date for each ``candidate`` product that would make it ready if physical.
-    Only the candidates of a micro-batch are looked up, after the aggregation, where adaptive
-    execution can split a hot product.
     """
 
     name = "export_queue"
     inputs = ("order_lines",)
-    key = ("order_id",)
-    schema = """
-        order_id string, order_date timestamp_ntz, goods_lines bigint, order_total decimal(38,2)
-    """
 
     def __init__(self, workspace: Workspace, cutover: datetime = rules.CUTOVER):
         super().__init__(workspace)
         self.cutover = cutover
-
-    def prepare(self, lines: DataFrame) -> DataFrame:
-        candidate = F.when(awaits_warehouse(self.cutover) & awaits_export(), F.col("product_id"))
-        whole_order_and_candidate = F.array_distinct(F.array(F.lit(None), candidate))
-        return (
-            lines.withColumn("candidate", F.explode(whole_order_and_candidate))
-            .groupBy("order_id", "candidate")
-            .agg(F.max("date_added").alias("order_date"), *orders.totals())
-            .withColumnRenamed("candidate", "product_id")
-        )
+        merge = [*orders.merged_totals(), F.max("order_date").alias("order_date")]
+        self.totals = self.table("totals", PARTIAL_TOTALS, ("order_id",), *merge)
+        self.rows = self.table("rows", QUEUE, ("order_id",))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        changed = written(batch)
-        totals = changed.where(F.col("product_id").isNull())
-        dates = (
-            orders.physical_lines(changed, self.workspace.source.entry_fields)
-            .unionByName(self.rows.read(totals.select("order_id")), allowMissingColumns=True)
-            .groupBy("order_id")
-            .agg(F.max("order_date").alias("order_date"))
-        )
-        queued = dates.join(totals.select("order_id", "goods_lines", "order_total"), "order_id")
-        self.rows.upsert(label, queued)
+        ready = orders.ready_orders(batch, self.workspace.source.entry_fields, self.cutover)
+        news = orders.partial_totals(batch).join(ready, "order_id", "left")
+        touched = self.totals.read(self.totals.upsert(label, news).select("order_id"))
+        queued = touched.select("order_id", "order_date", "goods_lines", orders.total_so_far())
+        self.rows.upsert(label, queued.dropna(subset="order_date"))
 
+    def result(self) -> DataFrame:
+        return self.rows.read()
 
-class HourlyIntake(AggregateStream):
+
+class HourlyIntake(UpsertStream):
     """Orders, lines, units and sales per clock hour. A late line corrects its own hour."""
 
     name = "hourly_intake"
     inputs = ("order_lines",)
-    key = ("hour_start",)
-    schema = """
-        hour_start timestamp_ntz, order_count bigint, line_count bigint, units bigint,
-        amount decimal(38,2)
-    """
 
-    def prepare(self, lines: DataFrame) -> DataFrame:
-        goods = (
-            orders.merchandise_lines(lines)
-            .where(F.col("date_added").isNotNull())
-            .withColumn("hour_start", hour_of("date_added"))
+    def __init__(self, workspace: Workspace):
+        super().__init__(workspace)
+        self.counted = self.table(
+            "counted", "order_id string, hour_start timestamp_ntz", ("order_id", "hour_start")
         )
-        # An order counts when it is first seen in an hour, so no hour keeps a set of its orders.
-        first_seen = goods.select("hour_start", "order_id").dropDuplicates()
-        return (
-            goods.select("hour_start", "line_id", "quantity", "line_amount")
-            .unionByName(first_seen, allowMissingColumns=True)
-            .groupBy("hour_start")
+        self.hours = self.table("hours", HOURS, ("hour_start",), *self._sums())
+
+    @staticmethod
+    def _sums() -> list[Column]:
+        counts = [total(name).alias(name) for name in ("order_count", "line_count", "units")]
+        return [*counts, money_total("amount").alias("amount")]
+
+    def apply(self, batch: DataFrame, label: str) -> None:
+        sums = written(
+            orders.merchandise_lines(batch)
+            .dropna(subset="date_added")
+            .groupBy("order_id", hour_of("date_added").alias("hour_start"))
             .agg(
-                F.count("order_id").alias("order_count"),
-                F.count("line_id").alias("line_count"),
+                F.count("*").alias("line_count"),
                 total("quantity").alias("units"),
                 money_total("line_amount").alias("amount"),
             )
         )
+        # An order counts when it is first seen in an hour, so no hour keeps a set of its orders.
+        seen = sums.select(*self.counted.key)
+        first_seen = seen.join(self.counted.read(seen), self.counted.key, "left_anti")
+        new_orders = self.counted.upsert(label, first_seen).withColumn("order_count", F.lit(1))
+        news = sums.unionByName(new_orders, allowMissingColumns=True)
+        self.hours.upsert(label, news.groupBy("hour_start").agg(*self._sums()))
+
+    def result(self) -> DataFrame:
+        return self.hours.read()

@@ -10,6 +10,7 @@ import pytest
 from parcelyard.jobs.intake import Intake
 from parcelyard.jobs.workspace import Workspace
 from parcelyard.operators import feeds
+from parcelyard.sources import versions
 from parcelyard.sources.csv_files import stream_csv_lines
 from parcelyard.streaming.batches import SentBatches
 from parcelyard.streaming.catalogue import SkuUpdates, StockLevels
@@ -71,6 +72,31 @@ def test_shuffled_deliveries_with_restarts_and_a_replayed_batch(make_shop, tmp_p
     assert_as_stated(result, STATEMENTS[kind], shop.folder)
 
 
+@pytest.mark.parametrize(
+    "kind, expected",
+    [
+        (ExportQueue, ("first", rows.MIDSUMMER, 2, 23)),
+        (HourlyIntake, (rows.MIDSUMMER, 1, 2, 2, 20)),
+    ],
+)
+def test_no_state_piles_up_and_a_very_late_line_still_counts(
+    make_shop, tmp_path, monkeypatch, configure, kind, expected
+):
+    monkeypatch.setattr(versions, "COMPACT_AFTER", 2)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shop = make_shop(entry_fields=rows.product("1"))
+    late = [rows.line("first", "shipping", "3.00"), rows.line("first")]
+    early = [rows.line("first", "shipping", "9.00"), rows.line("first", is_approved=False)]
+    others = [rows.line(f"other {n}", date_added=rows.MIDSUMMER + timedelta(1)) for n in range(99)]
+    stream = kind(Workspace(shop, tmp_path / "work"))
+    for lines in (early, others, late):
+        rows.append_rows(shop.folder, "order_lines", lines)
+        query = stream.start(shop.stream("order_lines"))
+        query.awaitTermination()
+        assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == 0
+    assert min(tuples(stream.result())) == expected
+
+
 @pytest.mark.parametrize("kind", SPLIT_FILES)
 def test_a_file_cut_over_micro_batches_loses_no_line(make_shop, tmp_path, kind):
     heading, record = SPLIT_FILES[kind]
