@@ -1,4 +1,4 @@
-"""Quoting a table of shipment requests."""
+"""Quoting shipment requests, from a table or from JSON messages."""
 
 from __future__ import annotations
 
@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from parcelyard.jobs.workspace import Workspace, new_run_id
 from parcelyard.operators import rates, shipping
+from parcelyard.sources.json_requests import MESSAGES, parse_requests
+from parcelyard.sources.scratch import keeps_only_result, written
+from parcelyard.sources.tables import scan_checked_table
+from parcelyard.sources.versions import KeyedTable
 
 
 def quote_shipments(
@@ -29,3 +33,52 @@ def quote_shipments(
     requests = shipping.zoned_requests(shipments, shop.shipping_countries)
     quotes = shipping.quote_requests(requests, card).withColumn("outcome", outcome)
     return workspace.output("quotes").save(run_id or new_run_id(), quotes, partition_by="outcome")
+
+
+def rejected_requests(workspace: Workspace) -> KeyedTable:
+    """Each message that could not be quoted, once, with the ``reason``."""
+    schema = f"{MESSAGES}, reason string"
+    return workspace.table("quarantine/requests", schema, ("shipment_id", "body"))
+
+
+@keeps_only_result
+def quote_json_requests(
+    workspace: Workspace,
+    messages: DataFrame | str,
+    run_id: str | None = None,
+    card: DataFrame | None = None,
+) -> DataFrame:
+    """Quote requests that arrive as JSON, as ``quote_shipments`` does, and set broken ones aside.
+
+    The messages are rows of ``shipment_id`` and ``body``, or the path of such rows in Parquet.
+    Retries count once, and a sound one makes up for broken ones. Returns the answer to each
+    request, with the ``status`` ``quoted``, ``unrated``, ``bad_weight`` or ``malformed``.
+    """
+    run_id, reason = run_id or new_run_id(), F.col("reason")
+    if isinstance(messages, str):
+        messages = scan_checked_table(workspace.spark, messages, MESSAGES)
+    parsed = parse_requests(messages).withColumns(
+        {"lot": F.xxhash64("body"), "body": F.when(reason.isNotNull(), F.col("body"))}
+    )
+    parsed = written(parsed)
+    rejected = parsed.select("shipment_id", "body", "reason").where(reason.isNotNull())
+    rejected_requests(workspace).upsert(run_id, rejected.distinct())
+
+    best = F.min_by(F.struct(*parsed.drop("body").columns), F.struct("reason", "lot"))
+    requests = written(parsed.groupBy("shipment_id").agg(best.alias("best")).select("best.*"))
+    sound = requests.where(reason.isNull())
+    quoted = quote_shipments(workspace, run_id, sound, card)
+    answers = quoted.join(sound, "shipment_id").select(
+        "shipment_id",
+        F.when(F.col("outcome") == "rated", "quoted").otherwise("unrated").alias("status"),
+        F.col("to_address.full_name").alias("recipient"),
+        "ship_options.invoice_number",
+        "parcel.weight",
+        "zone_code",
+        "option_count",
+        "lowest_tier_key",
+        "lowest_price",
+        "chosen_price",
+    )
+    refusals = requests.select("shipment_id", reason.alias("status")).dropna(subset="status")
+    return answers.unionByName(refusals, allowMissingColumns=True)
