@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelyard.jobs import (
     daily_cycle,
+    erasure,
+    history,
+    ledger,
     loads,
     order_export,
     order_history,
@@ -47,17 +50,25 @@ JOBS = (
     order_export.resend_lost_orders,
     order_export.write_previews,
     outbox.deliver_outbox,
+    ledger.update_batch_ledger,
     warehouse_updates.mark_dispatched_orders,
     warehouse_updates.check_updates,
     warehouse_updates.correct_shop_stock,
+    warehouse_updates.retire_stock_corrections,
+    polling.fetch_tracking_files,
     polling.poll_tracking_files,
     polling.poll_feeds,
     product_export.export_product_feed,
     product_export.write_products,
     quotes.quote_shipments,
+    quotes.quote_json_requests,
     sku_updates.preview_sku_changes,
     sku_updates.update_skus,
     sku_updates.write_sku_history,
+    history.sync_order_history,
+    history.sync_order_contacts,
+    history.compact_order_history,
+    erasure.erase_expired_customer_data,
     order_history.load_order_history,
     loads.load_tracking,
     loads.load_stock_snapshot,
@@ -82,6 +93,11 @@ JOB_OPTIONS = {
     "cutover": {"type": datetime.fromisoformat, "help": "take only what was ordered after this"},
     "limit": {"type": int, "help": "export only this many of the newest orders"},
     "day": {"type": date.fromisoformat, "help": "take only the files named for this day"},
+    "until": {"type": date.fromisoformat, "help": "and those of the following days, up to this"},
+    "extract": {"help": "the Parquet table to merge; the shop's whole table by default"},
+    "buckets": {"type": int, "help": "divide the stored orders among this many buckets"},
+    "messages": {"required": True, "help": "a Parquet table of shipment_id and JSON body"},
+    "placed_before": {"required": True, "type": datetime.fromisoformat, "help": "the expiry date"},
     "link_prefix": {"help": "what the report's links to products start with"},
     "as_of": {"type": datetime.fromisoformat, "help": "list what was available before this"},
     "house_brand": {"help": "the brand of products that have none"},
@@ -180,8 +196,9 @@ def _workspace(shop: Shop, options: argparse.Namespace) -> Workspace:
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a batch job that writes files or updates tables."""
+    patterns = {"tracking_feed": f"*{options.day:%Y%m%d}*"} if "day" in options else {}
     incoming = {
-        table: read_csv_lines(spark, folder, by_day=table == "stock_feed")
+        table: read_csv_lines(spark, folder, table == "stock_feed", patterns.get(table, "*"))
         for table, folder in _csv_folders(options).items()
     }
     given = {name: value for name, value in vars(options).items() if name in JOB_OPTIONS}

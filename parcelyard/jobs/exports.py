@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from parcelyard.functions.text import xml_safe
 from parcelyard.jobs.workspace import Workspace
-from parcelyard.operators.joins import lookup
+from parcelyard.operators.orders import lines_with_ids
 from parcelyard.sources.filesystem import create_marker, names_in
 from parcelyard.sources.order_xml import MANIFEST, PART_NAME
 from parcelyard.sources.schemas import ORDER_LINES
@@ -38,8 +38,7 @@ class Export:
         def write(path: str) -> None:
             with_id_problems(choose()).write.parquet(f"{path}/orders")
             ids = scan_table(workspace.spark, f"{path}/orders", "order_id string")
-            lines = lookup(workspace.source.order_lines, ids, "order_id", "left_semi")
-            lines.write.parquet(f"{path}/lines")
+            lines_with_ids(workspace.order_contents(), ids).write.parquet(f"{path}/lines")
 
         return cls(workspace, workspace.selections.publish(batch_id, write))
 
@@ -51,7 +50,7 @@ class Export:
 
     @property
     def lines(self) -> DataFrame:
-        """All lines of the orders, as the source had them."""
+        """All lines of the orders, as they were when the orders were chosen."""
         return scan_table(self.workspace.spark, f"{self.path}/lines", ORDER_LINES)
 
     @property

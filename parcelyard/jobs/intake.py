@@ -6,13 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.functions.fingerprints import multiset_fingerprint
+from parcelyard.functions.text import or_empty
+from parcelyard.functions.times import TIME
 from parcelyard.jobs.workspace import Workspace
 from parcelyard.operators import feeds
+from parcelyard.operators.joins import lookup
+from parcelyard.sources.csv_files import read_listed_lines
+from parcelyard.sources.file_tasks import Folder
 from parcelyard.sources.order_xml import BATCH_KEY
 from parcelyard.sources.schemas import FEED_LINES
 from parcelyard.sources.scratch import written
+from parcelyard.sources.tables import scan_table
 from parcelyard.sources.versions import KeyedTable
 
+PROCESSED_FILES = """
+    file_name string, fingerprint string, line_count bigint, size bigint, stamp bigint
+"""
+
 
 class Intake:
     """Reads the lines of one feed, and keeps those that cannot be read in its quarantine."""
@@ -51,11 +61,13 @@ class Intake:
 
 
 class FileRegister:
-    """The files that have been dealt with, by name and by a fingerprint of what they held."""
+    """The files that have been dealt with, by name and by a fingerprint of what they held.
+
+    Of a file in a folder it also keeps size and stamp, so that it need not be opened again.
+    """
 
     def __init__(self, workspace: Workspace, name: str):
-        schema = "file_name string, fingerprint string, line_count bigint"
-        self.processed = workspace.table(f"processed/{name}", schema, ("file_name",))
+        self.processed = workspace.table(f"processed/{name}", PROCESSED_FILES, ("file_name",))
         self._claims = workspace.output(f"claimed/{name}")
 
     def claim(self, run_id: str, lines: DataFrame, *also: str) -> DataFrame:
@@ -65,23 +77,60 @@ class FileRegister:
         while the run is stopped is left for the next one. Otherwise the resumed run would register
         it without repeating the steps that it has already completed.
         """
-        fingerprint = multiset_fingerprint("line_no", "line_text", *also).cast("string")
-        before = self.processed.read().select("file_name", F.col("fingerprint").alias("before"))
+        files = self._with_record(_fingerprints(lines, *also))
+        return self._save(run_id, files.withColumn("is_touched", F.lit(False)))
+
+    def claim_listed(
+        self, run_id: str, listing: DataFrame, folder: Folder, *also: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """Like ``claim`` for some listed files of a folder; also gives the lines to be applied.
+
+        Only files whose size or stamp is not the registered one are opened.
+        """
+        if claim := self._claims.find(run_id):
+            schema = f"{PROCESSED_FILES}, received_at {TIME}, is_touched boolean, action string"
+            claimed = scan_table(listing.sparkSession, claim.path, schema)
+            return claimed, read_listed_lines(to_be_read(claimed), folder)
+
+        before, is_touched = F.col("before"), F.col("is_touched")
+        is_as_before = (F.col("size") == before["size"]) & (F.col("stamp") == before["stamp"])
+        listed = self._with_record(listing).withColumn("is_touched", ~is_as_before.eqNullSafe(True))
+        listed = written(listed)
+        lines = read_listed_lines(listed.where(is_touched), folder)
+        found = {"fingerprint": or_empty("fingerprint"), "line_count": F.zeroifnull("line_count")}
+        files = listed.join(_fingerprints(lines, *also), "file_name", "left").withColumns(
+            {name: F.when(is_touched, now).otherwise(before[name]) for name, now in found.items()}
+        )
+        claimed = self._save(run_id, files)
+        return claimed, lookup(lines, to_be_read(claimed), "file_name", "left_semi")
+
+    def register(self, run_id: str, claimed: DataFrame) -> None:
+        """Record claimed files as processed, and the new stamps of those that were only touched."""
+        self.processed.upsert(run_id, to_be_registered(claimed))
+
+    def _with_record(self, files: DataFrame) -> DataFrame:
+        before = F.struct("fingerprint", "line_count", "size", "stamp").alias("before")
+        return files.join(self.processed.read().select("file_name", before), "file_name", "left")
+
+    def _save(self, run_id: str, files: DataFrame) -> DataFrame:
         action = (
             F.when(F.col("before").isNull(), "new")
-            .when(F.col("before") != F.col("fingerprint"), "changed")
+            .when(F.col("before.fingerprint") != F.col("fingerprint"), "changed")
             .otherwise("unchanged")
         )
-        files = (
-            lines.groupBy("file_name")
-            .agg(fingerprint.alias("fingerprint"), F.count("*").alias("line_count"))
-            .join(before, "file_name", "left")
-        )
         return self._claims.save(run_id, files.withColumn("action", action).drop("before"))
 
-    def register(self, run_id: str, claimed: DataFrame) -> None:
-        """Record claimed files as processed."""
-        self.processed.upsert(run_id, to_be_read(claimed).drop("action"))
+
+def _fingerprints(lines: DataFrame, *also: str) -> DataFrame:
+    fingerprint = multiset_fingerprint("line_no", "line_text", *also).cast("string")
+    return lines.groupBy("file_name").agg(
+        fingerprint.alias("fingerprint"), F.count("*").alias("line_count")
+    )
+
+
+def to_be_registered(claimed: DataFrame) -> DataFrame:
+    """The claimed files whose record is no longer right."""
+    return claimed.where((F.col("action") != "unchanged") | F.col("is_touched"))
 
 
 def to_be_read(claimed: DataFrame) -> DataFrame:

@@ -14,14 +14,15 @@ from parcelyard import rules
 from parcelyard.functions.lines import has_reached
 from parcelyard.jobs import outbox
 from parcelyard.jobs.exports import Export, all_manifests
+from parcelyard.jobs.ledger import BatchLedger
 from parcelyard.jobs.workspace import Workspace, new_run_id
 from parcelyard.operators import batches, documents, orders, tracking
-from parcelyard.operators.joins import lookup, measured
+from parcelyard.operators.joins import measured
 from parcelyard.sources import batch_files
-from parcelyard.sources.file_tasks import Folder
-from parcelyard.sources.order_xml import parse_files, write_order_batch
+from parcelyard.sources.order_xml import batch_manifest, parse_files, write_order_batch
 from parcelyard.sources.scratch import scratch_scope, written, written_and_counted
 from parcelyard.sources.shop import Shop
+from parcelyard.sources.skipping import skip_to
 
 logger = logging.getLogger(__name__)
 
@@ -38,8 +39,8 @@ def build_documents(
     """The warehouse's record for each chosen order. Their lines are fetched once, unless given."""
     ids = measured(chosen.select("order_id"))
     if lines is None:
-        lines = written(lookup(shop.order_lines, ids, "order_id", "left_semi"))
-    contacts = shop.order_contacts.join(ids, "order_id", "left_semi")
+        lines = written(orders.lines_with_ids(shop.order_lines, ids))
+    contacts = skip_to(shop.order_contacts, ids).join(ids, "order_id", "left_semi")
     return documents.order_documents(
         lines,
         documents.order_headers(contacts, shop.shipping_countries),
@@ -80,14 +81,17 @@ def resend_lost_orders(
 ) -> Export:
     """Export once more the orders whose batch was cut off, lost or never reached the warehouse.
 
-    They go in a new batch that records the reason for each. Earlier files stay as they are.
+    They go in a new batch that records the reason for each. Earlier files stay as they are. What
+    those hold is taken from the ledger, which is first brought up to date.
     """
 
     def lost() -> DataFrame:
-        shop = workspace.with_batches()
+        shop, ledger = workspace.shop(), BatchLedger(workspace)
+        ledger.update(new_run_id(), listing := ledger.listing())
+        exported = batches.with_stored_ids(ledger.orders(), all_manifests(workspace))
         tracked = tracking.tracked_orders(tracking.read_tracking_feed(shop.tracking_feed))
         awaited = orders.awaited_orders(shop.order_lines, shop.entry_fields, tracked, cutover)
-        return batches.lost_orders(awaited, shop.order_batches, all_manifests(workspace))
+        return batches.lost_orders(awaited, exported, listing)
 
     _finish_latest(workspace)
     return _export(workspace, f"resent-{run_id or new_run_id()}", lost)
@@ -104,7 +108,8 @@ def write_previews(
     ready, count = written_and_counted(
         orders.ready_orders(shop.order_lines, shop.entry_fields, cutover)
     )
-    written(_files(build_documents(shop, ready, "preview"), count, workspace.folder(path), name))
+    pieces = documents.xml_pieces(build_documents(shop, ready, "preview"))
+    write_order_batch(pieces, workspace.folder(path), name, _files_for(count))
     return path
 
 
@@ -149,7 +154,7 @@ def _finish(export: Export) -> None:
 
 
 def _put_in_outbox(export: Export) -> None:
-    """Files are drafted first, which keeps those of a failed write out of sight."""
+    """Files are drafted first, so that a resumed run never puts one into the outbox twice."""
     workspace = export.workspace
     drafts = workspace.folder(workspace.path_of(f"export/drafts/{export.batch_id}"))
 
@@ -158,13 +163,13 @@ def _put_in_outbox(export: Export) -> None:
         if doubtful:
             logger.warning("%d ids are written empty, changed or alike: %s", doubtful, export.path)
         built = build_documents(workspace.shop(), export.orders, lines=export.lines)
-        _files(built, count, drafts, export.batch_id).write.parquet(path)
+        write_order_batch(documents.xml_pieces(built), drafts, export.batch_id, _files_for(count))
+        batch_manifest(export.lines, export.batch_id, _files_for(count)).write.parquet(path)
 
     workspace.manifests.publish(export.batch_id, write)
     files = export.manifest.where(F.col("order_position") == 1)
     batch_files.move_files(files, drafts, workspace.folder(workspace.folders.outbox))
 
 
-def _files(built: documents.Documents, count: int, folder: Folder, name: str) -> DataFrame:
-    pieces = documents.xml_pieces(built)
-    return write_order_batch(pieces, folder, name, files=ceil(count / ORDERS_PER_FILE))
+def _files_for(order_count: int) -> int:
+    return ceil(order_count / ORDERS_PER_FILE)

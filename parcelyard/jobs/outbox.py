@@ -13,13 +13,14 @@ from parcelyard.operators.joins import lookup, mark_matches
 from parcelyard.operators.orders import lines_for_orders
 from parcelyard.sources import batch_files
 from parcelyard.sources.filesystem import resolve
+from parcelyard.sources.named_files import list_files
 from parcelyard.sources.order_xml import parse_files
 from parcelyard.sources.scratch import scratch_scope, written
 
 
 def waiting_files(workspace: Workspace) -> DataFrame:
     """The files in the outbox."""
-    return batch_files.list_files(workspace.spark, workspace.folder(workspace.folders.outbox))
+    return list_files(workspace.spark, workspace.folder(workspace.folders.outbox))
 
 
 def has_waiting_files(workspace: Workspace) -> bool:
@@ -35,19 +36,23 @@ def deliver_outbox(workspace: Workspace, run_id: str | None = None) -> DataFrame
     Returns one row per file with its ``action`` and what it did to the order lines.
     """
     run_id = run_id or new_run_id()
-    files, lines = written(waiting_files(workspace)), workspace.source.order_lines
-    plan, flagged = deliver_files(workspace, run_id, files, manifests_for(workspace, files), lines)
+    files, lines = written(waiting_files(workspace)), workspace.order_contents()
+    plan, flagged = deliver_files(workspace, run_id, files, manifests_for(workspace, files))
     return workspace.output("deliveries/summaries").save(run_id, summarise(plan, flagged, lines))
 
 
 def deliver_files(
-    workspace: Workspace, run_id: str, files: DataFrame, manifests: DataFrame, lines: DataFrame
+    workspace: Workspace,
+    run_id: str,
+    files: DataFrame,
+    manifests: DataFrame,
+    lines: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Deliver the named files of the outbox; return the plan, and those of the lines it flagged.
+    """Deliver the named files of the outbox; return the plan, and the lines that it flagged.
 
     A file leaves the outbox last, so whatever a stopped run left undone is still there for the
     next. A file that the warehouse already has is not sent again, but flags its orders all the
-    same.
+    same. Given ``lines``, only those are flagged.
     """
     paths = workspace.folders
     outbox, warehouse, sent, quarantine = map(

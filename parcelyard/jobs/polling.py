@@ -2,30 +2,35 @@
 
 Such a file cannot be told from its earlier self by name, and may change again at any time. So it
 is known by a fingerprint of its lines, and those are landed in the workspace before they are used.
+Tracking files pile up, so those whose size and stamp are as last seen are not even opened.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
-from datetime import datetime
+from datetime import date, datetime, timedelta
+from os.path import commonprefix
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.functions.fingerprints import multiset_fingerprint
-from parcelyard.functions.numbers import total
 from parcelyard.functions.times import time_literal
-from parcelyard.jobs import loads, sku_updates, warehouse_updates
-from parcelyard.jobs.intake import FileRegister, to_be_read
+from parcelyard.jobs import loads, sku_updates
+from parcelyard.jobs.intake import FileRegister, to_be_read, to_be_registered
+from parcelyard.jobs.warehouse_updates import apply_listed_tracking_files
 from parcelyard.jobs.workspace import Workspace, new_run_id
-from parcelyard.operators import feeds, stock
-from parcelyard.operators.joins import lookup
-from parcelyard.sources.csv_files import read_csv_lines
+from parcelyard.operators import feeds, stock, tracking
+from parcelyard.sources.csv_files import list_csv_files, read_csv_lines
 from parcelyard.sources.schemas import FEED_LINES
-from parcelyard.sources.scratch import scratch_scope
+from parcelyard.sources.scratch import scratch_scope, written
 from parcelyard.sources.tables import scan_folders, scan_table, stream_table
 from parcelyard.sources.versions import KeyedTable, Version
 
+logger = logging.getLogger(__name__)
+
 # What the names of an inbox's stock lists and SKU change files start with.
 STOCK_FILES = "ProductStock"
 SKU_FILES = "sku_dump"
@@ -41,6 +46,13 @@ TRACKING_LOG = """
 ApplyDelivery = Callable[[Workspace, str], DataFrame]
 
 
+class Fetch(NamedTuple):
+    """What each file that a run took did, and the days for which the run found no file."""
+
+    files: DataFrame
+    missing_days: list[date]
+
+
 def change_log(workspace: Workspace) -> KeyedTable:
     """Every stock level and SKU that a poll has changed, with its values before and after."""
     return workspace.table("polls/changes", CHANGE_LOG, ("delivered_at", "target", "target_id"))
@@ -89,38 +101,66 @@ def poll_tracking_files(workspace: Workspace, inbox: str) -> DataFrame:
     polls = workspace.output("polls/tracking")
     earlier = [poll.path for poll in polls.versions()]
     number = len(earlier) + 1
-    polled = workspace.reading(tracking_feed=read_csv_lines(workspace.spark, inbox))
-    files, rows, flagged = warehouse_updates.apply_tracking_files(polled, f"poll-{number}")
-
-    counts = (
-        rows.groupBy("file_name", F.col("client_reference").alias("order_id"))
-        .agg(F.count("*").alias("rows"))
-        .transform(lookup, flagged.groupBy("order_id").count(), "order_id")
-        .groupBy("file_name")
-        .agg(total("rows").alias("rows"), total("count").alias("lines"))
-    )
+    folder = workspace.folder(inbox)
+    listing = list_csv_files(workspace.spark, folder, tracking.is_finished())
+    update = apply_listed_tracking_files(workspace, f"poll-{number}", listing, folder)
+
     before = scan_folders(workspace.spark, earlier[-1:], TRACKING_LOG)
     is_unchanged = F.col("action") == "unchanged"
-    held = F.when(is_unchanged, F.col("tracking_rows")).otherwise(F.col("rows"))
+    held = F.when(is_unchanged, F.zeroifnull("held")).otherwise(F.col("tracking_rows"))
     log = (
-        files.join(counts, "file_name", "left")
-        .join(before.select("file_name", "tracking_rows"), "file_name", "left")
-        .select(
-            F.lit(number).alias("poll_no"),
-            "file_name",
-            "action",
-            F.zeroifnull(held).alias("tracking_rows"),
-            F.zeroifnull("lines").alias("lines_flagged"),
-        )
+        update.counts()
+        .join(before.select("file_name", F.col("tracking_rows").alias("held")), "file_name", "left")
+        .withColumns({"poll_no": F.lit(number), "tracking_rows": held})
     )
-    return polls.save(f"poll-{number}", log)
+    return polls.save(f"poll-{number}", log.select(*before.columns))
+
+
+@scratch_scope()
+def fetch_tracking_files(
+    workspace: Workspace,
+    inbox: str,
+    run_id: str | None = None,
+    day: date | None = None,
+    until: date | None = None,
+    arrivals: DataFrame | None = None,
+) -> Fetch:
+    """Apply the unprocessed tracking files of a day, of a range of days, or else all of them.
+
+    A day's files carry it in their names and had arrived by its end; later ones wait for a run
+    without a ``day``, which catches up. The choice is made from the folder's listing and the record
+    of processed files, and no other file is opened. A file arrived when it was last modified. Where
+    copying has reset those times, give ``arrivals`` of ``file_name`` and ``received_at`` for all.
+    """
+    if until and not day:
+        raise ValueError("a range of days needs a first day")
+    run_id, folder, until = run_id or new_run_id(), workspace.folder(inbox), until or day
+    wanted = tracking.is_finished()
+    if day:
+        stamps = [each.isoformat().replace("-", "") for each in (day, until)]
+        wanted &= F.col("file_name").contains(commonprefix(stamps))
+    listing = list_csv_files(workspace.spark, folder, wanted)
+    if arrivals is not None:
+        listing = listing.drop("received_at").join(arrivals, "file_name", "left")
+
+    missing = []
+    if day:
+        served = tracking.days_served(day, until)
+        listing = written(listing.where(F.size(served) > 0))
+        # One row for each day of the range at most.
+        found = {each for (each,) in listing.select(F.explode(served)).distinct().collect()}
+        missing = sorted({day + timedelta(days) for days in range((until - day).days + 1)} - found)
+    if missing:
+        logger.warning("no tracking file for %s", ", ".join(map(str, missing)))
+    taken = to_be_read(apply_listed_tracking_files(workspace, run_id, listing, folder).counts())
+    return Fetch(workspace.output("polls/fetches").save(run_id, taken), missing)
 
 
 class Inbox:
     """An inbox as the source of a stream, which would itself read each file name only once."""
 
     def __init__(self, workspace: Workspace, feed: feeds.Feed, folder: str):
-        self.spark, self.feed, self.folder = workspace.spark, feed, folder
+        self.spark, self.feed, self.folder = workspace.spark, feed, workspace.folder(folder)
         self._register = FileRegister(workspace, f"inbox/{feed.name}")
         self._landed = workspace.output(f"landed/{feed.name}")
 
@@ -131,11 +171,12 @@ class Inbox:
         A stock list is dated by its day, and is news on another day even if its lines are not.
         """
         run_id, is_stock = new_run_id(), self.feed is feeds.STOCK
-        lines = read_csv_lines(self.spark, self.folder, by_day=is_stock)
-        files = self._register.claim(run_id, lines, *["received_at"] * is_stock)
+        listing = list_csv_files(self.spark, self.folder, by_day=is_stock)
+        also = ["received_at"] * is_stock
+        files, news = self._register.claim_listed(run_id, listing, self.folder, *also)
         if not to_be_read(files).isEmpty():
-            news = lookup(lines, to_be_read(files), "file_name", "left_semi")
             self._landed.save(run_id, news.withColumn(feeds.DELIVERY, F.lit(run_id)))
+        if not to_be_registered(files).isEmpty():
             self._register.register(run_id, files)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:

@@ -9,31 +9,46 @@ from pyspark.sql import functions as F
 
 from parcelyard import rules
 from parcelyard.jobs.exports import all_manifests
+from parcelyard.jobs.ledger import BatchLedger
 from parcelyard.jobs.workspace import Workspace
 from parcelyard.operators import batches, orders
 from parcelyard.operators.joins import mark_matches
 
 
 def order_status(workspace: Workspace, cutover: datetime = rules.CUTOVER) -> DataFrame:
-    """Every order's stage in the source and now, whether it is pending, and its batches."""
-    shop = workspace.with_batches()
+    """Every order's stage in the source and now, whether it is pending, and its batches.
+
+    The batches come from the ledger. Only files that it does not know yet are parsed.
+    """
+    shop, ledger = workspace.shop(), BatchLedger(workspace)
+    listing = ledger.listing()
+    exported = batches.with_stored_ids(ledger.orders_now(listing), all_manifests(workspace))
     files = (
-        batches.order_files(shop.order_batches, all_manifests(workspace))
+        batches.files_holding(exported, listing)
         .groupBy("order_id")
         .agg(
             F.count("*").alias("batch_count"), F.count_if("is_delivered").alias("delivered_batches")
         )
     )
     pending = orders.pending_orders(shop.order_lines, shop.entry_fields, cutover)
-    lines = workspace.source.order_lines.withColumn("step_before", orders.furthest_step())
+    stage = orders.stage(orders.furthest_step())
+    before = workspace.source.order_lines.groupBy("order_id").agg(stage.alias("stage_before"))
+    now = shop.order_lines.groupBy("order_id").agg(stage.alias("stage"))
     return (
-        workspace.with_flags(lines)
-        .groupBy("order_id")
-        .agg(
-            orders.stage(F.col("step_before")).alias("stage_before"),
-            orders.stage(orders.furthest_step()).alias("stage"),
-        )
+        before.join(now, "order_id", "right")
         .transform(mark_matches, pending, "order_id", "is_pending")
         .join(files, "order_id", "left")
         .fillna(0, ["batch_count", "delivered_batches"])
     )
+
+
+def order_accounts(workspace: Workspace) -> DataFrame:
+    """Every order's stage and total beside its payment. Stored tables need no shuffle for it."""
+    shop = workspace.shop()
+    stage = orders.stage(orders.furthest_step()).alias("stage")
+    return (
+        shop.order_lines.groupBy("order_id")
+        .agg(orders.placed_at(), stage, *orders.totals())
+        .join(shop.order_contacts, "order_id", "left")
+        .select("order_id", "placed_at", "stage", "order_total", "payment_method", "transaction_id")
+    )

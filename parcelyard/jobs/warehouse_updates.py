@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard import rules
+from parcelyard.functions.numbers import total
 from parcelyard.functions.times import time_literal
 from parcelyard.jobs.intake import FileRegister, Intake, to_be_read
 from parcelyard.jobs.workspace import Workspace, new_run_id
 from parcelyard.operators import catalogue, feeds, orders, stock, stock_corrections, tracking
 from parcelyard.operators.joins import lookup
+from parcelyard.sources.file_tasks import Folder
 from parcelyard.sources.scratch import scratch_scope
 
 
@@ -31,20 +33,44 @@ class TrackingUpdate(NamedTuple):
     rows: DataFrame
     flagged: DataFrame
 
+    def counts(self) -> DataFrame:
+        """Each file with its ``action``, the tracking rows read and the lines of their orders."""
+        counts = (
+            self.rows.groupBy("file_name", F.col("client_reference").alias("order_id"))
+            .agg(F.count("*").alias("rows"))
+            .transform(lookup, self.flagged.groupBy("order_id").count(), "order_id")
+            .groupBy("file_name")
+            .agg(total("rows").alias("tracking_rows"), total("count").alias("lines_flagged"))
+        )
+        return self.files.select("file_name", "action").join(counts, "file_name", "left").fillna(0)
+
 
 def apply_tracking_files(
     workspace: Workspace, run_id: str, day: date | None = None
 ) -> TrackingUpdate:
-    """Read the tracking files that are new or have changed, and flag the orders they name.
-
-    Files are registered only after their flags are published.
-    """
+    """Read the source's tracking files that are new or changed, and flag the orders they name."""
     register = FileRegister(workspace, feeds.TRACKING.name)
     arrived = tracking.finished_files(workspace.source.tracking_feed)
     if day:
         arrived = tracking.select_daily_feed(arrived, F.lit(day))
     files = register.claim(run_id, arrived)
     lines = lookup(arrived, to_be_read(files), "file_name", "left_semi")
+    return _apply_claimed(workspace, run_id, register, files, lines)
+
+
+def apply_listed_tracking_files(
+    workspace: Workspace, run_id: str, listing: DataFrame, folder: Folder
+) -> TrackingUpdate:
+    """Like ``apply_tracking_files`` for some listed files of a folder. No other is opened."""
+    register = FileRegister(workspace, feeds.TRACKING.name)
+    files, lines = register.claim_listed(run_id, listing, folder)
+    return _apply_claimed(workspace, run_id, register, files, lines)
+
+
+def _apply_claimed(
+    workspace: Workspace, run_id: str, register: FileRegister, files: DataFrame, lines: DataFrame
+) -> TrackingUpdate:
+    """Files are registered only after their flags are published."""
     rows = tracking.tracking_rows(Intake(workspace, feeds.TRACKING).take(run_id, lines))
     named = rows.select(F.col("client_reference").alias("order_id"))
     flagged = workspace.mark_orders(run_id, named, "dispatched")
@@ -86,6 +112,7 @@ def check_updates(
     """
     run_id = run_id or new_run_id()
     dispatched = mark_dispatched_orders(workspace, run_id)
+    retire_stock_corrections(workspace, run_id)
 
     shop = workspace.shop()
     run_date, snapshot = take_stock_list(workspace, run_id)
@@ -93,8 +120,7 @@ def check_updates(
     manifest = stock.stock_manifest(
         snapshot,
         catalogue.stocked_items(shop.entry_fields, shop.product_variants),
-        # No job changes what an order holds, so its quantities can come straight from the source.
-        orders.product_quantities(workspace.source.order_lines, pending),
+        orders.product_quantities(workspace.order_contents(), pending),
     )
     findings = stock.discrepancy_report(manifest, link_prefix)
     return UpdateCheck(dispatched, write_stock_report(workspace, run_id, run_date, findings))
@@ -111,6 +137,7 @@ def correct_shop_stock(
     """
     run_id = run_id or new_run_id()
     mark_dispatched_orders(workspace, run_id)
+    retire_stock_corrections(workspace, run_id)
 
     shop, source = workspace.shop(), workspace.source
     _, snapshot = take_stock_list(workspace, run_id)
@@ -126,6 +153,18 @@ def correct_shop_stock(
     return plan
 
 
+def retire_stock_corrections(workspace: Workspace, run_id: str | None = None) -> None:
+    """End for good the corrections of stock levels that the shop has since changed itself.
+
+    Otherwise one would show again if the shop came back to the level that it replaced. Every stock
+    check and correction does this first; run it as well whenever the source is refreshed.
+    """
+    if workspace.stock_edits.exists():
+        source, edits = workspace.source, workspace.standing_stock_edits()
+        lapsed = stock_corrections.lapsed_edits(edits, source.product_variants, source.entry_fields)
+        workspace.stock_edits.upsert(f"{run_id or new_run_id()}-lapsed", lapsed)
+
+
 def write_stock_report(
     workspace: Workspace, run_id: str, run_date: date | None, findings: DataFrame
 ) -> DataFrame:

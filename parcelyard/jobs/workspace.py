@@ -9,9 +9,11 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelyard.operators import batches, feeds, flags, sku_changes, stock_corrections
+from parcelyard.operators import batches, erasure, feeds, flags, sku_changes, stock_corrections
 from parcelyard.sources.batch_files import BatchFolders
 from parcelyard.sources.file_tasks import Folder
+from parcelyard.sources.order_tables import OrderTable
+from parcelyard.sources.schemas import ORDER_CONTACTS, ORDER_LINES, STORED_MONTH
 from parcelyard.sources.scratch import new_scratch_folder
 from parcelyard.sources.shop import Data, Shop
 from parcelyard.sources.versions import KeyedTable, Output
@@ -38,6 +40,9 @@ class Workspace:
     values it changed, which costs as much as the change and not as much as the table. ``shop``
     gives the tables in their current version. In them the flags, SKUs and stock levels set here
     are ours, and every other value is the source's, so the shop can go on adding and editing rows.
+
+    Once an extract has been merged into the ``history`` or the ``contacts``, that table takes
+    the place of the source's, and the shop's later edits come in with later extracts.
     """
 
     def __init__(self, source: Shop, root: str, folders: BatchFolders | None = None):
@@ -81,11 +86,21 @@ class Workspace:
         """Where each export wrote its orders, labelled with its batch id."""
         return self.output("export/manifests")
 
+    @cached_property
+    def history(self) -> OrderTable:
+        """The stored order lines, with the flags that have been set on them."""
+        return OrderTable(self.output("history/lines"), ORDER_LINES, ("order_id", "line_id"))
+
+    @cached_property
+    def contacts(self) -> OrderTable:
+        """The stored order headers."""
+        return OrderTable(self.output("history/contacts"), ORDER_CONTACTS, ("order_id",))
+
     @cached_property
     def order_flags(self) -> KeyedTable:
-        """The flags that have been set on order lines."""
+        """The flags that were set on the source's lines, while there was no stored history."""
         raised = [F.bool_or(f"is_{step}").alias(f"is_{step}") for step in flags.WAREHOUSE_STEPS]
-        return self.table("order_flags", ORDER_FLAGS, flags.LINE_KEY, *raised)
+        return self.table("order_flags", ORDER_FLAGS, ("order_id", "line_id"), *raised)
 
     @cached_property
     def sku_edits(self) -> KeyedTable:
@@ -98,10 +113,30 @@ class Workspace:
         """The stock levels set on variants and products, likewise in one table."""
         return self.table("stock_edits", STOCK_EDITS, ("product_id", "variant_row_id"))
 
+    @cached_property
+    def erased_orders(self) -> KeyedTable:
+        """The orders whose customers have been erased. Each is upserted only once."""
+        return self.table("erasure/orders", "order_id string", ("order_id",))
+
+    def without_erased_contacts(self, contacts: DataFrame) -> DataFrame:
+        """Some of the source's headers, less the values that have been erased here."""
+        erased = self.erased_orders
+        return erasure.erase_contacts(contacts, erased.unmerged()) if erased.exists() else contacts
+
     def order_lines(self) -> DataFrame:
         """The current version of the order lines."""
+        if self.history.exists():
+            return self.history.read()
         return self.with_flags(self.source.order_lines)
 
+    def order_contents(self) -> DataFrame:
+        """The order lines for a job that needs no flags, which may be out of date in them."""
+        return self.history.read() if self.history.exists() else self.source.order_lines
+
+    def standing_stock_edits(self) -> DataFrame:
+        """The stock edits that have not been ended."""
+        return self.stock_edits.read().dropna(subset="level")
+
     def with_flags(self, lines: DataFrame) -> DataFrame:
         """Some of the source's lines, with the flags that have been set here."""
         changes = self.order_flags
@@ -110,8 +145,15 @@ class Workspace:
     def shop(self) -> Shop:
         """All tables in their current version. What is published later does not alter them."""
         shop = self.source
-        if self.order_flags.exists():
+        if self.history.exists() or self.order_flags.exists():
             shop = shop.replacing(order_lines=self.order_lines())
+        if self.erased_orders.exists():
+            shop = shop.replacing(
+                order_contacts=self.without_erased_contacts(shop.order_contacts),
+                shipments=erasure.erase_shipments(shop.shipments, self.erased_orders.unmerged()),
+            )
+        if self.contacts.exists():
+            shop = shop.replacing(order_contacts=self.contacts.read().drop(STORED_MONTH))
         if self.sku_edits.exists():
             edits = self.sku_edits.read()
             shop = shop.replacing(
@@ -119,7 +161,7 @@ class Workspace:
                 entry_fields=sku_changes.upsert_product_skus(shop.entry_fields, edits),
             )
         if self.stock_edits.exists():
-            edits, variants = self.stock_edits.read(), shop.product_variants
+            edits, variants = self.standing_stock_edits(), shop.product_variants
             shop = shop.replacing(
                 product_variants=stock_corrections.update_variant_stock(variants, edits),
                 entry_fields=stock_corrections.upsert_product_stock(shop.entry_fields, edits),
@@ -136,14 +178,22 @@ class Workspace:
     ) -> DataFrame:
         """Publish the order lines with a flag set on some orders; return the lines that changed.
 
-        Given ``lines`` that include all of those orders', the source is not read.
+        Only the parts of the table that can hold those orders are read, and only the changed lines
+        are written. Given some ``lines`` of the orders, no others are flagged.
         """
-        lines = self.source.order_lines if lines is None else lines
-        stored = self.order_flags
+        label, stored = f"{run_id}-{step}", self.order_flags
+
+        def rewritten() -> DataFrame:
+            flagged = flags.flagged_lines(self.history.read(), orders, step, among=lines)
+            return flagged.withColumn("change", F.lit("updated"))
+
+        if self.history.exists() and not stored.output.find(label):
+            return self.history.upsert(label, rewritten)
         earlier = stored.unmerged() if stored.exists() else None
-        changes = flags.flag_changes(lines, orders, step, earlier)
-        return stored.upsert(f"{run_id}-{step}", changes)
+        candidates = self.source.order_lines if lines is None else lines
+        return stored.upsert(label, flags.flag_changes(candidates, orders, step, earlier))
 
     def has_marked(self, run_id: str, step: str) -> bool:
         """Whether a run has published its ``mark_orders`` for a step."""
-        return self.order_flags.output.find(f"{run_id}-{step}") is not None
+        tables = self.history, self.order_flags
+        return any(table.output.find(f"{run_id}-{step}") for table in tables)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +12,22 @@ from parcelyard.functions.times import as_time
 from parcelyard.operators.joins import lookup, mark_matches
 from parcelyard.operators.line_details import with_line_sku
 from parcelyard.operators.orders import lines_for_orders, merchandise_lines
-from parcelyard.sources.batch_files import BatchFolders, disk_name, list_files, read_batch_folders
+from parcelyard.sources.batch_files import BatchFolders, disk_name, read_batch_folders
+from parcelyard.sources.named_files import scan_files
 from parcelyard.sources.order_xml import BATCH_KEY, parse_batches
 from parcelyard.sources.scratch import checkpointed, written
 
+# The fields of an order, and of its products, that a ledger is made from.
+LEDGER_FIELDS = (("order_date", "grand_total_inc"), ("quantity",))
+
+# The folders whose stored rows a file of the same name takes the place of.
+_REPLACES = {
+    "outbox": ["outbox"],
+    "quarantine": ["outbox"],
+    "sent": ["outbox", "sent"],
+    "remote": ["remote"],
+}
+
 
 def written_batches(batches: DataFrame) -> DataFrame:
     """The files that the shop wrote, waiting or archived."""
@@ -59,29 +69,37 @@ def current_batches(stored: DataFrame, folders: BatchFolders) -> DataFrame:
     outbox row if it has been archived or quarantined.
     """
     spark = stored.sparkSession
-    replacing = {
-        folders.outbox: ["outbox"],
-        folders.quarantine: ["outbox"],
-        folders.sent: ["outbox", "sent"],
-        folders.warehouse: ["remote"],
-    }
-    listings = [
-        list_files(spark, folders.for_tasks(spark, path)).select(
-            F.col("file_name").alias("on_disk"), F.explode(F.lit(labels)).alias("folder")
-        )
-        for path, labels in replacing.items()
-    ]
+    listing = scan_files(spark, folders.labelled(spark, *_REPLACES))
+    return _overlaid(stored, listing, read_batch_folders(spark, folders)).select(*stored.columns)
+
+
+def current_listing(stored: DataFrame, folders: BatchFolders) -> DataFrame:
+    """The rows of ``current_batches`` with ``size`` and ``stamp`` in place of their texts.
+
+    A file has its name ``on_disk`` too. A stored row has neither that nor a size, and its stamp
+    changes with its time.
+    """
+    spark = stored.sparkSession
+    listing = scan_files(spark, folders.labelled(spark, *_REPLACES))
+    stamped = stored.drop("xml_text").distinct().withColumn("stamp", F.xxhash64("written_at"))
+    return _overlaid(stamped, listing, listing.where(F.col("folder") != "quarantine"))
+
+
+def _overlaid(stored: DataFrame, listing: DataFrame, found: DataFrame) -> DataFrame:
+    replaces = F.create_map(*[F.lit(each) for entry in _REPLACES.items() for each in entry])
+    replaced = listing.select(
+        F.col("file_name").alias("on_disk"), F.explode(replaces[F.col("folder")]).alias("folder")
+    )
     named = stored.withColumn("on_disk", disk_name("file_name"))
-    kept = named.join(reduce(DataFrame.union, listings), ["on_disk", "folder"], "left_anti")
+    kept = named.join(replaced, ["on_disk", "folder"], "left_anti").drop("on_disk")
 
     renamed = named.select("on_disk", "file_name").where(F.col("on_disk") != F.col("file_name"))
     found = (
-        read_batch_folders(spark, folders)
-        .withColumnRenamed("file_name", "on_disk")
+        found.withColumnRenamed("file_name", "on_disk")
         .transform(lookup, renamed.distinct(), "on_disk")
         .withColumn("file_name", F.coalesce("file_name", "on_disk"))
     )
-    return kept.unionByName(found).select(*stored.columns)
+    return kept.unionByName(found, allowMissingColumns=True)
 
 
 def outbox_orders(batches: DataFrame) -> DataFrame:
@@ -91,9 +109,11 @@ def outbox_orders(batches: DataFrame) -> DataFrame:
 
 def batch_ledger(batches: DataFrame) -> DataFrame:
     """Like ``parse_batches`` on the written files, with each order's date, total and size."""
-    parsed = parse_batches(
-        written_batches(batches), ["order_date", "grand_total_inc"], ["quantity"]
-    )
+    return ledger_rows(parse_batches(written_batches(batches), *LEDGER_FIELDS))
+
+
+def ledger_rows(parsed: DataFrame) -> DataFrame:
+    """Orders that were parsed with the ``LEDGER_FIELDS``, typed and with their units summed."""
     units = F.aggregate(
         "products.quantity",
         F.lit(0).cast("bigint"),
@@ -111,16 +131,19 @@ def batch_ledger(batches: DataFrame) -> DataFrame:
     )
 
 
-def order_files(batches: DataFrame, manifests: DataFrame | None = None) -> DataFrame:
+def order_files(batches: DataFrame) -> DataFrame:
     """Each order and file name that holds it, and whether the warehouse lists that name."""
-    parsed = parse_batches(written_batches(batches))
-    orders = named_orders(parsed) if manifests is None else with_stored_ids(parsed, manifests)
+    return files_holding(named_orders(parse_batches(written_batches(batches))), batches)
+
+
+def files_holding(orders: DataFrame, listing: DataFrame) -> DataFrame:
+    """Like ``order_files``, from the orders of a ledger and a listing of the batches."""
     held = (
         orders.where(F.col("order_id").isNotNull())
         .groupBy("order_id", "file_name")
         .agg(F.min("written_at").alias("written_at"))
     )
-    return mark_matches(held, remote_listing(batches), "file_name", "is_delivered")
+    return mark_matches(held, remote_listing(listing), "file_name", "is_delivered")
 
 
 def undelivered_orders(batches: DataFrame) -> DataFrame:
@@ -156,16 +179,15 @@ def delivery_status(batches: DataFrame, lines: DataFrame) -> DataFrame:
     return exported.join(flagged, "order_id", "left")
 
 
-def lost_orders(awaited: DataFrame, batches: DataFrame, manifests: DataFrame) -> DataFrame:
+def lost_orders(awaited: DataFrame, ledger: DataFrame, listing: DataFrame) -> DataFrame:
     """The awaited orders that no readable batch has taken, or will take, to the warehouse.
 
     The ``reason`` is ``never_listed`` if such batches hold the order but none waits in the outbox
     or is listed, and ``no_batch`` if none holds it although it is no older than the archive.
     """
-    waiting = batches.where(F.col("folder") == "outbox")
-    on_their_way = with_stored_ids(parse_batches(waiting), manifests)
-    held = order_files(batches, manifests).groupBy("order_id")
-    archive_start = batches.agg(F.min("written_at")).scalar()
+    on_their_way = ledger.where(F.col("folder") == "outbox")
+    held = files_holding(ledger, listing).groupBy("order_id")
+    archive_start = listing.agg(F.min("written_at")).scalar()
     reason = F.when(~F.col("is_listed"), "never_listed").when(
         F.col("is_listed").isNull() & (F.col("placed_at") >= archive_start), "no_batch"
     )

@@ -40,22 +40,36 @@ def stock_edits(corrected: DataFrame, variants: DataFrame, entry_fields: DataFra
     An edit holds only while the source keeps that level. Once the shop has counted a sale or a
     delivery itself, its own figure shows again.
     """
-    of_variants = variants.select(F.col("row_id").alias("variant_row_id"), "stock_level")
+    return _with_source_level(corrected, variants, entry_fields).select(
+        "product_id",
+        "variant_row_id",
+        F.col("new_stock").cast("string").alias("level"),
+        F.col("source_level").alias("replaces"),
+    )
+
+
+def lapsed_edits(edits: DataFrame, variants: DataFrame, entry_fields: DataFrame) -> DataFrame:
+    """The edits that the source has moved on from, with a null ``level`` to end them for good."""
+    return (
+        _with_source_level(edits, variants, entry_fields)
+        .where(~F.col("source_level").eqNullSafe(F.col("replaces")))
+        .withColumn("level", F.lit(None).cast("string"))
+        .select(*edits.columns)
+    )
+
+
+def _with_source_level(items: DataFrame, variants: DataFrame, entry_fields: DataFrame) -> DataFrame:
+    of_variants = variants.select(
+        F.col("row_id").alias("variant_row_id"), as_count("stock_level").alias("source_level")
+    )
     of_products = entry_fields.where(is_field("stock_level")).select(
-        F.col("entry_id").alias("product_id"), "field_value"
+        F.col("entry_id").alias("product_id"), as_count("field_value").alias("source_level")
     )
     is_variant = F.col("variant_row_id").isNotNull()
-    replaced = F.when(is_variant, F.col("stock_level")).otherwise(F.col("field_value"))
     return (
-        corrected.where(is_variant)
+        items.where(is_variant)
         .join(of_variants, "variant_row_id", "left")
-        .unionByName(corrected.where(~is_variant).join(of_products, "product_id", "left"), True)
-        .select(
-            "product_id",
-            "variant_row_id",
-            F.col("new_stock").cast("string").alias("level"),
-            as_count(replaced).alias("replaces"),
-        )
+        .unionByName(items.where(~is_variant).join(of_products, "product_id", "left"))
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +18,21 @@ from parcelyard.operators.summaries import with_every_day
 from parcelyard.sources.scratch import checkpointed, written
 
 
+def is_finished() -> Column:
+    """Whether a ``file_name`` is that of a finished file; drafts being uploaded end otherwise."""
+    return F.col("file_name").endswith("csv")
+
+
 def finished_files(feed_lines: DataFrame) -> DataFrame:
-    """The lines of finished files; drafts that are still being uploaded end otherwise."""
-    return feed_lines.where(F.col("file_name").endswith("csv"))
+    """The lines of finished files."""
+    return feed_lines.where(is_finished())
+
+
+def days_served(first: date, last: date) -> Column:
+    """The days of a range that a ``file_name`` holds as ``yyyyMMdd``, and by which it had come."""
+    eight_digits = F.regexp_extract_all("file_name", F.lit("(?=([0-9]{8}))"))
+    earliest = F.greatest(F.lit(first), day_of("received_at"))
+    return F.filter(F.transform(eight_digits, stamped_day), lambda day: day.between(earliest, last))
 
 
 def read_tracking_feed(feed_lines: DataFrame) -> DataFrame:

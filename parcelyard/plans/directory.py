@@ -18,6 +18,7 @@ from parcelyard.plans import (
     analytics,
     catalogue,
     exchange,
+    history,
     orders,
     predictions,
     shipping,
@@ -28,7 +29,7 @@ from parcelyard.sources.shop import Data
 
 Query = Callable[[SparkSession, Data], DataFrame]
 
-MODULES = (orders, exchange, catalogue, stock, shipping, analytics, predictions, streams)
+MODULES = (orders, history, exchange, catalogue, stock, shipping, analytics, predictions, streams)
 SQL_FOLDER = Path(__file__).parent / "sql"
 
 

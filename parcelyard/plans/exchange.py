@@ -5,11 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelyard import rules
 from parcelyard.functions.times import day_of
-from parcelyard.jobs import daily_cycle, loads, order_export, outbox, reports, warehouse_updates
+from parcelyard.jobs import (
+    daily_cycle,
+    erasure,
+    ledger,
+    loads,
+    order_export,
+    outbox,
+    reports,
+    warehouse_updates,
+)
 from parcelyard.jobs.workspace import Workspace
 from parcelyard.operators import batches, feeds, flags, tracking
+from parcelyard.operators.erasure import personal_values
 from parcelyard.sources import batch_files
+from parcelyard.sources.scratch import written
 from parcelyard.sources.shop import Data, Shop
 
 
@@ -111,4 +123,28 @@ def order_status_report(spark: SparkSession, data: Data) -> DataFrame:
     outbox.deliver_outbox(workspace)
     order_export.send_orders(workspace)
     warehouse_updates.mark_dispatched_orders(workspace)
+    ledger.update_batch_ledger(workspace)
     return reports.order_status(workspace)
+
+
+def erase_expired_customer_data(spark: SparkSession, data: Data) -> DataFrame:
+    """Erase the customers of old, finished orders, and count their values before and after."""
+    workspace = Workspace.scratch(spark, data)
+    source, archive = workspace.source, workspace.folders.labelled(spark, "sent")
+    batch_files.restore_folders(source.order_batches, workspace.folders, list(archive))
+
+    def counted(tables: Shop | erasure.Erasure, name: str) -> DataFrame:
+        files = erasure.batch_texts(workspace, archive)
+        counts = personal_values(tables.order_contacts, tables.shipments, files)
+        return counts.withColumnRenamed("personal_values", name)
+
+    before = written(counted(source, "values_before"))
+    erased = erasure.erase_expired_customer_data(workspace, rules.ERASE_BEFORE)
+    on_disk = {"store": F.lit("batches"), "record_id": batch_files.disk_name("file_name")}
+    names = source.order_batches.select("file_name").distinct().withColumns(on_disk)
+    return (
+        before.join(counted(erased, "values_after"), list(on_disk))
+        .join(names, list(on_disk), "left")
+        .withColumn("record_id", F.coalesce("file_name", "record_id"))
+        .drop("file_name")
+    )

@@ -9,7 +9,7 @@ from parcelyard.functions.numbers import money_text
 from parcelyard.jobs import order_export, order_history
 from parcelyard.jobs.workspace import Workspace
 from parcelyard.operators import batches, documents, flags, line_details, orders, tracking
-from parcelyard.sources.batch_files import list_files
+from parcelyard.sources.named_files import list_files
 from parcelyard.sources.order_xml import parse_files
 from parcelyard.sources.shop import Data, Shop
 

@@ -25,6 +25,9 @@ CURRENCY = "GBP"
 # The product feed lists what became available before this moment, unless a run names another.
 FEED_AS_OF = datetime(2018, 1, 1)
 
+# The ready-made erasure query takes the finished orders placed before this moment.
+ERASE_BEFORE = datetime(2017, 12, 15)
+
 HOUSE_BRAND = "House Brand"
 COURIER = "Dispatched next business day (UPS)"
 PRODUCT_LINK_PREFIX = "https://shop.example/products/edit/"

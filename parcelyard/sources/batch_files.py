@@ -1,16 +1,13 @@
 """The XML files that carry orders to the warehouse, and the folders they pass through.
 
-Spark names its output files itself and does not see empty ones, while a batch must keep its name
-and an empty one must be noticed. So tasks list, read, copy and move these files, and their names
-are never collected.
+A batch must keep its name on its way, so tasks copy and move these files themselves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from io import BytesIO
-from itertools import islice
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -18,13 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelyard.functions.text import column, or_empty
-from parcelyard.functions.times import TIME
 from parcelyard.sources.file_tasks import Folder
 from parcelyard.sources.filesystem import full_uri
+from parcelyard.sources.named_files import scan_files, spread
 
 DECLARED_ENCODING = r"""\A(<\?xml[^>]*encoding\s*=\s*["'])[A-Za-z][\w.-]*"""
 PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,199}\z"
-NAMES_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -51,58 +47,27 @@ class BatchFolders:
         uri = full_uri(spark, path)
         return Folder(uri, self.filesystems.get(uri.partition(":")[0]))
 
+    def labelled(self, spark: SparkSession, *labels: str) -> dict[str, Folder]:
+        """Some of the folders for tasks, by their names in tables: the warehouse is ``remote``."""
+        paths = vars(self) | {"remote": self.warehouse}
+        return {label: self.for_tasks(spark, paths[label]) for label in labels}
 
-def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
-    """``file_name`` and ``written_at`` of the visible files in a folder, whenever this is run."""
-
-    def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = folder.visible_files()
-        while some := list(islice(files, NAMES_PER_BATCH)):
-            yield pa.record_batch(list(map(pa.array, zip(*some))), ["file_name", "seconds"])
-
-    return (
-        spark.range(1, numPartitions=1)
-        .mapInArrow(listing, "file_name string, seconds double")
-        .select("file_name", F.timestamp_seconds("seconds").cast(TIME).alias("written_at"))
-    )
-
-
-def spread(files: DataFrame) -> DataFrame:
-    """Names are few bytes but much work, so they are spread wider than Spark would choose to."""
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_name")
-
-
-def read_batch_folders(spark: SparkSession, folders: BatchFolders) -> DataFrame:
-    """The folders as an ``order_batches`` table, for the reports on delivery."""
-    outbox, sent, warehouse = (
-        folders.for_tasks(spark, path) for path in (folders.outbox, folders.sent, folders.warehouse)
-    )
-    listed = list_files(spark, warehouse).withColumn("folder", F.lit("remote"))
-    return (
-        _read_texts(spark, outbox, "outbox")
-        .union(_read_texts(spark, sent, "sent"))
-        .unionByName(listed, allowMissingColumns=True)
-    )
-
-
-def _read_texts(spark: SparkSession, folder: Folder, label: str) -> DataFrame:
-    def read(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for listing in listings:
-            for at, name in enumerate(listing["file_name"].to_pylist()):
-                with folder.open(name) as stream:
-                    yield listing.slice(at, 1).append_column("content", pa.array([stream.read()]))
 
+def read_batch_folders(
+    spark: SparkSession, folders: BatchFolders, where: Column | bool = True
+) -> DataFrame:
+    """The folders as an ``order_batches`` table. Only files that pass ``where`` are opened."""
+    written = scan_files(spark, folders.labelled(spark, "outbox", "sent"), where, with_content=True)
+    listed = scan_files(spark, folders.labelled(spark, "remote"), where)
     text = F.try_validate_utf8(F.col("content").cast("string"))
-    return (
-        spread(list_files(spark, folder))
-        .mapInArrow(read, "file_name string, written_at timestamp_ntz, content binary")
-        .select("file_name", F.lit(label).alias("folder"), "written_at", text.alias("xml_text"))
+    return written.unionByName(listed, allowMissingColumns=True).select(
+        "file_name", "folder", "written_at", text.alias("xml_text")
     )
 
 
 def copy_files(files: DataFrame, source: Folder, target: Folder) -> None:
     """Copy the named files, passing over those that the target already has."""
-    _for_each(spread(files.select("file_name")), lambda name: source.copy_to(target, name, name))
+    for_each(spread(files.select("file_name")), lambda name: source.copy_to(target, name, name))
 
 
 def move_files(
@@ -110,10 +75,12 @@ def move_files(
 ) -> None:
     """Move each named file to the target of its ``choice``, passing over those that are gone."""
     chosen = spread(files.select("file_name", F.lit(choice).cast("int").alias("choice")))
-    _for_each(chosen, lambda name, at: source.move_to(targets[at], name, name))
+    for_each(chosen, lambda name, at: source.move_to(targets[at], name, name))
+
 
+def for_each(rows: DataFrame, action: Callable[..., None]) -> None:
+    """Have tasks call an action with the values of each row. It must be safe to repeat."""
 
-def _for_each(rows: DataFrame, action: Callable[..., None]) -> None:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
@@ -129,17 +96,18 @@ def disk_name(file_name: Column | str) -> Column:
     return F.when(column(file_name).rlike(PLAIN_NAME), column(file_name)).otherwise(digest)
 
 
-def restore_folders(batches: DataFrame, folders: BatchFolders) -> None:
-    """Recreate the outbox and the warehouse's listing from an ``order_batches`` table.
+def restore_folders(
+    batches: DataFrame, folders: BatchFolders, labels: Sequence[str] = ("outbox", "remote")
+) -> None:
+    """Recreate folders, by default the outbox and the warehouse's, from ``order_batches`` rows.
 
-    Files get their ``disk_name`` and are in UTF-8, whatever they were in before. Those of the
-    listing are empty, as only their names are known.
+    Files get their ``disk_name`` and are in UTF-8, whatever they were in before. The warehouse's
+    are empty, as only their names are known.
     """
-    paths = {"outbox": folders.outbox, "remote": folders.warehouse}
-    places = {label: folders.for_tasks(batches.sparkSession, path) for label, path in paths.items()}
+    places = folders.labelled(batches.sparkSession, *labels)
     text = F.regexp_replace(or_empty("xml_text"), DECLARED_ENCODING, "$1UTF-8")
     stored = batches.where(F.col("folder").isin(*places))
-    _for_each(
+    for_each(
         stored.select("folder", disk_name("file_name").alias("name"), text.alias("text")),
         lambda label, name, content: places[label].add(name, BytesIO(content.encode())),
     )

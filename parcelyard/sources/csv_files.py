@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelyard.functions.times import TIME, day_of
+from parcelyard.sources.file_tasks import Folder
+from parcelyard.sources.named_files import list_files, spread
 from parcelyard.sources.scratch import checkpointed, written
 from parcelyard.sources.tables import NO_FILE_IS_TOO_OLD
 
 ROWS_PER_FILE = 1_000_000
+# A listed file is read in blocks of this size, which may go to different tasks.
+BLOCK_BYTES = 16 << 20
 
 # Standard quoting, and no trimming: a cell comes back exactly as it was written.
 DIALECT = {
@@ -48,6 +53,36 @@ def read_csv_lines(
     return with_line_numbers(_with_origin(spark.read.text(folder, pathGlobFilter=pattern), by_day))
 
 
+def list_csv_files(
+    spark: SparkSession, folder: Folder, where: Column | bool = True, by_day: bool = False
+) -> DataFrame:
+    """``file_name``, ``size``, ``stamp`` and ``received_at`` of some files, without opening any."""
+    received_at = (day_of("written_at") if by_day else F.col("written_at")).cast(TIME)
+    return list_files(spark, folder, where).select(
+        "file_name", "size", "stamp", received_at.alias("received_at")
+    )
+
+
+def read_listed_lines(files: DataFrame, folder: Folder) -> DataFrame:
+    """Like ``read_csv_lines`` for some rows of ``list_csv_files``. No other file is opened."""
+    block_bytes = BLOCK_BYTES
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, row in enumerate(batch.select(["file_name", "block"]).to_pylist()):
+                lines = folder.lines(row["file_name"], row["block"], row["block"] + block_bytes)
+                yield (
+                    batch.take(pa.repeat(at, len(lines)))
+                    .append_column("place", pa.array(range(len(lines)), pa.int64()))
+                    .append_column("line_text", pa.array(lines, pa.binary()).view(pa.string()))
+                )
+
+    starts = F.sequence(F.lit(0), F.col("size"), F.lit(block_bytes))
+    blocks = files.select("file_name", "received_at", F.explode(starts).alias("block"))
+    schema = "file_name string, received_at timestamp_ntz, block long, place long, line_text string"
+    return _numbered(written(spread(blocks, "block").mapInArrow(read, schema)))
+
+
 def stream_csv_lines(
     spark: SparkSession, folder: str, by_day: bool = False, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -69,7 +104,11 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
     """
     if "line_no" in lines.columns:
         return lines
-    placed = checkpointed(lines.withColumn("place", F.monotonically_increasing_id()))
+    return _numbered(checkpointed(lines.withColumn("place", F.monotonically_increasing_id())))
+
+
+def _numbered(placed: DataFrame) -> DataFrame:
+    """Feed lines from lines whose ``place`` counts up within each ``block`` of their file."""
     up_to_block = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
     shifts = (
         placed.groupBy("file_name", "block")

@@ -7,24 +7,22 @@ and read them with a strict parser, one file at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from io import StringIO
-from itertools import groupby
-from operator import itemgetter
 from typing import IO
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from parcelyard.sources.batch_files import spread
 from parcelyard.sources.file_tasks import Folder
+from parcelyard.sources.named_files import spread, write_files
 from parcelyard.sources.tables import has_small_inputs
 
 BATCH_KEY = ("folder", "file_name")
-ENVELOPE = (b'<?xml version="1.0" encoding="UTF-8"?>\n<web_orders>\n', b"</web_orders>\n")
+ENVELOPE = ('<?xml version="1.0" encoding="UTF-8"?>\n<web_orders>\n', "</web_orders>\n")
 
 # Which order stands where in the files of a batch.
 MANIFEST = "file_name string, order_position int, order_id string"
@@ -44,39 +42,28 @@ ORDER_PATHS = {
 ORDERS_IN_MEMORY = 500
 
 
-def write_order_batch(pieces: DataFrame, folder: Folder, name: str, files: int) -> DataFrame:
-    """Deal orders among up to ``files`` files. Computing the returned ``MANIFEST`` writes them.
+def write_order_batch(pieces: DataFrame, folder: Folder, name: str, files: int) -> None:
+    """Deal orders among up to ``files`` files, which appear only once all of them are complete."""
+    named = pieces.withColumn("file_name", _file_name(name, files))
+    lines = named.withColumn("content", F.concat("xml", F.lit("\n")))
+    write_files(lines, folder, "order_id", "section", "line_id", envelope=ENVELOPE)
 
-    The pieces only pass through a sort, which can spill, so an order may be of any size. A task
-    that runs again replaces its files with the same ones.
-    """
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for file, own in groupby(rows, itemgetter(0)):
-            ids = []
-            with folder.draft() as (stream, draft):
-                stream.write(ENVELOPE[0])
-                for order_id, texts in groupby(own, itemgetter(1)):
-                    ids.append(order_id)
-                    stream.writelines(text + b"\n" for _, _, text in texts)
-                stream.write(ENVELOPE[1])
-            file_name = f"{name}-part{file}.xml"
-            folder.rename(draft, file_name)
-            positions = pa.array(range(1, len(ids) + 1), pa.int32())
-            yield pa.record_batch(
-                {"file_name": [file_name] * len(ids), "order_position": positions, "order_id": ids}
-            )
 
+def batch_manifest(orders: DataFrame, name: str, files: int) -> DataFrame:
+    """The ``MANIFEST`` of where ``write_order_batch`` puts each different ``order_id``."""
+    position = F.row_number().over(Window.partitionBy("file_name").orderBy("order_id"))
     return (
-        pieces.withColumn("file", F.pmod(F.xxhash64("order_id"), max(files, 1)))
-        .repartition("file")
-        .sortWithinPartitions("file", "order_id", "section", "line_id")
-        .select("file", "order_id", F.col("xml").cast("binary"))
-        .mapInArrow(write, MANIFEST)
+        orders.select(_file_name(name, files).alias("file_name"), "order_id")
+        .distinct()
+        .select("file_name", position.alias("order_position"), "order_id")
     )
 
 
+def _file_name(batch: str, files: int) -> Column:
+    number = F.pmod(F.xxhash64("order_id"), max(files, 1))
+    return F.concat(F.lit(f"{batch}-part"), number.cast("string"), F.lit(".xml"))
+
+
 def parse_batches(
     batches: DataFrame, fields: Sequence[str] = (), product_fields: Sequence[str] = ()
 ) -> DataFrame:
@@ -109,9 +96,20 @@ def parse_files(
     return _parse(named, folder.open, fields, product_fields, **tests)
 
 
+def parse_listed_files(
+    files: DataFrame,
+    folders: Mapping[str, Folder],
+    fields: Sequence[str] = (),
+    product_fields: Sequence[str] = (),
+) -> DataFrame:
+    """Like ``parse_files`` for files named ``on_disk`` in a labelled ``folder``; columns stay."""
+    located = spread(files).withColumn("source", F.array("folder", "on_disk"))
+    return _parse(located, lambda at: folders[at[0]].open(at[1]), fields, product_fields)
+
+
 def _parse(
     files: DataFrame,
-    open_source: Callable[[str | None], IO],
+    open_source: Callable[..., IO],
     fields: Sequence[str],
     product_fields: Sequence[str],
     **tests: Callable[[str], bool],

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from parcelyard.session import build_session
+from parcelyard.sources.file_tasks import Folder
 from parcelyard.sources.shop import Shop
 from tests.support.messy_shop import messy_tables
 from tests.support.tables import write_tables
@@ -68,6 +69,30 @@ def make_shop(spark, tmp_path):
     return make
 
 
+@pytest.fixture
+def opened_files(tmp_path_factory, monkeypatch):
+    """Gives the names of the files that tasks have opened since it was last asked."""
+    log = tmp_path_factory.mktemp("opened") / "names"
+    log.touch()
+
+    def logging(method):
+        def logged(folder, name, *others):
+            with log.open("a") as stream:
+                stream.write(f"{name}\n")
+            return method(folder, name, *others)
+
+        return logged
+
+    def since_last_asked() -> list[str]:
+        names = log.read_text().splitlines()
+        log.write_text("")
+        return sorted(names)
+
+    for method in (Folder.open, Folder.lines):
+        monkeypatch.setattr(Folder, method.__name__, logging(method))
+    return since_last_asked
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

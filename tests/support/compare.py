@@ -60,6 +60,17 @@ def executed_plan(rows: DataFrame) -> str:
     return plan_of(rows)
 
 
+def rows_scanned(rows: DataFrame, column: str) -> int:
+    """How many rows the file scans of some column hand on, with adaptive execution off."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(
+        scan.metrics().apply("numOutputRows").value()
+        for scan in map(leaves.apply, range(leaves.size()))
+        if "parquet" in scan.nodeName() and column in list(scan.schema().fieldNames())
+    )
+
+
 def _tally(rows: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(
         tuple(float(f"{value:.11g}") if isinstance(value, float) else value for value in row)

@@ -17,7 +17,8 @@ from parcelyard.jobs.warehouse_updates import (
 from parcelyard.jobs.workspace import Workspace
 from parcelyard.operators import feeds
 from parcelyard.plans import exchange
-from parcelyard.sources.batch_files import list_files, restore_folders
+from parcelyard.sources.batch_files import restore_folders
+from parcelyard.sources.named_files import list_files
 from parcelyard.sources.order_xml import parse_files
 from parcelyard.sources.schemas import FEED_LINES
 from parcelyard.sources.shop import Shop
@@ -139,6 +140,31 @@ def test_stock_is_corrected_where_no_person_has_to_decide(make_shop, tmp_path):
     assert tuples(level, "field_value") == [("5",)]
 
 
+def test_a_correction_does_not_come_back_with_the_level_that_it_replaced(make_shop, tmp_path):
+    shop = make_shop(
+        entry_fields=rows.product("1", stock_level="5") + rows.product("2"),
+        product_variants=[rows.variant("2", "red", sku="RED", stock_level="5")],
+        stock_feed=rows.csv_file("w.csv", STOCK_HEADER, "SKU-1,9", "RED,9"),
+    )
+
+    def levels(workspace):
+        now = workspace.shop()
+        of_product = tuples(now.entry_fields.where("field_id = 764"), "field_value")
+        return of_product + tuples(now.product_variants, "stock_level")
+
+    workspace = Workspace(shop, tmp_path / "work")
+    correct_shop_stock(workspace)
+    check_updates(workspace)
+    assert levels(workspace) == [("9",)] * 2
+    after_a_sale = workspace.reading(
+        entry_fields=shop.entry_fields.replace("5", "4"),
+        product_variants=shop.product_variants.replace("5", "4"),
+    )
+    check_updates(after_a_sale)
+    assert levels(after_a_sale) == [("4",)] * 2
+    assert levels(workspace) == [("5",)] * 2
+
+
 def test_sku_changes_touch_only_skus_and_can_be_applied_twice(workspace):
     change = rows.csv_file("v.csv", "sku,product_attribute_id", "CRIMSON, red")
     rows.append_rows(workspace.source.folder, "sku_changes", change)

@@ -39,6 +39,7 @@ LINES = [
 ]
 READY = ["007", "A&B"]
 STEPS_OF_A_RUN = 8
+STEPS_OF_LEDGER = 4
 
 
 @pytest.fixture
@@ -136,10 +137,10 @@ def test_an_export_reads_the_order_history_twice_and_lists_only_the_outbox(works
     counted = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
     listing = Folder.visible_files
 
-    def only_of_the_outbox(folder):
+    def only_of_the_outbox(folder, wanted):
         if not folder.path.endswith("outbox"):
             raise OSError(f"{folder.path} was listed")
-        return listing(folder)
+        return listing(folder, wanted)
 
     monkeypatch.setattr(Folder, "visible_files", only_of_the_outbox)
     send_orders(workspace.reading(order_lines=workspace.source.order_lines.where(counted())))
@@ -183,7 +184,7 @@ def test_lost_orders_are_sent_again_once_even_after_a_stop(make_shop, tmp_path):
     workspace = Workspace(shop, tmp_path / "work")
     batch_files.restore_folders(shop.order_batches, workspace.folders)
 
-    assert not run_until_step(lambda: resend_lost_orders(workspace, "first"), 3)
+    assert not run_until_step(lambda: resend_lost_orders(workspace, "first"), STEPS_OF_LEDGER + 3)
     assert resend_lost_orders(workspace).orders.isEmpty()
     reasons = tuples(resend_lost_orders(workspace, "first").orders, "order_id", "reason")
     assert sorted(reasons) == [("cut off", "no_batch"), ("unlisted", "never_listed")]

@@ -1,7 +1,7 @@
 """A file that comes again under the same name counts if it has changed, and only then."""
 
 import os
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 from types import SimpleNamespace
 
@@ -65,6 +65,43 @@ def test_each_poll_logs_what_a_growing_file_did(workspace, inbox):
     assert tuples(Intake(workspace, feeds.TRACKING).quarantined(), "line_text") == [("too,wide",)]
 
 
+def test_a_dated_run_opens_only_its_files_and_the_catch_up_takes_the_rest(
+    workspace, inbox, opened_files
+):
+    fetch = partial(polling.fetch_tracking_files, workspace, str(inbox))
+    deliver(inbox, 0, "t_20170621.csv", "No,Client Reference", "1,A", "2,A", "torn")
+    deliver(inbox, 0, "t_20170621.csv.tmp", "Client Reference", "C")
+    deliver(inbox, 0, "late_20170620.csv", "Client Reference", "A", "C")
+    deliver(inbox, 1, "t_20170622.csv", "Client Reference", "B")
+
+    files, missing = fetch(day=date(2017, 6, 19), until=date(2017, 6, 21))
+    assert tuples(files) == [("t_20170621.csv", "new", 2, 1)]
+    assert missing == [date(2017, 6, 19), date(2017, 6, 20)]
+    assert opened_files() == ["t_20170621.csv"]
+
+    today = partial(fetch, "today", date(2017, 6, 22))
+    assert not run_until_step(today, 3)
+    assert tuples(today().files) == [("t_20170622.csv", "new", 1, 2)]
+    assert set(opened_files()) == {"t_20170622.csv"}
+
+    assert tuples(fetch().files) == [("late_20170620.csv", "new", 2, 1)]
+    assert tuples(fetch().files) == []
+    assert opened_files() == ["late_20170620.csv"]
+    assert workspace.order_lines().where("NOT is_dispatched").isEmpty()
+    assert tuples(Intake(workspace, feeds.TRACKING).quarantined(), "line_text") == [("torn",)]
+
+
+def test_an_overwrite_of_the_same_size_and_time_is_caught(workspace, inbox, opened_files):
+    def poll():
+        log = polling.poll_tracking_files(workspace, str(inbox))
+        return *tuples(log, "action", "lines_flagged")[0], len(opened_files())
+
+    for order, outcome in (("A", ("new", 1)), ("B", ("changed", 2)), ("B", ("unchanged", 0))):
+        deliver(inbox, 0, *TRACKING, order)
+        assert poll() == (*outcome, 1)
+    assert poll() == ("unchanged", 0, 0)
+
+
 def test_a_delivery_is_applied_once_even_if_it_is_overwritten_during_a_stop(workspace, inbox):
     poll = partial(polling.poll_feeds, workspace, str(inbox))
     poll()
