@@ -6,10 +6,18 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from parcelyard.llm.arrays import sigmoid
+from parcelyard.sources.scratch import written
 
-_NEWTON_STEPS, _INNER_STEPS = 30, 40
+# The most features of a row that every fitting task gets.
+NARROW_ROW = 100
+
+_NEWTON_STEPS, _INNER_STEPS, _TOLERANCE = 60, 40, 1e-3
 
 
 @dataclass(frozen=True)
@@ -42,34 +50,84 @@ class LinearModel:
         return sigmoid(features.row_sums(self.weights) + self.bias)
 
 
-def fit_logistic(features: SparseRows, targets: np.ndarray, l2: float) -> LinearModel:
-    """Minimise cross-entropy against targets from 0 to 1, by truncated Newton steps."""
+def fit_in_tasks(examples: DataFrame, width: int, l2: float, task_entries: int) -> LinearModel:
+    """Fit a bounded sample of ``doc_id``, ``features`` and ``target``, collecting only weights.
+
+    Rows may have any number of features. If the wide ones have more than ``task_entries`` between
+    them, they are dealt among several tasks. Each fits its share of them, weighted to stand for
+    all, together with all narrow rows, and the models are averaged. One more row, empty and clean,
+    makes clean the answer where there is nothing to learn.
+    """
+    examples, size = written(examples), F.size("features")
+    (entries,) = examples.where(size > NARROW_ROW).select(F.zeroifnull(F.sum(size))).first()
+    shares = entries // task_entries + 1
+
+    def fit(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("doc_id")
+        sizes = pc.list_value_length(rows["features"]).to_numpy()
+        columns = pc.list_flatten(rows["features"]).to_numpy()
+        features = SparseRows(np.repeat(np.arange(len(rows)), sizes), columns, len(rows), width)
+        counts = np.where(sizes > NARROW_ROW, shares, 1)
+        model = fit_logistic(features, rows["target"].to_numpy(), l2, counts)
+        # Whole millionths add up to the same total in any order.
+        values = np.round(1e6 * np.append(model.weights, model.bias)).astype(np.int64)
+        return pa.table({"feature": np.arange(width + 1), "millionths": values})
+
+    empty_row = examples.sparkSession.range(1, numPartitions=1).select(
+        F.lit(None), F.array().cast("array<int>"), F.lit(0.0)
+    )
+    own_share = F.when(size > NARROW_ROW, F.array(F.pmod(F.xxhash64("doc_id"), shares)))
+    every_share = F.sequence(F.lit(0), F.lit(shares - 1))
+    sums = (
+        examples.union(empty_row)
+        .withColumn("share", F.explode(own_share.otherwise(every_share)))
+        .repartition(shares, "share")
+        .groupBy("share")
+        .applyInArrow(fit, "feature long, millionths long")
+        .groupBy("feature")
+        .agg(F.sum("millionths").alias("millionths"))
+        .toArrow()
+    )
+    values = sums.sort_by("feature")["millionths"].to_numpy() / (1e6 * shares)
+    return LinearModel(values[:-1], float(values[-1]))
+
+
+def fit_logistic(
+    features: SparseRows, targets: np.ndarray, l2: float, counts: np.ndarray | int = 1
+) -> LinearModel:
+    """Minimise cross-entropy against targets from 0 to 1, by projected, truncated Newton steps.
+
+    A row weighs as much as its count. No weight is negative, so a feature never lowers a chance.
+    """
+    lowest = np.append(np.zeros(features.width), -np.inf)
 
     def margins(values: np.ndarray) -> np.ndarray:
         return features.row_sums(values) + values[-1]
 
     def back(errors: np.ndarray) -> np.ndarray:
-        return np.append(features.column_sums(errors), errors.sum())
+        return np.append(features.column_sums(counts * errors), (counts * errors).sum())
 
     def loss(values: np.ndarray) -> float:
         own = margins(values)
-        return (np.logaddexp(0, own) - targets * own).sum() + l2 * (values @ values) / 2
+        return (counts * (np.logaddexp(0, own) - targets * own)).sum() + l2 * (values @ values) / 2
 
     def newton_step(values: np.ndarray) -> np.ndarray:
         chances = sigmoid(margins(values))
+        descent = back(targets - chances) - l2 * values
+        is_free = (values > lowest + _TOLERANCE) | (descent > 0)
         return _conjugate_gradients(
-            lambda vector: back(chances * (1 - chances) * margins(vector)) + l2 * vector,
-            back(targets - chances) - l2 * values,
+            lambda step: is_free * (back(chances * (1 - chances) * margins(step)) + l2 * step),
+            is_free * descent,
         )
 
     values = np.zeros(features.width + 1)
     for _ in range(_NEWTON_STEPS):
         step, before = newton_step(values), loss(values)
-        while loss(values + step) > before:
-            step /= 2
-        values += step
-        if np.abs(step).max() < 1e-3:
+        if np.abs(step).max() < _TOLERANCE:
             break
+        while loss(np.maximum(values + step, lowest)) > before:
+            step /= 2
+        values = np.maximum(values + step, lowest)
     return LinearModel(values[:-1], float(values[-1]))
 
 

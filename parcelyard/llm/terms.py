@@ -2,18 +2,17 @@
 
 Beginnings let one term stand for all forms of a word, in any language that inflects at the end.
 But a harmless word may begin the same way, and the longer a text, the likelier it holds one. So a
-beginning that recurs in several forms, often for the length of the text or of any window in it,
-is a term of its own.
+beginning that recurs in several forms close together is a term of its own. The length of the text
+plays no part in that, so a passage keeps all its terms whatever stands around it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +22,8 @@ from parcelyard.llm.linear import SparseRows
 from parcelyard.llm.words import LEADING_BYTES, NOT_ALPHANUMERIC, Words
 
 PREFIX_BYTES = range(3, 9)
-# A beginning recurs if a text has two forms of it or more, and one for every so many words.
-WORDS_PER_FORM = 250
-# Forms level off as a text grows, so every run of this many words is also judged by itself.
-WINDOW_WORDS = 750
+# A beginning recurs if two forms of it stand within 100 words, or three within 750.
+RECURRENCES = ((2, 100), (3, 750))
 # Terms are hashes shifted by one bit, which is set in the term for a beginning that recurs.
 RECURS = np.uint64(1)
 
@@ -48,8 +45,7 @@ class Terms:
         # A row for each different word, with 0 for beginnings that would be the whole word.
         self._terms = np.column_stack([hashes, *prefixes]) << 1
         self._word_at, self._text_at = numbers, words.text_numbers()
-        self._words, self._holders, _ = _count_pairs(numbers, self._text_at)
-        self._lengths, self._ends = words.counts, words.first[1:]
+        self._words, self._holders = _different_pairs(numbers, self._text_at)
 
     def among(self, vocabulary: np.ndarray) -> SparseRows:
         """Which texts have which terms of a vocabulary."""
@@ -76,28 +72,26 @@ class Terms:
         uses = np.flatnonzero((places >= 0).any(axis=1)[self._words])
         used = places[self._words[uses]].ravel()
         holders = np.repeat(self._holders[uses], places.shape[1])
-        found, rows, forms = _count_pairs(used[used >= 0], holders[used >= 0])
-        recurs = _recurs(forms, self._lengths[rows])
-        pairs = found << 32 | rows
+        found, rows = _different_pairs(used[used >= 0], holders[used >= 0])
+        pairs, recurs = found << 32 | rows, np.zeros(len(found), bool)
         for beginnings in places.T[1:]:
-            recurs[np.searchsorted(pairs, self._recurring_in_windows(beginnings))] = True
+            for recurring in self._recurring(beginnings):
+                recurs[np.searchsorted(pairs, recurring)] = True
         return found, rows, recurs
 
-    def _recurring_in_windows(self, places: np.ndarray) -> np.ndarray:
-        """``place << 32 | text`` where a beginning recurs in a window, given each word's place."""
-        is_long = self._lengths > WINDOW_WORDS
-        at = np.flatnonzero((places >= 0)[self._word_at] & is_long[self._text_at])
-        by_word = np.sort(self._word_at[at] << 32 | at)
-        words, at = by_word >> 32, by_word & 0xFFFFFFFF
-        # A use stands for its form until the window has slid past it or the form is used again.
-        until = np.minimum(at + WINDOW_WORDS, self._ends[self._text_at[at]])
-        again = np.flatnonzero(words[1:] == words[:-1])
-        until[again] = np.minimum(until[again], at[again + 1])
-        place = places[words] << 33
-        changes = np.sort(np.append(place | until << 1, place | at << 1 | 1))
-        enters = changes & 1
-        dense = changes[(enters == 1) & _recurs(np.cumsum(2 * enters - 1), WINDOW_WORDS)]
-        return dense >> 33 << 32 | self._text_at[dense >> 1 & 0xFFFFFFFF]
+    def _recurring(self, places: np.ndarray) -> Iterator[np.ndarray]:
+        """``place << 32 | text`` where a beginning recurs, given its place for each word."""
+        at = np.flatnonzero((places >= 0)[self._word_at])
+        uses = np.sort(places[self._word_at[at]] << 32 | at)
+        at = uses & 0xFFFFFFFF
+        pairs, words = uses - at + self._text_at[at], self._word_at[at]
+        # The shortest stretch with two forms, or with three, touches just so many runs of one form.
+        firsts = np.flatnonzero(run_starts(pairs, words))
+        lasts = np.append(firsts, len(at))[1:] - 1
+        for forms, within in RECURRENCES:
+            start, end = lasts[: 1 - forms], firsts[forms - 1 :]
+            is_close = (pairs[start] == pairs[end]) & (at[end] - at[start] < within)
+            yield pairs[end[is_close & (words[start] != words[end])]]
 
 
 def word_terms(words: Iterable[str]) -> np.ndarray:
@@ -155,10 +149,10 @@ def collect_terms(terms: DataFrame) -> np.ndarray:
     return table["term"].to_numpy().view(np.uint64)
 
 
-def collect_features(
+def with_features(
     sample: DataFrame, features: Callable[[Terms], SparseRows], target: Target
-) -> tuple[SparseRows, np.ndarray]:
-    """The features and the target of each text of a bounded sample."""
+) -> DataFrame:
+    """Each text as its ``doc_id``, the numbers of its ``features`` and a ``target``."""
 
     def describe(texts: list[bytes], portion: pa.RecordBatch) -> Columns:
         terms = Terms(texts)
@@ -166,23 +160,43 @@ def collect_features(
         by_text = matrix.columns[np.argsort(matrix.rows, kind="stable")]
         return {
             "doc_id": portion["doc_id"],
-            "terms": lists(np.bincount(matrix.rows, minlength=len(texts)), by_text),
+            "features": lists(np.bincount(matrix.rows, minlength=len(texts)), by_text),
             "target": target(terms, portion),
         }
 
-    table = map_texts(sample, describe, "doc_id long, terms array<int>, target double").toArrow()
-    table = table.sort_by("doc_id")
-    rows = np.repeat(np.arange(len(table)), pc.list_value_length(table["terms"]).to_numpy())
-    columns = pc.list_flatten(table["terms"]).to_numpy()
-    width = features(Terms([])).width
-    return SparseRows(rows, columns, len(table), width), table["target"].to_numpy()
+    return map_texts(sample, describe, "doc_id long, features array<int>, target double")
 
 
-def _recurs(forms: np.ndarray, words: np.ndarray | int) -> np.ndarray:
-    return (forms > 1) & (forms * WORDS_PER_FORM >= words)
+class Presence:
+    """Which texts of a bounded sample, in the order of their ids, have which of some terms.
 
+    That takes one bit for each text and term, however many of the terms a text has.
+    """
 
-def _count_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The two halves of each different pair, and how often it occurs."""
-    pairs, counts = np.unique(first << 32 | second, return_counts=True)
-    return pairs >> 32, pairs & 0xFFFFFFFF, counts
+    def __init__(self, sample: DataFrame, vocabulary: np.ndarray):
+        def mark(texts: list[bytes], portion: pa.RecordBatch) -> Columns:
+            found, bits = Terms(texts).among(vocabulary), np.zeros((len(texts), size), np.uint8)
+            np.add.at(bits, (found.rows, found.columns // 8), 128 >> found.columns % 8)
+            return {"doc_id": portion["doc_id"], "bits": list(map(bytes, bits))}
+
+        self._width, size = len(vocabulary), len(vocabulary) // 8 + 1
+        table = map_texts(sample, mark, "doc_id long, bits binary").toArrow().sort_by("doc_id")
+        self._bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint8).reshape(-1, size)
+
+    def has(self, term: int) -> np.ndarray:
+        """Whether each text has the term at some place of the vocabulary."""
+        return self._bits[:, term // 8] & (128 >> term % 8) > 0
+
+    def sums(self, weights: np.ndarray) -> np.ndarray:
+        """For each term, the sum of the weights of the texts that have it."""
+        texts, sums = np.flatnonzero(weights), np.zeros(self._width)
+        for some in np.array_split(texts, len(texts) // 256 + 1):
+            sums += weights[some] @ np.unpackbits(self._bits[some], axis=1)[:, : self._width]
+        return sums
+
+
+def _different_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two halves of each different pair, in order."""
+    pairs = np.sort(first << 32 | second)
+    pairs = pairs[run_starts(pairs)]
+    return pairs >> 32, pairs & 0xFFFFFFFF

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +19,16 @@ from pyspark.sql import functions as F
 
 from parcelyard.llm.batches import per_text
 from parcelyard.llm.label_model import UNKNOWN, LabelModel, fit_label_model
-from parcelyard.llm.linear import LinearModel, SparseRows, fit_logistic
+from parcelyard.llm.linear import LinearModel, SparseRows, fit_in_tasks
 from parcelyard.llm.tables import distinct_texts, keep_where, labelled_sample, sample_texts
 from parcelyard.llm.terms import (
     RECURS,
+    Presence,
     Terms,
-    collect_features,
     collect_terms,
     occurring_in,
     telling_terms,
+    with_features,
 )
 from parcelyard.llm.voters import Panel
 from parcelyard.sources.scratch import scratch_scope, written
@@ -48,12 +48,14 @@ _MIN_SUPPORT_IF_RECURRING = 1.9
 class TrainingSettings:
     """The bounds on what is collected for fitting. Votes and term counts cover all documents.
 
-    Mining fetches ``terms`` candidates at a time, and goes on until no term is worth adding.
+    Mining fetches ``terms`` candidates at a time, and goes on until no term is worth adding. The
+    classifier is fitted in tasks, which get about ``task_entries`` terms of long texts each.
     """
 
     labelled_rows: int = 20_000
     classifier_rows: int = 40_000
     terms: int = 4096
+    task_entries: int = 2_000_000
     mined_lexicons: int = 6
     l2: float = 0.02
 
@@ -100,10 +102,9 @@ def fit_toxicity_model(
     # A term that no training text has would get a weight of 0, so it need not be collected.
     telling = occurring_in(telling_terms(corpus, posteriors, label_model.prior), sample)
     vocabulary = np.union1d(collect_terms(telling), panel.vocabulary)
-    features, targets = collect_features(
-        sample, lambda terms: _features(terms, vocabulary, panel), posteriors
-    )
-    classifier = _fit_classifier(features, targets, settings)
+    examples = with_features(sample, lambda terms: _features(terms, vocabulary, panel), posteriors)
+    width = len(vocabulary) + len(panel.patterns)
+    classifier = fit_in_tasks(examples, width, settings.l2, settings.task_entries)
     return ToxicityModel(vocabulary, classifier, panel, label_model)
 
 
@@ -113,7 +114,7 @@ def score_toxicity(
     """For every row its ``doc_id``, a ``score`` from 0 to 1, and whether it is ``predicted`` toxic.
 
     The score depends on the whole text and nothing else. A null or empty text scores like any
-    other without a telling term.
+    other without a telling term. Putting more words around a text never lowers its score.
     """
     scored = documents.select("doc_id", _scorer(model)("text")["score"].alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -147,14 +148,6 @@ def _features(terms: Terms, vocabulary: np.ndarray, panel: Panel) -> SparseRows:
     )
 
 
-def _fit_classifier(
-    features: SparseRows, targets: np.ndarray, settings: TrainingSettings
-) -> LinearModel:
-    """One more row, empty and clean, makes clean the answer where there is nothing to learn."""
-    with_empty_row = replace(features, height=features.height + 1)
-    return fit_logistic(with_empty_row, np.append(targets, 0), settings.l2)
-
-
 def _mine_lexicons(labelled: DataFrame, settings: TrainingSettings) -> dict[str, np.ndarray]:
     """Terms that between them explain the toxic labels, dealt out over several lexicons.
 
@@ -163,7 +156,7 @@ def _mine_lexicons(labelled: DataFrame, settings: TrainingSettings) -> dict[str,
     """
     known = labelled.select("doc_id", "label").toArrow().sort_by("doc_id")
     ids, support = known["doc_id"].to_numpy(), known["label"].to_numpy().astype(float)
-    base_rate = support.sum() / max(len(support), 1)
+    base_rate, is_clean = support.sum() / max(len(support), 1), support == 0
 
     def label(_: Terms, rows: pa.RecordBatch) -> np.ndarray:
         return rows["label"].to_numpy().astype(float)
@@ -185,15 +178,16 @@ def _mine_lexicons(labelled: DataFrame, settings: TrainingSettings) -> dict[str,
             .orderBy(gain.desc(), F.desc("evidence"), "term")
             .limit(settings.terms)
         )
-        among_candidates = partial(Terms.among, vocabulary=candidates)
-        found, toxic = collect_features(labelled, among_candidates, label)
+        found = Presence(labelled, candidates)
         costs = np.where(candidates & RECURS, _MIN_SUPPORT_IF_RECURRING, _MIN_SUPPORT)
-        costs += _COST_OF_CLEAN * found.column_sums(1 - toxic)
-        while (gains := found.column_sums(support) - costs).max(initial=-1) >= 0:
+        gains = found.sums(support - _COST_OF_CLEAN * is_clean) - costs
+        while gains.max(initial=-1) >= 0:
             best = gains.argmax()
             chosen.append(candidates[best])
-            support[found.rows[found.columns == best]] *= _FADING
-            costs[best] = np.inf
+            faded = support * (1 - _FADING) * found.has(best)
+            support -= faded
+            gains -= found.sums(faded)
+            gains[best] = -np.inf
         # Gains only fall, so a fetch that was not full has left nothing behind.
         if len(candidates) < settings.terms or len(chosen) == len(taken):
             break

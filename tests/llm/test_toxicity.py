@@ -3,6 +3,7 @@
 The abusive texts here are made up for the tests.
 """
 
+from itertools import product
 from random import Random
 from string import ascii_lowercase
 
@@ -11,8 +12,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from parcelyard.llm.label_model import UNKNOWN, fit_label_model
-from parcelyard.llm.linear import SparseRows, fit_logistic
+from parcelyard.llm.label_model import UNKNOWN, LabelModel, fit_label_model
+from parcelyard.llm.linear import SparseRows, fit_in_tasks, fit_logistic
 from parcelyard.llm.terms import RECURS, Terms, word_terms
 from parcelyard.llm.toxicity import drop_toxic_documents, fit_toxicity_model, score_toxicity
 from parcelyard.llm.voters import Panel
@@ -69,6 +70,35 @@ def test_logistic_regression_reproduces_soft_labels():
     )
 
 
+def test_no_feature_gets_a_negative_weight():
+    features = SparseRows(np.arange(100), np.zeros(100, int), height=200, width=1)
+    model = fit_logistic(features, np.repeat([0.1, 0.5], 100), 1e-4)
+    assert model.weights.tolist() == [0]
+    assert model.probabilities(features) == pytest.approx(0.3, abs=1e-3)
+
+
+def test_wide_rows_dealt_among_tasks_give_nearly_the_model_of_one_task(spark):
+    kinds = [([], 0.02), ([0], 0.7), (list(range(1, 500)), 0.9)]
+    rows = [(at, *kinds[at % 3]) for at in range(300)]
+    examples = spark.createDataFrame(rows, "doc_id long, features array<int>, target double")
+    each_kind = SparseRows(np.array([1, *[2] * 499]), np.arange(500), height=3, width=500)
+    for task_entries in (10**6, 10**4):
+        model = fit_in_tasks(examples, 500, 1e-3, task_entries)
+        assert model.probabilities(each_kind) == pytest.approx([0.02, 0.7, 0.9], abs=0.01)
+
+
+def test_posteriors_are_those_of_multiplying_out_the_label_model():
+    dice = np.random.default_rng(2)
+    votes, parents = dice.random((20, 3)) < 0.5, np.array([-1, 0, 1])
+    model = LabelModel(0.2, parents, dice.uniform(0.1, 0.9, (2, 3, 2)), None, None)
+    for own, posterior in zip(votes, model.posteriors(votes)):
+        chances = [0.8, 0.2]
+        for label, (voter, parent) in product((0, 1), enumerate(parents)):
+            rate = model.rates[label, voter, int(parent >= 0 and own[parent])]
+            chances[label] *= rate if own[voter] else 1 - rate
+        assert posterior == pytest.approx(chances[1] / sum(chances))
+
+
 def test_lexicons_match_whole_words_and_patterns_match_phrases():
     panel = Panel.of_words()
     votes = panel.votes(Terms([b"You IDIOT, shut up", b"a trashcan of idiom", b""]))
@@ -128,6 +158,8 @@ def test_a_beginning_recurs_in_a_long_text_and_in_a_short_passage_of_one(spark):
     hidden = f"{clean(9000)} zorgl1 {clean(20)} zorgl2 {clean(20)} zorgl3 {clean(11_000)}"
     strays = " ".join(f"{clean(999)} zorgl{number}" for number in range(20))
     assert predictions(spark, model, [throughout, hidden, strays]) == [1, 1, 0]
+    padded = [f"zorgl1 zorgl2 {clean(length - 2)}" for length in (500, 501, 751, 20_000)]
+    assert predictions(spark, model, padded) == [1] * 4
 
 
 def test_recurrence_is_that_of_a_direct_search_of_every_window():
@@ -137,15 +169,17 @@ def test_recurrence_is_that_of_a_direct_search_of_every_window():
         for length in [0, 400, 700, 750, 751, 1000, 2000] * 15
     ]
     texts += [["x", "zor1", "zor2", *["x"] * gap, "zor3", "x"] for gap in (747, 748)]
+    texts += [["zor1", *["x"] * gap, "zor2"] for gap in (98, 99)]
+    texts += [["zor1", *["x"] * 300, "zor2", *["x"] * gap, "zor3"] for gap in (447, 448)]
 
     def recurs(words):
-        return (forms := len(set(words) - {"x"})) > 1 and forms * 250 >= len(words)
+        return len(set(words[:100]) - {"x"}) >= 2 or len(set(words[:750]) - {"x"}) >= 3
 
     vocabulary, found = Terms([" ".join(words).encode() for words in texts]).all()
     assert sorted(found.rows[vocabulary[found.columns] & RECURS > 0]) == [
         number
         for number, words in enumerate(texts)
-        if recurs(words) or any(recurs(words[at : at + 750]) for at in range(len(words) - 749))
+        if any(recurs(words[at:]) for at in range(len(words)))
     ]
 
 
