@@ -3,28 +3,29 @@
 Items and documents are normalised alike: A to Z are lower-cased, and every other ASCII character
 that is no letter or digit separates words. The items' suffix automaton goes to every task, and the
 documents stream through it where they lie, so the corpus is read once and never shuffled. A
-benchmark too large for that is taken a part at a time, and the matches of its parts are joined.
+benchmark too large for that is dealt into parts. The corpus is then still read once, and only the
+texts that share a window with a part go on to stream through its automaton.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.llm.arrays import merge_spans, run_starts
 from parcelyard.llm.batches import Columns, per_text, strings
+from parcelyard.llm.benchmark_parts import BenchmarkParts
 from parcelyard.llm.suffix_automaton import SuffixAutomaton
 from parcelyard.llm.tables import whole_row
 from parcelyard.llm.words import NOT_ALPHANUMERIC, Words
-from parcelyard.operators.joins import lookup
 from parcelyard.sources.scratch import written
 
 _REPORT = """n_words long, n_hit long, item_ids array<string>, contaminated boolean,
@@ -66,9 +67,9 @@ class Matches:
         self.longest = max(self.longest, matched)
 
     def include(self, report: dict) -> None:
-        """Add what another part of the benchmark found in the same text."""
+        """Add what a part of the benchmark found in the same text."""
         spans = [*self.spans, *(tuple(span.values()) for span in report["spans"])]
-        starts, ends = merge_spans(*np.array(spans).T)
+        starts, ends = merge_spans(*np.array(spans, int).reshape(-1, 2).T)
         self.spans = list(zip(starts.tolist(), ends.tolist()))
         self.holders.add(frozenset(report["item_ids"]))
         self.longest = max(self.longest, report["longest_match"])
@@ -127,12 +128,18 @@ def find_contamination(
     which may make it ``contaminated``. ``item_ids`` are the items of those windows, sorted as text,
     and ``longest_match`` is the longest run of one item that ends in one. A null or empty text has
     no words and is clean. Items without words match nothing, repeated ones count once, and a null
-    item id is reported as ``''``.
+    item id is reported as ``''``. An empty table gives no rows, an empty benchmark finds nothing,
+    and no other column is read, whatever its name.
     """
-    parts = _BenchmarkParts(benchmark, limits)
-    rows, index = _up_to_last_part(documents.select("doc_id", "text"), parts, limits)
-    report = _reporter(index, limits)("text", "earlier")
-    return rows.select("doc_id", report.alias("report")).select("doc_id", "report.*")
+    items = _Benchmark(benchmark, limits)
+    report = per_text(partial(_report, items.index, limits), _REPORT)("text", "reports")
+    counted = F.col("report").withField("n_words", F.coalesce("n_words", "report.n_words"))
+    return (
+        items.search_parts(documents.select("doc_id", "text"))
+        .withColumn("report", report)
+        .withColumn("report", counted)
+        .select("doc_id", "report.*")
+    )
 
 
 def decontaminate(
@@ -144,24 +151,24 @@ def decontaminate(
     many parts the benchmark is taken in. All other columns, and texts without a match, null ones
     included, stay as they are.
     """
-    parts = _BenchmarkParts(benchmark, limits)
-    cleaned = _cleaned(documents, parts, limits)
-    if len(parts) == 1:
+    items = _Benchmark(benchmark, limits)
+    cleaned = _cleaned(documents, items, limits)
+    if not items.parts:
         return cleaned.select("row.*")
 
     # No task knows all windows, so the texts that were cut go round again, only to be cut further.
     never_dropping = replace(limits, coverage_percent=np.inf)
     passes = [written(cleaned)]
     while not (again := passes[-1].where("was_cut").select("row.*")).isEmpty():
-        passes.append(written(_cleaned(again, parts, never_dropping)))
+        passes.append(written(_cleaned(again, items, never_dropping)))
     return reduce(DataFrame.union, passes).where(~F.col("was_cut")).select("row.*")
 
 
-class _BenchmarkParts:
-    """A measured benchmark as at least one index, each fetched and built when its turn comes."""
+class _Benchmark:
+    """A measured benchmark: one ``index`` for every task if it is small enough, else parts."""
 
     def __init__(self, benchmark: DataFrame, limits: Limits):
-        self._items = (
+        items = (
             benchmark.where(F.col("text").isNotNull())
             .select(
                 F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("name"),
@@ -169,29 +176,33 @@ class _BenchmarkParts:
             )
             .distinct()
         )
-        (size,) = self._items.select(F.sum(F.octet_length("name") + F.octet_length("text"))).first()
-        self._count = (size or 0) // limits.part_bytes + 1
-        self._width = limits.window_words
+        (size,) = items.select(F.sum(F.octet_length("name") + F.octet_length("text"))).first()
+        count, width = (size or 0) // limits.part_bytes + 1, limits.window_words
+        self._limits = limits
+        self.parts = BenchmarkParts(items, count, width) if count > 1 else None
+        own = (items.limit(0) if self.parts else items).toArrow()
+        self.index = BenchmarkIndex(own["name"].to_pylist(), own["text"].to_pylist(), width)
 
-    def __len__(self) -> int:
-        return self._count
+    def search_parts(self, rows: DataFrame) -> DataFrame:
+        """The rows with the ``reports`` of any parts, and ``n_words`` if those were counted."""
+        limits = self._limits
 
-    def __iter__(self) -> Iterator[BenchmarkIndex]:
-        part_of = F.pmod(F.xxhash64("name", "text"), F.lit(self._count))
-        for part in range(self._count):
-            own = self._items.where(part_of == part).toArrow()
-            yield BenchmarkIndex(own["name"].to_pylist(), own["text"].to_pylist(), self._width)
+        def searcher(names: list[str], texts: list[bytes]) -> Callable[..., Columns]:
+            return partial(_report, BenchmarkIndex(names, texts, limits.window_words), limits)
 
+        if self.parts:
+            return self.parts.search(rows, searcher, _REPORT)
+        return rows.withColumns({"reports": F.lit(None).cast("array<int>"), "n_words": F.lit(None)})
 
-def _cleaned(documents: DataFrame, parts: _BenchmarkParts, limits: Limits) -> DataFrame:
+
+def _cleaned(documents: DataFrame, benchmark: _Benchmark, limits: Limits) -> DataFrame:
     """Each ``row`` that is not contaminated, less its matches, and whether it ``was_cut``."""
-    rows, index = _up_to_last_part(whole_row(documents), parts, limits)
-    knows_all_windows = len(parts) == 1
+    rows, index = benchmark.search_parts(whole_row(documents)), benchmark.index
 
     def cut(text: bytes, spans: list[tuple[int, int]]) -> bytes:
         while spans:
             text = Words([text], NOT_ALPHANUMERIC).without(0, spans)
-            spans = index.search([text])[1][0].spans if knows_all_windows else []
+            spans = index.search([text])[1][0].spans
         return text
 
     def clean(texts: list[bytes], earlier: pa.Array) -> Columns:
@@ -203,7 +214,7 @@ def _cleaned(documents: DataFrame, parts: _BenchmarkParts, limits: Limits) -> Da
         ]
         return {"dropped": dropped, "rest": strings(rests)}
 
-    outcome = per_text(clean, "dropped boolean, rest string")("text", "earlier")
+    outcome = per_text(clean, "dropped boolean, rest string")("text", "reports")
     rest = F.col("outcome.rest")
     return (
         rows.select("row", outcome.alias("outcome"))
@@ -215,33 +226,15 @@ def _cleaned(documents: DataFrame, parts: _BenchmarkParts, limits: Limits) -> Da
     )
 
 
-def _up_to_last_part(
-    rows: DataFrame, parts: _BenchmarkParts, limits: Limits
-) -> tuple[DataFrame, BenchmarkIndex]:
-    """The rows with the ``earlier`` reports of all parts but the last, and that part's index."""
-    indexes, digest = iter(parts), F.sha2("text", 256).alias("digest")
-    index, hits = next(indexes), []
-    for following in indexes:
-        reports = rows.select(digest, _reporter(index, limits)("text").alias("report"))
-        hits.append(written(reports.where(F.col("report.n_hit") > 0).distinct()))
-        index = following
-    if not hits:
-        return rows.withColumn("earlier", F.lit(None).cast("array<int>")), index
-    found = reduce(DataFrame.union, hits).groupBy("digest")
-    earlier = found.agg(F.collect_list("report").alias("earlier"))
-    return lookup(rows.select("*", digest), earlier, "digest"), index
-
-
-def _reporter(index: BenchmarkIndex, limits: Limits) -> Callable[..., Column]:
-    def report(texts: list[bytes], earlier: pa.Array | None = None) -> Columns:
-        counts, found = index.search(texts, earlier)
-        return {
-            "n_words": counts,
-            "n_hit": [each.n_hit for each in found],
-            "item_ids": [sorted(set().union(*each.holders)) for each in found],
-            "contaminated": [each.exceed(limits, n) for n, each in zip(counts, found)],
-            "longest_match": [each.longest for each in found],
-            "spans": [each.spans for each in found],
-        }
-
-    return per_text(report, _REPORT)
+def _report(
+    index: BenchmarkIndex, limits: Limits, texts: list[bytes], earlier: pa.Array | None = None
+) -> Columns:
+    counts, found = index.search(texts, earlier)
+    return {
+        "n_words": counts,
+        "n_hit": [each.n_hit for each in found],
+        "item_ids": [sorted(set().union(*each.holders)) for each in found],
+        "contaminated": [each.exceed(limits, n) for n, each in zip(counts, found)],
+        "longest_match": [each.longest for each in found],
+        "spans": [each.spans for each in found],
+    }
