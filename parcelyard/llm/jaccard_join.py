@@ -5,7 +5,9 @@
 2. The others are indexed by their subsets and by every one-deletion neighbour of those.
 3. Each is compared with the set that heads most of its index lists. This gathers a crowd of near
    copies into a star, within which no further pair is formed.
-4. Each set probes the cheapest lists that the pigeonhole principle allows, for sets of other stars.
+4. If many sets are still apart in long lists, as pages from one template are, likely links are
+   sought within ever larger blocks of those lists, and the stars that they join are merged.
+5. Each set probes the cheapest lists that the pigeonhole principle allows, for sets of other stars.
 
 Hashes only choose candidates; every link is verified on the words. Nothing is capped.
 """
@@ -26,6 +28,10 @@ from parcelyard.sources.scratch import keeps_only_result, written
 
 # Spark's row numbers stay below this bit for tables of up to four million partitions.
 _ROW_NUMBER_BITS = 55
+# The size of the first blocks. Each further round takes four times as many sets together.
+FIRST_BLOCK = 128
+# A round is made if the exact search would else cost this many times as much.
+_WORTH_A_ROUND = 16
 
 
 @keeps_only_result
@@ -36,15 +42,24 @@ def near_duplicate_classes(
 
     ``component_id`` is the smallest id that links lead to, and ``first_copy_id`` the smallest with
     the very same text. A text that is null or has no words links with nothing. A row with a null
-    id takes part like any other, but never names a class.
+    id takes part like any other, but never names a class. An empty table gives no rows, and no
+    other column is read, whatever its name.
     """
     profiles = _profiles(documents, similarity)
     texts = _distinct_texts(profiles)
     sets = _contenders(documents, texts, similarity)
     postings = _postings(sets, similarity)
+    probes = _allocate_probes(postings, sets, similarity)
 
     stars = written(_verified(_hubs(postings), sets, similarity).select("a", "b"))
-    others = _verified(_candidates(postings, sets, stars, similarity), sets, similarity)
+    block, set_count = FIRST_BLOCK, sets.count()
+    while _pairs_to_step_through(probes, stars) > _WORTH_A_ROUND * block * set_count:
+        likely = _block_neighbours(probes, sets, stars, block, similarity)
+        links = stars.union(_verified(likely, sets, similarity).select("a", "b"))
+        stars, block = connected_groups(links).toDF("a", "b"), 4 * block
+        postings, probes = (_with_stars(rows, stars, "hub", "hub") for rows in (postings, probes))
+    others = _candidates(postings, probes, _traits(sets, stars), similarity)
+    others = _verified(others, sets, similarity)
     groups = connected_groups(stars.unionByName(others.select("a", "b")))
 
     members = groups.join(sets, groups.node == sets.set_id).select("group", "digest", "doc_id")
@@ -70,7 +85,9 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
     """
     sets = _contenders(documents, _distinct_texts(_profiles(documents, similarity)), similarity)
     no_stars = sets.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)
-    candidates = _candidates(_postings(sets, similarity), sets, no_stars, similarity)
+    postings = _postings(sets, similarity)
+    probes = _allocate_probes(postings, sets, similarity)
+    candidates = _candidates(postings, probes, _traits(sets, no_stars), similarity)
     return _verified(candidates, sets, similarity).select("doc_id", "other_id", "jaccard")
 
 
@@ -78,15 +95,16 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """One row of each class, that with the smallest id, with all its columns.
 
     Each text without words is a class of its own. Rows with a null id cannot be told from one
-    another by it, so one stays for each text.
+    another by it, so one stays for each text. Only the texts of repeated ids are shuffled for it.
     """
     classes = near_duplicate_classes(documents, similarity)
     is_first = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("is_first")
-    later = classes.groupBy("doc_id").agg(is_first).where(~F.col("is_first"))
-    return (
-        documents.alias("own")
-        .join(later.alias("later"), F.col("own.doc_id") == F.col("later.doc_id"), "left_anti")
-        .dropDuplicates(["doc_id", "text"])
+    ids = classes.groupBy("doc_id").agg(is_first, F.count("*").alias("rows"))
+    doubtful = written(ids.where(~F.col("is_first") | (F.col("rows") > 1))).alias("doubtful")
+    repeated = doubtful.where(~F.col("is_first").eqNullSafe(False))
+    own, same_id = documents.alias("own"), F.col("own.doc_id").eqNullSafe(F.col("doubtful.doc_id"))
+    return own.join(doubtful, same_id, "left_anti").union(
+        own.join(repeated, same_id, "left_semi").dropDuplicates(["doc_id", "text"])
     )
 
 
@@ -247,22 +265,71 @@ def _hubs(postings: DataFrame) -> DataFrame:
     )
 
 
+def _with_stars(rows: DataFrame, stars: DataFrame, of: str, name: str) -> DataFrame:
+    """Name the star of the set in some column; a set that is in none is its own."""
+    joined = lookup(rows, stars.toDF(of, "star_id"), of)
+    return joined.withColumn(name, F.coalesce("star_id", of)).drop("star_id")
+
+
+def _traits(sets: DataFrame, stars: DataFrame) -> DataFrame:
+    """Each ``set_id`` with what is needed of its ``set`` to rule a pair out."""
+    traits = F.struct("set_id", "size", "reach", "sketch", "star").alias("set")
+    return _with_stars(sets, stars, "set_id", "star").select("set_id", traits)
+
+
+def _pairs_to_step_through(probes: DataFrame, stars: DataFrame) -> float:
+    """How many sets all probes together would meet, where their list is another star's."""
+    foreign = _with_stars(probes, stars, "set_id", "star").where(F.col("star") != F.col("hub"))
+    return foreign.select(F.sum(F.col("length").cast("double"))).first()[0] or 0
+
+
+def _block_neighbours(
+    probes: DataFrame, sets: DataFrame, stars: DataFrame, block: int, similarity: Similarity
+) -> DataFrame:
+    """A few likely links ``(a, b)`` out of every star, found within small blocks of long lists.
+
+    Every set draws one of its lists twice over, by lots that similar sets share, and in it a block.
+    """
+    lot = F.xxhash64("key", "draw", F.lit(block))
+    drawn = (
+        probes.where(F.col("whole") & (F.col("length") > block))
+        .withColumn("draw", F.explode(F.lit([0, 1])))
+        .groupBy("set_id", "draw")
+        .agg(F.min(lot).alias("lot"))
+    )
+    blocks = drawn.groupBy("lot").agg(F.ceil(F.count("*") / block).alias("blocks"))
+    members = written(
+        lookup(drawn, blocks, "lot")
+        .join(_traits(sets, stars), "set_id")
+        .select("lot", "draw", F.pmod(F.xxhash64("set_id", "lot"), "blocks").alias("block"), "set")
+    )
+    one, other = F.col("set"), F.col("other")
+    closest_first = Window.partitionBy("star", "draw").orderBy("differences", F.xxhash64("a", "b"))
+    return (
+        members.join(members.withColumnRenamed("set", "other"), ["lot", "draw", "block"])
+        .where((one.star != other.star) & _may_link(one, other, similarity))
+        .withColumns({"a": one.set_id, "b": other.set_id, "differences": _differences(one, other)})
+        .select("a", "b", "differences", "draw", "set.star")
+        .withColumn("rank", F.row_number().over(closest_first))
+        .where(F.col("rank") <= 2)
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
+    )
+
+
 def _candidates(
-    postings: DataFrame, sets: DataFrame, stars: DataFrame, similarity: Similarity
+    postings: DataFrame, probes: DataFrame, traits: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """The pairs ``(a, b)`` of different stars in which the smaller set's probes find the larger.
 
-    A set in the star of a list's hub only meets that list's outsiders, so the join does not even
-    step through the pairs within that star.
+    A set in the star that is a list's ``hub`` only meets that list's outsiders, so the join does
+    not even step through the pairs within that star.
     """
-    star = F.coalesce("b", "set_id").alias("star")
-    traits = sets.join(stars.withColumnRenamed("a", "set_id"), "set_id", "left").select(
-        "set_id", F.struct("set_id", "size", "reach", "segments", "sketch", star).alias("set")
+    postings, probes = (
+        rows.join(traits, "set_id").withColumn("inside", F.col("set.star") == F.col("hub"))
+        for rows in (postings, probes)
     )
-    postings = postings.join(traits, "set_id").withColumn(
-        "inside", F.col("set.star") == F.col("hub")
-    )
-    probes = _allocate_probes(postings, similarity).withColumnRenamed("set", "small")
+    probes = probes.select("key", "whole", "inside", F.col("set").alias("small"))
     sides = F.when(F.col("inside"), F.lit([False])).otherwise(F.lit([False, True]))
     listed = postings.select(
         "key", "whole", F.explode(sides).alias("inside"), F.col("set").alias("large")
@@ -277,7 +344,7 @@ def _candidates(
     )
 
 
-def _allocate_probes(postings: DataFrame, similarity: Similarity) -> DataFrame:
+def _allocate_probes(postings: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The lists that each set must read, chosen by their lengths.
 
     A segment offers two steps. The first finds the sets with the same subset, and proves that all
@@ -293,28 +360,32 @@ def _allocate_probes(postings: DataFrame, similarity: Similarity) -> DataFrame:
         read(1, F.lit(True), F.when(whole, F.col("n_whole") - 1)),
         read(2, ~whole, F.when(whole, F.col("n_shortened")).otherwise(F.col("n_whole"))),
     )
-    sizes = F.col("set.size") + F.col("set.reach")
-    tolerance = F.floor(sizes * (100 - percent) / (100 + percent))
+    tolerance = F.floor((F.col("size") + F.col("reach")) * (100 - percent) / (100 + percent))
+    spare_steps = (2 * F.col("segments") - (tolerance + 1)).alias("spare_steps")
     so_far = Window.partitionBy("set_id", "segment").orderBy("step")
     dearest_first = Window.partitionBy("set_id").orderBy(F.desc("cost"), F.desc("step"), "segment")
-    return (
+    return written(
         postings.where(F.col("segment") >= 0)
-        .select("key", "set_id", "segment", "inside", "set", F.inline(reads))
+        .join(sets.select("set_id", spare_steps), "set_id")
+        .select("key", "set_id", "segment", "hub", "spare_steps", F.inline(reads))
         .where(F.col("length").isNotNull())
         .withColumn("cost", F.sum("length").over(so_far))
         .withColumn("rank", F.dense_rank().over(dearest_first))
-        .where(F.col("rank") > 2 * F.col("set.segments") - (tolerance + 1))
+        .where(F.col("rank") > F.col("spare_steps"))
         .where(F.col("length") > 0)
-        .select("key", "whole", "inside", "set")
+        .select("key", "whole", "set_id", "hub", "length")
     )
 
 
+def _differences(one: Column, other: Column) -> Column:
+    """In how many shingles two sets differ at least, by their sketches."""
+    longs = (one.sketch[at].bitwiseXOR(other.sketch[at]) for at in range(SKETCH_LONGS))
+    return sum(map(F.bit_count, longs))
+
+
 def _may_link(one: Column, other: Column, similarity: Similarity) -> Column:
     """False only where sizes, reaches or sketches prove that two sets do not link."""
-    differences = sum(
-        F.bit_count(one.sketch[at].bitwiseXOR(other.sketch[at])) for at in range(SKETCH_LONGS)
-    )
-    percent = similarity.percent
+    differences, percent = _differences(one, other), similarity.percent
     return (
         (one["size"] <= other.reach)
         & (other["size"] <= one.reach)

@@ -28,11 +28,15 @@ def shingles(text, width=5):
 
 
 def all_links(texts, similarity=Similarity()):
-    sets = [shingles(text, similarity.width) for text in texts]
+    """Every pair compared, with each set as a number that has a bit for each of its shingles."""
+    places, sets = {}, []
+    for text in texts:
+        own = [places.setdefault(each, len(places)) for each in shingles(text, similarity.width)]
+        sets.append(int.from_bytes(np.packbits(np.bincount(np.array(own, int)) > 0), "little"))
     return [
-        (a, b, len(one & other) / len(one | other))
+        (a, b, (one & other).bit_count() / (one | other).bit_count())
         for (a, one), (b, other) in combinations(enumerate(sets), 2)
-        if one and 100 * len(one & other) >= similarity.percent * len(one | other)
+        if one and 100 * (one & other).bit_count() >= similarity.percent * (one | other).bit_count()
     ]
 
 
@@ -85,18 +89,36 @@ def test_classes_are_those_of_brute_force_without_any_broadcast(spark, configure
     assert_same_rows(classes.drop("first_copy_id"), expected_classes(texts))
 
 
-def test_a_crowd_of_near_copies_is_not_compared_in_pairs(spark, monkeypatch):
-    dice = Random(3)
-    original = prose(dice, 150)
-    variants = [edited(dice, original, dice.randint(1, 7)) for _ in range(600)]
-    texts = [" ".join(words) for words in [*variants, *[original] * 50]]
-    compared, verified = [], jaccard_join._verified
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs in each verification."""
+    counts, verified = [], jaccard_join._verified
 
     def counting(pairs, *others):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return verified(pairs, *others)
 
     monkeypatch.setattr(jaccard_join, "_verified", counting)
+    return counts
+
+
+def test_pages_from_one_template_are_not_compared_in_pairs(spark, compared):
+    dice = Random(5)
+    template = prose(dice, 300)
+    texts = [
+        " ".join(word + dice.choice("ab") * (at % 15 == 7) for at, word in enumerate(template))
+        for _ in range(900)
+    ]
+    classes = near_duplicate_classes(table(spark, texts))
+    assert_same_rows(classes.drop("first_copy_id"), expected_classes(texts))
+    assert len(compared) > 2 and sum(compared) < 8 * len(texts)
+
+
+def test_a_crowd_of_near_copies_is_not_compared_in_pairs(spark, compared):
+    dice = Random(3)
+    original = prose(dice, 150)
+    variants = [edited(dice, original, dice.randint(1, 7)) for _ in range(600)]
+    texts = [" ".join(words) for words in [*variants, *[original] * 50]]
     classes = near_duplicate_classes(table(spark, texts))
     assert_same_rows(classes.drop("first_copy_id"), expected_classes(texts))
     assert sum(compared) < len(all_links(texts)) / 10
