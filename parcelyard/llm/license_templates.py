@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A passage or a ``whole`` notice, and its licence: an SPDX id, where there is one."""
+    """A passage or a ``whole`` notice, and its licence: an SPDX id, where there is one.
+
+    Its ``role`` is ``grant`` if it puts a work under the licence, or ``title`` if it just names it.
+    The ``opening`` and ``closing`` words of a licence's own text tell where that text stands. An
+    ``exact`` template is too short to spare a word.
+    """
 
     license: str
     text: str
     whole: bool = False
+    role: str = "grant"
+    exact: bool = False
 
 
 def _gnu_grant(name: str, version: str) -> str:
@@ -32,9 +41,9 @@ def _gnu_notice(name: str, version: str, work: str = "program") -> str:
     )
 
 
-# Titles and key sentences, by which a licence is known where its notice is short or reworded.
+# Key sentences, by which a licence is known where its notice is short or reworded.
 _PASSAGES = {
-    "AGPL-3.0": ["GNU Affero General Public License, version 3", _gnu_grant("Affero General", "3")],
+    "AGPL-3.0": [_gnu_grant("Affero General", "3")],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
         "Unless required by applicable law or agreed to in writing, software distributed under the "
@@ -50,13 +59,15 @@ _PASSAGES = {
         "this software without specific prior written permission",
     ],
     "CC0-1.0": ["CC0 1.0 Universal"],
+    "GPL-1.0": [
+        "under the terms of the GNU General Public License as published by the Free Software "
+        "Foundation; either version 1, or (at your option)",
+    ],
     "GPL-2.0": [
-        "GNU General Public License, version 2",
         "under the terms of the GNU General Public License as published by the Free Software "
         "Foundation; either version 2 of the License",
     ],
     "GPL-3.0": [
-        "GNU General Public License, version 3",
         "under the terms of the GNU General Public License as published by the Free Software "
         "Foundation, either version 3 of the License",
     ],
@@ -65,11 +76,8 @@ _PASSAGES = {
         "without fee is hereby granted",
     ],
     "LGPL-2.0": [_gnu_grant("Library General", "2"), _gnu_grant("Lesser General", "2")],
-    "LGPL-2.1": [
-        "GNU Lesser General Public License, version 2.1",
-        _gnu_grant("Lesser General", "2.1"),
-    ],
-    "LGPL-3.0": ["GNU Lesser General Public License, version 3", _gnu_grant("Lesser General", "3")],
+    "LGPL-2.1": [_gnu_grant("Lesser General", "2.1")],
+    "LGPL-3.0": [_gnu_grant("Lesser General", "3")],
     "LicenseRef-All-Rights-Reserved": ["All rights reserved"],
     "MIT": [
         "under the MIT License",
@@ -77,6 +85,7 @@ _PASSAGES = {
         'software and associated documentation files (the "Software"), to deal in the Software '
         "without restriction",
     ],
+    "MPL-1.1": ["subject to the Mozilla Public License Version 1.1"],
     "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0"],
     "Unlicense": ["This is free and unencumbered software released into the public domain"],
 }
@@ -167,7 +176,53 @@ _NOTICES = {
     ),
 }
 
-# The Creative Commons 4.0 licences, short and spelled out.
+# The names and versions of the GNU licences.
+_GNU_TITLES = {
+    "AGPL-3.0": ("Affero General Public", "3"),
+    "GFDL-1.2": ("Free Documentation", "1.2"),
+    "GFDL-1.3": ("Free Documentation", "1.3"),
+    "GPL-2.0": ("General Public", "2"),
+    "GPL-3.0": ("General Public", "3"),
+    "LGPL-2.1": ("Lesser General Public", "2.1"),
+    "LGPL-3.0": ("Lesser General Public", "3"),
+}
+
+# The first and the last words of the licences' published texts.
+_GPL_END = "use the GNU Lesser General Public License instead of this License"
+_EARLY_GNU_END = "Ty Coon, President of Vice. That's all there is to it!"
+_GFDL_END = "such as the GNU General Public License, to permit their use in free software"
+_TEXTS = {
+    "Apache-2.0": (
+        "Apache License Version 2.0, January 2004",
+        "language governing permissions and limitations under the License",
+    ),
+    "Artistic-1.0-Perl": (
+        'The "Artistic License" Preamble The intent of this document is to state the conditions',
+        "WARRANTIES OF MERCHANTIBILITY AND FITNESS FOR A PARTICULAR PURPOSE. The End",
+    ),
+    "GFDL-1.2": ("GNU Free Documentation License Version 1.2, November 2002", _GFDL_END),
+    "GFDL-1.3": ("GNU Free Documentation License Version 1.3, 3 November 2008", _GFDL_END),
+    "GPL-1.0": ("GNU GENERAL PUBLIC LICENSE Version 1, February 1989", _EARLY_GNU_END),
+    "GPL-2.0": ("GNU GENERAL PUBLIC LICENSE Version 2, June 1991", _GPL_END),
+    "GPL-3.0": ("GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007", _GPL_END),
+    "LGPL-2.0": ("GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991", _EARLY_GNU_END),
+    "LGPL-2.1": ("GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999", _EARLY_GNU_END),
+    "LGPL-3.0": (
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+        "permanent authorization for you to choose that version for the Library",
+    ),
+    "MPL-1.1": (
+        "MOZILLA PUBLIC LICENSE Version 1.1 1. Definitions",
+        "the text found in the Original Code Source Code for Your Modifications",
+    ),
+    "MPL-2.0": (
+        "Mozilla Public License Version 2.0 1. Definitions",
+        '"Incompatible With Secondary Licenses", as defined by the Mozilla Public License',
+    ),
+}
+
+# The Creative Commons licences, short and spelled out, and their versions.
+_CREATIVE_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
     "BY-SA": "Attribution-ShareAlike",
@@ -177,12 +232,30 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
-TEMPLATES = (
-    *(Template(name, text) for name, texts in _PASSAGES.items() for text in texts),
-    *(
-        Template(f"CC-{short}-4.0", text)
-        for short, spelled in _CREATIVE_COMMONS.items()
-        for text in (f"CC {short} 4.0", f"Creative Commons {spelled} 4.0")
-    ),
-    *(Template(name, text, whole=True) for name, text in _NOTICES.items()),
-)
+
+def _worded_templates() -> Iterator[Template]:
+    yield from (Template(name, text) for name, texts in _PASSAGES.items() for text in texts)
+    yield from (Template(name, text, whole=True) for name, text in _NOTICES.items())
+    for name, (kind, version) in _GNU_TITLES.items():
+        title = f"GNU {kind} License, version {version}"
+        published = title.replace(",", " as published by the Free Software Foundation,")
+        yield Template(name, title, role="title", exact=True)
+        for grant in (f"under the {title}", f"under the terms of the {title}", published):
+            yield Template(name, grant, exact=True)
+    for name, (opening, closing) in _TEXTS.items():
+        yield Template(name, opening, role="opening", exact=True)
+        yield Template(name, closing, role="closing")
+    for (short, spelled), version in product(_CREATIVE_COMMONS.items(), _CREATIVE_COMMONS_VERSIONS):
+        if version < "4":
+            spelled = spelled.replace("NoDerivatives", "NoDerivs")
+        for name in (f"CC {short}", f"Creative Commons {spelled}", f"{spelled} License"):
+            yield Template(f"CC-{short}-{version}", f"{name} {version}")
+
+
+def _with_spdx_tags(templates: list[Template]) -> tuple[Template, ...]:
+    names = sorted({each.license for each in templates if "LicenseRef" not in each.license})
+    tags = (Template(name, f"SPDX-License-Identifier: {name}", exact=True) for name in names)
+    return *templates, *tags
+
+
+TEMPLATES = _with_spdx_tags(list(_worded_templates()))

@@ -12,11 +12,12 @@ match and would only dilute the similarity, so this loses nothing and makes ordi
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelyard.llm.license_templates import TEMPLATES, Template
@@ -67,7 +68,10 @@ def scan_licenses(
     A match is a template's best window: ``license``, ``containment``, and the ``start`` and ``end``
     in words. It is left out if a closer one overlaps it, as happens between versions of a licence;
     ties are all kept. A null or empty text, or a null id, gives empty lists. Rows that share an id
-    are scanned as one document.
+    are scanned as one document. An empty table gives no rows, and no other column is read.
+
+    A licence that is only named, by its bare title or within the text of another licence, is not
+    among the ``licenses`` but among the ``mentions``.
 
     Whole notices share much of their wording, and a wide window may gather it from several. So one
     yields to another licence's passage that matches as well. It displaces such a passage only if it
@@ -75,23 +79,26 @@ def scan_licenses(
     """
     deficit = F.array(-F.col("closeness"), -F.col("containment")).alias("deficit")
     best = F.min(F.struct(deficit, "start", "end", "containment"))
-    summary = F.struct(
-        "license", "best.containment", "best.start", "best.end", "best.deficit", "template"
-    )
+    measures = ("best.containment", "best.start", "best.end", "best.deficit")
+    summary = F.struct("license", *measures, "template", "grants")
     found = (
         matching_windows(documents, templates, settings)
-        .groupBy("doc_id", "template", "license")
+        .transform(_with_grants)
+        .groupBy("doc_id", "template", "license", "grants")
         .agg(best.alias("best"))
         .groupBy("doc_id")
         .agg(F.collect_set(summary).alias("found"))
     )
     found = _without_beaten(found, templates)
-    matches = F.transform("found", lambda each: each.dropFields("deficit", "template"))
-    matches = F.coalesce(F.sort_array(F.array_distinct(matches)), F.array())
+    grants = F.filter("found", lambda each: each.grants)
+    matches = F.transform(grants, lambda each: each.dropFields("deficit", "template", "grants"))
+    mentions = F.array_except("found.license", "matches.license")
     return (
         lookup(documents.select("doc_id"), found, "doc_id")
-        .select("doc_id", matches.alias("matches"))
-        .select("doc_id", F.array_distinct("matches.license").alias("licenses"), "matches")
+        .withColumn("found", F.coalesce("found", F.array()))
+        .withColumn("matches", F.sort_array(F.array_distinct(matches)))
+        .withColumn("licenses", F.array_distinct("matches.license"))
+        .select("doc_id", "licenses", "matches", F.sort_array(mentions).alias("mentions"))
     )
 
 
@@ -103,7 +110,8 @@ def matching_windows(
     """A row for each window and template that match, with the span of their shared shingles.
 
     ``closeness`` is the containment in the window's best stretch of about the template's length,
-    which shingles borrowed from a neighbouring notice do not raise as they do ``containment``.
+    which shingles borrowed from a neighbouring notice do not raise as they do ``containment``. What
+    a window lacks of a template is never the licence's version.
     """
     known = _template_table(documents.sparkSession, templates, settings)
     index = known.select("template", F.explode(_band_keys("shingles", settings)).alias("key"))
@@ -126,11 +134,13 @@ def matching_windows(
     return (
         retrieved.join(F.broadcast(known), "template")
         .withColumns({"containment": containment, "shared": shared})
-        .where(F.col("containment") >= settings.containment)
+        .where(F.col("containment") >= F.when(F.col("exact"), 1).otherwise(settings.containment))
+        .where(F.arrays_overlap("versioned", "held.shingle"))
         .select(
             "doc_id",
             "template",
             "license",
+            "role",
             "containment",
             (F.array_max(F.transform("shared", held_from)) / F.size("shingles")).alias("closeness"),
             F.array_min("shared.position").cast("long").alias("start"),
@@ -139,6 +149,29 @@ def matching_windows(
     )
 
 
+def _with_grants(windows: DataFrame) -> DataFrame:
+    """Say whether each match ``grants`` its licence, and leave out those that only close a text."""
+    role, start = F.col("role"), F.col("start")
+    edge = F.when(role.isin("opening", "closing"), F.struct("start", "role", "license"))
+
+    def encloses(opening: Column) -> Column:
+        is_open_here = (opening.role == "opening") & (opening.start < start)
+        ends = F.filter(
+            "edges",
+            lambda end: (end.role == "closing")
+            & (end.license == opening.license)
+            & (end.start > opening.start),
+        )
+        is_foreign = opening.license != F.col("license")
+        return is_open_here & is_foreign & (F.array_min(ends.start) > start).eqNullSafe(True)
+
+    return (
+        windows.withColumn("edges", F.collect_set(edge).over(Window.partitionBy("doc_id")))
+        .where(role != "closing")
+        .withColumn("grants", (role != "title") & ~F.exists("edges", encloses))
+    )
+
+
 def _without_beaten(found: DataFrame, templates: Sequence[Template]) -> DataFrame:
     """Each list ``found`` less the matches that give way to an overlapping one."""
     notices = [number for number, each in enumerate(templates) if each.whole]
@@ -218,17 +251,29 @@ def _template_table(
         raise ValueError(f"the templates must have 1 to {MAX_TEMPLATE_CHARACTERS} characters")
     texts = spark.createDataFrame(pa.Table.from_pylist([each._asdict() for each in templates]))
     rows, bands = [], {}
-    for name, text, shingles in texts.select("license", "text", _shingles("text")).collect():
+    for name, text, _, role, exact, shingles in texts.select("*", _shingles("text")).collect():
         if not shingles:
             raise ValueError(f"the template {text!r} has fewer than {SHINGLE_WORDS} words")
         stride = 2 ** math.ceil(math.log2(_STRETCH * len(shingles)))
         reach, shingles = int(_STRETCH * len(shingles)), sorted(set(shingles))
         bands[stride] = max(bands.get(stride, 1), settings.bands(len(shingles), 2 * stride))
-        rows.append({"license": name, "shingles": shingles, "stride": stride, "reach": reach})
+        rows.append(
+            {"license": name, "role": role, "exact": exact, "stride": stride, "reach": reach}
+            | {"shingles": shingles, "versioned": _with_version(shingles, name)}
+        )
     rows = [{**row, "template": at, "bands": bands[row["stride"]]} for at, row in enumerate(rows)]
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
+def _with_version(shingles: list[str], name: str) -> list[str]:
+    """The shingles that hold the version which a licence's name ends in; all if none does."""
+    if version := re.search(r"-([0-9]+)\.([0-9]+)$", name):
+        for words in (f" {version[1]} {version[2]} ", f" {version[1]} "):
+            if found := [shingle for shingle in shingles if words in f" {shingle} "]:
+                return found
+    return shingles
+
+
 def _windows(documents: DataFrame, known: DataFrame, settings: ScanSettings) -> DataFrame:
     """The template shingles ``held`` by each window that has enough of them for any match."""
     vocabulary = (

@@ -1,7 +1,9 @@
 """MinHash bands retrieve the templates that a direct search finds, in Spark expressions alone."""
 
 import re
+from functools import cache
 from itertools import permutations
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -12,18 +14,28 @@ from tests.llm import notices
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, rows_table, table, with_clashing_columns
 from tests.support.compare import plan_of, tuples
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
+
+@cache
 def shingles(text):
     words = re.findall(r"[^\W_]+", text.lower())
     return list(zip(words, words[1:], words[2:]))
 
 
-def containment(template, text, stretch):
-    """The greatest share of a template's shingles in any passage of so many times its length."""
-    wanted, found = shingles(template.text), shingles(text)
-    width = int(stretch * len(wanted))
-    held = (set(found[start : start + width]) & set(wanted) for start in range(len(found)))
-    return max(map(len, held), default=0) / len(set(wanted))
+def matches(template, text, stretch):
+    """Whether a passage of so many times a template's length has enough of it, and its version."""
+    wanted, found = set(shingles(template.text)), shingles(text)
+    version = re.sub(r".*-(\d)\.(\d)$", r" \1 \2 ", template.license)
+    spellings = ({s for s in wanted if v in f" {' '.join(s)} "} for v in (version, version[:3], ""))
+    versioned = next(filter(None, spellings)) if version != template.license else wanted
+
+    def suffices(passage):
+        held = wanted.intersection(passage)
+        return len(held) / len(wanted) >= (1 if template.exact else 0.8) and bool(held & versioned)
+
+    width = int(stretch * len(shingles(template.text)))
+    return suffices(found) and any(suffices(found[at : at + width]) for at in range(len(found)))
 
 
 def hidden(dice, passage):
@@ -45,7 +57,7 @@ def test_matches_are_those_of_a_direct_search(spark):
             (doc_id, number)
             for doc_id, text in enumerate(texts)
             for number, template in enumerate(TEMPLATES)
-            if containment(template, text, stretch) >= 0.8
+            if matches(template, text, stretch)
         }
 
     assert len(TEMPLATES) < len(found) and within(1.25) <= found <= within(5)
@@ -55,7 +67,44 @@ def test_every_template_is_told_from_its_near_twins(spark):
     dice = Random(2)
     texts = [hidden(dice, each.text.upper().replace(" ", "\n * ")) for each in TEMPLATES]
     found = by_id(scan_licenses(table(spark, texts)))
-    assert [found[at].licenses for at in sorted(found)] == [[each.license] for each in TEMPLATES]
+    assert [(found[at].licenses, found[at].mentions) for at in sorted(found)] == [
+        ([name] * (role in ("grant", "opening")), [name] * (role == "title"))
+        for name, _, _, role, _ in TEMPLATES
+    ]
+
+
+def test_the_final_lists_are_those_of_a_direct_search_for_tags_and_short_notices(spark):
+    known = {
+        "SPDX-License-Identifier: MIT": "MIT",
+        "SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+        "SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        "CC BY-NC-SA 3.0": "CC-BY-NC-SA-3.0",
+        "CC BY-SA 3.0": "CC-BY-SA-3.0",
+        "the Creative Commons Attribution-ShareAlike License 4.0": "CC-BY-SA-4.0",
+        "released under the GNU General Public License, version 3": "GPL-3.0",
+    }
+    # A version that does not exist, and a title in passing, are made up for the test.
+    others = [notices.GPL_3.replace("3", "9"), "the GNU Affero General Public License version 3"]
+    dice = Random(4)
+    picks = [dice.sample([*known, *others], dice.randrange(4)) for _ in range(80)]
+    texts = [" ".join(hidden(dice, f"{each} {'pad ' * 70}") for each in own) for own in picks]
+    found = by_id(scan_licenses(table(spark, texts)))
+    assert [found[at].licenses for at in sorted(found)] == [
+        sorted(name for notice, name in known.items() if notice in text) for text in texts
+    ]
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="the system has no licence texts")
+def test_a_whole_licence_text_gives_its_own_licence_and_only_mentions_others(spark):
+    files = "GPL-1 GPL-2 GPL-3 LGPL-2 LGPL-2.1 LGPL-3 GFDL-1.2 GFDL-1.3 MPL-1.1 MPL-2.0 Apache-2.0"
+    names = {each: each if "." in each else f"{each}.0" for each in [*files.split(), "CC0-1.0"]}
+    names["Artistic"] = "Artistic-1.0-Perl"
+    cases = [*([each] for each in names), ["LGPL-3", "GPL-3"], ["MPL-2.0", "GPL-2"]]
+    texts = ["".join((SYSTEM_LICENSES / each).read_text() for each in own) for own in cases]
+    found = by_id(scan_licenses(table(spark, texts)))
+    expected = [sorted(map(names.get, own)) for own in cases]
+    assert [found[at].licenses for at in sorted(found)] == expected
+    assert found[cases.index(["MPL-2.0"])].mentions == ["AGPL-3.0", "GPL-2.0", "LGPL-2.1"]
 
 
 def test_real_notices_give_their_own_licence_whole_shortened_and_side_by_side(spark):
