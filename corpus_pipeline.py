@@ -3,6 +3,9 @@
 Each stage takes the documents that the one before it kept, and the folder of the corpus tables.
 All but the last return documents again; the last returns their token ids in pieces, each with its
 place in a sequence, which ``packing.assemble_sequences`` can put together.
+
+Every stage takes texts of any length whole, and gives an empty table for an empty one. The first
+four pass all other columns through, nulls included and whatever their names; the last reads none.
 """
 
 from __future__ import annotations
@@ -19,29 +22,49 @@ POOL_PIECES = 8_000
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the toxicity classifier on these documents, and drop those it rejects."""
+    """Train the toxicity classifier on these documents, and drop those it rejects.
+
+    A null or empty text stays, and so does any clean row with a null id. Repeated rows share one
+    verdict, and a score exactly at the threshold is a rejection.
+    """
     model = toxicity.fit_toxicity_model(docs, queries.toxicity_training_labels(spark, sf_dir))
     return toxicity.drop_toxic_documents(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates."""
+    """Keep the first document of every group of near duplicates.
+
+    The smallest id is first, and a similarity of exactly 0.8 links. Null and empty texts link with
+    nothing and stay. Of repeated rows one stays, and of rows with a null id one for each text.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut long passages out of all documents but the first that has them."""
+    """Cut long passages out of all documents but the first that has them.
+
+    The smallest id is first, and a document that loses every word goes. Null and empty texts stay
+    as they are. ``n_chars`` is counted anew, and is null for a null text.
+    """
     return _remeasured(passage_dedup.remove_repeated_passages(docs))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents contaminated by the benchmark, and cut lesser traces out of the others."""
+    """Drop documents contaminated by the benchmark, and cut lesser traces out of the others.
+
+    Coverage of exactly a twentieth is contamination. Null and empty texts stay, repeated rows fare
+    alike, and ids play no part. ``n_chars`` is counted anew.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
     return _remeasured(decontamination.decontaminate(docs, benchmark))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents, and give each piece its place in a training sequence."""
+    """Tokenise the documents, and give each piece its place in a training sequence.
+
+    A null or empty text is one piece that holds only the end id. Every row is packed, also one that
+    is repeated or has a null id.
+    """
     return packing.pack_pieces(queries.tokenised_pieces(docs), pool_pieces=POOL_PIECES)
 
 

@@ -8,9 +8,9 @@ import pytest
 
 import corpus_pipeline
 from parcelyard.llm.tables import SCHEMAS
-from parcelyard.sources.scratch import scratch_scope, shared_folder
-from tests.llm.corpus import prose
-from tests.support.compare import tuples
+from parcelyard.sources.scratch import scratch_scope, shared_folder, written
+from tests.llm.corpus import ODD_TEXTS, prose, rows_table, with_clashing_columns
+from tests.support.compare import assert_same_rows, tuples
 
 pytestmark = pytest.mark.usefixtures("quick_plans")
 
@@ -74,5 +74,18 @@ def test_each_stage_removes_its_own_kind_and_nothing_else(spark, tmp_path, monke
     assert packed == set(received[-1])
 
 
+def test_odd_rows_and_columns_come_through_every_stage(spark, tmp_path):
+    very_long = " ".join(prose(Random(2), 100_000))
+    rows = [*enumerate([*ODD_TEXTS[:4], *ODD_TEXTS[5:], very_long]), (None, "no id")]
+    folder = store(spark, tmp_path, benchmark=[(None, None), (1, "in no document")])
+    docs = with_clashing_columns(rows_table(spark, [*rows, rows[0], rows[3]]))
+    *filters, (_, pack) = corpus_pipeline.STAGES
+    for _, stage in filters:
+        docs = written(stage(spark, docs, folder))
+    assert_same_rows(docs.drop("n_chars"), with_clashing_columns(rows_table(spark, rows)))
+    first_pieces = pack(spark, docs, folder).where("piece = 0").select("doc_id")
+    assert_same_rows(first_pieces, docs.select("doc_id"))
+
+
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     assert tuples(corpus_pipeline.run(spark, store(spark, tmp_path))) == []
