@@ -38,7 +38,7 @@ def cut_documents(
     A piece has its ``doc_id``, its number ``piece``, the count of ids before it as ``start``, its
     ``length``, and its ``ids`` as little-endian unsigned 32-bit numbers. Only a document's first
     piece can be shorter than the rules allow. A null or empty text is the one id ``end_id``.
-    The tokenizer file is read on the submitting machine alone.
+    An empty table gives no pieces. The tokenizer file is read on the submitting machine alone.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     new_encoder = encoder_class(definition)

@@ -56,7 +56,8 @@ def dedup_report(
     Of its ``n_words``, ``n_repeated`` are in passages that another document has too, and
     ``n_removed`` in those that an earlier one has; ``removed`` has their half-open word ranges.
     Repeats within one document are left alone, and rows that share an id count as one document.
-    A null text stays null, and a row with a null id takes no part and stays as it is.
+    A null text stays null, and a row with a null id takes no part and stays as it is. An empty
+    table gives no rows, and no other column is read, whatever its name.
     """
     return _with_outcome(documents, min_words, part_suffixes).select(
         "doc_id",

@@ -48,7 +48,7 @@ def assign_shards(
     """Every row with its ``slot`` and ``shard``, which replace any columns of those names.
 
     A row is placed by one hash and one probe of the broadcast table, without a shuffle. Rows with
-    equal keys share a shard, and so do those with a null key.
+    equal keys share a shard, and so do those with a null key. An empty table gives no rows.
     """
     table = pa.table({"slot": range(table_size), "shard": lookup_table(shards, table_size)})
     own = rows.drop("slot", "shard")

@@ -8,7 +8,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from parcelyard.llm.languages import fit_language_model, identify_languages
+from parcelyard.llm.languages import (
+    TRIGRAM_BITS,
+    LanguageModel,
+    fit_language_model,
+    identify_languages,
+)
 from parcelyard.llm.scripts import SCRIPTS, LetterWords
 from parcelyard.llm.viterbi import best_labels
 from tests.llm.corpus import ODD_TEXTS, by_id, rows_table, table, with_clashing_columns
@@ -101,3 +106,28 @@ def test_without_examples_all_is_undetermined_and_too_many_languages_are_refused
     assert tuples(identify_languages(table(spark, []), untrained)) == []
     with pytest.raises(ValueError, match="max_languages"):
         fit_language_model(examples(spark, [("a", ""), ("b", "")]), max_languages=1)
+
+
+def test_word_scores_are_sums_over_each_word_s_own_trigrams():
+    weights = np.random.default_rng(1).uniform(-0.5, 0, (3, 1 << TRIGRAM_BITS))
+    # As in a fitted model, the first bucket stands for all that is no letter.
+    weights[:, 0] = 0
+    model = LanguageModel(list("abc"), weights, np.ones((3, len(SCRIPTS)), bool))
+
+    def bucket(trigram):
+        value = 0
+        for letter in trigram:
+            value = (value + ord(letter)) * 0x9E3779B1 % 2**32
+        return value >> 32 - TRIGRAM_BITS
+
+    padded = [f"\0{word}\0" for word in ("a", "fjørd", "mañana")]
+    buckets = [[bucket(word[at : at + 3]) for at in range(len(word) - 2)] for word in padded]
+    sums = np.array([weights[:, own].sum(axis=1) for own in buckets]).T
+    scores = model.word_scores(LetterWords(["a, fjørd".encode(), "7 mañana!".encode()]))
+    assert scores == pytest.approx(sums - sums.max(axis=0))
+
+
+def test_of_languages_with_as_many_letters_the_first_by_name_wins(spark):
+    examples = spark.createDataFrame([("west", "abc"), ("east", "где")], "lang string, text string")
+    found = identify_languages(table(spark, ["abc где", "где abc"]), fit_language_model(examples))
+    assert tuples(found, "lang_pred") == [("east",), ("east",)]

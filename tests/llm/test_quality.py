@@ -92,3 +92,17 @@ def test_the_base_rules_at_their_limits_and_on_odd_rows(spark, untrained):
 def test_an_unknown_feature_cannot_be_constrained(spark):
     with pytest.raises(ValueError, match="features among"):
         fit_quality_model(table(spark, []), table(spark, []), directions={"charm": 1})
+
+
+def test_the_flat_arrays_score_like_walking_each_tree():
+    rows = np.random.default_rng(3).random((200, 3))
+    forest = fit_forest(rows, (rows[:, 0] > rows[:, 1]).astype(int), [1, -1, 0])
+
+    def leaf_value(node, row):
+        if forest.child[node] == node:
+            return forest.value[node]
+        goes_right = row[forest.feature[node]] > forest.threshold[node]
+        return leaf_value(forest.child[node] + goes_right, row)
+
+    margins = [forest.base + sum(leaf_value(root, row) for root in forest.roots) for row in rows]
+    assert forest.probabilities(rows) == pytest.approx(1 / (1 + np.exp(-np.array(margins))))

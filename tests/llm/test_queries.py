@@ -9,7 +9,8 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from parcelyard.llm import queries, statements
-from parcelyard.llm.tables import SCHEMAS
+from parcelyard.llm.quality import fit_quality_model, score_quality
+from parcelyard.llm.tables import SCHEMAS, read_table
 from tests.llm.corpus import by_id
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.tables import stored_rows
@@ -66,9 +67,16 @@ def test_held_out_labels_of_toxicity_are_predicted(spark, sample_dir):
     assert 2 * len(toxic & predicted) >= 0.75 * (len(toxic) + len(predicted))
 
 
-def test_quality_verdicts_follow_the_labels_beyond_the_base_rules(spark, sample_dir):
-    found = by_id(queries.quality_verdicts(spark, sample_dir))
+@pytest.mark.parametrize("held_out", [False, True], ids=["all labels", "held-out labels"])
+def test_quality_verdicts_follow_the_labels_beyond_the_base_rules(spark, sample_dir, held_out):
     labels = stored_rows(sample_dir, "labels")
+    if held_out:
+        documents = read_table(spark, sample_dir, "documents")
+        taught = read_table(spark, sample_dir, "labels").where("doc_id % 4 > 0")
+        found = by_id(score_quality(documents, fit_quality_model(documents, taught)))
+        labels = [row for row in labels if row["doc_id"] % 4 == 0]
+    else:
+        found = by_id(queries.quality_verdicts(spark, sample_dir))
     judged = [row for row in labels if not found[row["doc_id"]].base_failed]
     agreed = [row for row in judged if found[row["doc_id"]].kept == row["quality"]]
     assert len(agreed) >= 0.98 * len(judged)

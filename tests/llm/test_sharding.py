@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+import xxhash
 
 from parcelyard.llm.sharding import assign_shards, lookup_table, shard_names, write_shards
 from tests.llm.corpus import ODD_TEXTS, rows_table, table, with_clashing_columns
@@ -18,6 +19,18 @@ def test_shards_are_within_one_slot_of_each_other_in_any_order(shards, size):
     assert lookup_table(names[::-1], size) == lookup_table(names, size)
 
 
+def test_the_table_is_that_of_taking_turns_by_hand():
+    names, size = shard_names(5), 53
+    wishes, slots = {}, [None] * size
+    for name in names:
+        start, step = (xxhash.xxh64_intdigest(name.encode(), seed) for seed in (0, 1))
+        wishes[name] = [(start + at * (step % (size - 1) + 1)) % size for at in range(size)]
+    for turn in range(size):
+        name = names[turn % len(names)]
+        slots[[slot for slot in wishes[name] if slots[slot] is None][0]] = name
+    assert lookup_table(names, size) == slots
+
+
 def test_a_new_shard_takes_its_share_and_little_else_moves():
     before, after = (lookup_table(shard_names(count)) for count in (50, 51))
     moved = Counter(new == "shard-00050" for old, new in zip(before, after) if old != new)
