@@ -19,6 +19,7 @@ from parcelyard.functions.numbers import total
 from parcelyard.operators.joins import mark_matches, measured
 from parcelyard.operators.orders import lines_with_ids
 from parcelyard.operators.summaries import tallies_as_rows
+from parcelyard.sources.tables import has_small_inputs
 
 LINE_KEY = ("line_id", "order_id")
 FLAGS = tuple(f"is_{step}" for step in rules.STEPS)
@@ -34,7 +35,7 @@ def flag_changes(
 
     Lines that ``earlier`` changes have given the flag are left out as well.
     """
-    listed = measured(orders.select("order_id").distinct())
+    listed = _ids_of(orders)
     lacking = _lacking(lines, listed, step)
     if earlier is not None:
         given = lines_with_ids(earlier.where(has_reached(step)), listed)
@@ -52,12 +53,18 @@ def flagged_lines(
 
     Given ``among``, only the lines that it has as well.
     """
-    lacking = _lacking(lines, measured(orders.select("order_id").distinct()), step)
+    lacking = _lacking(lines, _ids_of(orders), step)
     if among is not None:
         lacking = lacking.join(among, list(LINE_KEY), "left_semi")
     return lacking.withColumn(f"is_{step}", F.lit(True))
 
 
+def _ids_of(orders: DataFrame) -> DataFrame:
+    """The ids for a semi join. Repeats do no harm there unless they have to be shuffled."""
+    ids = orders.select("order_id")
+    return measured(ids if has_small_inputs(ids) else ids.distinct())
+
+
 def _lacking(lines: DataFrame, ids: DataFrame, step: str) -> DataFrame:
     if step not in WAREHOUSE_STEPS:
         raise ValueError(f"the step is one of {', '.join(WAREHOUSE_STEPS)}, not {step!r}")

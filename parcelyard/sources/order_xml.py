@@ -54,6 +54,7 @@ def batch_manifest(orders: DataFrame, name: str, files: int) -> DataFrame:
     position = F.row_number().over(Window.partitionBy("file_name").orderBy("order_id"))
     return (
         orders.select(_file_name(name, files).alias("file_name"), "order_id")
+        .repartition("file_name")
         .distinct()
         .select("file_name", position.alias("order_position"), "order_id")
     )
