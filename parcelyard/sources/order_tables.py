@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from parcelyard.functions.times import month_number
 from parcelyard.sources.filesystem import create_marker, names_in, resolve
 from parcelyard.sources.schemas import STORED_MONTH
+from parcelyard.sources.skipping import SMALL_PAGES
 from parcelyard.sources.tables import input_bytes, scan_folders, scan_table
 from parcelyard.sources.versions import Output, Version
 
@@ -133,7 +134,8 @@ class OrderTable:
             # Rebalancing gives each bucket of a month few files, yet splits a heavy one.
             .hint("rebalance", STORED_MONTH, "bucket")
             .drop("bucket")
-            .write.partitionBy(STORED_MONTH)
+            .write.options(**SMALL_PAGES)
+            .partitionBy(STORED_MONTH)
             .bucketBy(layout.buckets, "order_id")
             .sortBy(*self.key)
             .saveAsTable(name, "parquet", path=self._qualified(path))

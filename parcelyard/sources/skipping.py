@@ -17,6 +17,10 @@ from parcelyard.sources.tables import has_small_inputs
 
 MAX_RANGES = 48
 
+# Write options for a sorted table. A file that holds ids of two styles spans nearly all ids, and
+# only the statistics of its pages can show that it has none of those sought.
+SMALL_PAGES = {"parquet.page.row.count.limit": "500"}
+
 # Keys share a range if they differ only in so many last characters. The last number takes in all.
 _ENDINGS = (0, 1, 2, 3, 4, 5, 6, 8, 12, 1 << 30)
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelyard.sources.filesystem import bytes_in, create_marker, names_in
-from parcelyard.sources.skipping import skip_to
+from parcelyard.sources.skipping import SMALL_PAGES, skip_to
 from parcelyard.sources.tables import scan_folders
 
 LABEL = re.compile(r"[A-Za-z0-9_-]+")
@@ -166,9 +166,10 @@ class KeyedTable:
 
     def upsert(self, label: str, rows: DataFrame) -> DataFrame:
         """Add a change set with at most one row per key, and return it as stored."""
-        version = self.output.publish(label, rows.sortWithinPartitions(*self.key).write.parquet)
+        writer = rows.sortWithinPartitions(*self.key).write.options(**SMALL_PAGES)
+        version = self.output.publish(label, writer.parquet)
         self.output.compact(self._write_merged)
         return self._scan([version])
 
     def _write_merged(self, versions: Sequence[Version], path: str) -> None:
-        self._merged(versions).sort(*self.key).write.parquet(path)
+        self._merged(versions).sort(*self.key).write.options(**SMALL_PAGES).parquet(path)

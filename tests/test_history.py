@@ -7,6 +7,7 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from parcelyard.jobs import history, reports
 from parcelyard.jobs.order_export import delivery_receipt, send_orders
@@ -145,6 +146,20 @@ def test_flagging_a_few_orders_reads_a_small_share_of_the_history(spark, year):
     assert_same_rows(flagged.select("line_id"), expected.select("line_id"))
 
 
+def test_a_day_of_ids_in_two_styles_reads_a_small_share_too(spark, workspace):
+    lines = spark.range(120_000).select(
+        F.col("id").alias("line_id"),
+        F.expr("if(id % 16 = 0, '0000', 'WS-') || (100000 + id)").alias("order_id"),
+        F.expr("timestamp_ntz '2017-01-01' + make_dt_interval(id div 330)").alias("date_added"),
+    )
+    history.sync_order_history(workspace, extract=lines, buckets=2)
+    day = lines.where("date_added = timestamp_ntz '2017-08-15'")
+    flagged = flags.flagged_lines(workspace.order_lines(), day, "dispatched")
+    # Of the ten pages in each file, that where the styles meet can never be ruled out.
+    assert rows_scanned(flagged, "quantity") < 120_000 / 5
+    assert flagged.count() == 330
+
+
 def test_a_busy_week_and_a_straggler_skip_most_of_a_plain_table_too(spark, year, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     week = ids(spark, "WS-10007", *(f"WS-{number}" for number in range(14_290, 14_380)))
