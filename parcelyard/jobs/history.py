@@ -36,7 +36,8 @@ def sync_order_history(
     A known line takes the extract's values, but never loses a flag for export, delivery or
     dispatch. Lines that the extract lacks stay. Only those that change are written, and they are
     returned with their ``change``, so repeating a merge does nothing. From the first merge on, all
-    jobs and queries of the workspace work on the stored history.
+    jobs and queries of the workspace work on the stored history. An extract may repeat a row, but
+    must have all columns and only one version of each line.
     """
     lines = workspace.with_flags(_rows_of(workspace, "order_lines", extract))
     lasting = [f"is_{step}" for step in WAREHOUSE_STEPS]
@@ -98,7 +99,9 @@ def _rows_of(workspace: Workspace, name: str, extract: Extract) -> DataFrame:
     if extract is None and name not in source.given:
         return source.checked(name)
     rows = source.given[name] if extract is None else extract
-    return rows.to(StructType.fromDDL(source.schema_of(name)))
+    schema = StructType.fromDDL(source.schema_of(name))
+    # Selecting fails on an absent column, which would else overwrite stored values with nulls.
+    return rows.select(*schema.names).to(schema)
 
 
 def _merge(

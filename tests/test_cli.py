@@ -67,6 +67,25 @@ def test_queries_see_what_jobs_did_and_no_command_leaves_scratch_tables(shop, tm
     assert set(shared.glob("parcelyard-*")) == scratch
 
 
+def test_a_stored_history_takes_an_extract_and_one_day_s_tracking(shop, tmp_path):
+    places = ["--data", shop.folder, "--work", str(tmp_path / "work")]
+    rows.append_rows(tmp_path, "order_lines", [rows.line("C")])
+    inbox = folder_with(tmp_path / "inbox", "t_29990101.csv", "Client Reference\nC\n")
+    for job, *options in (
+        ("sync_order_history", "--buckets", "3"),
+        ("sync_order_history", "--extract", str(tmp_path / "order_lines.parquet")),
+        ("fetch_tracking_files", "--inbox", inbox, "--day", "2999-01-01"),
+        ("compact_order_history",),
+        ("update_batch_ledger",),
+        ("erase_expired_customer_data", "--placed-before", "2018-01-01"),
+    ):
+        cli.main(["job", job, *places, *options])
+    cli.main(["query", "order_status_report", *places, "--out", str(tmp_path / "out")])
+    stages = tuples(shop.spark.read.parquet(str(tmp_path / "out")), "order_id", "stage")
+    assert sorted(stages) == [("A", "approved"), ("B", "approved"), ("C", "dispatched")]
+    assert tuples(Workspace(shop, tmp_path / "work").erased_orders.read()) == [("C",)]
+
+
 def test_a_query_is_shown_or_saved(shop, tmp_path, capsys):
     command = ["query", "pending_demand", "--data", shop.folder]
     cli.main(command)

@@ -7,7 +7,9 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from parcelyard.jobs import history, reports
 from parcelyard.jobs.order_export import delivery_receipt, send_orders
@@ -88,6 +90,12 @@ def test_a_merge_takes_the_shop_s_edits_and_keeps_the_warehouse_s_flags(workspac
     assert merge(workspace, same, edited, moved, late).isEmpty()
 
 
+def test_an_extract_that_lacks_a_column_is_refused(workspace):
+    with pytest.raises(AnalysisException, match="quantity"):
+        history.sync_order_history(workspace, extract=workspace.source.order_lines.drop("quantity"))
+    assert not workspace.history.exists()
+
+
 def test_flags_set_before_the_first_merge_are_kept(workspace):
     line = rows.line("A")
     rows.append_rows(workspace.source.folder, "order_lines", [line])
@@ -152,7 +160,8 @@ def test_a_day_of_ids_in_two_styles_reads_a_small_share_too(spark, workspace):
         F.expr("if(id % 16 = 0, '0000', 'WS-') || (100000 + id)").alias("order_id"),
         F.expr("timestamp_ntz '2017-01-01' + make_dt_interval(id div 330)").alias("date_added"),
     )
-    history.sync_order_history(workspace, extract=lines, buckets=2)
+    extract = lines.to(StructType.fromDDL(ORDER_LINES))
+    history.sync_order_history(workspace, extract=extract, buckets=2)
     day = lines.where("date_added = timestamp_ntz '2017-08-15'")
     flagged = flags.flagged_lines(workspace.order_lines(), day, "dispatched")
     # Of the ten pages in each file, that where the styles meet can never be ruled out.
