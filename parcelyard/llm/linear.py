@@ -51,36 +51,42 @@ class LinearModel:
 
 
 def fit_in_tasks(examples: DataFrame, width: int, l2: float, task_entries: int) -> LinearModel:
-    """Fit a bounded sample of ``doc_id``, ``features`` and ``target``, collecting only weights.
+    """Fit a bounded sample of ``features`` and ``target``, collecting only weights.
 
-    Rows may have any number of features. If the wide ones have more than ``task_entries`` between
-    them, they are dealt among several tasks. Each fits its share of them, weighted to stand for
-    all, together with all narrow rows, and the models are averaged. One more row, empty and clean,
-    makes clean the answer where there is nothing to learn.
+    Equal rows are counted first. If the wide ones then have more than ``task_entries`` features
+    between them, they are dealt among several tasks. Each fits its share of them, weighted to stand
+    for all, together with all narrow rows, and the models are averaged. One more row, empty and
+    clean, makes clean the answer where there is nothing to learn.
     """
-    examples, size = written(examples), F.size("features")
+    empty_row = examples.sparkSession.range(1, numPartitions=1).select(
+        F.array().cast("array<int>"), F.lit(0.0)
+    )
+    examples = written(
+        examples.select(F.sort_array("features").alias("features"), "target")
+        .union(empty_row)
+        .groupBy("features", "target")
+        .count()
+        .withColumn("lot", F.xxhash64("features", "target"))
+    )
+    size = F.size("features")
     (entries,) = examples.where(size > NARROW_ROW).select(F.zeroifnull(F.sum(size))).first()
     shares = entries // task_entries + 1
 
     def fit(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("doc_id")
+        rows = rows.sort_by("lot")
         sizes = pc.list_value_length(rows["features"]).to_numpy()
         columns = pc.list_flatten(rows["features"]).to_numpy()
         features = SparseRows(np.repeat(np.arange(len(rows)), sizes), columns, len(rows), width)
-        counts = np.where(sizes > NARROW_ROW, shares, 1)
+        counts = rows["count"].to_numpy() * np.where(sizes > NARROW_ROW, shares, 1)
         model = fit_logistic(features, rows["target"].to_numpy(), l2, counts)
         # Whole millionths add up to the same total in any order.
         values = np.round(1e6 * np.append(model.weights, model.bias)).astype(np.int64)
         return pa.table({"feature": np.arange(width + 1), "millionths": values})
 
-    empty_row = examples.sparkSession.range(1, numPartitions=1).select(
-        F.lit(None), F.array().cast("array<int>"), F.lit(0.0)
-    )
-    own_share = F.when(size > NARROW_ROW, F.array(F.pmod(F.xxhash64("doc_id"), shares)))
+    own_share = F.when(size > NARROW_ROW, F.array(F.pmod("lot", shares)))
     every_share = F.sequence(F.lit(0), F.lit(shares - 1))
     sums = (
-        examples.union(empty_row)
-        .withColumn("share", F.explode(own_share.otherwise(every_share)))
+        examples.withColumn("share", F.explode(own_share.otherwise(every_share)))
         .repartition(shares, "share")
         .groupBy("share")
         .applyInArrow(fit, "feature long, millionths long")
@@ -123,11 +129,11 @@ def fit_logistic(
     values = np.zeros(features.width + 1)
     for _ in range(_NEWTON_STEPS):
         step, before = newton_step(values), loss(values)
-        if np.abs(step).max() < _TOLERANCE:
-            break
-        while loss(np.maximum(values + step, lowest)) > before:
+        while (after := loss(np.maximum(values + step, lowest))) > before:
             step /= 2
         values = np.maximum(values + step, lowest)
+        if before - after < _TOLERANCE:
+            break
     return LinearModel(values[:-1], float(values[-1]))
 
 
