@@ -36,7 +36,8 @@ _SMOOTHING = 0.01
 _OVERLAP = 3
 # No single word, such as a name, weighs more than this against a language of its script.
 _WORD_LIMIT = 8.0
-_PORTION_BYTES = 2 << 20
+# Every word has a score for every language, so beyond this many languages the portions shrink.
+_PORTION_BYTES, _PORTION_LANGUAGES = 2 << 20, 5
 
 _PREDICTION = """lang_pred string, score double,
     spans array<struct<start: long, end: long, lang: string>>"""
@@ -50,6 +51,11 @@ class LanguageModel:
     weights: np.ndarray
     uses_script: np.ndarray
 
+    @property
+    def portion_bytes(self) -> int:
+        """How much text to score at once, so that memory does not grow with the languages."""
+        return _PORTION_BYTES * _PORTION_LANGUAGES // max(len(self.languages), _PORTION_LANGUAGES)
+
     def word_scores(self, words: LetterWords) -> np.ndarray:
         """Languages by words: 0 for the best, and minus infinity where the script rules it out.
 
@@ -109,7 +115,8 @@ def identify_languages(
     Spans are half-open ranges of code points, each from a word's start to a word's end.
     ``lang_pred`` is the language of most letters, the first by name in a tie. ``score`` is the
     mean, over all letters, of the chance that their word is in it. A text that is null or has no
-    letter is ``und``, with score 0 and no spans.
+    letter is ``und``, with score 0 and no spans. A text of any length is labelled whole, repeated
+    rows fare alike, an empty table gives no rows, and no other column is read, whatever its name.
     """
     names = np.array([*model.languages, UNDETERMINED])
 
@@ -139,7 +146,7 @@ def identify_languages(
             "spans": lists(np.bincount(text_of[opens], minlength=len(texts)), spans),
         }
 
-    prediction = per_text(identify, _PREDICTION, _PORTION_BYTES)("text")
+    prediction = per_text(identify, _PREDICTION, model.portion_bytes)("text")
     return documents.select("doc_id", prediction.alias("found")).select("doc_id", "found.*")
 
 

@@ -108,6 +108,23 @@ def test_without_examples_all_is_undetermined_and_too_many_languages_are_refused
         fit_language_model(examples(spark, [("a", ""), ("b", "")]), max_languages=1)
 
 
+def test_many_languages_are_scored_in_smaller_portions_with_the_same_result(spark, model):
+    # The added languages are written in no script, so they can win no word.
+    added = 250
+    wide = LanguageModel(
+        [*model.languages, *(f"unused{number}" for number in range(added))],
+        np.pad(model.weights, ((0, added), (0, 0))),
+        np.pad(model.uses_script, ((0, added), (0, 0))),
+    )
+    dice = Random(4)
+    texts = [speak(dice, language, 300) for language in dice.choices(list(SYLLABLES), k=80)]
+    assert 3 * wide.portion_bytes < sum(map(len, texts)) < model.portion_bytes
+    documents = table(spark, texts).coalesce(1)
+    few, many = (by_id(identify_languages(documents, each)) for each in (model, wide))
+    for at, row in few.items():
+        assert many[at] == (at, row.lang_pred, pytest.approx(row.score), row.spans)
+
+
 def test_word_scores_are_sums_over_each_word_s_own_trigrams():
     weights = np.random.default_rng(1).uniform(-0.5, 0, (3, 1 << TRIGRAM_BITS))
     # As in a fitted model, the first bucket stands for all that is no letter.
