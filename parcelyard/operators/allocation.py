@@ -8,24 +8,29 @@ from functools import reduce
 from itertools import groupby, islice
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.functions.lines import is_goods
 from parcelyard.functions.numbers import total
 from parcelyard.functions.text import is_blank
+from parcelyard.functions.times import TIME
 from parcelyard.operators.catalogue import takes_stock
 from parcelyard.operators.components import connected_groups
 from parcelyard.operators.joins import lookup, measured
 from parcelyard.operators.line_details import with_line_details
 from parcelyard.operators.ordering import in_order, total_before
 from parcelyard.operators.orders import lines_for_orders, placed_orders
-from parcelyard.sources.scratch import checkpointed, written
+from parcelyard.sources.scratch import checkpointed, written, written_and_counted
 
 QUEUE_ORDER = ("placed_at", "order_id")
 
 # Passes go on for as long as each settles at least this share of the needs that were in doubt.
 WORTHWHILE_SHARE = 0.25
+# A walk ends where a SKU may run out that has this many orders in doubt ahead.
+POPULAR_ORDERS = 100_000
+# A group is walked for this many needs at a time, and to the end of that order.
+STRETCH_NEEDS = 1_000_000
 VERDICTS_PER_BATCH = 10_000
 
 
@@ -73,7 +78,8 @@ def allocate_whole_orders(orders: DataFrame, claims: DataFrame, snapshot: DataFr
     order still in doubt ships too, and is surely held if it does not fit even when none does.
     Each pass settles those and leaves the rest with tighter bounds. Where chains of orders that
     hang on one another stall the passes, the rest falls into groups that contest no SKU with each
-    other, and those are walked in turn, side by side.
+    other, and those are walked in turn, side by side. No group brings more than a stretch of its
+    queue into a task; what is left of it goes back to the passes. No verdict depends on the sizes.
     """
     wanted = claims.groupBy(*QUEUE_ORDER, "sku").agg(F.sum("quantity").alias("need"))
     needs = checkpointed(_with_supply(wanted, snapshot))
@@ -97,7 +103,7 @@ def _verdicts(needs: DataFrame) -> DataFrame:
     """Whether each order ``ships``. Orders that could not even as the first in line are left out.
 
     In the rows still in doubt, ``supply`` is what the settled earlier orders have left, and
-    ``contested`` is what the earlier orders in doubt may yet take.
+    ``contested`` is what the earlier orders in doubt, the ``rivals``, may yet take.
     """
     hopeless = needs.where(F.col("need") > F.col("supply")).select("order_id").distinct()
     hopeful = lookup(needs, hopeless, "order_id", "left_anti")
@@ -111,8 +117,14 @@ def _verdicts(needs: DataFrame) -> DataFrame:
             break
         in_doubt = _tighten(in_doubt, settled[-1])
         if needs_left > (1 - WORTHWHILE_SHARE) * needs_before:
-            settled.append(_settle_in_turn(_with_rival_groups(in_doubt)))
-            break
+            in_doubt = written(in_doubt)
+            grouped = written(_with_rival_groups(_while_popular_skus_last(in_doubt)))
+            stretches, walked = written_and_counted(_first_stretches(grouped))
+            settled.append(written(_settle_in_turn(stretches)))
+            needs_left -= walked
+            if not needs_left:
+                break
+            in_doubt = _tighten(in_doubt, settled[-1])
         needs_before = needs_left
     return reduce(DataFrame.union, settled)
 
@@ -129,13 +141,15 @@ def _settle_by_bounds(in_doubt: DataFrame) -> DataFrame:
 def _tighten(in_doubt: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Take settled orders out of the rows in doubt, and what they ship out of later supply."""
     need, ships = F.col("need"), F.col("ships")
+    judged = lookup(in_doubt.drop("contested", "rivals"), verdicts, "order_id")
     return (
         in_order(
-            lookup(in_doubt.drop("contested"), verdicts, "order_id").where(ships.isNull() | ships),
+            judged.where(ships.isNull() | ships),
             ["sku"],
             QUEUE_ORDER,
             taken=total_before(F.when(ships, need)),
             contested=total_before(F.when(ships.isNull(), need)),
+            rivals=total_before(F.when(ships.isNull(), 1)),
         )
         .where(ships.isNull())
         .withColumn("supply", F.col("supply") - F.col("taken"))
@@ -143,10 +157,29 @@ def _tighten(in_doubt: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
 
 
+def _may_run_out() -> Column:
+    return F.col("need") + F.col("contested") > F.col("supply")
+
+
+def _while_popular_skus_last(in_doubt: DataFrame) -> DataFrame:
+    """The front of the queue, up to the first order for which a popular SKU may have run out.
+
+    Such a SKU would tie all its orders into one group. In this front it is sure to last, so it
+    ties none of them. The front is never empty, since that order has rivals ahead of it.
+    """
+    turn = F.struct(*QUEUE_ORDER)
+    at_risk = in_doubt.where(_may_run_out() & (F.col("rivals") >= POPULAR_ORDERS))
+    # The time travels as text, which no time zone can move.
+    first = F.min(turn).cast("struct<placed_at: string, order_id: string>")
+    if not (end := at_risk.select(first).first()[0]):
+        return in_doubt
+    placed_at = F.lit(end.placed_at).cast(TIME).alias("placed_at")
+    return in_doubt.where(turn < F.struct(placed_at, F.lit(end.order_id).alias("order_id")))
+
+
 def _with_rival_groups(in_doubt: DataFrame) -> DataFrame:
     """Add a ``group`` that orders share if they are linked by SKUs that may run out."""
-    in_doubt = written(in_doubt)
-    scarce = in_doubt.where(F.col("need") + F.col("contested") > F.col("supply"))
+    scarce = in_doubt.where(_may_run_out())
     order, sku = F.concat(F.lit("order "), "order_id"), F.concat(F.lit("sku "), "sku")
     rivals = lookup(in_doubt, scarce.select("sku").distinct(), "sku", "left_semi")
     groups = connected_groups(rivals.select(order.alias("a"), sku.alias("b")))
@@ -154,6 +187,14 @@ def _with_rival_groups(in_doubt: DataFrame) -> DataFrame:
     return grouped.withColumn("group", F.coalesce("group", "node"))
 
 
+def _first_stretches(grouped: DataFrame) -> DataFrame:
+    """All needs of the orders that begin within the first stretch of their group's queue."""
+    orders = grouped.groupBy("group", *QUEUE_ORDER).agg(F.count("*").alias("needs"))
+    queued = in_order(orders, ["group"], QUEUE_ORDER, ahead=total_before("needs"))
+    later = queued.where(F.col("ahead") >= STRETCH_NEEDS).select("order_id")
+    return lookup(grouped, later, "order_id", "left_anti")
+
+
 def _settle_in_turn(grouped: DataFrame) -> DataFrame:
     """Walk each group's queue as a stream, holding only what has been taken of its SKUs."""
 

@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 
@@ -21,6 +22,28 @@ def allocate(spark, claims, orders):
     return allocation.allocate_whole_orders(listed, table.drop("supply"), snapshot)
 
 
+@pytest.fixture
+def walks(monkeypatch):
+    """For each walk of a test, how many needs each of its groups brought into a task."""
+    sizes, settle = [], allocation._settle_in_turn
+
+    def counting(grouped):
+        sizes.append([row["count"] for row in grouped.groupBy("group").count().collect()])
+        return settle(grouped)
+
+    monkeypatch.setattr(allocation, "_settle_in_turn", counting)
+    return sizes
+
+
+def chained_claims(orders):
+    """Each order, named by its chain and its place there, contests a unit with both neighbours."""
+    return [
+        (order, f"{order[0]}-sku{int(order[1:]) + step}", 1, MIDSUMMER, 1)
+        for order in orders
+        for step in (0, 1)
+    ]
+
+
 def test_a_held_order_leaves_its_stock_to_later_ones(spark):
     supply = {"cup": 3, "jug": 1}
     wanted = [("a", "jug", 1), ("b", "cup", 3), ("b", "jug", 1), ("c", "cup", 2), ("d", "cup", 2)]
@@ -46,24 +69,34 @@ def test_verdicts_do_not_depend_on_when_the_passes_end(spark, monkeypatch, share
 
 
 @pytest.mark.usefixtures("quick_plans")
-def test_long_chains_of_dependent_orders_are_walked_side_by_side(spark, monkeypatch):
+def test_long_chains_of_dependent_orders_are_walked_side_by_side(spark, walks):
     orders = [f"{chain}{number:04d}" for chain in "xy" for number in range(1000)]
-    claims = [
-        (order, f"{order[0]}-sku{int(order[1:]) + step}", 1, MIDSUMMER, 1)
-        for order in orders
-        for step in (0, 1)
-    ]
+    claims = chained_claims(orders)
     claims += [(order, "plentiful", 1, MIDSUMMER, len(orders)) for order in orders]
-    groups, settle = [], allocation._settle_in_turn
-
-    def counting(grouped):
-        groups.append(grouped.select("group").distinct().count())
-        return settle(grouped)
-
-    monkeypatch.setattr(allocation, "_settle_in_turn", counting)
     expected = [(order, 3, int(order[1:]) % 2 == 0, int(order[1:]) % 2) for order in orders]
     assert_same_rows(allocate(spark, claims, orders), expected)
-    assert groups == [2]
+    assert list(map(len, walks)) == [2]
+
+
+@pytest.mark.usefixtures("quick_plans")
+def test_one_long_chain_is_walked_a_stretch_at_a_time(spark, monkeypatch, walks):
+    monkeypatch.setattr(allocation, "STRETCH_NEEDS", 35)
+    orders = [f"x{number:02d}" for number in range(36)]
+    expected = [(order, 2, int(order[1:]) % 2 == 0, int(order[1:]) % 2) for order in orders]
+    assert_same_rows(allocate(spark, chained_claims(orders), orders), expected)
+    assert len(walks) == 2 and walks[0] == [36]
+
+
+@pytest.mark.usefixtures("quick_plans")
+def test_a_scarce_sku_in_a_third_of_the_orders_does_not_gather_them(spark, monkeypatch, walks):
+    monkeypatch.setattr(allocation, "POPULAR_ORDERS", 30)
+    monkeypatch.setattr(allocation, "WORTHWHILE_SHARE", 0.99)
+    orders = [f"{chain}{number}" for chain in ascii_lowercase for number in range(6)]
+    popular = [(order, "popular", 1, MIDSUMMER, 42) for order in orders if order[1] in "24"]
+    names = [column.split()[0] for column in CLAIMS.split(",")]
+    claims = [dict(zip(names, claim)) for claim in chained_claims(orders) + popular]
+    assert_same_rows(allocate(spark, claims, orders), allocate_one_by_one(orders, claims))
+    assert max(map(max, walks)) <= len(claims) / len(ascii_lowercase)
 
 
 def test_ready_orders_are_allocated(spark, data_dir):
