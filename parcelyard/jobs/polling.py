@@ -2,14 +2,16 @@
 
 Such a file cannot be told from its earlier self by name, and may change again at any time. So it
 is known by a fingerprint of its lines, and those are landed in the workspace before they are used.
-Tracking files pile up, so those whose size and stamp are as last seen are not even opened.
+Most polls find nothing new, so files whose size and stamp are as last seen are not even opened.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Callable
 from datetime import date, datetime, timedelta
+from fnmatch import fnmatchcase
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -24,10 +26,11 @@ from parcelyard.jobs.warehouse_updates import apply_listed_tracking_files
 from parcelyard.jobs.workspace import Workspace, new_run_id
 from parcelyard.operators import feeds, stock, tracking
 from parcelyard.sources.csv_files import list_csv_files, read_csv_lines
+from parcelyard.sources.file_tasks import Folder
 from parcelyard.sources.schemas import FEED_LINES
 from parcelyard.sources.scratch import scratch_scope, written
 from parcelyard.sources.tables import scan_folders, scan_table, stream_table
-from parcelyard.sources.versions import KeyedTable, Version
+from parcelyard.sources.versions import KeyedTable, Output, Version
 
 logger = logging.getLogger(__name__)
 
@@ -70,14 +73,8 @@ def poll_feeds(workspace: Workspace, inbox: str, delivered_at: datetime | None =
 
     All files of a feed are one delivery, dated by the newest unless ``delivered_at`` is given. A
     delivery that a stopped poll had landed is finished first, whatever the inbox holds by then.
+    A feed whose files all have the names, sizes and stamps of the last poll is not opened.
     """
-    lines = read_csv_lines(workspace.spark, inbox, pattern=f"{{{STOCK_FILES},{SKU_FILES}}}*.csv")
-    content = multiset_fingerprint("file_name", "line_no", "line_text").cast("string")
-    found = dict(
-        lines.groupBy(F.regexp_extract("file_name", f"{STOCK_FILES}|{SKU_FILES}", 0))
-        .agg(F.struct(F.md5(content).alias("fingerprint"), F.max("received_at").alias("modified")))
-        .collect()
-    )
     for feed, name, apply in (
         (feeds.STOCK, STOCK_FILES, _replace_stock),
         (feeds.SKU_CHANGES, SKU_FILES, _change_skus),
@@ -85,11 +82,18 @@ def poll_feeds(workspace: Workspace, inbox: str, delivered_at: datetime | None =
         deliveries = workspace.output(f"polls/deliveries/{feed.name}")
         if last := deliveries.latest():
             _apply_once(workspace, feed, last, apply)
-        if (now := found.get(name)) and not (last and last.label.endswith(now.fingerprint)):
-            own = lines.where(F.col("file_name").startswith(name))
-            dated = own.withColumn("received_at", time_literal(delivered_at or now.modified))
-            landed = deliveries.publish(f"{new_run_id()}-{now.fingerprint}", dated.write.parquet)
+
+        # A listing is taken before the files are read, so a write in between shows at the next
+        # poll. It is recorded with the delivery then in force, and vouches for no later one.
+        listings, pattern = workspace.output(f"polls/listings/{feed.name}"), f"{name}*.csv"
+        listing = _listing_digest(workspace.folder(inbox), pattern)
+        if listing and listings.find(_listing_label(listing, last)):
+            continue
+        lines = read_csv_lines(workspace.spark, inbox, pattern=pattern)
+        if landed := _land_if_new(deliveries, lines, delivered_at):
             _apply_once(workspace, feed, landed, apply)
+        if listing:
+            listings.publish(_listing_label(listing, landed or last), write=lambda path: None)
 
 
 @scratch_scope()
@@ -185,6 +189,31 @@ class Inbox:
         return stream_table(self.spark, f"{self._landed.path}/*/*.parquet", schema, files_per_batch)
 
 
+def _listing_digest(folder: Folder, pattern: str) -> str | None:
+    """A hash of the matching files' names, sizes and stamps; none if one is too fresh to tell."""
+    files = sorted(folder.visible_files(lambda name: fnmatchcase(name, pattern)))
+    if any(file.stamp is None for file in files):
+        return None
+    return hashlib.sha256(repr(files).encode()).hexdigest()
+
+
+def _listing_label(digest: str, in_force: Version | None) -> str:
+    return f"{in_force.number if in_force else 0}-{digest}"
+
+
+def _land_if_new(
+    deliveries: Output, lines: DataFrame, delivered_at: datetime | None
+) -> Version | None:
+    """Store a feed's lines as a delivery, unless there are none or they are the last one again."""
+    content = multiset_fingerprint("file_name", "line_no", "line_text").cast("string")
+    fingerprint, modified = lines.select(F.md5(content), F.max("received_at")).first()
+    last = deliveries.latest()
+    if modified is None or (last and last.label.endswith(fingerprint)):
+        return None
+    dated = lines.withColumn("received_at", time_literal(delivered_at or modified))
+    return deliveries.publish(f"{new_run_id()}-{fingerprint}", dated.write.parquet)
+
+
 def _apply_once(
     workspace: Workspace, feed: feeds.Feed, delivery: Version, apply: ApplyDelivery
 ) -> None:

@@ -4,6 +4,7 @@ import os
 from datetime import date, timedelta
 from functools import partial
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
@@ -129,6 +130,40 @@ def test_a_delivery_is_applied_once_even_if_it_is_overwritten_during_a_stop(work
     assert tuples(Intake(workspace, feeds.STOCK).quarantined(), "line_text") == [("torn",)] * 2
 
 
+def test_a_feed_is_read_only_once_its_listing_has_changed(workspace, inbox, monkeypatch):
+    read = Mock(wraps=polling.read_csv_lines)
+    monkeypatch.setattr(polling, "read_csv_lines", read)
+
+    def poll():
+        read.reset_mock()
+        polling.poll_feeds(workspace, str(inbox))
+        return [call.kwargs["pattern"] for call in read.call_args_list]
+
+    deliver(inbox, 0, *STOCK, "X,5")
+    poll()
+    assert poll() == []
+    # The size and the time stay the same; the second overwrite changes no line either.
+    for _ in range(2):
+        deliver(inbox, 0, *STOCK, "X,7")
+        assert poll() == ["ProductStock*.csv"]
+        assert poll() == []
+    assert len(workspace.output("polls/deliveries/stock_feed").versions()) == 2
+    assert tuples(polling.change_log(workspace).read(), "old_value", "new_value") == [("5", "7")]
+
+
+def test_a_file_that_came_during_a_stopped_poll_and_went_again_is_taken_back(workspace, inbox):
+    poll = partial(polling.poll_feeds, workspace, str(inbox))
+    deliver(inbox, 0, *STOCK, "X,5")
+    poll()
+    deliver(inbox, 1, "ProductStock2.csv", STOCK[1], "Y,1")
+    assert not run_until_step(poll, 1)
+    (inbox / "ProductStock2.csv").unlink()
+    poll(delivered_at=rows.MIDSUMMER + timedelta(days=2))
+    log = polling.change_log(workspace).unmerged().orderBy("delivered_at")
+    changes = [("X", "inserted"), ("Y", "inserted"), ("Y", "deleted")]
+    assert tuples(log, "target_id", "action") == changes
+
+
 @pytest.mark.parametrize(
     "kind, feed, file, deliveries, columns, expected",
     [
