@@ -23,6 +23,7 @@ from parcelyard.functions.numbers import MONEY_TOTAL, money_total, total
 from parcelyard.functions.times import month_number, time_literal
 from parcelyard.operators.catalogue import physical_products
 from parcelyard.operators.joins import lookup, measured
+from parcelyard.operators.screens import sparse_lookup
 from parcelyard.sources.schemas import STORED_MONTH
 from parcelyard.sources.skipping import skip_to
 
@@ -123,7 +124,7 @@ def lines_with_ids(lines: DataFrame, ids: DataFrame) -> DataFrame:
     if STORED_MONTH in lines.columns:
         # A stored history is bucketed by order, and joined on that very column it stays in place.
         return near.join(ids, "order_id", "left_semi").select(*lines.columns)
-    return lookup(near, ids, "order_id", "left_semi")
+    return sparse_lookup(near, ids, "order_id", "left_semi")
 
 
 def placed_at() -> Column:

@@ -88,12 +88,17 @@ def input_bytes(table: DataFrame) -> int:
     return sum(inputs.apply(at).computeStats().sizeInBytes() for at in range(inputs.size()))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a session broadcasts by itself; negative if that is switched off."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def has_small_inputs(table: DataFrame) -> bool:
     """Whether all that a table is computed from is under the session's broadcast threshold.
 
     This asks for the sizes of the scanned files, and runs no job. Tasks that open files by
     themselves can read any amount, so a table that comes from such tasks never counts as small.
     """
-    if input_bytes(table) > table.sparkSession._jconf.autoBroadcastJoinThreshold():
+    if input_bytes(table) > broadcast_limit(table.sparkSession):
         return False
     return "MapInArrow" not in table._jdf.queryExecution().analyzed().toString()

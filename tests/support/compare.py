@@ -71,6 +71,18 @@ def rows_scanned(rows: DataFrame, column: str) -> int:
     )
 
 
+def rows_shuffled(rows: DataFrame, column: str) -> int:
+    """How many rows with some column are written to shuffles, with adaptive execution off."""
+    rows.collect()
+    nodes, shuffled = [rows._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        nodes += map(node.children().apply, range(node.children().size()))
+        if node.nodeName() == "Exchange" and column in list(node.schema().fieldNames()):
+            shuffled += node.metrics().apply("shuffleRecordsWritten").value()
+    return shuffled
+
+
 def _tally(rows: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(
         tuple(float(f"{value:.11g}") if isinstance(value, float) else value for value in row)
