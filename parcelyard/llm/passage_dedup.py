@@ -3,7 +3,8 @@
 Suffixes are kept only at minimiser positions, about one word in sixteen, and of those only the ones
 whose first words occur in two documents. Spark sorts them, and tasks compare neighbours and extend
 their matches to both sides. A word goes if it lies in a run of ``min_words`` words that a document
-with a smaller id also has, so the first occurrence of every passage stays.
+with a smaller id also has, so the first occurrence of every passage stays. Documents that share no
+such suffix are screened out before the joins, and their texts are not shuffled.
 
 Words are runs of anything but ASCII white space, compared by 64-bit hashes. Case matters, and the
 white space between them does not.
@@ -33,6 +34,7 @@ from parcelyard.llm.sparse_suffixes import SortedSuffixes, Windows
 from parcelyard.llm.tables import whole_row
 from parcelyard.llm.words import Words
 from parcelyard.operators.joins import lookup
+from parcelyard.operators.screens import sparse_lookup
 from parcelyard.sources.scratch import keeps_only_result, written
 
 MIN_WORDS = 50
@@ -88,7 +90,7 @@ def _with_outcome(documents: DataFrame, min_words: int, part_suffixes: int) -> D
     )
     named = rows.where(F.col("doc_id").isNotNull()).select(*_DOCUMENT, "text")
     spans = _repeated_spans(named, Windows(min_words), part_suffixes)
-    return rows.join(spans, _DOCUMENT, "left").withColumn(
+    return sparse_lookup(rows, spans, _DOCUMENT).withColumn(
         "outcome", per_text(_cut, _OUTCOME)("text", "spans")
     )
 
@@ -160,7 +162,7 @@ def _sparse_suffixes(documents: DataFrame, windows: Windows, part_suffixes: int)
         .groupBy(*_DOCUMENT)
         .agg(F.collect_set(anchor).alias("anchors"))
     )
-    return map_texts(documents.join(wanted, _DOCUMENT), add_contexts, _SUFFIXES)
+    return map_texts(sparse_lookup(documents, wanted, _DOCUMENT, "inner"), add_contexts, _SUFFIXES)
 
 
 def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

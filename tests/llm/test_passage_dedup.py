@@ -9,7 +9,7 @@ from parcelyard.llm.passage_dedup import dedup_report, remove_repeated_passages
 from parcelyard.llm.sparse_suffixes import Windows
 from parcelyard.llm.words import Words
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, rows_table, table, with_clashing_columns
-from tests.support.compare import assert_same_rows, tuples
+from tests.support.compare import assert_same_rows, rows_shuffled, tuples
 
 
 def words_of(text):
@@ -63,7 +63,9 @@ def test_cuts_are_those_of_brute_force(spark, configure, width, part_suffixes):
         assert row.n_removed or row.text == text
 
 
-def test_odd_rows_and_other_columns_survive_the_cutting(spark):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "1"])
+def test_odd_rows_and_other_columns_survive_the_cutting(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     dice = Random(1)
     passage, very_long = (" ".join(prose(dice, count)) for count in (50, 300_000))
     rows = [
@@ -83,6 +85,16 @@ def test_odd_rows_and_other_columns_survive_the_cutting(spark):
     assert_same_rows(result, with_clashing_columns(rows_table(spark, left)))
 
 
+@pytest.mark.usefixtures("quick_plans")
+def test_texts_without_a_repeat_are_not_shuffled(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    dice = Random(3)
+    texts = [" ".join(prose(dice, 60)) for _ in range(500)]
+    report = dedup_report(table(spark, texts + texts[:10]))
+    assert 20 <= rows_shuffled(report, "text") < 40
+    assert sorted(tuples(report, "doc_id", "text")) == list(enumerate(texts + [""] * 10))
+
+
 def test_no_documents_give_no_report(spark):
     assert tuples(dedup_report(table(spark, []))) == []
 
