@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from parcelyard.functions.text import column
 from parcelyard.operators.joins import broadcast_if_small, lookup
+from parcelyard.sources.tables import has_small_inputs
 
 
 def _attach(
     rows: DataFrame, countries: DataFrame, country: Column | str, detail: str, name: str
 ) -> DataFrame:
+    if has_small_inputs(countries):
+        # In one partition the list is grouped without a shuffle.
+        countries = countries.coalesce(1)
     first = (
         countries.where(F.col(detail).isNotNull())
         .groupBy(F.col("country_code").alias("_country"))

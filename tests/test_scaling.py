@@ -166,6 +166,6 @@ def test_the_tests_for_ready_orders_reach_the_scans(spark, sample_dir):
 def test_shipments_are_shuffled_only_to_drop_retries(spark, sample_dir):
     plan = executed_plan(shipping_queries.shipment_rate_options(spark, sample_dir))
     keys = set(re.findall(r"hashpartitioning\((\w+)", plan))
-    assert keys == {"shipment_id", "country_code", "zone_code"}
+    assert keys == {"shipment_id", "zone_code"}
     assert "SortMergeJoin" not in plan
     assert "street1" not in plan
