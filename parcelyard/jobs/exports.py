@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from parcelyard.functions.text import xml_safe
@@ -16,6 +17,8 @@ from parcelyard.sources.schemas import ORDER_LINES
 from parcelyard.sources.tables import scan_folders, scan_table
 from parcelyard.sources.versions import Version
 
+logger = logging.getLogger(__name__)
+
 FINISHED = "_FINISHED"
 
 
@@ -26,21 +29,32 @@ class Export:
     resumed run writes what the stopped one would have.
     """
 
-    def __init__(self, workspace: Workspace, selection: Version):
+    def __init__(self, workspace: Workspace, selection: Version, order_count: int | None = None):
         self.workspace = workspace
         self.batch_id = selection.label
         self.path = selection.path
+        self._order_count = order_count
 
     @classmethod
     def record(cls, workspace: Workspace, batch_id: str, choose: Callable[[], DataFrame]) -> Export:
         """Store the orders that ``choose`` gives under a batch id, unless that is recorded."""
+        counts: dict[str, int] = {}
 
         def write(path: str) -> None:
-            with_id_problems(choose()).write.parquet(f"{path}/orders")
+            tally = Observation()
+            counted = F.count("*").alias("orders"), F.count("id_problem").alias("doubtful")
+            with_id_problems(choose()).observe(tally, *counted).write.parquet(f"{path}/orders")
+            counts.update(tally.get)
+            if doubtful := counts["doubtful"]:
+                logger.warning("%d ids are written empty, changed or alike: %s", doubtful, path)
             ids = scan_table(workspace.spark, f"{path}/orders", "order_id string")
             lines_with_ids(workspace.order_contents(), ids).write.parquet(f"{path}/lines")
 
-        return cls(workspace, workspace.selections.publish(batch_id, write))
+        return cls(workspace, workspace.selections.publish(batch_id, write), counts.get("orders"))
+
+    def order_count(self) -> int:
+        """How many orders were chosen. Only a resumed run has to count them again."""
+        return self.orders.count() if self._order_count is None else self._order_count
 
     @property
     def orders(self) -> DataFrame:
@@ -59,6 +73,11 @@ class Export:
         written = self.workspace.manifests.find(self.batch_id)
         return scan_folders(self.workspace.spark, [written.path] if written else [], MANIFEST)
 
+    @property
+    def files(self) -> DataFrame:
+        """Each ``file_name`` of the manifest once, spread over the tasks as it was stored."""
+        return self.manifest.where(F.col("order_position") == 1).select("file_name")
+
     def is_finished(self) -> bool:
         """Whether the batch is delivered, flagged and archived."""
         return FINISHED in names_in(self.workspace.spark, self.path)

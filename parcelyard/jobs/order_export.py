@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 from datetime import datetime
 from math import ceil
@@ -24,8 +23,6 @@ from parcelyard.sources.scratch import scratch_scope, written, written_and_count
 from parcelyard.sources.shop import Shop
 from parcelyard.sources.skipping import skip_to
 
-logger = logging.getLogger(__name__)
-
 # About this many orders go into one file.
 ORDERS_PER_FILE = 500
 
@@ -117,7 +114,7 @@ def delivery_receipt(export: Export) -> DataFrame:
     """Each order of an export as the warehouse's files have it, with its lines that are flagged."""
     workspace = export.workspace
     texts = ["email_address", "delivery_country_name", "grand_total_inc"]
-    held = parse_files(export.manifest, workspace.folder(workspace.folders.warehouse), texts)
+    held = parse_files(export.files, workspace.folder(workspace.folders.warehouse), texts)
     flagged = (
         orders.lines_for_orders(workspace.order_lines(), export.orders)
         .groupBy("order_id")
@@ -149,7 +146,7 @@ def _finish(export: Export) -> None:
     if not workspace.has_marked(batch_id, "exported"):
         _put_in_outbox(export)
         workspace.mark_orders(batch_id, export.orders, "exported", export.lines)
-    outbox.deliver_files(workspace, batch_id, export.manifest, export.manifest, export.lines)
+    outbox.deliver_files(workspace, batch_id, export.files, export.manifest, export.lines)
     export.mark_finished()
 
 
@@ -159,16 +156,13 @@ def _put_in_outbox(export: Export) -> None:
     drafts = workspace.folder(workspace.path_of(f"export/drafts/{export.batch_id}"))
 
     def write(path: str) -> None:
-        count, doubtful = export.orders.select(F.count("*"), F.count("id_problem")).first()
-        if doubtful:
-            logger.warning("%d ids are written empty, changed or alike: %s", doubtful, export.path)
+        files = _files_for(export.order_count())
         built = build_documents(workspace.shop(), export.orders, lines=export.lines)
-        write_order_batch(documents.xml_pieces(built), drafts, export.batch_id, _files_for(count))
-        batch_manifest(export.lines, export.batch_id, _files_for(count)).write.parquet(path)
+        write_order_batch(documents.xml_pieces(built), drafts, export.batch_id, files)
+        batch_manifest(export.lines, export.batch_id, files).write.parquet(path)
 
     workspace.manifests.publish(export.batch_id, write)
-    files = export.manifest.where(F.col("order_position") == 1)
-    batch_files.move_files(files, drafts, workspace.folder(workspace.folders.outbox))
+    batch_files.move_files(export.files, drafts, workspace.folder(workspace.folders.outbox))
 
 
 def _files_for(order_count: int) -> int:

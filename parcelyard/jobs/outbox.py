@@ -13,7 +13,7 @@ from parcelyard.operators.joins import lookup, mark_matches
 from parcelyard.operators.orders import lines_for_orders
 from parcelyard.sources import batch_files
 from parcelyard.sources.filesystem import resolve
-from parcelyard.sources.named_files import list_files
+from parcelyard.sources.named_files import list_files, spread
 from parcelyard.sources.order_xml import parse_files
 from parcelyard.sources.scratch import scratch_scope, written
 
@@ -36,7 +36,7 @@ def deliver_outbox(workspace: Workspace, run_id: str | None = None) -> DataFrame
     Returns one row per file with its ``action`` and what it did to the order lines.
     """
     run_id = run_id or new_run_id()
-    files, lines = written(waiting_files(workspace)), workspace.order_contents()
+    files, lines = written(spread(waiting_files(workspace))), workspace.order_contents()
     plan, flagged = deliver_files(workspace, run_id, files, manifests_for(workspace, files))
     return workspace.output("deliveries/summaries").save(run_id, summarise(plan, flagged, lines))
 

@@ -61,9 +61,10 @@ def order_documents(
     """
     if layout not in get_args(Layout):
         raise ValueError(f"the layout is 'export' or 'preview', not {layout!r}")
+    # Totals and headers both have a row for each order, so neither is worth broadcasting.
     heads = (
         order_totals(lines)
-        .join(headers, "order_id", "left")
+        .join(headers.hint("merge"), "order_id", "left")
         .fillna(" ", [f"{party}_fullname" for party in PARTIES])
         .select("order_id", *_head_sections())
     )

@@ -9,7 +9,7 @@ from parcelyard.functions.numbers import money_text
 from parcelyard.jobs import order_export, order_history
 from parcelyard.jobs.workspace import Workspace
 from parcelyard.operators import batches, documents, flags, line_details, orders, tracking
-from parcelyard.sources.named_files import list_files
+from parcelyard.sources.named_files import list_files, spread
 from parcelyard.sources.order_xml import parse_files
 from parcelyard.sources.shop import Data, Shop
 
@@ -85,7 +85,7 @@ def order_document_previews(spark: SparkSession, data: Data) -> DataFrame:
     folder = workspace.folder(order_export.write_previews(workspace))
     shown = ["line", "reference", "barcode", "title", "price_inc", "attribute_summary"]
     return (
-        parse_files(list_files(spark, folder), folder, product_fields=shown)
+        parse_files(spread(list_files(spark, folder)), folder, product_fields=shown)
         .select("order_id", F.posexplode("products").alias("index", "product"))
         .select("order_id", (F.col("index") + 1).alias("product_position"), "product.*")
         .withColumnsRenamed({"line": "line_text", "reference": "sku"})

@@ -1,6 +1,7 @@
 """The XML files that carry orders to the warehouse, and the folders they pass through.
 
-A batch must keep its name on its way, so tasks copy and move these files themselves.
+A batch must keep its name on its way, so tasks copy and move these files themselves. Each task
+takes the names in its partition, so ``spread`` them once, before they are stored or passed on.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from parcelyard.functions.text import column, or_empty
 from parcelyard.sources.file_tasks import Folder
 from parcelyard.sources.filesystem import full_uri
-from parcelyard.sources.named_files import scan_files, spread
+from parcelyard.sources.named_files import scan_files
 
 DECLARED_ENCODING = r"""\A(<\?xml[^>]*encoding\s*=\s*["'])[A-Za-z][\w.-]*"""
 PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,199}\z"
@@ -67,14 +68,14 @@ def read_batch_folders(
 
 def copy_files(files: DataFrame, source: Folder, target: Folder) -> None:
     """Copy the named files, passing over those that the target already has."""
-    for_each(spread(files.select("file_name")), lambda name: source.copy_to(target, name, name))
+    for_each(files.select("file_name"), lambda name: source.copy_to(target, name, name))
 
 
 def move_files(
     files: DataFrame, source: Folder, *targets: Folder, choice: Column | int = 0
 ) -> None:
     """Move each named file to the target of its ``choice``, passing over those that are gone."""
-    chosen = spread(files.select("file_name", F.lit(choice).cast("int").alias("choice")))
+    chosen = files.select("file_name", F.lit(choice).cast("int").alias("choice"))
     for_each(chosen, lambda name, at: source.move_to(targets[at], name, name))
 
 

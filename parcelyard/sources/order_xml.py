@@ -54,7 +54,7 @@ def batch_manifest(orders: DataFrame, name: str, files: int) -> DataFrame:
     position = F.row_number().over(Window.partitionBy("file_name").orderBy("order_id"))
     return (
         orders.select(_file_name(name, files).alias("file_name"), "order_id")
-        .repartition("file_name")
+        .transform(spread)
         .distinct()
         .select("file_name", position.alias("order_position"), "order_id")
     )
@@ -91,9 +91,10 @@ def parse_files(
 ) -> DataFrame:
     """Like ``parse_batches`` for the named files of a folder; any that are gone give no rows.
 
-    Each of the ``tests`` is asked about a file's name by the task that reads it, and adds a column.
+    Name each file once; it is read by the task whose partition holds the name. That task also asks
+    each of the ``tests`` about the name, which adds a column.
     """
-    named = spread(files.select("file_name")).distinct().withColumn("source", F.col("file_name"))
+    named = files.select("file_name", F.col("file_name").alias("source"))
     return _parse(named, folder.open, fields, product_fields, **tests)
 
 

@@ -125,8 +125,9 @@ def test_a_large_batch_is_spread_over_files(workspace, monkeypatch):
     monkeypatch.setattr("parcelyard.jobs.order_export.ORDERS_PER_FILE", 10)
     more = [f"more{number:02d}" for number in range(38)]
     rows.append_rows(workspace.source.folder, "order_lines", list(map(rows.line, more)))
-    send_orders(workspace)
+    export = send_orders(workspace, "monday")
     assert len(names_in(workspace.folders.warehouse)) == 4
+    assert export.files.select(F.spark_partition_id()).distinct().count() > 1
     assert orders_in(workspace.folders.warehouse) == [*READY, *more]
     assert names_in(workspace.folders.sent) == names_in(workspace.folders.warehouse)
     assert workspace.order_lines().where("is_exported AND is_sent").count() == 4 + len(more)
