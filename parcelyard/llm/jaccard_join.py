@@ -24,6 +24,7 @@ from parcelyard.llm.pigeonhole import BAND_TOPS, Placements, Segments, Similarit
 from parcelyard.llm.shingles import SKETCH_LONGS, ShingleSets, spelled_out
 from parcelyard.operators.components import connected_groups
 from parcelyard.operators.joins import lookup
+from parcelyard.operators.screens import screen
 from parcelyard.sources.scratch import keeps_only_result, written
 
 # Spark's row numbers stay below this bit for tables of up to four million partitions.
@@ -95,15 +96,17 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """One row of each class, that with the smallest id, with all its columns.
 
     Each text without words is a class of its own. Rows with a null id cannot be told from one
-    another by it, so one stays for each text. Only the texts of repeated ids are shuffled for it.
+    another by it, so one stays for each text. Rows that stay and have an id to themselves are
+    screened out before the joins, and their texts are not shuffled.
     """
     classes = near_duplicate_classes(documents, similarity)
     is_first = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("is_first")
     ids = classes.groupBy("doc_id").agg(is_first, F.count("*").alias("rows"))
     doubtful = written(ids.where(~F.col("is_first") | (F.col("rows") > 1))).alias("doubtful")
     repeated = doubtful.where(~F.col("is_first").eqNullSafe(False))
-    own, same_id = documents.alias("own"), F.col("own.doc_id").eqNullSafe(F.col("doubtful.doc_id"))
-    return own.join(doubtful, same_id, "left_anti").union(
+    suspects, cleared = screen(documents, doubtful, "doc_id")
+    own, same_id = suspects.alias("own"), F.col("own.doc_id").eqNullSafe(F.col("doubtful.doc_id"))
+    return cleared.union(own.join(doubtful, same_id, "left_anti")).union(
         own.join(repeated, same_id, "left_semi").dropDuplicates(["doc_id", "text"])
     )
 

@@ -124,7 +124,9 @@ def test_a_crowd_of_near_copies_is_not_compared_in_pairs(spark, compared):
     assert sum(compared) < len(all_links(texts)) / 10
 
 
-def test_one_row_of_each_class_stays_with_all_its_columns(spark):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "1"])
+def test_one_row_of_each_class_stays_with_all_its_columns(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     text = " ".join(prose(Random(4), 40))
     rows = [(7, text), (3, text.upper()), (3, text.upper()), (None, text), (8, None), (9, "")]
     documents = with_clashing_columns(rows_table(spark, rows))
