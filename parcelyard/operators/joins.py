@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelyard.sources.scratch import written
-from parcelyard.sources.tables import has_small_inputs
+from parcelyard.sources.tables import has_small_inputs, input_bytes
+
+# A hash table cannot spill, so a task builds one from no more than this many bytes of files.
+MAX_HASHED_BYTES = 32 << 20
 
 
 def private_key(name: str) -> Column:
@@ -48,6 +51,19 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if has_small_inputs(table) else table
 
 
+def hashed_if_it_fits(table: DataFrame) -> DataFrame:
+    """Have the many rows that look something up in a table stream past it, and not be sorted.
+
+    Once a table is too large to broadcast, Spark sorts both sides of its join, and a task's memory
+    grows with the rows. With this hint a task holds only its share of the table. If even that is
+    too large the choice stays with Spark, whose sort can spill.
+    """
+    tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if has_small_inputs(table) or input_bytes(table) > tasks * MAX_HASHED_BYTES:
+        return table
+    return table.hint("shuffle_hash")
+
+
 def measured(table: DataFrame) -> DataFrame:
     """Write out a table that may be far smaller than its inputs, so that Spark knows its size.
 

@@ -10,19 +10,20 @@ from pyspark.sql import functions as F
 from parcelyard.functions.numbers import to_pence, total
 from parcelyard.functions.text import is_blank, unless_blank
 from parcelyard.operators.catalogue import current_options, is_shippable, product_fields
-from parcelyard.operators.joins import lookup
+from parcelyard.operators.joins import hashed_if_it_fits, lookup
 from parcelyard.operators.orders import merchandise_lines
 
 
 def attach_products(lines: DataFrame, entry_fields: DataFrame, *fields: str) -> DataFrame:
     """Add the named fields of each line's product, null where it is unknown."""
-    return lookup(lines, product_fields(entry_fields, *fields), "product_id")
+    return lookup(lines, hashed_if_it_fits(product_fields(entry_fields, *fields)), "product_id")
 
 
 def attach_variants(lines: DataFrame, variants: DataFrame, *columns: str) -> DataFrame:
     """Add the named columns of each line's option as ``option_*``, found by option id alone."""
     has_option = ~is_blank("option_id")
-    joined = lookup(lines.where(has_option), current_options(variants, *columns), "option_id")
+    options = hashed_if_it_fits(current_options(variants, *columns))
+    joined = lookup(lines.where(has_option), options, "option_id")
     return joined.unionByName(lines.where(~has_option), allowMissingColumns=True)
 
 

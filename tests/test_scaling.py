@@ -133,6 +133,16 @@ def test_lines_without_an_option_stay_out_of_the_join_to_variants(spark, messy_d
     assert "LeftOuter" in with_option and "LeftOuter" not in without
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_lines_are_sorted_only_to_meet_a_catalogue_too_large_to_hash(spark, messy_dir, monkeypatch):
+    hashed = order_queries.enriched_order_lines(spark, messy_dir)
+    assert "SortMergeJoin" not in executed_plan(hashed)
+    monkeypatch.setattr(joins, "MAX_HASHED_BYTES", 1)
+    merged = order_queries.enriched_order_lines(spark, messy_dir)
+    assert "ShuffledHashJoin" not in executed_plan(merged)
+    assert_same_rows(hashed, merged.collect())
+
+
 def test_a_test_for_a_false_flag_reaches_the_scan_beneath_published_flags(spark, messy_dir):
     lines = Shop(spark, messy_dir).order_lines
     changes = spark.createDataFrame([], flags.flag_changes(lines, lines, "sent").schema)
