@@ -108,7 +108,12 @@ def restore_folders(
     places = folders.labelled(batches.sparkSession, *labels)
     text = F.regexp_replace(or_empty("xml_text"), DECLARED_ENCODING, "$1UTF-8")
     stored = batches.where(F.col("folder").isin(*places))
-    for_each(
-        stored.select("folder", disk_name("file_name").alias("name"), text.alias("text")),
-        lambda label, name, content: places[label].add(name, BytesIO(content.encode())),
-    )
+
+    def write(label: str, name: str, content: bytes) -> None:
+        if content:
+            places[label].add(name, BytesIO(content))
+        else:
+            places[label].add_empty(name)
+
+    files = stored.select("folder", disk_name("file_name"), text.cast("binary"))
+    for_each(files.toDF("folder", "name", "content"), write)

@@ -20,7 +20,7 @@ from codecs import BOM_UTF8
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from functools import partial
-from io import BufferedReader
+from io import BufferedReader, BytesIO
 from itertools import count
 from typing import BinaryIO, NamedTuple
 from urllib.parse import unquote, urlparse
@@ -129,6 +129,14 @@ class Folder:
                 shutil.copyfileobj(content, stream)
             self.rename(draft, name)
 
+    def add_empty(self, name: str) -> None:
+        """Like ``add`` for a file without content, which is complete at once and needs no draft."""
+        if not self.has(name):
+            try:
+                self.files.open_output_stream(self.path_of(name), None).close()
+            except FileNotFoundError:
+                self.add(name, BytesIO())
+
     @contextmanager
     def draft(self) -> Iterator[tuple[BinaryIO, str]]:
         """A stream into a new hidden file, and its name, to be renamed once it is closed."""

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from itertools import groupby
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import datasource
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -150,7 +151,7 @@ class FolderWriter(datasource.DataSourceArrowWriter):
         self.staging = folder.child(f".staging-{uuid.uuid4().hex}")
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Drafts:
-        rows = (row for batch in iterator for row in zip(*batch.to_pydict().values()))
+        rows = (row for batch in iterator for row in _joined_runs(*batch.columns))
         names = {}
         for name, pieces in groupby(rows, operator.itemgetter(0)):
             with self.staging.draft() as (stream, draft):
@@ -172,3 +173,11 @@ class FolderWriter(datasource.DataSourceArrowWriter):
     def _drop_staging(self) -> None:
         with suppress(FileNotFoundError):
             self.staging.files.delete_dir(self.staging.path)
+
+
+def _joined_runs(names: pa.Array, contents: pa.Array) -> Iterator[tuple[str, bytes]]:
+    """Each run of equal names with its contents in one piece."""
+    runs = pc.run_end_encode(names)
+    pieces = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], contents)
+    for name, content in zip(runs.values, pc.binary_join(pieces, pa.scalar(b"", contents.type))):
+        yield name.as_py(), content.as_py()

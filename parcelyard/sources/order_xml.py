@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from parcelyard.sources.file_tasks import Folder
 from parcelyard.sources.named_files import spread, write_files
 from parcelyard.sources.tables import has_small_inputs
+from parcelyard.sources.xml_stream import UNREADABLE, web_orders
 
 BATCH_KEY = ("folder", "file_name")
 ENVELOPE = ('<?xml version="1.0" encoding="UTF-8"?>\n<web_orders>\n', "</web_orders>\n")
@@ -138,18 +139,11 @@ def _parse(
 
     def read_file(source: str | None) -> list[dict] | None:
         with open_source(source) as stream:
-            elements = ElementTree.iterparse(stream)
+            orders = enumerate(web_orders(stream, product_fields), 1)
             try:
-                for _, element in elements:
-                    if element.tag == "product":
-                        element[:] = [child for child in element if child.tag in product_fields]
-            except (ElementTree.ParseError, LookupError, ValueError):
-                # The last two are how the parser rejects an encoding that a file declares.
+                return [{"order_position": at, **read_order(order)} for at, order in orders]
+            except UNREADABLE:
                 return None
-        if elements.root.tag != "web_orders":
-            return None
-        orders = enumerate(elements.root.iterfind("web_order"), 1)
-        return [{"order_position": position, **read_order(order)} for position, order in orders]
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []

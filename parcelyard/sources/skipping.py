@@ -8,15 +8,23 @@ and pages. That pays wherever a table is sorted by the key, or was written as th
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Sequence
 from functools import reduce
+from os.path import commonprefix
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelyard.sources.tables import has_small_inputs
+from parcelyard.sources.tables import has_small_inputs, input_bytes
 
 MAX_RANGES = 48
 
+# Each row that is read is tested against every range. Many keys mean many rows, so they get few.
+MANY_KEYS, RANGES_OF_MANY_KEYS = 10_000, 6
+# Keys from more bytes than this are not sorted once for each ending, but only for a likely one.
+_LONG_LIST_BYTES = 1 << 20
+
 # Write options for a sorted table. A file that holds ids of two styles spans nearly all ids, and
 # only the statistics of its pages can show that it has none of those sought.
 SMALL_PAGES = {"parquet.page.row.count.limit": "500"}
@@ -25,6 +33,12 @@ SMALL_PAGES = {"parquet.page.row.count.limit": "500"}
 _ENDINGS = (0, 1, 2, 3, 4, 5, 6, 8, 12, 1 << 30)
 
 
+class _Range(NamedTuple):
+    low: Any
+    high: Any
+    keys: int
+
+
 def key_ranges(keys: DataFrame) -> Column:
     """A filter that passes every value in a table of one column, and as few others as it can.
 
@@ -32,31 +46,63 @@ def key_ranges(keys: DataFrame) -> Column:
     own. However many keys there are, only ``MAX_RANGES`` + 1 rows for each ending are collected.
     """
     (name,) = keys.columns
-    key, text = F.col(name), F.col(name).cast("string")
-    stems = F.array(*[F.left(text, F.length(text) - ending) for ending in _ENDINGS])
+    key, keys = F.col(name), keys.dropna()
+    attempts = (_finest_ranges(keys, key, endings) for endings in _endings_to_try(keys, key))
+    ranges = next(filter(None, attempts), [])
+    if sum(each.keys for each in ranges) >= MANY_KEYS:
+        ranges = _merged(ranges, RANGES_OF_MANY_KEYS)
+    tests = [key == low if low == high else key.between(low, high) for low, high, _ in ranges]
+    return reduce(Column.__or__, tests, F.lit(False))
+
+
+def skip_to(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """A table with all its rows that have one of the keys, and perhaps some others.
+
+    A table that is small enough to broadcast is not worth the search, and is returned whole.
+    """
+    return table if has_small_inputs(table) else table.where(key_ranges(keys))
+
+
+def _stem(key: Column, ending: int) -> Column:
+    text = key.cast("string")
+    return F.left(text, F.length(text) - ending)
+
+
+def _endings_to_try(keys: DataFrame, key: Column) -> list[Sequence[int]]:
+    """All endings at once, or for a long list one by one those that seem to give few ranges."""
+    if input_bytes(keys) <= _LONG_LIST_BYTES:
+        return [_ENDINGS]
+    estimates = [F.approx_count_distinct(_stem(key, ending), 0.1) for ending in _ENDINGS]
+    stems = zip(_ENDINGS, keys.agg(*estimates).first())
+    return [[ending] for ending, count in stems if 0 < count <= MAX_RANGES]
+
+
+def _finest_ranges(keys: DataFrame, key: Column, endings: Sequence[int]) -> list[_Range]:
+    """The ranges of the first ending that gives few enough, if any does."""
+    stems = F.array(*[_stem(key, ending) for ending in endings])
     candidates = (
-        keys.dropna()
-        .select(key, F.posexplode(stems).alias("_level", "_stem"))
+        keys.select(key, F.posexplode(stems).alias("_level", "_stem"))
         .groupBy("_level", "_stem")
-        .agg(F.min(key).alias("low"), F.max(key).alias("high"))
+        .agg(F.min(key).alias("low"), F.max(key).alias("high"), F.count("*").alias("keys"))
         .withColumn("place", F.row_number().over(Window.partitionBy("_level").orderBy("low")))
         .where(F.col("place") <= MAX_RANGES + 1)
-        .select("_level", "low", "high")
+        .select("_level", *_Range._fields)
         .collect()
     )
-    counts = Counter(level for level, _, _ in candidates)
+    counts = Counter(level for level, *_ in candidates)
     finest = min((level for level, count in counts.items() if count <= MAX_RANGES), default=None)
-    tests = [
-        key == low if low == high else key.between(low, high)
-        for level, low, high in candidates
-        if level == finest
-    ]
-    return reduce(Column.__or__, tests, F.lit(False))
+    return [_Range(*found) for level, *found in candidates if level == finest]
 
 
-def skip_to(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """A table with all its rows that have one of the keys, and perhaps some others.
+def _merged(ranges: Sequence[_Range], most: int) -> list[_Range]:
+    """Fewer ranges that cover the given ones. The gaps whose ends begin most alike close first."""
+    ranges = sorted(ranges)
 
-    A table that is small enough to broadcast is not worth the search, and is returned whole.
-    """
-    return table if has_small_inputs(table) else table.where(key_ranges(keys))
+    def nearness(at: int) -> int:
+        return len(commonprefix([str(ranges[at].high), str(ranges[at + 1].low)]))
+
+    while len(ranges) > most:
+        at = max(range(len(ranges) - 1), key=nearness)
+        first, second = ranges[at], ranges.pop(at + 1)
+        ranges[at] = _Range(first.low, max(first.high, second.high), first.keys + second.keys)
+    return ranges
