@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelyard.functions.text import column, or_empty
+from parcelyard.sources.arrow_batches import in_small_batches
 from parcelyard.sources.file_tasks import Folder
 from parcelyard.sources.filesystem import full_uri
 from parcelyard.sources.named_files import scan_files
@@ -84,11 +85,11 @@ def for_each(rows: DataFrame, action: Callable[..., None]) -> None:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                action(*row.values())
+            for row in zip(*batch.columns):
+                action(*(value.as_py() for value in row))
         yield from ()
 
-    rows.mapInArrow(run, "nothing int").collect()
+    in_small_batches(rows).mapInArrow(run, "nothing int").collect()
 
 
 def disk_name(file_name: Column | str) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelyard.functions.times import TIME
+from parcelyard.sources.arrow_batches import in_small_batches
 from parcelyard.sources.file_tasks import Folder
 from parcelyard.sources.folder_source import FORMAT, LISTING, FolderSource, options_for
 
@@ -59,7 +60,8 @@ def write_files(
     _register(pieces.sparkSession)
     start, end = envelope
     (
-        pieces.repartition("file_name")
+        in_small_batches(pieces)
+        .repartition("file_name")
         .sortWithinPartitions("file_name", *order)
         .select("file_name", F.col("content").cast("binary"))
         .write.save(format=FORMAT, mode="append", start=start, end=end, **options_for(folder))

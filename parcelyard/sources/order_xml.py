@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
+from parcelyard.sources.arrow_batches import in_small_batches
 from parcelyard.sources.file_tasks import Folder
 from parcelyard.sources.named_files import spread, write_files
 from parcelyard.sources.tables import has_small_inputs
@@ -79,7 +80,7 @@ def parse_batches(
     if has_small_inputs(batches):
         # XML compresses so well that a table which Spark reads in one task is work for many.
         files = spread(files)
-    parsed = _parse(files, StringIO, fields, product_fields)
+    parsed = _parse(in_small_batches(files), StringIO, fields, product_fields)
     return parsed.dropDuplicates([*BATCH_KEY, "order_position"])
 
 
