@@ -17,6 +17,7 @@ from parcelyard.functions.times import time_literal
 from parcelyard.operators.batches import with_stored_ids
 from parcelyard.operators.joins import lookup, mark_matches
 from parcelyard.operators.orders import pending_orders, placed_orders
+from parcelyard.sources.arrow_batches import in_small_batches
 from parcelyard.sources.customer_xml import customers, without_customers
 from parcelyard.sources.order_xml import BATCH_KEY
 from parcelyard.sources.schemas import PARTIES, PARTY_FIELDS
@@ -62,7 +63,7 @@ def erase_shipments(shipments: DataFrame, orders: DataFrame) -> DataFrame:
 
 def with_customers(batches: DataFrame) -> DataFrame:
     """Each batch with the ``customers`` of its ``xml_text``, which are null if it is unreadable."""
-    return batches.select(*BATCH_KEY, customers("xml_text").alias("customers"))
+    return in_small_batches(batches).select(*BATCH_KEY, customers("xml_text").alias("customers"))
 
 
 def places_to_erase(read: DataFrame, orders: DataFrame, manifests: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ def places_to_erase(read: DataFrame, orders: DataFrame, manifests: DataFrame) ->
 
 def erase_batches(batches: DataFrame, places: DataFrame) -> DataFrame:
     """All batches, with an ``erased_text`` for those that have any places to erase."""
-    placed = lookup(batches, places, BATCH_KEY)
+    placed = in_small_batches(lookup(batches, places, BATCH_KEY))
     return placed.withColumn("erased_text", without_customers("xml_text", "positions"))
 
 

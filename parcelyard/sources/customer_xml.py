@@ -1,11 +1,13 @@
 """Finding and emptying the personal texts in ``web_orders`` XML, given as text or as bytes.
 
-The module travels to the executors with its tasks, so it imports nothing from this package.
+The module travels to the executors with its tasks, so it imports only ``xml_stream`` from this
+package.
 """
 
 from __future__ import annotations
 
 import sys
+from io import BytesIO, StringIO
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -14,6 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from parcelyard.sources.xml_stream import UNREADABLE, web_orders
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CUSTOMERS = pa.list_(pa.struct({"order_id": pa.string(), "personal_values": pa.int64()}))
@@ -23,14 +27,11 @@ def customers(xml: Column | str) -> Column:
     """The ``order_id`` and number of ``personal_values`` of each order; null if unreadable."""
 
     def read(text: str | bytes | None) -> list[tuple[str, int]] | None:
+        orders = web_orders(BytesIO(text) if isinstance(text, bytes) else StringIO(text))
         try:
-            root = ElementTree.fromstring(text or "")
-        except (ElementTree.ParseError, LookupError, ValueError):
-            return None
-        if root.tag != "web_orders":
+            return [(each.findtext("order/order_id", ""), len(_personal(each))) for each in orders]
+        except UNREADABLE:
             return None
-        orders = root.iterfind("web_order")
-        return [(order.findtext("order/order_id", ""), len(_personal(order))) for order in orders]
 
     def run(texts: pa.Array) -> pa.Array:
         return pa.array([read(text.as_py()) for text in texts], _CUSTOMERS)
@@ -54,8 +55,9 @@ def without_customers(xml: Column | str, positions: Column | str) -> Column:
         return f'<?xml version="1.0" encoding="UTF-8"?>\n{body}\n'
 
     def run(texts: pa.Array, places: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), places.to_pylist())
-        return pa.array([erase(text, own) if own else None for text, own in pairs], pa.string())
+        pairs = zip(texts, places.to_pylist())
+        erased = [erase(text.as_py(), own).encode() if own else None for text, own in pairs]
+        return pa.array(erased, pa.string())
 
     return F.arrow_udf(run, "string")(xml, positions)
 

@@ -11,9 +11,11 @@ import pytest
 from parcelyard.jobs import history, loads
 from parcelyard.jobs.erasure import erase_expired_customer_data
 from parcelyard.jobs.workspace import Workspace
+from parcelyard.operators.erasure import erase_batches, with_customers
 from parcelyard.sources.shop import Shop
 from tests.support import tables as rows
 from tests.support.compare import tuples
+from tests.support.memory import LARGE_BATCHES, largest_batch
 from tests.support.stops import run_until_step
 
 pytestmark = pytest.mark.usefixtures("quick_plans")
@@ -108,3 +110,17 @@ def test_snapshots_stored_headers_and_earlier_results_are_erased_too(workspace):
         named = dict(tuples(shop.order_contacts, "order_id", "email"))
         assert [order for order in ORDERS if named[order]] == ORDERS[2:]
         assert len(tuples(shop.shipments)) == 2 * len(ORDERS)
+
+
+def test_long_files_are_erased_and_counted_whole_in_small_batches(spark, configure):
+    text = f"<web_orders>{''.join(web_order(str(at)) for at in range(900))}</web_orders>"
+    batches = spark.createDataFrame([("sent", "a", text)], ["folder", "file_name", "xml_text"])
+    places = spark.createDataFrame([("sent", "a", [1, 900])], ["folder", "file_name", "positions"])
+    configure(LARGE_BATCHES)
+    erased = erase_batches(batches, places).drop("xml_text")
+    assert largest_batch(spark) < 5 << 20
+
+    configure(LARGE_BATCHES)
+    (read,) = with_customers(erased.withColumnRenamed("erased_text", "xml_text")).collect()
+    assert largest_batch(spark) < 5 << 20
+    assert read["customers"] == [(str(at), int(0 < at < 899)) for at in range(900)]
