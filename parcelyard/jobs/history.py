@@ -13,11 +13,11 @@ from parcelyard import rules
 from parcelyard.jobs.order_history import control_totals
 from parcelyard.jobs.workspace import Workspace, new_run_id
 from parcelyard.operators import orders
-from parcelyard.operators.flags import WAREHOUSE_STEPS
+from parcelyard.operators.flags import FLAGS, WAREHOUSE_STEPS
 from parcelyard.operators.merges import merge_changes
 from parcelyard.sources.order_tables import OrderTable
 from parcelyard.sources.schemas import STORED_MONTH
-from parcelyard.sources.scratch import scratch_scope
+from parcelyard.sources.scratch import scratch_scope, written
 from parcelyard.sources.tables import scan_checked_table
 
 # Rows of one of the shop's tables, or the path of such rows in Parquet. None is the whole source.
@@ -69,8 +69,14 @@ def merge_report(
         F.count_if(F.col("change") == change).alias(f"{change}_lines")
         for change in ("inserted", "updated")
     ]
-    ready = orders.ready_orders(lines, fields, cutover)
-    pending = orders.pending_orders(lines, fields, cutover)
+    # Only open lines that have not left make an order ready or pending; they are looked for once.
+    waiting = written(
+        orders.open_order_lines(lines, cutover)
+        .transform(orders.filter_by_flags, dispatched=False)
+        .select("order_id", "product_id", "date_added", "fulfilment_status", *FLAGS)
+    )
+    ready = orders.ready_orders(waiting, fields, cutover)
+    pending = orders.pending_orders(waiting, fields, cutover)
     changed = merged.groupBy("order_id").agg(*counts)
     return (
         lines.groupBy("order_id")

@@ -7,7 +7,7 @@ and pages. That pays wherever a table is sorted by the key, or was written as th
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 from os.path import commonprefix
@@ -15,6 +15,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from parcelyard.sources.tables import has_small_inputs, input_bytes
 
@@ -31,6 +32,8 @@ SMALL_PAGES = {"parquet.page.row.count.limit": "500"}
 
 # Keys share a range if they differ only in so many last characters. The last number takes in all.
 _ENDINGS = (0, 1, 2, 3, 4, 5, 6, 8, 12, 1 << 30)
+# The stems of numbers are folded into this many groups for each ending.
+_SLOTS = 1009
 
 
 class _Range(NamedTuple):
@@ -47,8 +50,11 @@ def key_ranges(keys: DataFrame) -> Column:
     """
     (name,) = keys.columns
     key, keys = F.col(name), keys.dropna()
-    attempts = (_finest_ranges(keys, key, endings) for endings in _endings_to_try(keys, key))
-    ranges = next(filter(None, attempts), [])
+    if keys.schema[name].dataType == LongType():
+        ranges = _number_ranges(keys, key)
+    else:
+        attempts = (_finest_ranges(keys, key, endings) for endings in _endings_to_try(keys, key))
+        ranges = next(filter(None, attempts), [])
     if sum(each.keys for each in ranges) >= MANY_KEYS:
         ranges = _merged(ranges, RANGES_OF_MANY_KEYS)
     tests = [key == low if low == high else key.between(low, high) for low, high, _ in ranges]
@@ -79,9 +85,28 @@ def _endings_to_try(keys: DataFrame, key: Column) -> list[Sequence[int]]:
 
 def _finest_ranges(keys: DataFrame, key: Column, endings: Sequence[int]) -> list[_Range]:
     """The ranges of the first ending that gives few enough, if any does."""
-    stems = F.array(*[_stem(key, ending) for ending in endings])
+    levels = _few_ranges(keys, key, [_stem(key, ending) for ending in endings])
+    return levels[min(levels)] if levels else []
+
+
+def _number_ranges(keys: DataFrame, key: Column) -> list[_Range]:
+    """Like ``_finest_ranges`` for all endings, in one pass over any number of whole numbers.
+
+    Folding the stems bounds the groups of a task, so no estimate has to rule out endings first.
+    An ending is passed over if distant stems have met in one slot.
+    """
+    units = [10**ending for ending in _ENDINGS[:-1]]
+    slots = [F.call_function("div", key, F.lit(unit)) % _SLOTS for unit in units]
+    for level, ranges in sorted(_few_ranges(keys, key, [*slots, F.lit(0)]).items()):
+        if level == len(units) or all(high - low < 2 * units[level] for low, high, _ in ranges):
+            return ranges
+    return []
+
+
+def _few_ranges(keys: DataFrame, key: Column, stems: Sequence[Column]) -> dict[int, list[_Range]]:
+    """By its place in the list, the ranges of each kind of stem that gives few enough."""
     candidates = (
-        keys.select(key, F.posexplode(stems).alias("_level", "_stem"))
+        keys.select(key, F.posexplode(F.array(*stems)).alias("_level", "_stem"))
         .groupBy("_level", "_stem")
         .agg(F.min(key).alias("low"), F.max(key).alias("high"), F.count("*").alias("keys"))
         .withColumn("place", F.row_number().over(Window.partitionBy("_level").orderBy("low")))
@@ -89,9 +114,10 @@ def _finest_ranges(keys: DataFrame, key: Column, endings: Sequence[int]) -> list
         .select("_level", *_Range._fields)
         .collect()
     )
-    counts = Counter(level for level, *_ in candidates)
-    finest = min((level for level, count in counts.items() if count <= MAX_RANGES), default=None)
-    return [_Range(*found) for level, *found in candidates if level == finest]
+    levels = defaultdict(list)
+    for level, *found in candidates:
+        levels[level].append(_Range(*found))
+    return {level: ranges for level, ranges in levels.items() if len(ranges) <= MAX_RANGES}
 
 
 def _merged(ranges: Sequence[_Range], most: int) -> list[_Range]:

@@ -90,6 +90,28 @@ def test_a_merge_takes_the_shop_s_edits_and_keeps_the_warehouse_s_flags(workspac
     assert merge(workspace, same, edited, moved, late).isEmpty()
 
 
+def test_a_report_does_not_search_the_history_for_each_kind_of_order(workspace):
+    ready = rows.line("ready")
+    odd = [
+        rows.line("unsure", is_approved=None),
+        rows.line("unknown", is_dispatched=None),
+        rows.line("undated", date_added=None),
+        rows.line("nameless") | {"product_id": None},
+    ]
+    merge(workspace, ready | {"is_approved": False}, rows.line("left"))
+    workspace.mark_orders("run", ids(workspace.spark, "left"), "dispatched")
+    report = history.merge_report(workspace, merge(workspace, ready, ready, *odd))
+    assert sorted(tuples(report.drop("order_total"))) == [
+        ("left", 0, 0, 1, False, False),
+        ("nameless", 1, 0, 0, False, False),
+        ("ready", 0, 1, 0, True, True),
+        ("undated", 1, 0, 0, False, False),
+        ("unknown", 1, 0, 0, False, False),
+        ("unsure", 1, 0, 0, False, True),
+    ]
+    assert plan_of(report).count("Join type: LeftAnti") == 1
+
+
 def test_an_extract_that_lacks_a_column_is_refused(workspace):
     with pytest.raises(AnalysisException, match="quantity"):
         history.sync_order_history(workspace, extract=workspace.source.order_lines.drop("quantity"))
@@ -218,6 +240,36 @@ def test_key_ranges_lose_no_key(spark, monkeypatch, kind):
     assert keys.where(skipping.key_ranges(keys.limit(0))).isEmpty()
 
 
+def test_the_line_ids_of_a_large_extract_are_read_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(number):
+        seen.add(1)
+        return (number,)
+
+    keys = spark.sparkContext.range(20_000, numSlices=2).map(counted).toDF("key long")
+    ranges = skipping.key_ranges(keys)
+    assert seen.value == 20_000
+    assert spark.range(-10, 30_000).toDF("key").where(ranges).count() == 20_000
+
+
+@pytest.mark.parametrize(
+    "values",
+    [
+        [],
+        [None],
+        [7, 7, None, 0, -7, -1234, -(2**63), 2**63 - 1],
+        [10**15 + 5, *range(10**15 + 900_000, 10**15 + 900_300)],
+        list(range(0, 100_000, 1001)),
+        [10**15, 10**15 + 1009 * 1000],
+    ],
+)
+def test_ranges_of_numbers_lose_no_key_and_leave_out_gaps(spark, values):
+    keys = spark.createDataFrame([(value,) for value in values], "key long").coalesce(1)
+    others = spark.range(10**15 + 6, 10**15 + 900_000, 1000)
+    assert_same_rows(keys.union(others).where(skipping.key_ranges(keys)), keys.dropna())
+
+
 @pytest.mark.parametrize(
     "name, job",
     [
