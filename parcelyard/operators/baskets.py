Count a bounded number of pairs per task in products_ordered_together

Symptom: Tasks were sized by the bytes of their baskets but held every pair made from them, and pairs that meet only once were shuffled and joined before being dropped.
Evidence: On 2.7 million order lines, 8 tasks turned 37 MB of baskets into 16.4 million shuffled pairs and held up to 336 MB each; the next stage held 202 MB a task.
Fix: Partners go to their product as lists, in as many tasks as the number of pairs calls for, with best sellers split into parts. Pairs that cannot reach two orders are dropped where they are counted, and only pairs of two bulk-order products go through the bulk joins.
Effect: at 1 GB of input CPU 1448 -> 1160 s, shuffle 4.12 -> 4.14 GB, spill 1.74 -> 0.00 GB, read 1.59 -> 1.11 GB, longest task 38 -> 14 s, peak JVM execution memory of a task 849 -> 640 MB; at 6 GB of input CPU 8131 -> 5159 s, shuffle 37.99 -> 30.77 GB, spill 12.55 -> 0.58 GB, read 8.26 -> 6.79 GB, longest task 73 -> 33 s, peak JVM execution memory of a task 2953 -> 1712 MB; with hot keys, at 1 GB of input CPU 1269 -> 1528 s, shuffle 2.76 -> 3.79 GB, spill 0.11 -> 0.78 GB, read 1.29 -> 0.93 GB, longest task 23 -> 38 s, peak JVM execution memory of a task 1309 -> 1812 MB.

@@ -16,12 +16,14 @@ What is left of a bulk order's pairs is cut into square blocks, which go to diff
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from math import ceil
+
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from parcelyard.functions.fingerprints import multiset_fingerprint
 from parcelyard.functions.lines import is_pick
-from parcelyard.operators.joins import lookup
+from parcelyard.operators.joins import lookup, mark_matches
 from parcelyard.sources.scratch import written
 
 PARTNERS = 5
@@ -30,6 +32,9 @@ MIN_SHARED_ORDERS = 2
 # An order with more different products than this is a bulk order.
 BULK_ABOVE = 256
 
+# A task keeps the pairs that it counts in memory, so it is given about this many.
+PAIRS_PER_TASK = 500_000
+
 
 def ordered_together(
     lines: DataFrame, partners: int = PARTNERS, bulk_above: int = BULK_ABOVE
@@ -41,14 +46,26 @@ def ordered_together(
     counts = written(counts.where(F.col("count") >= MIN_SHARED_ORDERS))
     holdings = lookup(picks, counts, "product_id", "left_semi")
     sizes = holdings.groupBy("order_id").agg(F.count("*").alias("size"))
+    size, work = F.when(F.col("size") <= bulk_above, F.col("size")), Observation()
+    sizes = sizes.observe(
+        work, F.sum(size).alias("picks"), F.sum(size * (size - 1) / 2).alias("pairs")
+    )
     bulk_orders = written(sizes.where(F.col("size") > bulk_above))
 
-    pairs = _pair_up(lookup(holdings, bulk_orders, "order_id", "left_anti"))
+    # A product with more than one task's share of the picks is counted in several parts.
+    tasks = ceil((work.get["pairs"] or 1) / PAIRS_PER_TASK)
+    share = (work.get["picks"] or 1) / tasks
+    products = counts.select("product_id", F.ceil(F.col("count") / share).alias("parts"))
+    ordinary = lookup(picks, bulk_orders, "order_id", "left_anti")
     if bulk_orders.isEmpty():
+        pairs = _pair_up(ordinary, products.withColumn("in_bulk", F.lit(False)), tasks)
         candidates = _both_ways(pairs)
     else:
-        bulk = lookup(holdings, bulk_orders, "order_id", "inner")
-        candidates = _add_bulk_orders(pairs, bulk, partners, bulk_above)
+        bulk = lookup(picks, bulk_orders, "order_id", "inner")
+        bulk = written(lookup(bulk, counts.select("product_id"), "product_id", "inner"))
+        members = written(_classes(bulk))
+        pairs = _pair_up(ordinary, mark_matches(products, members, "product_id", "in_bulk"), tasks)
+        candidates = _add_bulk_orders(pairs, bulk, members, partners, bulk_above)
     best = _first(candidates, "product_id", partners, "partner_rank")
 
     all_orders = picks.agg(F.count_distinct("order_id")).scalar()
@@ -72,16 +89,36 @@ def _first(pairs: DataFrame, owner: str, count: int, rank: str) -> DataFrame:
     )
 
 
-def _pair_up(holdings: DataFrame) -> DataFrame:
-    """How many of these orders, each of a bounded size, two products share. The lesser is first."""
-    later = F.slice("basket", F.col("at") + 2, F.size("basket"))
+def _pair_up(picks: DataFrame, products: DataFrame, tasks: int) -> DataFrame:
+    """How many of these orders, each of a bounded size, two products share. A pair comes once.
+
+    Most pairs meet only once. A product's partners are therefore sent to it as lists, and counted
+    where such pairs can be dropped before any shuffle or join. They stay only if more may be added:
+    by another of the product's ``parts``, or because both products are ``in_bulk`` orders.
+    """
+    part = F.when(F.col("parts") > 1, F.pmod(F.xxhash64("order_id"), "parts"))
+    # Products of bulk orders sort last, so if the first of a pair is one, then both are.
+    item = F.struct("in_bulk", "product_id", part.alias("part"))
+    later = F.slice("ids", F.col("at") + 2, F.size("ids"))
+    lists = (
+        lookup(picks, products, "product_id", "inner")
+        .repartition("order_id")
+        .groupBy("order_id")
+        .agg(F.sort_array(F.collect_list(item)).alias("basket"))
+        .withColumn("ids", F.col("basket.product_id"))
+        .select("ids", F.posexplode("basket").alias("at", "item"))
+        .where(F.col("at") + 1 < F.size("ids"))
+        .select("item.*", later.alias("later"))
+    )
+    may_grow = F.col("in_bulk") | F.col("part").isNotNull()
     return (
-        holdings.groupBy("order_id")
-        .agg(F.sort_array(F.collect_list("product_id")).alias("basket"))
-        .select("basket", F.posexplode("basket").alias("at", "product_id"))
-        .select("product_id", F.explode(later).alias("partner_id"))
+        lists.repartition(tasks, "product_id", "part")
+        .withColumn("partner_id", F.explode("later"))
+        .groupBy("product_id", "part", "in_bulk", "partner_id")
+        .count()
+        .where((F.col("count") >= MIN_SHARED_ORDERS) | may_grow)
         .groupBy("product_id", "partner_id")
-        .agg(F.count("*").alias("shared_orders"))
+        .agg(F.sum("count").alias("shared_orders"), F.bool_or("in_bulk").alias("in_bulk"))
     )
 
 
@@ -111,9 +148,10 @@ def pair_in_blocks(own: DataFrame, partners: DataFrame, side: int) -> DataFrame:
     return rows.join(dealt(partners, "partner_class", "column", "row").hint("merge"), key)
 
 
-def _add_bulk_orders(pairs: DataFrame, bulk: DataFrame, partners: int, side: int) -> DataFrame:
+def _add_bulk_orders(
+    pairs: DataFrame, bulk: DataFrame, members: DataFrame, partners: int, side: int
+) -> DataFrame:
     """Complete the counts of known pairs, and add the leading pairs that only bulk orders make."""
-    members = written(_classes(bulk))
     class_orders = written(
         lookup(bulk, members.where(F.col("product_id") == F.col("class")), "product_id", "inner")
     )
@@ -132,14 +170,16 @@ def _add_bulk_orders(pairs: DataFrame, bulk: DataFrame, partners: int, side: int
         )
 
     as_partners = members.select("product_id", "class").toDF("partner_id", "partner_class")
-    both_in_bulk = F.col("class").isNotNull() & F.col("partner_class").isNotNull()
+    complete = pairs.where(~F.col("in_bulk")).drop("in_bulk")
     known = (
-        pairs.transform(lookup, members, "product_id")
+        pairs.where(F.col("in_bulk"))
+        .transform(lookup, members, "product_id")
         .transform(lookup, as_partners, "partner_id")
-        .where((F.col("shared_orders") >= MIN_SHARED_ORDERS) | both_in_bulk)
         .transform(lookup, class_pairs.drop("largest_order"), ["class", "partner_class"])
         .transform(with_bulk_count)
         .withColumn("shared_orders", F.col("shared_orders") + F.col("bulk_orders"))
+        .select(*complete.columns)
+        .union(complete)
     )
 
     # One more than needed is kept at both steps, because a product is not its own partner.
@@ -157,8 +197,8 @@ def _add_bulk_orders(pairs: DataFrame, bulk: DataFrame, partners: int, side: int
     # Where a pair comes up both ways, the known count is the complete one, and so the greater.
     return (
         _first(_both_ways(known), "product_id", partners, "rank")
-        .select(*pairs.columns)
-        .union(bulk_only.select(*pairs.columns))
+        .select(*complete.columns)
+        .union(bulk_only.select(*complete.columns))
         .where(F.col("product_id") != F.col("partner_id"))
         .groupBy("product_id", "partner_id")
         .agg(F.max("shared_orders").alias("shared_orders"))

@@ -1,5 +1,6 @@
 """The shortcuts for bulk orders change no count and no ranking."""
 
+import re
 from random import Random
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from parcelyard.operators.baskets import ordered_together, pair_in_blocks
 from tests.support import exhaustive
 from tests.support.brute_force import top_partners
-from tests.support.compare import assert_same_rows, tuples
+from tests.support.compare import assert_same_rows, plan_of, rows_shuffled, tuples
 
 
 @pytest.mark.parametrize("bulk_above", [6, *exhaustive(1, 1000)])
@@ -48,3 +49,37 @@ def test_orders_of_a_whole_catalogue_are_not_paired_up(spark):
     )
     chosen = ordered_together(lines, partners=1).groupBy("partner_id", "shared_orders").count()
     assert sorted(tuples(chosen)) == [("00000", 3, products - 1), ("00001", 3, 1)]
+
+
+def lines_of(spark, baskets):
+    lines = [(str(order), product, 1) for order, basket in enumerate(baskets) for product in basket]
+    return spark.createDataFrame(lines, "order_id string, product_id string, quantity int")
+
+
+@pytest.mark.usefixtures("quick_plans")
+def test_pairs_that_meet_only_once_are_never_shuffled(spark):
+    # Each product is in one row and one column of a grid, so no two of them meet twice there.
+    grid = [[f"p{row}-{column}" for column in range(10)] for row in range(10)]
+    baskets = [*map(set, grid), *map(set, zip(*grid)), {"p0-0", "p0-1"}]
+    found = ordered_together(lines_of(spark, baskets))
+    assert rows_shuffled(found, "partner_id") < 10
+    assert_same_rows(found, top_partners(baskets, 5))
+
+
+@pytest.mark.usefixtures("quick_plans")
+def test_tasks_follow_the_pairs_and_a_best_seller_is_counted_in_full(spark, monkeypatch):
+    monkeypatch.setattr("parcelyard.operators.baskets.PAIRS_PER_TASK", 30)
+    baskets = [{"hit", f"p{number % 50}", f"q{number % 60}"} for number in range(120)]
+    baskets.append({"p0", "p1", "q0", "q1", "q50"})
+    found = ordered_together(lines_of(spark, baskets), bulk_above=3)
+    assert re.search(r"hashpartitioning\(product_id#\d+, part#\d+L, 12\)", plan_of(found))
+    assert_same_rows(found, top_partners(baskets, 5))
+
+
+@pytest.mark.usefixtures("quick_plans")
+def test_null_and_repeated_ids_and_an_empty_table(spark):
+    lines = lines_of(spark, [["a", "a", "", None], ["a", "", None], ["b"]])
+    lines = lines.withColumn("order_id", F.nullif("order_id", F.lit("0")))
+    # Lines without an order id make one basket, which the lift's number of orders leaves out.
+    assert_same_rows(ordered_together(lines), [("", "a", 1, 2, 1.0), ("a", "", 1, 2, 1.0)])
+    assert ordered_together(lines.limit(0)).isEmpty()
