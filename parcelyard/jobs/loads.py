@@ -27,10 +27,15 @@ def load_tracking(workspace: Workspace, run_id: str | None = None) -> DataFrame:
 
 
 @scratch_scope()
-def load_stock_snapshot(workspace: Workspace, run_id: str | None = None) -> DataFrame:
-    """Replace the ``stock/current`` table, as a whole, with the newest stock list."""
+def load_stock_snapshot(
+    workspace: Workspace, run_id: str | None = None, newest: datetime | None = None
+) -> DataFrame:
+    """Replace the ``stock/current`` table, as a whole, with the newest stock list.
+
+    ``newest`` is the time when that list was received, if it is known already.
+    """
     run_id = run_id or new_run_id()
-    _, snapshot = take_stock_list(workspace, run_id)
+    _, snapshot = take_stock_list(workspace, run_id, newest)
     return workspace.output(CURRENT_STOCK).save(run_id, snapshot)
 
 

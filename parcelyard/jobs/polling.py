@@ -46,7 +46,15 @@ TRACKING_LOG = """
     poll_no int, file_name string, action string, tracking_rows bigint, lines_flagged bigint
 """
 
-ApplyDelivery = Callable[[Workspace, str], DataFrame]
+
+class Delivery(NamedTuple):
+    """A feed's landed lines, and the time they all carry, which the poll that landed them knows."""
+
+    version: Version
+    received_at: datetime | None = None
+
+
+ApplyDelivery = Callable[[Workspace, Delivery], DataFrame]
 
 
 class Fetch(NamedTuple):
@@ -81,7 +89,7 @@ def poll_feeds(workspace: Workspace, inbox: str, delivered_at: datetime | None =
     ):
         deliveries = workspace.output(f"polls/deliveries/{feed.name}")
         if last := deliveries.latest():
-            _apply_once(workspace, feed, last, apply)
+            _apply_once(workspace, feed, Delivery(last), apply)
 
         # A listing is taken before the files are read, so a write in between shows at the next
         # poll. It is recorded with the delivery then in force, and vouches for no later one.
@@ -92,8 +100,9 @@ def poll_feeds(workspace: Workspace, inbox: str, delivered_at: datetime | None =
         lines = read_csv_lines(workspace.spark, inbox, pattern=pattern)
         if landed := _land_if_new(deliveries, lines, delivered_at):
             _apply_once(workspace, feed, landed, apply)
+            last = landed.version
         if listing:
-            listings.publish(_listing_label(listing, landed or last), write=lambda path: None)
+            listings.publish(_listing_label(listing, last), write=lambda path: None)
 
 
 @scratch_scope()
@@ -203,29 +212,33 @@ def _listing_label(digest: str, in_force: Version | None) -> str:
 
 def _land_if_new(
     deliveries: Output, lines: DataFrame, delivered_at: datetime | None
-) -> Version | None:
+) -> Delivery | None:
     """Store a feed's lines as a delivery, unless there are none or they are the last one again."""
     content = multiset_fingerprint("file_name", "line_no", "line_text").cast("string")
     fingerprint, modified = lines.select(F.md5(content), F.max("received_at")).first()
     last = deliveries.latest()
     if modified is None or (last and last.label.endswith(fingerprint)):
         return None
-    dated = lines.withColumn("received_at", time_literal(delivered_at or modified))
-    return deliveries.publish(f"{new_run_id()}-{fingerprint}", dated.write.parquet)
+    moment = delivered_at or modified
+    dated = lines.withColumn("received_at", time_literal(moment))
+    version = deliveries.publish(f"{new_run_id()}-{fingerprint}", dated.write.parquet)
+    return Delivery(version, moment)
 
 
 def _apply_once(
-    workspace: Workspace, feed: feeds.Feed, delivery: Version, apply: ApplyDelivery
+    workspace: Workspace, feed: feeds.Feed, delivery: Delivery, apply: ApplyDelivery
 ) -> None:
-    log = change_log(workspace)
-    if not log.output.find(delivery.label):
-        lines = scan_table(workspace.spark, delivery.path, FEED_LINES)
-        changes = apply(workspace.reading(**{feed.name: lines}), delivery.label)
-        log.upsert(delivery.label, changes.withColumn("delivered_at", feeds.last_received(lines)))
+    log, label = change_log(workspace), delivery.version.label
+    if not log.output.find(label):
+        lines = scan_table(workspace.spark, delivery.version.path, FEED_LINES)
+        changes = apply(workspace.reading(**{feed.name: lines}), delivery)
+        # All lines of a delivery were landed with the same time, so any one of them dates it.
+        log.upsert(label, changes.withColumn("delivered_at", feeds.last_received(lines.limit(1))))
 
 
-def _replace_stock(workspace: Workspace, label: str) -> DataFrame:
-    after = loads.load_stock_snapshot(workspace, label)
+def _replace_stock(workspace: Workspace, delivery: Delivery) -> DataFrame:
+    label = delivery.version.label
+    after = loads.load_stock_snapshot(workspace, label, delivery.received_at)
     tables = workspace.output(loads.CURRENT_STOCK)
     earlier = [each.path for each in tables.versions() if each.label != label]
     before = scan_folders(workspace.spark, earlier[-1:], "sku string, warehouse_stock bigint")
@@ -238,7 +251,8 @@ def _replace_stock(workspace: Workspace, label: str) -> DataFrame:
     )
 
 
-def _change_skus(workspace: Workspace, label: str) -> DataFrame:
+def _change_skus(workspace: Workspace, delivery: Delivery) -> DataFrame:
+    label = delivery.version.label
     outcomes = sku_updates.update_skus(workspace, label).where(F.col("outcome") != "unchanged")
     names = {"outcome": "action", "old_sku": "old_value", "sku": "new_value"}
     return outcomes.drop("handle").withColumnsRenamed(names)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from parcelyard.jobs.intake import Intake
 from parcelyard.jobs.workspace import Workspace, new_run_id
 from parcelyard.operators import feeds, sku_changes
-from parcelyard.sources.scratch import scratch_scope
+from parcelyard.sources.scratch import scratch_scope, written
 
 
 @scratch_scope()
@@ -20,7 +20,12 @@ def update_skus(workspace: Workspace, run_id: str | None = None) -> DataFrame:
     run_id = run_id or new_run_id()
     shop = workspace.shop()
     records = Intake(workspace, feeds.SKU_CHANGES).take(run_id, shop.sku_changes)
-    asked = sku_changes.sku_edits(sku_changes.route_sku_changes(records), shop.product_variants)
+    # No edit changes which rows an option has, so the source's variants can tell.
+    variants = workspace.source.product_variants
+    asked = sku_changes.sku_edits(sku_changes.route_sku_changes(records), variants)
+    if workspace.sku_edits.exists():
+        # Merging with earlier edits reads these several times.
+        asked = written(asked)
     edits = workspace.output("skus/planned").save(run_id, workspace.sku_edits.merged_with(asked))
     before = sku_changes.stored_skus(shop.product_variants, shop.entry_fields)
     outcomes = workspace.output("skus/outcomes").save(

@@ -89,10 +89,16 @@ def mark_dispatched_orders(
     return apply_tracking_files(workspace, run_id or new_run_id(), day).flagged
 
 
-def take_stock_list(workspace: Workspace, run_id: str) -> tuple[date | None, DataFrame]:
-    """The day of the newest stock list and its row for each SKU; bad lines are quarantined."""
+def take_stock_list(
+    workspace: Workspace, run_id: str, newest: datetime | None = None
+) -> tuple[date | None, DataFrame]:
+    """The day of the newest stock list and its row for each SKU; bad lines are quarantined.
+
+    A caller that knows when the ``newest`` list was received saves a pass over the feed.
+    """
     lines = workspace.source.stock_feed
-    (newest,) = lines.agg(F.max("received_at")).first()
+    if newest is None:
+        (newest,) = lines.agg(F.max("received_at")).first()
     lines = stock.list_received_at(lines, time_literal(newest) if newest else F.lit(None))
     records = Intake(workspace, feeds.STOCK).take(run_id, lines)
     return newest and newest.date(), stock.latest_stock(stock.stock_rows(records))

@@ -13,10 +13,11 @@ from parcelyard.jobs.intake import Intake
 from parcelyard.jobs.warehouse_updates import mark_dispatched_orders
 from parcelyard.jobs.workspace import Workspace
 from parcelyard.operators import feeds
+from parcelyard.sources.versions import KeyedTable
 from parcelyard.streaming.catalogue import SkuUpdates, StockLevels
 from parcelyard.streaming.tracking import DispatchUpdates
 from tests.support import tables as rows
-from tests.support.compare import tuples
+from tests.support.compare import plan_of, tuples
 from tests.support.stops import run_until_step
 
 pytestmark = pytest.mark.usefixtures("quick_plans")
@@ -130,6 +131,34 @@ def test_a_delivery_is_applied_once_even_if_it_is_overwritten_during_a_stop(work
     assert tuples(Intake(workspace, feeds.STOCK).quarantined(), "line_text") == [("torn",)] * 2
 
 
+def test_a_stock_list_is_not_searched_for_the_time_it_landed_with(workspace, inbox, monkeypatch):
+    take = Mock(wraps=polling.loads.take_stock_list)
+    monkeypatch.setattr(polling.loads, "take_stock_list", take)
+    deliver(inbox, 0, *STOCK)
+    polling.poll_feeds(workspace, str(inbox), rows.MIDSUMMER)
+    assert take.call_args.args[2:] == (rows.MIDSUMMER,)
+    assert polling.change_log(workspace).read().isEmpty()
+
+
+def test_later_sku_changes_are_matched_to_variants_once(make_shop, tmp_path, inbox, monkeypatch):
+    options = enumerate(["7", "7", None])
+    variants = [{"product_id": "1", "row_id": row, "option_id": each} for row, each in options]
+    workspace = Workspace(make_shop(product_variants=variants), tmp_path / "work")
+    merged_with, plans = KeyedTable.merged_with, []
+
+    def watched(table, changes):
+        plans.append(plan_of(changes))
+        return merged_with(table, changes)
+
+    monkeypatch.setattr(KeyedTable, "merged_with", watched)
+    for day, lines in enumerate([["1,7,A"], ["1,7,B", "1,7,", "1,8,C"]]):
+        deliver(inbox, day, *SKUS, *lines)
+        polling.poll_feeds(workspace, str(inbox))
+    log = tuples(polling.change_log(workspace).read(), "target_id", "old_value", "new_value")
+    assert set(log) == {("0", None, "A"), ("1", None, "A"), ("0", "A", ""), ("1", "A", "")}
+    assert "product_variants" not in plans[-1]
+
+
 def test_a_feed_is_read_only_once_its_listing_has_changed(workspace, inbox, monkeypatch):
     read = Mock(wraps=polling.read_csv_lines)
     monkeypatch.setattr(polling, "read_csv_lines", read)
